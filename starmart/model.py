@@ -1,0 +1,203 @@
+"""The warehouse's tables: their columns, keys and relationships."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping
+from dataclasses import dataclass
+from datetime import datetime
+
+TIME = "timestamp_ntz"
+EXACT = "decimal(18,2)"
+TOTAL = "decimal(28,2)"
+
+# The shop's conventions: its time zone, the order status that never reaches silver, and the text
+# that stands in for a review title or message that the customer left out.
+SHOP_ZONE = "America/Sao_Paulo"
+UNAVAILABLE = "unavailable"
+NOT_PROVIDED = "Não informado"
+
+STAMP = "ingestion_timestamp"
+
+# The load time of the named queries, fixed so that their results can be compared between runs.
+FIXED_RUN_TIME = datetime(2025, 1, 1)
+
+
+@dataclass(frozen=True, eq=False)
+class TableSpec:
+    """A table's columns (name to Spark SQL type, in order) and keys.
+
+    Each of ``parents`` is linked through a column named like that parent's surrogate key.
+    """
+
+    name: str
+    columns: Mapping[str, str]
+    natural_key: str | None = None
+    surrogate_key: str | None = None
+    parents: tuple[TableSpec, ...] = ()
+
+    @property
+    def schema(self) -> str:
+        return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
+
+    @property
+    def keys(self) -> list[str]:
+        return [key for key in (self.surrogate_key, self.natural_key) if key]
+
+    @property
+    def foreign_keys(self) -> list[str]:
+        return [parent.surrogate_key for parent in self.parents]
+
+    @property
+    def attributes(self) -> list[str]:
+        """The columns that describe a row: all but its keys and its load stamp."""
+        return [name for name in self.columns if name not in (*self.keys, *self.foreign_keys, STAMP)]
+
+    def of_type(self, kind: str) -> list[str]:
+        return [name for name, declared in self.columns.items() if declared == kind]
+
+
+ORDER_TIMES = (
+    "order_purchase_timestamp",
+    "order_approved_at",
+    "order_delivered_carrier_date",
+    "order_delivered_customer_date",
+    "order_estimated_delivery_date",
+)
+
+API_RESPONSES = TableSpec(
+    "api_pages",
+    {"pull_id": "bigint", "page": "int", "attempt": "int", "fetched_at": TIME, "status": "int", "body": "string"},
+)
+
+# The fields of an order record, as the API names, orders and types them.
+ORDER_RECORDS = TableSpec(
+    "order_records",
+    {
+        "order_id": "string",
+        "customer_id": "string",
+        "product_id": "string",
+        "review_score": "double",
+        "product_category_name": "string",
+        "order_status": "string",
+        "customer_city": "string",
+        "customer_state": "string",
+        **dict.fromkeys(ORDER_TIMES, "string"),
+        "price": "double",
+        "freight_value": "double",
+        "review_comment_title": "string",
+        "review_comment_message": "string",
+        "review_creation_date": "string",
+        "review_answer_timestamp": "string",
+        "product_photos_qty": "double",
+        "product_weight_g": "double",
+        "product_length_cm": "double",
+        "product_height_cm": "double",
+        "product_width_cm": "double",
+        "customer_zip_code_prefix": "int",
+    },
+)
+
+# The record fields whose type changes on the way into bronze.
+BRONZE_CONVERSIONS = {
+    **dict.fromkeys(ORDER_TIMES, TIME),
+    "review_creation_date": "date",
+    "review_answer_timestamp": TIME,
+    "product_photos_qty": "int",
+}
+
+BRONZE_ORDERS = TableSpec("orders", {**ORDER_RECORDS.columns, **BRONZE_CONVERSIONS, STAMP: TIME})
+
+SILVER_CUSTOMERS = TableSpec(
+    "customers",
+    {"customer_id": "string", "customer_city": "string", "customer_state": "string", "customer_zip_code_prefix": "int"},
+    natural_key="customer_id",
+)
+SILVER_PRODUCTS = TableSpec(
+    "products",
+    {
+        "product_id": "string",
+        "product_category_name": "string",
+        "photos_qty": "int",
+        "weight_g": "double",
+        "length_cm": "double",
+        "height_cm": "double",
+        "width_cm": "double",
+    },
+    natural_key="product_id",
+)
+SILVER_REVIEWS = TableSpec(
+    "reviews",
+    {
+        "order_id": "string",
+        "review_score": "double",
+        "review_comment_title": "string",
+        "review_comment_message": "string",
+        "review_creation_date": "date",
+        "review_answer_timestamp": TIME,
+    },
+    natural_key="order_id",
+)
+SILVER_ORDERS = TableSpec(
+    "orders",
+    {
+        "order_id": "string",
+        "customer_id": "string",
+        "product_id": "string",
+        "order_status": "string",
+        **dict.fromkeys(ORDER_TIMES, TIME),
+        "price": "double",
+        "freight_value": "double",
+        STAMP: TIME,
+    },
+    natural_key="order_id",
+)
+
+CUSTOMER_STAGING = TableSpec("customer_staging", {**SILVER_CUSTOMERS.columns, STAMP: TIME})
+
+
+def _dimension(name: str, entity: TableSpec, surrogate_key: str, natural_key: str) -> TableSpec:
+    """A silver entity as gold keeps it: keyed, stamped and with exact numbers."""
+    exact = dict.fromkeys(entity.of_type("double"), EXACT)
+    attributes = {column: exact.get(column, entity.columns[column]) for column in entity.attributes}
+    columns = {surrogate_key: "bigint", natural_key: "string", **attributes, STAMP: TIME}
+    return TableSpec(name, columns, natural_key, surrogate_key)
+
+
+DIM_CUSTOMER = _dimension("dim_customer", SILVER_CUSTOMERS, "customer_sk", "customer_id")
+DIM_PRODUCT = _dimension("dim_product", SILVER_PRODUCTS, "product_sk", "product_id")
+DIM_REVIEW = _dimension("dim_review", SILVER_REVIEWS, "review_sk", "order_id_nk")
+DIMENSIONS = (DIM_CUSTOMER, DIM_PRODUCT, DIM_REVIEW)
+
+FACT_ORDERS = TableSpec(
+    "fact_orders",
+    {
+        "order_sk": "bigint",
+        "order_id": "string",
+        "customer_sk": "bigint",
+        "product_sk": "bigint",
+        "review_sk": "bigint",
+        "order_status": "string",
+        **dict.fromkeys(ORDER_TIMES, TIME),
+        "price": EXACT,
+        "freight_value": EXACT,
+        STAMP: TIME,
+    },
+    natural_key="order_id",
+    surrogate_key="order_sk",
+    parents=DIMENSIONS,
+)
+
+DIM_DATE = TableSpec(
+    "dim_date",
+    {"date_sk": "bigint", "date": "date", "year": "int", "year_month": "string", "day": "int", "week": "int"},
+    natural_key="date",
+    surrogate_key="date_sk",
+)
+
+SILVER_TABLES = (SILVER_CUSTOMERS, SILVER_PRODUCTS, SILVER_REVIEWS, SILVER_ORDERS)
+GOLD_TABLES = (*DIMENSIONS, FACT_ORDERS)
+LAYERS = {"bronze": (BRONZE_ORDERS,), "silver": SILVER_TABLES, "gold": GOLD_TABLES}
+
+# The silver table that each gold table is loaded from. Orders name a dimension's member by the
+# natural key of that silver table.
+SILVER_SOURCE = dict(zip(GOLD_TABLES, SILVER_TABLES))
