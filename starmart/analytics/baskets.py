@@ -13,6 +13,7 @@ from starmart.operators.columns import exclude_status
 from starmart.operators.components import links_within, with_component
 from starmart.operators.joins import lookup, lookup_each
 from starmart.operators.star import Star
+from starmart.operators.windows import with_group_aggregates
 from starmart.runtime import materialize, reusable, shuffle_partitions
 
 _TILE_PRODUCTS = 1000
@@ -51,9 +52,9 @@ def purchase_groups(bronze: DataFrame) -> DataFrame:
     """Each product's group of products connected through shared orders, named by its least product id."""
     lines = _order_lines(bronze)
     links = links_within(lines, ["order_id"], "product_id")
-    products = materialize(with_component(lines.select("product_id").distinct(), "product_id", links))
-    groups = products.groupBy("component").agg(F.expr("min(product_id) AS group_id"), F.expr("count(*) AS group_size"))
-    return lookup(products, groups, ["component"]).drop("component")
+    products = reusable(with_component(lines.select("product_id").distinct(), "product_id", links))
+    groups = with_group_aggregates(products, ["component"], group_id="min(product_id)", group_size="count(*)")
+    return groups.drop("component")
 
 
 def category_sets(star: Star, least_customers: int = 5, least_share: Fraction = Fraction(1, 200)) -> DataFrame:

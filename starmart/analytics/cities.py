@@ -8,8 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.components import links_within, with_component
-from starmart.operators.joins import lookup
-from starmart.runtime import materialize
+from starmart.operators.windows import with_group_aggregates
+from starmart.runtime import materialize, reusable
 
 
 def spelling_groups(customers: DataFrame) -> DataFrame:
@@ -23,14 +23,13 @@ def spelling_groups(customers: DataFrame) -> DataFrame:
     spellings = materialize(counted.withColumnRenamed("count", "customers").withColumn("name", name))
 
     links = links_within(_wildcard_patterns(spellings), ["pattern"], "name")
-    grouped = materialize(with_component(spellings, "name", links))
-    groups = grouped.groupBy("component").agg(
-        F.expr("min_by(customer_city, struct(-customers, customer_city)) AS canonical_city"),
-        F.expr("sum(customers) AS group_customers"),
-    )
-    return lookup(grouped, groups, ["component"]).select(
-        "customer_state", "customer_city", "canonical_city", "customers", "group_customers"
+    groups = with_group_aggregates(
+        reusable(with_component(spellings, "name", links)),
+        ["component"],
+        canonical_city="min_by(customer_city, struct(-customers, customer_city))",
+        group_customers="sum(customers)",
     )
+    return groups.select("customer_state", "customer_city", "canonical_city", "customers", "group_customers")
 
 
 def _wildcard_patterns(spellings: DataFrame) -> DataFrame:

@@ -6,11 +6,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import total
-from starmart.model import TOTAL
 from starmart.operators.days import date_span, sql_date
 from starmart.operators.star import Star
 from starmart.operators.windows import quantile, with_places
 from starmart.runtime import reusable
+from starmart.tables import TOTAL
 
 # For each score, an amount that grows as the customer gets better.
 _MERITS = {"r_score": "-recency_days", "f_score": "order_count", "m_score": "revenue"}

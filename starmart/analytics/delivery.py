@@ -9,7 +9,9 @@ from starmart.functions.money import as_total
 from starmart.functions.times import hours_between, year_month
 from starmart.operators.days import date_span, fill_days
 from starmart.operators.star import Star
-from starmart.operators.windows import quantile, with_places
+from starmart.operators.windows import SplitWindow, quantile, with_places
+from starmart.runtime import reusable
+from starmart.tables import STAMP
 
 # Each stage of fulfilment: what its orders are called, what its duration is called, its start and its end.
 _STAGES = (
@@ -34,7 +36,7 @@ def delivery_performance(star: Star) -> DataFrame:
         )
     )
     return (
-        with_places(histogram, keys, "days", "orders")
+        with_places(histogram, keys, "days", "orders", bounded=True)
         .groupBy(*keys)
         .agg(
             F.expr("sum(orders) AS delivered"),
@@ -95,3 +97,21 @@ def open_backlog(star: Star) -> DataFrame:
         as_total(F.sum("value").over(days)).alias("open_value"),
     )
     return backlog.where("open_orders > 0")
+
+
+def status_transitions(bronze: DataFrame) -> DataFrame:
+    """How often orders move from one status to another between loads, and how long they were seen in the first."""
+    known = bronze.where("order_id IS NOT NULL AND order_status IS NOT NULL")
+    states = known.groupBy("order_id", STAMP).agg(F.expr("max(order_status) AS to_status"))
+    changes = (
+        SplitWindow.over(reusable(states), ["order_id"], [STAMP])
+        .with_previous("from_status", "to_status")
+        .where("to_status IS DISTINCT FROM from_status")
+        .with_previous("since", STAMP)
+        .result()
+    )
+    return (
+        changes.where("from_status IS NOT NULL")
+        .groupBy("from_status", "to_status")
+        .agg(F.expr("count(*) AS transitions"), F.avg(hours_between("since", STAMP)).alias("mean_hours"))
+    )

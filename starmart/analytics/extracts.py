@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.times import year_month
-from starmart.model import DIM_CUSTOMER, DIM_PRODUCT, DIM_REVIEW, DIMENSIONS, FACT_ORDERS
 from starmart.operators.star import Star
 from starmart.sources.store import Store
+from starmart.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_REVIEW, DIMENSIONS, FACT_ORDERS
 
 WIDE_ORDERS = "orders_wide"
 

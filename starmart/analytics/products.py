@@ -17,7 +17,7 @@ def top_products(star: Star, places: int = 10) -> DataFrame:
     yearly = star.purchases.groupBy("product_sk", F.expr("year(purchase_date) AS purchase_year")).agg(
         F.expr("count(*) AS order_count"), total("price").alias("revenue")
     )
-    known = star.attach(yearly, "product_id", "product_category_name").where("product_id IS NOT NULL")
+    known = star.attach_to_totals(yearly, "product_id", "product_category_name").where("product_id IS NOT NULL")
     sales = reusable(known).selectExpr("*", "struct(purchase_year, product_category_name) AS market")
 
     # Filtering on the row number lets Spark keep only each task's leaders before it shuffles.

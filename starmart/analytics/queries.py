@@ -8,10 +8,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.analytics import baskets, cities, customers, delivery, extracts, products, reviews, sales, sketches
-from starmart.model import BRONZE_ORDERS, FACT_ORDERS
 from starmart.operators.star import Star
 from starmart.sources.exports import read_export
 from starmart.sources.store import Store
+from starmart.tables import BRONZE_ORDERS, FACT_ORDERS
 
 
 def star_state_category(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -79,6 +79,11 @@ def star_open_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
     return delivery.open_backlog(Star.open(spark, data_dir))
 
 
+def order_status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which status changes orders go through from load to load, and after how many hours."""
+    return delivery.status_transitions(read_export(spark, data_dir, BRONZE_ORDERS))
+
+
 def star_score_by_delay(spark: SparkSession, data_dir: str) -> DataFrame:
     """How review scores fall as deliveries run late."""
     return reviews.score_by_delay(Star.open(spark, data_dir))

@@ -83,7 +83,7 @@ def monthly_growth(star: Star) -> DataFrame:
         F.expr("sum(price) AS revenue")
     )
     monthly = (
-        star.attach(by_product, "product_category_name")
+        star.attach_to_totals(by_product, "product_category_name")
         .groupBy("product_category_name", "month_start")
         .agg(total("revenue").alias("revenue"))
     )
@@ -108,7 +108,7 @@ def rolling_sales(star: Star) -> DataFrame:
     """
     next_purchase = "lead(day) OVER (PARTITION BY customer_sk ORDER BY day)"
     spells = _customer_days(star).selectExpr("*", f"least(date_add(day, 28), {next_purchase}) AS lapses")
-    events = star.attach(spells, "customer_state").selectExpr(
+    events = star.attach_to_totals(spells, "customer_state").selectExpr(
         "customer_state",
         "inline(array(struct(day, order_count, revenue, 1 AS joined),"
         " struct(lapses AS day, 0 AS order_count, 0 AS revenue, -1 AS joined)))",

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.model import EXACT, TOTAL
+from starmart.tables import EXACT, TOTAL
 
 
 def exact(column: str, kind: str = EXACT) -> Column:

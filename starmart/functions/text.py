@@ -7,7 +7,7 @@ from itertools import product
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from starmart.model import NOT_PROVIDED
+from starmart.tables import NOT_PROVIDED
 
 # The empty text and every casing of "nan". Listing them spares lower-casing each long message.
 _MISSING_TEXTS = ("", *("".join(letters) for letters in product("nN", "aA", "nN")))

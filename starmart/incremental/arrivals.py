@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import exact, total
-from starmart.model import BRONZE_ORDERS, DIM_CUSTOMER, DIM_PRODUCT, DIMENSIONS, FACT_ORDERS, STAMP
 from starmart.operators.columns import exclude_status
 from starmart.operators.joins import as_of_join
 from starmart.operators.keys import lookup_keys
@@ -14,6 +13,7 @@ from starmart.operators.rows import greatest_per_key, latest_load
 from starmart.operators.star import Star
 from starmart.runtime import reusable
 from starmart.sources.store import Store
+from starmart.tables import BRONZE_ORDERS, DIM_CUSTOMER, DIM_PRODUCT, DIMENSIONS, FACT_ORDERS, STAMP
 
 
 def compact_bronze(bronze: Store) -> DataFrame:

@@ -7,18 +7,30 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 
 from starmart.functions.times import wall_clock
-from starmart.model import DIM_CUSTOMER, DIM_PRODUCT, DIM_REVIEW, SILVER_PRODUCTS, SILVER_SOURCE, STAMP, TableSpec
 from starmart.operators.columns import column_defaults, exclude_status
-from starmart.operators.constraints import check_unique, enforce, in_table
+from starmart.operators.constraints import NULL_KEY, REPEATED_KEY, check_unique, enforce, in_table, missing_keys
 from starmart.operators.joins import lookup
 from starmart.operators.keys import next_key, surrogate_keys
 from starmart.operators.rows import greatest_per_key
 from starmart.operators.scd import ReplaceRule, changed_members, scd1_upsert, scd2_history, scd2_merge, when_different
-from starmart.plans.gold import conform, screen_members
-from starmart.plans.publishing import Written, publish_checked, quarantine_of, quarantined
+from starmart.operators.windows import with_group_aggregates
+from starmart.plans.gold import conform
+from starmart.plans.publishing import publish_checked, quarantine_of, quarantined
 from starmart.plans.silver import entity_columns, silver_table
-from starmart.runtime import materialize, reusable
-from starmart.sources.store import Store, StoredTable
+from starmart.runtime import materialize, reusable, union_all
+from starmart.sources.store import Store, StoredTable, Written
+from starmart.tables import (
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIM_REVIEW,
+    DIMENSIONS,
+    FACT_ORDERS,
+    GOLD_TABLES,
+    SILVER_PRODUCTS,
+    SILVER_SOURCE,
+    STAMP,
+    TableSpec,
+)
 
 CUSTOMER_HISTORY = "dim_customer_history"
 PRODUCT_HISTORY = "dim_product_history"
@@ -83,7 +95,7 @@ def with_last_action(gold: Store, spec: TableSpec, otherwise: str = "unchanged")
 
 def merge_customers(staged: DataFrame, gold: Store) -> None:
     """Overwrite each customer's address by the latest staged one. Rows without an id are quarantined."""
-    anonymous = staged.where("customer_id IS NULL").selectExpr("*", "'null_key' AS reason")
+    anonymous = staged.where("customer_id IS NULL").selectExpr("*", f"'{NULL_KEY}' AS reason")
     written = gold.write_all({quarantine_of(DIM_CUSTOMER): quarantined(anonymous, DIM_CUSTOMER)})
     written |= write_upsert(gold, DIM_CUSTOMER, latest_members(staged, DIM_CUSTOMER))
     publish_checked(gold, written, [DIM_CUSTOMER])
@@ -101,7 +113,9 @@ def append_products(bronze: DataFrame, gold: Store, run_time: datetime) -> None:
     dimension = standing.read(gold.spark)
     products = reusable(silver_table(bronze, SILVER_PRODUCTS))
     unknown = materialize(lookup(products, dimension.selectExpr("product_id"), ["product_id"], "left_anti"))
-    screened = screen_members(unknown, DIM_PRODUCT)
+    screened = with_group_aggregates(unknown, ["product_id"], versions="count(*)").selectExpr(
+        *SILVER_PRODUCTS.columns, f"IF(versions > 1, '{REPEATED_KEY}', NULL) AS reason"
+    )
 
     members = conform(screened.where("reason IS NULL").drop("reason"), DIM_PRODUCT)
     first_key = next_key(DIM_PRODUCT.surrogate_key, dimension)
@@ -110,6 +124,28 @@ def append_products(bronze: DataFrame, gold: Store, run_time: datetime) -> None:
     publish_checked(gold, written, [DIM_PRODUCT])
 
 
+def add_placeholder_members(gold: Store, run_time: datetime) -> DataFrame:
+    """Give every fact key that leads nowhere a member ``unknown:<key>`` without attributes; returns those added.
+
+    The star then meets its constraints and can go into a database, and no order had to be changed or dropped.
+    """
+    spark, standing = gold.spark, gold.release().tables
+    fact = standing[FACT_ORDERS.name].read(spark)
+    placeholders = {}
+    for spec in DIMENSIONS:
+        key = spec.surrogate_key
+        lost = missing_keys(fact, standing[spec.name].read(spark), key)
+        named = lost.selectExpr(key, f"concat('unknown:', {key}) AS {spec.natural_key}")
+        placeholders[spec.name] = column_defaults(named, spec, {STAMP: wall_clock(run_time)})
+    added = gold.write_all(placeholders)
+    repaired = {name: standing[name].extended(members) for name, members in added.items()}
+    publish_checked(gold, {**standing, **repaired}, GOLD_TABLES)
+    return union_all(
+        in_table(spec.name, added[spec.name].read(spark).select(*spec.keys).toDF("surrogate_key", "natural_key"))
+        for spec in DIMENSIONS
+    )
+
+
 def address_history(staged: DataFrame) -> DataFrame:
     """Every address that each customer has had, with the period in which it held."""
     versions = scd2_history(staged, "customer_id", DIM_CUSTOMER.attributes)

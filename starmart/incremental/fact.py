@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 
 from starmart.functions.times import year_month
 from starmart.incremental.dimensions import changes_of, latest_members, observed_members, write_append
-from starmart.model import BRONZE_ORDERS, DIMENSIONS, FACT_ORDERS, SILVER_ORDERS, STAMP, UNAVAILABLE, TableSpec
 from starmart.operators.constraints import check_foreign_key, check_not_null, check_unique, enforce, in_table
 from starmart.operators.joins import lookup
 from starmart.operators.keys import lookup_keys, next_key, surrogate_keys
@@ -18,6 +17,7 @@ from starmart.plans.gold import Tables, conform
 from starmart.plans.publishing import quarantine_of, quarantined, read_written
 from starmart.runtime import concurrently, materialize, reusable, union_all
 from starmart.sources.store import Store, StoredTable
+from starmart.tables import BRONZE_ORDERS, DIMENSIONS, FACT_ORDERS, SILVER_ORDERS, STAMP, UNAVAILABLE, TableSpec
 
 _PURCHASED = "order_purchase_timestamp"
 
@@ -39,7 +39,7 @@ def merge_orders(bronze: DataFrame, gold: Store, run_time: datetime) -> None:
     written = {spec.name: table for spec, table in zip(DIMENSIONS, concurrently(spark, appends))}
     dimensions = read_written(spark, written, DIMENSIONS)
 
-    faults = latest.where("reason IS NOT NULL").selectExpr("order_id", STAMP, "reason")
+    faults = reusable(latest.where("reason IS NOT NULL").selectExpr("order_id", STAMP, "reason"))
     written |= gold.write_all(
         {
             quarantine_of(FACT_ORDERS): quarantined(lookup(rows, faults, ["order_id", STAMP], "inner"), FACT_ORDERS),

@@ -14,7 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.incremental import arrivals, dimensions
 from starmart.incremental.fact import merge_orders
 from starmart.incremental.summary import MONTHLY_SUMMARY, build_summary, refresh_summary
-from starmart.model import (
+from starmart.operators.star import Star
+from starmart.plans.warehouse import Warehouse
+from starmart.runtime import materialize
+from starmart.sources.exports import read_export, read_exports
+from starmart.sources.store import Store
+from starmart.tables import (
     BRONZE_ORDERS,
     CUSTOMER_STAGING,
     DIM_CUSTOMER,
@@ -26,11 +31,6 @@ from starmart.model import (
     STAMP,
     TableSpec,
 )
-from starmart.operators.star import Star
-from starmart.plans.warehouse import Warehouse
-from starmart.runtime import materialize
-from starmart.sources.exports import read_export, read_exports
-from starmart.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -82,6 +82,13 @@ def fact_incremental_merge(
     return named.selectExpr(*FACT_ORDERS.keys, "customer_id", "product_id", *FACT_ORDERS.attributes, "action")
 
 
+def star_repair_dangling(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = FIXED_RUN_TIME
+) -> DataFrame:
+    """Add a placeholder member for each fact key that has no dimension row; returns the members added."""
+    return dimensions.add_placeholder_members(_standing_gold(spark, data_dir, output, *GOLD_TABLES), run_time)
+
+
 def monthly_summary_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Summarize the fact by month and status if that is still to do, then apply bronze to the summary."""
     mart, fact = Store(spark, output), read_export(spark, data_dir, FACT_ORDERS)

@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import total
 from starmart.functions.times import wall_clock, year_month
-from starmart.model import STAMP
 from starmart.operators.columns import exclude_status, to_decimal
 from starmart.operators.rows import latest_load
 from starmart.sources.store import Store, StoredTable
+from starmart.tables import STAMP
 
 MONTHLY_SUMMARY = "monthly_summary"
 

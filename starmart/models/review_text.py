@@ -86,7 +86,7 @@ def main_topics(reviews: DataFrame, topics: int = 6, seed: int = 42) -> DataFram
     tagged = mixed.selectExpr("order_id_nk", f"inline(array({strongest})) AS (share, number)").selectExpr(
         "order_id_nk", "IF(share > 0, number, NULL) AS topic", "nullif(share, 0) AS weight"
     )
-    return tagged.select("order_id_nk", "topic", labels[F.col("topic")].alias("topic_terms"), "weight")
+    return tagged.select("order_id_nk", "topic", F.get(labels, "topic").alias("topic_terms"), "weight")
 
 
 def _fit_vocabulary(texts: DataFrame, count: int) -> CountVectorizerModel | None:

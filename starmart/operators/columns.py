@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.functions.money import exact
 from starmart.functions.text import is_missing_text, sql_text
 from starmart.functions.times import parse_date, parse_timestamp, to_utc, wall_clock
-from starmart.model import EXACT, NOT_PROVIDED, SHOP_ZONE, STAMP, UNAVAILABLE, TableSpec
+from starmart.tables import EXACT, NOT_PROVIDED, SHOP_ZONE, STAMP, UNAVAILABLE, TableSpec
 
 
 def exclude_status(rows: DataFrame, column: str = "order_status", status: str = UNAVAILABLE) -> DataFrame:
@@ -78,3 +78,8 @@ def column_defaults(rows: DataFrame, spec: TableSpec, defaults: Mapping[str, Col
         name: defaults.get(name, F.lit(None)).cast(kind) for name, kind in spec.columns.items() if name not in given
     }
     return rows.withColumns(omitted).selectExpr(*spec.columns)
+
+
+def with_costly_column(rows: DataFrame, name: str, expression: str) -> DataFrame:
+    """Add a column through a generator, which keeps Spark from computing it again inside later filters."""
+    return rows.selectExpr("*", f"explode(array({expression})) AS {name}")

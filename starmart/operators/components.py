@@ -8,14 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.joins import lookup, lookup_each
+from starmart.operators.windows import with_group_aggregates
 from starmart.runtime import materialize, reusable
 
 
 def links_within(rows: DataFrame, group: Sequence[str], node: str) -> DataFrame:
     """Links (``a``, ``b``) that connect all nodes of each group: each to the group's least, not to all others."""
-    hubs = rows.groupBy(*group).agg(F.expr(f"min({node}) AS a"), F.expr(f"max({node}) AS _greatest"))
-    shared = reusable(hubs.where("a < _greatest").drop("_greatest"))
-    return lookup(rows, shared, group, "inner").selectExpr("a", f"{node} AS b")
+    return with_group_aggregates(rows, group, a=f"min({node})").selectExpr("a", f"{node} AS b")
 
 
 def with_component(rows: DataFrame, node: str, links: DataFrame) -> DataFrame:

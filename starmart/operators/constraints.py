@@ -8,13 +8,16 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.functions.text import sql_text
-from starmart.model import TableSpec
-from starmart.operators.joins import lookup
-from starmart.runtime import reusable, union_all
+from starmart.operators.skew import hot_keys
+from starmart.runtime import union_all
+from starmart.tables import TableSpec
+
+NULL_KEY = "null_key"
+REPEATED_KEY = "repeated_key"
 
 
 class ConstraintViolation(Exception):
@@ -87,15 +90,57 @@ def enforce(violations: DataFrame) -> None:
         raise ConstraintViolation("; ".join(findings), violations)
 
 
+def enforce_constraints(tables: Mapping[TableSpec, DataFrame]) -> None:
+    """``enforce`` every constraint that the specs declare. A table's parents must be among the tables.
+
+    Freshly numbered parents have no gaps in their keys, so any foreign key within their range exists.
+    Counts and ranges then prove the tables sound, and only where they cannot are violations searched for.
+    """
+    profiles = union_all(
+        in_table(spec.name, _key_profile(rows, column, is_unique=column in spec.keys))
+        for spec, rows in tables.items()
+        for column in (*spec.keys, *spec.foreign_keys)
+    )
+    profile = {(row.table_name, row.column_name): row for row in profiles.collect()}
+    links = [(spec.name, parent.name, parent.surrogate_key) for spec in tables for parent in spec.parents]
+    covered = all(_covers(profile[parent, key], profile[child, key]) for child, parent, key in links)
+    if not covered or any(row.faults for row in profile.values()):
+        enforce(find_violations(tables))
+
+
+def _key_profile(rows: DataFrame, column: str, is_unique: bool) -> DataFrame:
+    values = rows.groupBy(column).count() if is_unique else rows.selectExpr(column, "1 AS count")
+    number = column if dict(rows.dtypes)[column] == "bigint" else "CAST(NULL AS bigint)"
+    return values.selectExpr(
+        f"'{column}' AS column_name",
+        f"count_if({column} IS NULL OR count > 1) AS faults",
+        "count(*) AS size",
+        f"min({number}) AS least",
+        f"max({number}) AS greatest",
+    )
+
+
+def _covers(parent: Row, child: Row) -> bool:
+    if child.least is None or parent.least is None:
+        return child.least is None
+    is_gapless = parent.greatest - parent.least + 1 == parent.size
+    return is_gapless and parent.least <= child.least and child.greatest <= parent.greatest
+
+
 def repeated_keys(rows: DataFrame, key: str) -> DataFrame:
     """The non-null values of ``key`` that stand on more than one row."""
     return rows.where(f"{key} IS NOT NULL").groupBy(key).count().where("count > 1").drop("count")
 
 
-def with_key_fault(rows: DataFrame, key: str) -> DataFrame:
-    """Add the ``reason`` why a row cannot be stored under ``key``: null_key, repeated_key or none."""
-    repeated = reusable(repeated_keys(rows, key).selectExpr(key, "'repeated_key' AS reason"))
-    return lookup(rows, repeated, [key]).withColumn("reason", F.expr(f"IF({key} IS NULL, 'null_key', reason)"))
+def split_off_crowded_keys(rows: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows whose key may be unique, and those whose key is null or hot, with that ``reason``.
+
+    A hot key is certainly repeated, so its rows can be set aside without being shuffled at all.
+    What remains is safe to partition by the key.
+    """
+    is_crowded = F.col(key).isNull() | hot_keys(rows, [key]).is_hot()
+    reason = F.expr(f"IF({key} IS NULL, '{NULL_KEY}', '{REPEATED_KEY}')")
+    return rows.where(~is_crowded), rows.where(is_crowded).withColumn("reason", reason)
 
 
 def key_statistics(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:

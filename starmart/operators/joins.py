@@ -7,7 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import hot_keys, tasks_needed
+from starmart.operators.skew import HotKeys, hot_keys, hot_keys_of_each
 from starmart.operators.windows import SplitWindow
 from starmart.runtime import is_small
 
@@ -18,27 +18,27 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     A table within the broadcast threshold is left for Spark to broadcast. Beyond it, the rows of
     hot keys are salted over several tasks, and only those keys' table rows are copied to each.
     """
-    return _salted_join(rows, table, on, how, {} if is_small(table) else hot_keys(rows, on))
+    return _salted_join(rows, table, on, how, None if is_small(table) else hot_keys(rows, on))
 
 
 def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Left ``lookup`` of several tables, each under the column of ``rows`` that it is joined on."""
-    joined = rows
+    """Left ``lookup`` of several tables in turn, each under the column of ``rows`` that it is joined on."""
+    shuffled = [key for key, table in tables.items() if not is_small(table)]
+    hot = dict(zip(shuffled, hot_keys_of_each(rows, [[key] for key in shuffled])))
     for key, table in tables.items():
-        joined = _salted_join(joined, table, [key], "left", {} if is_small(table) else hot_keys(rows, [key]))
-    return joined
+        rows = _salted_join(rows, table, [key], "left", hot.get(key))
+    return rows
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: Mapping[int, int]) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: HotKeys | None) -> DataFrame:
     if not hot:
         return rows.join(table, list(on), how)
     if [rows.schema[key].dataType for key in on] != [table.schema[key].dataType for key in on]:
         raise TypeError(f"Both sides of a lookup must give {', '.join(on)} the same type")
-    tasks = tasks_needed(hot, on)
     # The input partition is the salt: unlike a random number it is the same when a lost task is
     # run again, and unlike a hash of the row it also spreads exact copies.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % tasks)
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), tasks - 1)))
+    salted = rows.withColumn("_salt", F.spark_partition_id() % hot.piece_count())
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.piece_count() - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 
 

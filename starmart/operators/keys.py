@@ -13,10 +13,10 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.model import SILVER_SOURCE, TableSpec
 from starmart.operators.columns import project_rename
 from starmart.operators.joins import lookup_each
 from starmart.runtime import materialize, shuffle_partitions, union_all
+from starmart.tables import SILVER_SOURCE, TableSpec
 
 # Several blocks per task even out the hash partitioner's collisions.
 _BLOCKS_PER_TASK = 16
@@ -28,14 +28,31 @@ def surrogate_keys(rows: DataFrame, natural_key: Sequence[str], name: str, start
     Keys follow the MD5 digest of the natural key. Digests spread evenly, so blocks are known without
     sampling or an intermediate copy, and the same rows get the same keys on any cluster.
     """
-    block_count = _BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)
-    blocks = rows.selectExpr("*", f"md5(concat_ws('/', {', '.join(natural_key)})) AS _digest").selectExpr(
-        "*", f"CAST(shiftright(CAST(conv(left(_digest, 8), 16, 10) AS bigint) * {block_count}, 32) AS int) AS _block"
-    )
+    blocks = _in_digest_blocks(rows, natural_key)
     place = F.row_number().over(Window.partitionBy("_block").orderBy("_digest", *natural_key))
     return blocks.withColumn(name, _first_key_of_block(blocks, start) + place - 1).drop("_digest", "_block")
 
 
+def surrogate_keys_where_unique(rows: DataFrame, natural_key: str, name: str) -> DataFrame:
+    """``surrogate_keys`` for the rows that are alone under their non-null natural key; null for the others.
+
+    Only the key column is read to size the blocks. One shuffle of the rows then both finds the
+    repeats and numbers the rest.
+    """
+    alone = rows.groupBy(natural_key).count().where("count = 1")
+    first_key = _first_key_of_block(_in_digest_blocks(alone, [natural_key]), start=1)
+
+    same_key = Window.partitionBy("_block", "_digest", natural_key)
+    so_far = Window.partitionBy("_block").orderBy("_digest", natural_key).rowsBetween(Window.unboundedPreceding, 0)
+    return (
+        _in_digest_blocks(rows, [natural_key])
+        .repartition("_block")
+        .withColumn("_alone", F.count("*").over(same_key) == 1)
+        .withColumn(name, F.when(F.col("_alone"), first_key + F.count_if("_alone").over(so_far) - 1))
+        .drop("_digest", "_block", "_alone")
+    )
+
+
 def sorted_surrogate_keys(rows: DataFrame, natural_key: Sequence[str], name: str, start: int = 1) -> DataFrame:
     """Number rows with a unique ``natural_key`` from ``start`` without gaps, in that key's order.
 
@@ -51,6 +68,14 @@ def sorted_surrogate_keys(rows: DataFrame, natural_key: Sequence[str], name: str
     return blocks.withColumn(name, _first_key_of_block(blocks, start) + F.col("_offset")).drop("_block", "_offset")
 
 
+def _in_digest_blocks(rows: DataFrame, natural_key: Sequence[str]) -> DataFrame:
+    """Add the first 60 bits of the key's ``_digest``, and the ``_block`` that its upper half falls into."""
+    block_count = _BLOCKS_PER_TASK * shuffle_partitions(rows.sparkSession)
+    digest = f"CAST(conv(left(md5(concat_ws('/', {', '.join(natural_key)})), 15), 16, 10) AS bigint) AS _digest"
+    block = f"CAST(shiftright(shiftright(_digest, 30) * {block_count}, 30) AS int) AS _block"
+    return rows.selectExpr("*", digest).selectExpr("*", block)
+
+
 def _first_key_of_block(blocks: DataFrame, start: int) -> Column:
     sizes = dict(blocks.groupBy("_block").count().collect())
     first_keys = accumulate((sizes.get(block, 0) for block in range(max(sizes, default=0))), initial=start)

@@ -4,13 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import sql_text
-from starmart.model import STAMP
-from starmart.operators.joins import lookup
-from starmart.runtime import reusable, shuffle_partitions, union_all
+from starmart.operators.windows import with_group_aggregates
+from starmart.runtime import shuffle_partitions, union_all
+from starmart.tables import STAMP
 
 _RANGE_CHUNK = 10_000
 
@@ -27,7 +27,7 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def preview(rows: DataFrame, count: int = 5, order_by: Sequence[str] = ()) -> DataFrame:
+def preview(rows: DataFrame, count: int = 5, order_by: Sequence[str | Column] = ()) -> DataFrame:
     """A few rows to look at: the first by ``order_by``, or any if no order is given."""
     return (rows.orderBy(*order_by) if order_by else rows).limit(count)
 
@@ -43,14 +43,8 @@ def greatest_per_key(rows: DataFrame, keys: Sequence[str], ranked: Sequence[str]
 
 def latest_load(rows: DataFrame, key: str) -> DataFrame:
     """All rows that carry their key's latest load stamp. Rows without a key are all kept."""
-    reloaded = (
-        rows.where(f"{key} IS NOT NULL")
-        .groupBy(key)
-        .agg(F.expr(f"min({STAMP}) AS _earliest"), F.expr(f"max({STAMP}) AS _latest"))
-        .where("_earliest < _latest")
-        .drop("_earliest")
-    )
-    return lookup(rows, reusable(reloaded), [key]).where(f"_latest IS NULL OR {STAMP} = _latest").drop("_latest")
+    dated = with_group_aggregates(rows, [key], _latest=f"max({STAMP})")
+    return dated.where(f"{key} IS NULL OR {STAMP} = _latest").drop("_latest")
 
 
 def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:

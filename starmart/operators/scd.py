@@ -7,12 +7,12 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model import STAMP, TableSpec
 from starmart.operators.joins import lookup
 from starmart.operators.keys import next_key, surrogate_keys
 from starmart.operators.rows import greatest_per_key
 from starmart.operators.windows import SplitWindow
 from starmart.runtime import materialize, reusable, union_all
+from starmart.tables import STAMP, TableSpec
 
 # Gives the SQL condition under which the ``incoming`` row replaces the ``stored`` one.
 ReplaceRule = Callable[[TableSpec], str]

@@ -2,36 +2,86 @@
 
 from __future__ import annotations
 
-import json
-from collections.abc import Mapping, Sequence
+import math
+from collections.abc import Sequence
+from dataclasses import dataclass, field
+from typing import Any
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.runtime import is_small, shuffle_partitions
 
-_PROBE_FRACTION = 0.01
+# Shares are estimated from a probe of the rows, the way Spark estimates range boundaries. The estimate
+# steers where rows go; no result depends on it.
+PROBE_FRACTION = 0.01
 _LEAST_PROBE_HITS = 20
 
+# A key is hot from half a task's share of the rows, and is cut into pieces of at most that size.
+_PIECES_PER_TASK = 2
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hash of each key that would fill more than one shuffle task, with the tasks it would fill.
 
-    With P shuffle partitions fewer than P keys can qualify, however large the table is. Shares are
-    estimated the way Spark estimates range boundaries; they steer where rows go, never a result.
+@dataclass(frozen=True)
+class HotKeys:
+    """The hot values of the SQL expression ``key``, each with the number of pieces to cut its rows into.
+
+    Every one of them stands on several rows. With P shuffle partitions there are fewer than 2P of
+    them, however large the table is.
     """
-    if is_small(rows):
-        return {}
-    probe = rows.select(F.xxhash64(*keys).alias("key_hash")).sample(_PROBE_FRACTION, seed=0)
-    hits = probe.groupBy("key_hash").agg(F.expr("count(*) AS hits"))
-    tasks = F.col("hits") * shuffle_partitions(rows.sparkSession) / hits.agg(F.sum("hits")).scalar()
-    hot = hits.where(f"hits >= {_LEAST_PROBE_HITS}").select("key_hash", F.ceil(tasks).alias("tasks")).where("tasks > 1")
-    return dict(hot.collect())
-
-
-def tasks_needed(hot: Mapping[int, int], keys: Sequence[str]) -> Column:
-    """For each row, the number of tasks that ``hot_keys`` found for its key: 1 for ordinary keys."""
-    tasks = F.from_json(F.lit(json.dumps(hot)), "map<string,int>")
-    key_hash = f"xxhash64({', '.join(keys)})"
-    is_hot = F.expr(f"{key_hash} IN ({', '.join(f'{value}L' for value in hot)})")
-    return F.when(is_hot, tasks[F.expr(f"CAST({key_hash} AS string)")]).otherwise(1)
+
+    key: str
+    pieces: dict[Any, int] = field(default_factory=dict)
+
+    def __bool__(self) -> bool:
+        return bool(self.pieces)
+
+    def piece_count(self) -> Column:
+        """For each row, the number of pieces that its key is cut into: 1 for an ordinary key."""
+        key, count = F.expr(self.key), F.lit(1)
+        for pieces in set(self.pieces.values()):
+            values = [value for value, own in self.pieces.items() if own == pieces]
+            count = F.when(_is_among(key, values), pieces).otherwise(count)
+        return count
+
+    def is_hot(self) -> Column:
+        return _is_among(F.expr(self.key), list(self.pieces))
+
+
+def hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
+    """The hot values of the key that ``columns`` form together."""
+    return hot_keys_of_each(rows, [columns])[0]
+
+
+def hot_keys_of_each(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
+    """``hot_keys`` for several keys from one pass over their columns. A small table has none."""
+    found = [HotKeys(_single_value(rows, columns)) for columns in keys]
+    if not keys or is_small(rows):
+        return found
+    all_pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    probe = rows.selectExpr(*(f"{hot.key} AS key_{number}" for number, hot in enumerate(found)))
+    names = probe.columns
+    hits = (
+        probe.sample(PROBE_FRACTION, seed=0)
+        .groupingSets([[], *([name] for name in names)], *names)
+        .agg(F.expr("count(*) AS hits"), *(F.expr(f"grouping({name}) = 0 AS by_{name}") for name in names))
+    )
+    # The grand total leads the list, and every hot value is among the rows that follow it.
+    leaders = hits.where(f"hits >= {_LEAST_PROBE_HITS}").orderBy(F.desc("hits")).take(1 + len(keys) * all_pieces)
+    for row in leaders:
+        pieces = row.hits * all_pieces / leaders[0].hits
+        for name, hot in zip(names, found):
+            if row[f"by_{name}"] and pieces > 1:
+                hot.pieces[row[name]] = 2 ** math.ceil(math.log2(pieces))
+    return found
+
+
+def _single_value(rows: DataFrame, columns: Sequence[str]) -> str:
+    """A key as one plain value: itself if it is a text or an integer, else its hash."""
+    is_plain = len(columns) == 1 and dict(rows.dtypes)[columns[0]] in ("string", "int", "bigint")
+    return columns[0] if is_plain else f"xxhash64({', '.join(columns)})"
+
+
+def _is_among(key: Column, values: list) -> Column:
+    """Like ``IN``, but null matches null and the answer is never null."""
+    listed = key.isNotNull() & key.isin([value for value in values if value is not None])
+    return key.isNull() | listed if None in values else listed

@@ -8,11 +8,10 @@ from functools import cache
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.model import DIM_CUSTOMER, DIM_PRODUCT, DIM_REVIEW, DIMENSIONS, FACT_ORDERS, TOTAL, TableSpec
 from starmart.operators.joins import lookup_each
-from starmart.sources.exports import read_export
-from starmart.sources.files import Folder
+from starmart.sources.exports import export_path, published_layer, read_table
 from starmart.sources.store import Store
+from starmart.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_REVIEW, DIMENSIONS, FACT_ORDERS, TOTAL, TableSpec
 
 # The measures that ``star_query`` knows: the column that each one reads, and its aggregate.
 MEASURES = {
@@ -39,9 +38,9 @@ class Star:
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Star:
         """The star in a folder: the published one if the folder is a warehouse, else its exported tables."""
-        if Folder(spark, data_dir).exists("gold"):
-            return cls.from_store(Store(spark, f"{data_dir}/gold"))
-        return cls(lambda spec: read_export(spark, data_dir, spec))
+        if gold := published_layer(spark, data_dir, "gold"):
+            return cls.from_store(gold)
+        return cls(lambda spec: read_table(spark, export_path(data_dir, spec), spec))
 
     @classmethod
     def from_store(cls, gold: Store) -> Star:
@@ -76,22 +75,33 @@ class Star:
 
         Should an export repeat a natural key, its oldest member stands for it, so that no join multiplies rows.
         """
-        oldest = [F.expr(f"min_by({name}, {spec.surrogate_key}) AS {name}") for name in (spec.surrogate_key, *attributes)]
+        key = spec.surrogate_key
+        oldest = [F.expr(f"min_by({name}, {key}) AS {name}") for name in (key, *attributes)]
         return self.table(spec).groupBy(spec.natural_key).agg(*oldest)
 
     def attach(self, rows: DataFrame, *columns: str) -> DataFrame:
-        """Add dimension columns to rows that carry surrogate keys, such as orders or sums over them.
+        """Add dimension columns to rows that carry surrogate keys, such as orders.
 
         Only the dimensions that own one of the columns are joined. A key without a dimension row gives nulls.
         """
+        return lookup_each(rows, self._owners(rows, columns))
+
+    def attach_to_totals(self, totals: DataFrame, *columns: str) -> DataFrame:
+        """``attach`` for sums per member and period. The calendar bounds a member's rows, so none is hot."""
+        for key, dimension in self._owners(totals, columns).items():
+            totals = totals.join(dimension, key, "left")
+        return totals
+
+    def _owners(self, rows: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
+        """By surrogate key, each dimension's share of the columns that ``rows`` lack."""
         wanted = [column for column in dict.fromkeys(columns) if column not in rows.columns]
         if unknown := [column for column in wanted if not any(column in spec.columns for spec in DIMENSIONS)]:
             raise ValueError(f"The star has no column {', '.join(unknown)}")
-        tables = {}
-        for spec in DIMENSIONS:
-            if owned := [column for column in wanted if column in spec.columns]:
-                tables[spec.surrogate_key] = self.table(spec).selectExpr(spec.surrogate_key, *owned)
-        return lookup_each(rows, tables)
+        return {
+            spec.surrogate_key: self.table(spec).selectExpr(spec.surrogate_key, *owned)
+            for spec in DIMENSIONS
+            if (owned := [column for column in wanted if column in spec.columns])
+        }
 
 
 def star_query(star: Star, by: Sequence[str], measures: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ from dataclasses import dataclass, replace
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from starmart.operators.skew import hot_keys, tasks_needed
+from starmart.operators.skew import hot_keys
 from starmart.runtime import materialize, reusable
 
 _BLOCK = "_block"
@@ -31,7 +31,7 @@ class SplitWindow:
     rows: DataFrame
     keys: Sequence[str]
     order_by: Sequence[str]
-    blocks: DataFrame | None
+    blocks: DataFrame | None = None
 
     @classmethod
     def over(cls, rows: DataFrame, keys: Sequence[str], order_by: Sequence[str]) -> SplitWindow:
@@ -41,8 +41,8 @@ class SplitWindow:
             return cls(blocks, keys, order_by, blocks)
         hot = hot_keys(rows, keys)
         if not hot:
-            return cls(rows, keys, order_by, None)
-        is_hot = tasks_needed(hot, keys) > 1
+            return cls(rows, keys, order_by)
+        is_hot = hot.is_hot()
         blocks = _cut_into_blocks(rows.where(is_hot), [*keys, *order_by])
         return cls(rows.where(~is_hot).unionByName(blocks, allowMissingColumns=True), keys, order_by, blocks)
 
@@ -110,7 +110,7 @@ class SplitWindow:
         rows = self.rows.withColumn(name, inside)
         if self.blocks is None:
             return replace(self, rows=rows)
-        # P ranges cut fewer than P hot keys into fewer than 2P blocks, which bounds the broadcast.
+        # P ranges cut fewer than 2P hot keys into fewer than 3P blocks, which bounds the broadcast.
         # Structs compare null fields as equal, so a null key finds its summaries too.
         block = F.struct(*self._partition)
         summaries = self.blocks.groupBy(*self._partition).agg(summary.alias(_SUMMARY))
@@ -121,12 +121,33 @@ class SplitWindow:
         return replace(self, rows=combined.drop("_into", "_carried"))
 
 
-def with_places(histogram: DataFrame, keys: Sequence[str], value: str, count: str) -> DataFrame:
+def with_group_aggregates(rows: DataFrame, keys: Sequence[str], **aggregates: str) -> DataFrame:
+    """Add to each row the named SQL ``aggregates`` of its whole group.
+
+    Ordinary groups take one shuffle into a window. The rows of hot keys stay where they are, and get
+    their group's aggregates from a broadcast with one row per hot key.
+    """
+
+    def windowed(part: DataFrame) -> DataFrame:
+        group = Window.partitionBy(*keys)
+        return part.withColumns({name: F.expr(aggregate).over(group) for name, aggregate in aggregates.items()})
+
+    hot = hot_keys(rows, keys)
+    if not hot:
+        return windowed(rows)
+    # Structs compare null fields as equal, so a null key finds its group too.
+    crowded = rows.where(hot.is_hot()).withColumn("_group", F.struct(*keys))
+    totals = crowded.groupBy("_group").agg(*(F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()))
+    return windowed(rows.where(~hot.is_hot())).unionByName(crowded.join(F.broadcast(totals), "_group").drop("_group"))
+
+
+def with_places(histogram: DataFrame, keys: Sequence[str], value: str, count: str, bounded: bool = False) -> DataFrame:
     """Add to per-group value counts the ``last_place`` of each value and the ``group_size``.
 
-    Together with ``quantile`` this gives exact quantiles without gathering a group's values.
+    Together with ``quantile`` this gives exact quantiles without gathering a group's values. Where the
+    number of different values is ``bounded``, as with days, no group needs to be cut.
     """
-    window = SplitWindow.over(reusable(histogram), keys, [value])
+    window = SplitWindow(histogram, keys, [value]) if bounded else SplitWindow.over(reusable(histogram), keys, [value])
     return window.with_running_sum("last_place", count).with_total("group_size", count).result()
 
 

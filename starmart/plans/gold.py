@@ -10,14 +10,28 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.model import DIMENSIONS, EXACT, FACT_ORDERS, GOLD_TABLES, SILVER_ORDERS, SILVER_SOURCE, TableSpec
 from starmart.operators.columns import project_rename, stamp_ingestion, to_decimal
-from starmart.operators.constraints import check_not_null, check_unique, enforce, in_table, with_key_fault
-from starmart.operators.keys import lookup_keys, surrogate_keys
+from starmart.operators.constraints import (
+    REPEATED_KEY,
+    check_not_null,
+    check_unique,
+    enforce,
+    in_table,
+    split_off_crowded_keys,
+)
+from starmart.operators.keys import lookup_keys, surrogate_keys, surrogate_keys_where_unique
 from starmart.operators.rows import row_counts
-from starmart.plans.publishing import Written, publish_checked, quarantine_of, quarantined, read_written
+from starmart.plans.publishing import (
+    QUARANTINE_COLUMNS,
+    publish_checked,
+    quarantine_of,
+    quarantined,
+    read_written,
+    with_quarantine_columns,
+)
 from starmart.runtime import concurrently, materialize, union_all
-from starmart.sources.store import Store
+from starmart.sources.store import Store, Written, schema_of
+from starmart.tables import DIMENSIONS, EXACT, FACT_ORDERS, GOLD_TABLES, SILVER_ORDERS, SILVER_SOURCE, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -32,16 +46,14 @@ def conform(entity: DataFrame, spec: TableSpec) -> DataFrame:
     return to_decimal(renamed, spec.of_type(EXACT))
 
 
-def screen_members(entity: DataFrame, spec: TableSpec) -> DataFrame:
-    """A dimension's silver rows with the ``reason``, if any, that keeps each out of it."""
-    return with_key_fault(entity, SILVER_SOURCE[spec].natural_key)
-
-
 def screen_orders(orders: DataFrame, dimensions: Tables) -> DataFrame:
     """Silver orders with their dimensions' keys and the ``reason``, if any, that keeps each out of the fact."""
-    linked = lookup_keys(with_key_fault(orders, FACT_ORDERS.natural_key), dimensions)
-    reason = F.expr(f"coalesce(reason, {missing_member(FACT_ORDERS.foreign_keys)})")
-    return materialize(linked.withColumn("reason", reason))
+    candidates, crowded = split_off_crowded_keys(orders, FACT_ORDERS.natural_key)
+    counted = candidates.selectExpr("*", "count(*) OVER (PARTITION BY order_id) AS copies")
+    # Reviews are looked up first, while the rows are still partitioned by order.
+    linked = lookup_keys(counted, {spec: dimensions[spec] for spec in reversed(DIMENSIONS)})
+    reason = F.expr(f"IF(copies > 1, '{REPEATED_KEY}', {missing_member(FACT_ORDERS.foreign_keys)})")
+    return union_all([linked.withColumn("reason", reason).drop("copies"), crowded], fill_missing=True)
 
 
 def missing_member(links: Sequence[str]) -> str:
@@ -50,16 +62,31 @@ def missing_member(links: Sequence[str]) -> str:
     return f"CASE {' '.join(cases)} END"
 
 
-def gold_table(screened: DataFrame, spec: TableSpec, run_time: datetime) -> DataFrame:
-    """The screened rows that have no fault, keyed from 1 and stamped."""
-    accepted = conform(screened.where("reason IS NULL"), spec)
-    keyed = surrogate_keys(accepted, [spec.natural_key], spec.surrogate_key)
-    return stamp_ingestion(keyed, run_time).selectExpr(*spec.columns)
-
-
 def write_dimension(entity: DataFrame, spec: TableSpec, gold: Store, run_time: datetime) -> Written:
-    """Write one dimension and its quarantine, without publishing them."""
-    return _write_screened(screen_members(entity, spec), spec, gold, run_time)
+    """Write one dimension, keyed from 1, and its quarantine, without publishing them."""
+    source = SILVER_SOURCE[spec]
+    candidates, crowded = split_off_crowded_keys(entity, source.natural_key)
+    keyed = surrogate_keys_where_unique(candidates, source.natural_key, spec.surrogate_key)
+    judged = keyed.selectExpr("*", f"IF({spec.surrogate_key} IS NULL, '{REPEATED_KEY}', NULL) AS reason")
+    screened = with_quarantine_columns(union_all([judged, crowded], fill_missing=True), spec, source.columns)
+
+    rows = stamp_ingestion(conform(screened, spec), run_time).selectExpr(*spec.columns, *QUARANTINE_COLUMNS)
+    table = F.expr(f"IF(reason IS NULL, '{spec.name}', '{quarantine_of(spec)}')")
+    schemas = {spec.name: spec.schema, quarantine_of(spec): schema_of(rows.selectExpr(*QUARANTINE_COLUMNS))}
+    return gold.write_mixed(spec.name, rows, table, schemas)
+
+
+def write_fact(orders: DataFrame, dimensions: Tables, gold: Store, run_time: datetime) -> Written:
+    """Write the fact, keyed from 1, and its quarantine, without publishing them."""
+    screened = materialize(screen_orders(orders, dimensions))
+    accepted = conform(screened.where("reason IS NULL"), FACT_ORDERS)
+    keyed = surrogate_keys(accepted, [FACT_ORDERS.natural_key], FACT_ORDERS.surrogate_key)
+    return gold.write_all(
+        {
+            FACT_ORDERS.name: stamp_ingestion(keyed, run_time).selectExpr(*FACT_ORDERS.columns),
+            quarantine_of(FACT_ORDERS): quarantined(screened.selectExpr(*SILVER_ORDERS.columns, "reason"), FACT_ORDERS),
+        }
+    )
 
 
 def write_dimensions(silver: Tables, gold: Store, run_time: datetime) -> Written:
@@ -72,8 +99,7 @@ def write_dimensions(silver: Tables, gold: Store, run_time: datetime) -> Written
 
 def complete_star(orders: DataFrame, dimensions: Written, gold: Store, run_time: datetime) -> Written:
     """The second half of a reload: write the fact, validate the whole star and publish it."""
-    screened = screen_orders(orders, read_written(gold.spark, dimensions, DIMENSIONS))
-    written = dimensions | _write_screened(screened, FACT_ORDERS, gold, run_time)
+    written = dimensions | write_fact(orders, read_written(gold.spark, dimensions, DIMENSIONS), gold, run_time)
     publish_checked(gold, written, GOLD_TABLES)
     return written
 
@@ -105,16 +131,19 @@ def silver_violations(silver: Tables) -> DataFrame:
     return union_all([*reports, in_table(FACT_ORDERS.name, unlinked)])
 
 
-def load_gold_strict(silver: Tables, gold: Store, run_time: datetime) -> Written:
-    """Replace the star only if every silver row can be loaded; otherwise raise ``ConstraintViolation``.
-
-    Either way the table ``violations`` is replaced by the findings.
-    """
+def refuse_violations(silver: Tables, gold: Store) -> None:
+    """Replace the table ``violations`` by the ``silver_violations``; raise ``ConstraintViolation`` if there are any."""
     enforce(gold.replace(VIOLATIONS, silver_violations(silver)))
+
+
+def load_gold_strict(silver: Tables, gold: Store, run_time: datetime) -> Written:
+    """Replace the star only if every silver row can be loaded; a refused load leaves it as it was."""
+    refuse_violations(silver, gold)
     return load_gold(silver, gold, run_time)
 
 
-def _write_screened(screened: DataFrame, spec: TableSpec, gold: Store, run_time: datetime) -> Written:
-    return gold.write_all(
-        {spec.name: gold_table(screened, spec, run_time), quarantine_of(spec): quarantined(screened, spec)}
-    )
+def quarantine_report(gold: Store) -> DataFrame:
+    """How many rows the latest reload set aside, by table and reason."""
+    tables = gold.release().tables
+    reasons = (tables[quarantine_of(spec)].read(gold.spark).select("table_name", "reason") for spec in GOLD_TABLES)
+    return union_all(reasons).groupBy("table_name", "reason").agg(F.expr("count(*) AS row_count"))

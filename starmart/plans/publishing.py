@@ -1,4 +1,7 @@
-"""How every job hands over its tables: rejected rows go to a quarantine, and checks come before readers."""
+"""How every job hands over its tables: rejected rows go to a quarantine, and checks come before readers.
+
+A quarantine holds the ``table_name`` that each row was meant for, the ``reason`` and the whole ``row``.
+"""
 
 from __future__ import annotations
 
@@ -6,11 +9,11 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model import TableSpec
-from starmart.operators.constraints import enforce, find_violations
-from starmart.sources.store import Store, StoredTable
+from starmart.operators.constraints import enforce_constraints
+from starmart.sources.store import Store, Written
+from starmart.tables import TableSpec
 
-Written = dict[str, StoredTable]
+QUARANTINE_COLUMNS = ("table_name", "reason", "row")
 
 
 def quarantine_of(spec: TableSpec) -> str:
@@ -18,10 +21,19 @@ def quarantine_of(spec: TableSpec) -> str:
     return f"{spec.name}_quarantine"
 
 
+def with_quarantine_columns(rows: DataFrame, spec: TableSpec, columns: Iterable[str]) -> DataFrame:
+    """Add ``table_name`` and a ``row`` of the given columns, both null unless there is a ``reason``."""
+    return rows.selectExpr(
+        "*",
+        f"IF(reason IS NULL, NULL, '{spec.name}') AS table_name",
+        f"IF(reason IS NULL, NULL, struct({', '.join(columns)})) AS row",
+    )
+
+
 def quarantined(rows: DataFrame, spec: TableSpec) -> DataFrame:
-    """The rows that have a ``reason``, whole and labelled with the table that they were meant for."""
+    """The rows that have a ``reason``, as the quarantine of ``spec`` keeps them."""
     own_columns = [column for column in rows.columns if column != "reason"]
-    return rows.where("reason IS NOT NULL").selectExpr(f"'{spec.name}' AS table_name", "reason", *own_columns)
+    return with_quarantine_columns(rows.where("reason IS NOT NULL"), spec, own_columns).selectExpr(*QUARANTINE_COLUMNS)
 
 
 def read_written(spark: SparkSession, written: Written, specs: Iterable[TableSpec]) -> dict[TableSpec, DataFrame]:
@@ -30,7 +42,7 @@ def read_written(spark: SparkSession, written: Written, specs: Iterable[TableSpe
 
 def checked(spark: SparkSession, written: Written, specs: Iterable[TableSpec]) -> Written:
     """``written`` itself if the files of ``specs`` meet their constraints; else raise ``ConstraintViolation``."""
-    enforce(find_violations(read_written(spark, written, specs)))
+    enforce_constraints(read_written(spark, written, specs))
     return written
 
 

@@ -11,7 +11,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model import (
+from starmart.operators.columns import exclude_status
+from starmart.operators.constraints import ConstraintViolation, key_statistics
+from starmart.operators.joins import lookup
+from starmart.operators.keys import sorted_surrogate_keys
+from starmart.operators.star import Star
+from starmart.plans.bronze import load_bronze, load_record_files
+from starmart.plans.database import database_inventory, database_star, export_warehouse, overwrite_layer, reload_star
+from starmart.plans.dates import DATED_FACT, date_dimension, load_dated_fact
+from starmart.plans.gold import VIOLATIONS, load_dimension, load_gold, load_gold_strict, quarantine_report
+from starmart.plans.silver import load_silver, orders_without_score, reviews_with_score, silver_table
+from starmart.plans.warehouse import Reload, Warehouse
+from starmart.runtime import materialize
+from starmart.sources.exports import export_path, read_export, read_exports
+from starmart.sources.jdbc import Database, embedded_database
+from starmart.sources.paged_api import paged_api_scan
+from starmart.sources.store import Store
+from starmart.tables import (
     API_RESPONSES,
     BRONZE_ORDERS,
     DIM_CUSTOMER,
@@ -32,22 +48,6 @@ from starmart.model import (
     STAMP,
     TableSpec,
 )
-from starmart.operators.columns import exclude_status
-from starmart.operators.constraints import ConstraintViolation, key_statistics
-from starmart.operators.joins import lookup
-from starmart.operators.keys import sorted_surrogate_keys
-from starmart.operators.star import Star
-from starmart.plans.bronze import load_bronze, load_record_files
-from starmart.plans.database import database_inventory, database_star, reload_layers, reload_star
-from starmart.plans.dates import DATED_FACT, date_dimension, load_dated_fact
-from starmart.plans.gold import VIOLATIONS, load_dimension, load_gold, load_gold_strict
-from starmart.plans.silver import load_silver, orders_without_score, reviews_with_score, silver_table
-from starmart.plans.warehouse import Reload, Warehouse
-from starmart.runtime import materialize
-from starmart.sources.exports import export_path, read_export, read_exports
-from starmart.sources.jdbc import Database, embedded_database
-from starmart.sources.paged_api import paged_api_scan
-from starmart.sources.store import Store
 
 log = logging.getLogger(__name__)
 
@@ -116,6 +116,24 @@ def gold_load(
     return _fact_with_member_ids(Star.from_store(warehouse.gold), *FACT_ORDERS.attributes, STAMP)
 
 
+def gold_load_latest(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = FIXED_RUN_TIME
+) -> DataFrame:
+    """``gold_load`` from each key's latest state, so that a changed customer or product costs no orders."""
+    warehouse = Warehouse(spark, output)
+    load_gold(_loaded_silver(warehouse, data_dir, latest_only=True), warehouse.gold, run_time)
+    return _fact_with_member_ids(Star.from_store(warehouse.gold), *FACT_ORDERS.attributes, STAMP)
+
+
+def gold_quarantine_report(
+    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = FIXED_RUN_TIME
+) -> DataFrame:
+    """Reload silver and the star; returns how many rows each gold table set aside, and why."""
+    warehouse = Warehouse(spark, output)
+    load_gold(_loaded_silver(warehouse, data_dir), warehouse.gold, run_time)
+    return quarantine_report(warehouse.gold)
+
+
 def gold_load_strict(
     spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = FIXED_RUN_TIME
 ) -> DataFrame:
@@ -198,7 +216,7 @@ def warehouse_restart(
 def jdbc_overwrite_and_scan(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
     """Replace bronze in a database, and read back in parallel the rows that silver would take."""
     with _given_or_embedded(spark, database) as target:
-        target.overwrite(read_export(spark, data_dir, BRONZE_ORDERS), "bronze", BRONZE_ORDERS)
+        overwrite_layer(read_exports(spark, data_dir, [BRONZE_ORDERS]), "bronze", target)
         return materialize(exclude_status(target.scan("bronze", BRONZE_ORDERS)))
 
 
@@ -220,14 +238,14 @@ def jdbc_warehouse_run(
 ) -> DataFrame:
     """Run all three layers from the API's responses into a database; returns the rows of its nine tables."""
     warehouse = Warehouse(spark, output)
-    bronze = bronze_load(spark, data_dir, warehouse.root, run_time)
+    Reload(warehouse, run_time).from_api(lambda: read_export(spark, data_dir, API_RESPONSES))
     with _given_or_embedded(spark, database) as target:
-        reload_layers(bronze, target, warehouse.gold, run_time)
+        export_warehouse(warehouse, target)
         return materialize(database_inventory(target))
 
 
-def _loaded_silver(warehouse: Warehouse, data_dir: str) -> dict[TableSpec, DataFrame]:
-    load_silver(read_export(warehouse.spark, data_dir, BRONZE_ORDERS), warehouse.silver)
+def _loaded_silver(warehouse: Warehouse, data_dir: str, latest_only: bool = False) -> dict[TableSpec, DataFrame]:
+    load_silver(read_export(warehouse.spark, data_dir, BRONZE_ORDERS), warehouse.silver, latest_only)
     return warehouse.silver.read_together(SILVER_TABLES)
 
 

@@ -10,11 +10,10 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from starmart.model import BRONZE_ORDERS, SILVER_ORDERS, SILVER_REVIEWS, SILVER_TABLES, TableSpec
 from starmart.operators.columns import drop_nan_scores, exclude_status, fill_missing_text, project_rename
-from starmart.operators.rows import distinct_entity
-from starmart.plans.publishing import Written
-from starmart.sources.store import Store
+from starmart.operators.rows import distinct_entity, greatest_per_key, latest_load
+from starmart.sources.store import Store, Written
+from starmart.tables import BRONZE_ORDERS, SILVER_ORDERS, SILVER_REVIEWS, SILVER_TABLES, STAMP, TableSpec
 
 log = logging.getLogger(__name__)
 
@@ -41,9 +40,24 @@ def silver_tables(bronze: DataFrame) -> dict[TableSpec, DataFrame]:
     return {spec: silver_table(bronze, spec) for spec in SILVER_TABLES}
 
 
-def load_silver(bronze: DataFrame, silver: Store) -> Written:
+def latest_silver_table(bronze: DataFrame, spec: TableSpec) -> DataFrame:
+    """A silver table in which later loads supersede earlier ones, instead of conflicting with them.
+
+    An entity keeps the attributes of its latest row, ties going to the greatest. An order keeps the
+    distinct rows of its latest load, so only orders with several different items still repeat their key.
+    """
+    key = spec.natural_key
+    identified = bronze.where(f"{key} IS NOT NULL AND order_status IS NOT NULL")
+    if spec is SILVER_ORDERS:
+        return exclude_status(latest_load(entity_columns(identified, spec), key)).distinct()
+    observed = entity_columns(exclude_status(identified), spec, STAMP)
+    return greatest_per_key(observed, [key], [STAMP, *spec.attributes]).drop(STAMP)
+
+
+def load_silver(bronze: DataFrame, silver: Store, latest_only: bool = False) -> Written:
     """Replace the four silver tables together. Each write reads only its own columns of bronze."""
-    written = silver.write_all({spec.name: rows for spec, rows in silver_tables(bronze).items()})
+    build = latest_silver_table if latest_only else silver_table
+    written = silver.write_all({spec.name: build(bronze, spec) for spec in SILVER_TABLES})
     silver.publish(written)
     if log.isEnabledFor(logging.INFO):
         log.info("%d bronze rows pass the status filter", written[SILVER_ORDERS.name].read(silver.spark).count())

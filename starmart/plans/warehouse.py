@@ -10,15 +10,15 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.model import BRONZE_ORDERS, GOLD_TABLES, LAYERS, SILVER_ORDERS, SILVER_TABLES, TOTAL
 from starmart.operators.pages import OnError
 from starmart.plans.bronze import load_bronze
-from starmart.plans.gold import complete_star, write_dimensions
-from starmart.plans.publishing import Written, quarantine_of, read_written
+from starmart.plans.gold import complete_star, refuse_violations, write_dimensions
+from starmart.plans.publishing import quarantine_of, read_written
 from starmart.plans.silver import load_silver
-from starmart.runtime import new_folder, union_all
+from starmart.runtime import new_folder, scratch_scope, union_all, with_retries
 from starmart.sources.files import Folder
-from starmart.sources.store import Store, tables_from_json, tables_to_json
+from starmart.sources.store import Store, StoredTable, Written, tables_from_json, tables_to_json
+from starmart.tables import BRONZE_ORDERS, GOLD_TABLES, LAYERS, SILVER_ORDERS, SILVER_TABLES, TOTAL
 
 log = logging.getLogger(__name__)
 
@@ -39,10 +39,17 @@ class Warehouse:
             self.layers[layer].ensure_tables(specs)
 
     def register_views(self) -> None:
-        """Make every published table available to this session's SQL as ``<layer>_<table>``."""
+        """Point the catalog's views ``<layer>.<table>`` at what is published now, for SQL and reporting tools."""
         for layer, store in self.layers.items():
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
             for name, table in store.release().tables.items():
-                table.read(self.spark).createOrReplaceTempView(f"{layer}_{name}")
+                self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {self._view_query(table)}")
+
+    def _view_query(self, table: StoredTable) -> str:
+        types = StoredTable(table.schema).read(self.spark).dtypes
+        no_rows = f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS `{name}`' for name, kind in types)} WHERE false"
+        columns = ", ".join(f"`{name}`" for name, _ in types)
+        return " UNION ALL ".join([no_rows, *(f"SELECT {columns} FROM parquet.`{path}`" for path in table.folders)])
 
     def inventory(self) -> DataFrame:
         """For each of the nine tables, its rows and the rows that were quarantined on the way into it."""
@@ -75,12 +82,21 @@ class Reload:
 
     Each finished stage leaves a record of the tables it wrote, and the next stage reads only those.
     Starting again with the same ``run_id`` skips the finished stages and keeps the first start's run time.
+    A ``strict`` run raises ``ConstraintViolation`` where another would quarantine rows.
     """
 
-    def __init__(self, warehouse: Warehouse, run_time: datetime, run_id: str | None = None, retries: int = 1):
+    def __init__(
+        self,
+        warehouse: Warehouse,
+        run_time: datetime,
+        run_id: str | None = None,
+        retries: int = 1,
+        strict: bool = False,
+    ):
         self.warehouse = warehouse
         self.run_id = run_id or uuid.uuid4().hex
         self.retries = retries
+        self.strict = strict
         self._journal = Folder(warehouse.spark, f"{warehouse.root}/_runs/{self.run_id}")
         if not self._journal.exists("run.json"):
             self._journal.create_json("run.json", {"run_time": run_time.isoformat()})
@@ -97,6 +113,8 @@ class Reload:
         gold = self.warehouse.gold
         written = self._stage("silver", lambda: load_silver(bronze, self.warehouse.silver))
         silver = read_written(self.warehouse.spark, written, SILVER_TABLES)
+        if self.strict:
+            refuse_violations(silver, gold)
         dimensions = self._stage("dimensions", lambda: write_dimensions(silver, gold, self.run_time))
         if not stop_before_fact:
             self._stage("fact", lambda: complete_star(silver[SILVER_ORDERS], dimensions, gold, self.run_time))
@@ -106,14 +124,7 @@ class Reload:
         if self._journal.exists(record):
             log.info("Run %s finished stage %s earlier", self.run_id, name)
             return tables_from_json(self._journal.read_json(record))
-        written = self._with_retries(name, work)
+        with scratch_scope():
+            written = with_retries(f"Stage {name} of run {self.run_id}", work, self.retries)
         self._journal.create_json(record, tables_to_json(written))
         return written
-
-    def _with_retries(self, name: str, work: Callable[[], Written]) -> Written:
-        for _ in range(self.retries):
-            try:
-                return work()
-            except Exception:
-                log.exception("Stage %s of run %s failed; trying it again", name, self.run_id)
-        return work()

@@ -7,24 +7,26 @@ from pyspark.sql import functions as F
 
 from starmart.functions import json_text
 from starmart.functions.text import sql_text
-from starmart.model import ORDER_RECORDS
+from starmart.operators.joins import lookup
 from starmart.operators.pages import (
     RESPONSE_KEY,
-    decode_pages,
+    broken_pulls,
+    inspect_pages,
     last_attempts,
     page_cutoff,
-    page_unnest,
     pull_outcomes,
-    schema_bind,
+    successful_responses,
 )
+from starmart.operators.records import RECORD_ORIGIN, marked_elements, page_unnest, schema_bind
+from starmart.operators.windows import SplitWindow
 from starmart.runtime import materialize, reusable
+from starmart.tables import ORDER_RECORDS
 
 
 def pull_audit(responses: DataFrame) -> DataFrame:
     """For each pull: what page 1 announced, what was accepted, how often requests failed and why it stopped."""
-    # Bodies are decoded where they are read, so that only a few numbers per response are shuffled.
-    decoded = decode_pages(responses).drop("body", "records")
-    attempts = materialize(decoded.dropDuplicates(RESPONSE_KEY))
+    # Bodies are inspected where they are read, so that only a few numbers per response are shuffled.
+    attempts = materialize(inspect_pages(responses).drop("body").dropDuplicates(RESPONSE_KEY))
     pages = reusable(last_attempts(attempts))
     outcomes = reusable(pull_outcomes(pages))
 
@@ -42,17 +44,33 @@ def pull_audit(responses: DataFrame) -> DataFrame:
     )
 
 
+def retry_plan(responses: DataFrame) -> DataFrame:
+    """The runs of pages to request again so that every broken pull becomes whole; good pages are spared.
+
+    A pull without a good page 1 has no known length, so only that page is asked for.
+    """
+    pages = materialize(last_attempts(inspect_pages(responses).drop("body")))
+    broken = reusable(broken_pulls(pull_outcomes(pages)).selectExpr("pull_id", "coalesce(expected_pages, 1) AS length"))
+    good = lookup(pages.where("fault IS NULL").selectExpr("pull_id", "page"), broken, ["pull_id"], "inner")
+    # A page 0 stands before each pull, so that every gap has a good page in front of it.
+    held = good.where("page BETWEEN 1 AND length").unionByName(broken.selectExpr("*", "0 AS page"))
+    gaps = SplitWindow.over(reusable(held), ["pull_id"], ["page"]).with_next("next_page", "page").result()
+    runs = gaps.selectExpr("pull_id", "page + 1L AS first_page", "coalesce(next_page - 1, length) AS last_page")
+    return runs.where("first_page <= last_page")
+
+
 def rejected_records(responses: DataFrame) -> DataFrame:
     """The records of any successful response that do not fit the schema, with their origin and JSON text."""
-    records = schema_bind(_all_records(responses), ORDER_RECORDS)
-    return records.where("size(offending_fields) > 0").selectExpr(
-        *RESPONSE_KEY, "position", "offending_fields", "record_json"
-    )
+    # Copies of a response are dropped last, so that only the few rejected records are shuffled.
+    records = schema_bind(page_unnest(responses.where("status = 200"), ORDER_RECORDS), ORDER_RECORDS)
+    rejected = records.where("position IS NOT NULL AND size(offending_fields) > 0")
+    return rejected.selectExpr(*RECORD_ORIGIN, "offending_fields", "record_json").dropDuplicates(RECORD_ORIGIN)
 
 
 def schema_drift(responses: DataFrame) -> DataFrame:
     """For each declared or observed field name: how many records have it, and when it was first and last sent."""
-    records = _all_records(responses).where(json_text.is_object("record"))
+    elements = successful_responses(responses).selectExpr("fetched_at", f"explode({marked_elements()}) AS record")
+    records = elements.where(json_text.is_object("record"))
     # Every record also counts under the null name, which gives the total in the same pass.
     names = records.selectExpr("explode(array_append(array_distinct(json_object_keys(record)), NULL)) AS field", "*")
     seen = materialize(
@@ -67,8 +85,3 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     fields = seen.where("field IS NOT NULL").join(declared, "field", "full").fillna({"declared": False, "present": 0})
     absent = (record_count - F.col("present")).alias("absent")
     return fields.select("field", "declared", "present", absent, "first_seen", "last_seen")
-
-
-def _all_records(responses: DataFrame) -> DataFrame:
-    """The records of every successful attempt, counting responses that landed twice once."""
-    return page_unnest(decode_pages(responses.where("status = 200").dropDuplicates(RESPONSE_KEY)), "fetched_at")

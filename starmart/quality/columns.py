@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.text import is_missing_text, sql_text
 from starmart.functions.times import seconds_between
-from starmart.model import BRONZE_CONVERSIONS, ORDER_RECORDS, SHOP_ZONE
 from starmart.operators.columns import localize_timestamps
 from starmart.plans.bronze import type_records
+from starmart.tables import BRONZE_CONVERSIONS, ORDER_RECORDS, SHOP_ZONE
 
 
 def column_profile(rows: DataFrame) -> DataFrame:

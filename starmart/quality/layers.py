@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import exact, total
 from starmart.functions.times import year_month
-from starmart.model import SILVER_CUSTOMERS, SILVER_ORDERS, SILVER_PRODUCTS, UNAVAILABLE, TableSpec
 from starmart.operators.constraints import in_table, repeated_keys
 from starmart.operators.joins import lookup_each
 from starmart.plans.silver import silver_table
 from starmart.runtime import reusable, union_all
+from starmart.tables import SILVER_CUSTOMERS, SILVER_ORDERS, SILVER_PRODUCTS, UNAVAILABLE, TableSpec
 
 
 def key_conflicts(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:

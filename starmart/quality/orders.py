@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from starmart.functions.times import seconds_between
-from starmart.model import DIMENSIONS, FACT_ORDERS
 from starmart.operators.constraints import missing_keys
 from starmart.operators.joins import lookup_each
 from starmart.operators.star import Star
 from starmart.runtime import reusable
+from starmart.tables import DIMENSIONS, FACT_ORDERS
 
 _LIFECYCLE = (
     "order_purchase_timestamp",

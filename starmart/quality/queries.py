@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from starmart.model import API_RESPONSES, BRONZE_ORDERS, FACT_ORDERS, GOLD_TABLES, ORDER_RECORDS, SHOP_ZONE
 from starmart.operators.constraints import find_violations
-from starmart.operators.pages import RESPONSE_KEY
+from starmart.operators.records import RECORD_ORIGIN
+from starmart.operators.rows import preview, row_counts
 from starmart.operators.star import Star
 from starmart.plans.bronze import REJECTED_RECORDS
 from starmart.plans.silver import silver_tables
-from starmart.quality import api, columns, layers, orders
+from starmart.plans.warehouse import Reload, Warehouse
+from starmart.quality import api, columns, layers, loads, orders
 from starmart.sources.exports import read_export, read_exports
 from starmart.sources.store import Store
+from starmart.tables import (
+    API_RESPONSES,
+    BRONZE_ORDERS,
+    FACT_ORDERS,
+    FIXED_RUN_TIME,
+    GOLD_TABLES,
+    ORDER_RECORDS,
+    SHOP_ZONE,
+    STAMP,
+)
 
 
 def api_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,11 +32,16 @@ def api_pull_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return api.pull_audit(read_export(spark, data_dir, API_RESPONSES))
 
 
+def api_retry_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The page ranges to request again in order to complete the pulls that broke off."""
+    return api.retry_plan(read_export(spark, data_dir, API_RESPONSES))
+
+
 def api_record_rejects(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Quarantine the API records that do not fit the schema; returns one row per offending field."""
     rejected = api.rejected_records(read_export(spark, data_dir, API_RESPONSES))
     quarantine = Store(spark, output).replace(REJECTED_RECORDS.name, rejected)
-    return quarantine.selectExpr(*RESPONSE_KEY, "position", "explode(offending_fields) AS field")
+    return quarantine.selectExpr(*RECORD_ORIGIN, "explode(offending_fields) AS field")
 
 
 def api_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,6 +59,17 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return columns.column_profile(read_export(spark, data_dir, BRONZE_ORDERS))
 
 
+def bronze_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
+    """A few of the most recently loaded bronze rows, untruncated, to see what is arriving."""
+    bronze = read_export(spark, data_dir, BRONZE_ORDERS)
+    return preview(bronze, count, order_by=[F.desc(STAMP), *bronze.columns])
+
+
+def bronze_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bronze's daily intake, flagging the days on which nothing, too little or too much arrived."""
+    return loads.load_volumes(read_export(spark, data_dir, BRONZE_ORDERS))
+
+
 def localize_timestamps(spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE) -> DataFrame:
     """Bronze's purchase and delivery times in UTC, with the true time between them."""
     return columns.delivery_times_in_utc(read_export(spark, data_dir, BRONZE_ORDERS), zone)
@@ -52,6 +80,13 @@ def silver_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return layers.key_conflicts(silver_tables(read_export(spark, data_dir, BRONZE_ORDERS)))
 
 
+def layer_row_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows of bronze, and of the four silver tables that it would give, without writing them."""
+    bronze = read_export(spark, data_dir, BRONZE_ORDERS)
+    silver = {f"silver.{spec.name}": rows for spec, rows in silver_tables(bronze).items()}
+    return row_counts({f"bronze.{BRONZE_ORDERS.name}": bronze, **silver})
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Where every bronze row and its money ends up in a full reload."""
     return layers.reconciliation(read_export(spark, data_dir, BRONZE_ORDERS))
@@ -67,6 +102,13 @@ def check_star_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     return find_violations(read_exports(spark, data_dir, GOLD_TABLES))
 
 
+def star_reload_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A dry run of a full reload: how many rows of the standing star it would add, remove, change or rekey."""
+    trial = Warehouse(spark)
+    Reload(trial, FIXED_RUN_TIME).from_bronze(read_export(spark, data_dir, BRONZE_ORDERS))
+    return loads.star_differences(Star.open(spark, data_dir), Star.from_store(trial.gold))
+
+
 def order_timeline_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders whose lifecycle runs backwards, and by how much."""
     return orders.backward_stages(read_export(spark, data_dir, FACT_ORDERS))

@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import logging
 import tempfile
 import uuid
-from collections.abc import Callable, Iterable
+from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from functools import reduce
 from pathlib import Path
 from typing import TypeVar
@@ -13,35 +16,59 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.sources.files import ScratchFolder
+
+log = logging.getLogger(__name__)
+
 T = TypeVar("T")
 
+_scratch_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor reaches, as named by ``spark.checkpoint.dir``.
+    """This application's part of the folder that every executor reaches, as named by ``spark.checkpoint.dir``.
 
     Only a session on a single machine may leave the setting out; it gets a temporary folder.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if folder:
-        return folder.rstrip("/")
-    if not context.master.startswith("local"):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="starmart-")).as_uri())
-    return context.getCheckpointDir()
+    if not folder:
+        if not context.master.startswith("local"):
+            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+        context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="starmart-")).as_uri())
+        folder = context.getCheckpointDir()
+    return f"{folder.rstrip('/')}/starmart-{context.applicationId}"
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path in this application's part of the shared folder."""
-    return f"{shared_folder(spark)}/starmart-{spark.sparkContext.applicationId}/{label}-{uuid.uuid4().hex}"
+    """An unused path in the shared folder."""
+    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into the shared folder, where they outlive any executor."""
+    """Compute ``rows`` once into the shared folder, where they outlive any executor.
+
+    The copy is Parquet, so later steps read only the columns they need and know its size. It lasts
+    until the enclosing ``scratch_scope`` ends, or else the application.
+    """
     spark = rows.sparkSession
-    folder = new_folder(spark, "scratch")
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    scratch = ScratchFolder(spark, shared_folder(spark))
+    _scratch_in_scope.get([]).append(scratch)
+    rows.write.parquet(scratch.path, mode="append")
+    return spark.read.schema(rows.schema).parquet(scratch.path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Free what the block materializes when it ends, so that a long-lived application does not pile it up."""
+    folders: list[ScratchFolder] = []
+    outer = _scratch_in_scope.set(folders)
+    try:
+        yield
+    finally:
+        _scratch_in_scope.reset(outer)
+        for folder in folders:
+            folder.remove()
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -66,10 +93,20 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     """Run independent Spark actions side by side, so that one's last tasks do not idle the cluster."""
     inheriting = [inheritable_thread_target(spark)(action) for action in actions]
     with ThreadPoolExecutor(max_workers=max(len(inheriting), 1)) as pool:
-        futures = [pool.submit(action) for action in inheriting]
+        futures = [pool.submit(copy_context().run, action) for action in inheriting]
         return [future.result() for future in futures]
 
 
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of one or more tables that have the same column names."""
-    return reduce(DataFrame.unionByName, parts)
+def with_retries(step: str, work: Callable[[], T], retries: int = 1) -> T:
+    """Run ``work``, which must be safe to repeat, again after each of its first ``retries`` failures."""
+    for _ in range(retries):
+        try:
+            return work()
+        except Exception:
+            log.exception("%s failed; trying it again", step)
+    return work()
+
+
+def union_all(parts: Iterable[DataFrame], fill_missing: bool = False) -> DataFrame:
+    """All rows of one or more tables, by column name. With ``fill_missing``, a column that one lacks is null."""
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=fill_missing), parts)

@@ -1,4 +1,7 @@
-"""Reading a data folder: the feeds and the exported star, each as ``NAME.parquet``, a file or a folder."""
+"""Reading a data folder: the feeds and the exported star, each as ``NAME.parquet``, a file or a folder.
+
+A warehouse's root is a data folder too. Its published bronze and gold tables stand in for the exports.
+"""
 
 from __future__ import annotations
 
@@ -6,7 +9,17 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model import API_RESPONSES, BRONZE_ORDERS, CUSTOMER_STAGING, GOLD_TABLES, ORDER_RECORDS, TableSpec
+from starmart.sources.files import Folder
+from starmart.sources.store import Store
+from starmart.tables import (
+    API_RESPONSES,
+    BRONZE_ORDERS,
+    CUSTOMER_STAGING,
+    GOLD_TABLES,
+    LAYERS,
+    ORDER_RECORDS,
+    TableSpec,
+)
 
 EXPORT_NAMES = {
     API_RESPONSES: "api_pages",
@@ -28,7 +41,16 @@ def read_table(spark: SparkSession, path: str, spec: TableSpec) -> DataFrame:
     return spark.read.schema(spec.schema).parquet(path)
 
 
+def published_layer(spark: SparkSession, data_dir: str, layer: str) -> Store | None:
+    """A layer's store, if the data folder is a warehouse that has published it."""
+    return Store(spark, f"{data_dir}/{layer}") if Folder(spark, data_dir).exists(f"{layer}/_releases") else None
+
+
 def read_export(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
+    """One table of a data folder."""
+    for layer, specs in LAYERS.items():
+        if spec in specs and (store := published_layer(spark, data_dir, layer)):
+            return store.read(spec.name).selectExpr(*spec.columns)
     return read_table(spark, export_path(data_dir, spec), spec)
 
 

@@ -1,4 +1,4 @@
-"""Small JSON files on whichever file system Spark is configured for."""
+"""Folders and small JSON files on whichever file system Spark is configured for."""
 
 from __future__ import annotations
 
@@ -54,3 +54,17 @@ class Folder:
 
     def _child(self, name: str):
         return self._path_class(f"{self.path}/{name}")
+
+
+class ScratchFolder(Folder):
+    """A new, uniquely named folder for intermediate results. It is the only kind that the library removes."""
+
+    def __init__(self, spark: SparkSession, parent: str):
+        super().__init__(spark, f"{parent}/scratch-{uuid.uuid4().hex}")
+        self._created = self._path_class(self.path)
+        self._file_system.mkdirs(self._created)
+        self._file_system.deleteOnExit(self._created)
+
+    def remove(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._created)
+        self._file_system.delete(self._created, True)

@@ -21,11 +21,11 @@ import pandas as pd
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model import API_RESPONSES, SHOP_ZONE
-from starmart.operators.pages import OnError, decode_pages, last_attempts, page_cutoff, pull_outcomes
+from starmart.operators.pages import OnError, inspect_pages, last_attempts, page_cutoff, pull_outcomes
 from starmart.operators.rows import explode_range
 from starmart.runtime import materialize
 from starmart.sources.exports import read_table
+from starmart.tables import API_RESPONSES, SHOP_ZONE
 
 # Pages are requested in growing waves, so a pull that breaks early or announces far too many
 # records wastes few requests.
@@ -134,12 +134,19 @@ def paged_api_scan(spark: SparkSession, address: str, token: str = "", pause: fl
 
     A live scan is one pull, named by the second in which it starts.
     """
-    if urllib.parse.urlsplit(address).scheme in ("http", "https"):
+    if _is_live(address):
         return scan_pulls(HttpApi(address, token, pause), spark.sql(f"SELECT {int(time.time())}L AS pull_id"))
     recording = RecordedApi(read_table(spark, address, API_RESPONSES))
     return scan_pulls(recording, recording.pulls())
 
 
+def api_responses(spark: SparkSession, address: str, token: str = "", pause: float = 1.0) -> DataFrame:
+    """The responses to load bronze from: those of a new scan of a live API, or a recording as it is."""
+    if _is_live(address):
+        return paged_api_scan(spark, address, token, pause).responses()
+    return read_table(spark, address, API_RESPONSES)
+
+
 def scan_pulls(api: PagedApi, pulls: DataFrame, first_wave: int = _FIRST_WAVE) -> Scan:
     """Ask for page 1 of every ``pull_id``, then for the further pages of the pulls that are unbroken.
 
@@ -161,4 +168,8 @@ def scan_pulls(api: PagedApi, pulls: DataFrame, first_wave: int = _FIRST_WAVE) -
 
 
 def _fetch_wave(api: PagedApi, requests: DataFrame) -> DataFrame:
-    return materialize(decode_pages(last_attempts(api.fetch(requests))).drop("records"))
+    return materialize(inspect_pages(last_attempts(api.fetch(requests))))
+
+
+def _is_live(address: str) -> bool:
+    return urllib.parse.urlsplit(address).scheme in ("http", "https")

@@ -16,9 +16,9 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.model import TableSpec
 from starmart.runtime import concurrently, new_folder
 from starmart.sources.files import Folder
+from starmart.tables import TableSpec
 
 _PART = "part"
 _NULL_PART = "none"
@@ -48,6 +48,10 @@ class StoredTable:
         return StoredTable(self.schema, holding), StoredTable(self.schema, others)
 
 
+# Tables that a job has written, by the name under which they are to be published.
+Written = dict[str, StoredTable]
+
+
 @dataclass(frozen=True)
 class Release:
     """The published state of a store. ``notes`` are kept from release to release until overwritten."""
@@ -57,7 +61,7 @@ class Release:
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
-def tables_from_json(content: Mapping[str, Mapping]) -> dict[str, StoredTable]:
+def tables_from_json(content: Mapping[str, Mapping]) -> Written:
     return {name: StoredTable(**table) for name, table in content.items()}
 
 
@@ -75,9 +79,9 @@ class Store:
         self.root = self._folder.path
         self._releases = Folder(spark, f"{self.root}/_releases")
 
-    def release(self) -> Release:
-        """The newest release; an empty one if nothing has been published."""
-        name = self._releases.last_name("[0-9]*.json")
+    def release(self, number: int | None = None) -> Release:
+        """A release by its number, by default the newest; an empty one if nothing has been published."""
+        name = _release_file(number) if number else self._releases.last_name("[0-9]*.json")
         if name is None:
             return Release()
         content = self._releases.read_json(name)
@@ -96,9 +100,9 @@ class Store:
         """Write rows to a new folder, without publishing them."""
         folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
         rows.write.parquet(folder, partitionBy=partition_by)
-        return StoredTable(_schema_of(rows), [folder])
+        return StoredTable(schema_of(rows), [folder])
 
-    def write_all(self, tables: Mapping[str, DataFrame]) -> dict[str, StoredTable]:
+    def write_all(self, tables: Mapping[str, DataFrame]) -> Written:
         """``write`` several tables side by side."""
         written = concurrently(self.spark, [partial(self.write, name, rows) for name, rows in tables.items()])
         return dict(zip(tables, written))
@@ -111,13 +115,21 @@ class Store:
         labelled = rows.withColumn(_PART, F.coalesce(label, F.lit(_NULL_PART)))
         (folder,) = self.write(name, labelled.hint("rebalance", _PART) if cluster else labelled, _PART).folders
         parts = Folder(self.spark, folder).names(f"{_PART}=*")
-        return StoredTable(_schema_of(rows), [f"{folder}/{part}" for part in parts])
+        return StoredTable(schema_of(rows), [f"{folder}/{part}" for part in parts])
+
+    def write_mixed(self, name: str, rows: DataFrame, table: Column, schemas: Mapping[str, str]) -> Written:
+        """``write`` rows that belong to several tables in one pass, so that they are computed only once.
+
+        ``table`` names each row's table, which gets its own folder and the columns in its entry of ``schemas``.
+        """
+        parts = self.write_parts(name, rows, table, cluster=False)
+        return {label: StoredTable(schema, parts.separate([label])[0].folders) for label, schema in schemas.items()}
 
     def publish(self, tables: Mapping[str, StoredTable], notes: Mapping[str, Any] | None = None) -> None:
         """Make all of ``tables`` current in one step. Other tables stay as they are."""
         current = self.release()
         content = {"tables": tables_to_json({**current.tables, **tables}), "notes": {**current.notes, **(notes or {})}}
-        self._releases.create_json(f"{current.number + 1:012d}.json", content)
+        self._releases.create_json(_release_file(current.number + 1), content)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:
         """Write and publish one table, and return it as written."""
@@ -137,6 +149,17 @@ class Store:
         if absent := {spec.name: rows for spec, rows in tables.items() if spec.name not in existing}:
             self.publish(self.write_all(absent))
 
+    def superseded_folders(self, keep: int = 2) -> list[str]:
+        """The folders that only releases before the newest ``keep`` use, for a retention job to remove."""
+        numbers = range(1, self.release().number + 1)
+        used = [{folder for table in self.release(n).tables.values() for folder in table.folders} for n in numbers]
+        return sorted(set().union(*used[:-keep]) - set().union(*used[-keep:]))
+
 
-def _schema_of(rows: DataFrame) -> str:
+def schema_of(rows: DataFrame) -> str:
+    """The columns and their types as DDL text."""
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+
+
+def _release_file(number: int) -> str:
+    return f"{number:012d}.json"

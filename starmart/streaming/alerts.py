@@ -6,15 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.model import SILVER_CUSTOMERS, SILVER_PRODUCTS, STAMP, TIME, TableSpec
 from starmart.operators.columns import exclude_status
 from starmart.operators.joins import lookup
-from starmart.plans.publishing import Written
 from starmart.plans.silver import entity_columns
 from starmart.runtime import reusable, union_all
-from starmart.sources.store import Store
-from starmart.streaming.distinct import canonical_doubles
-from starmart.streaming.sinks import append_to_log, publish_batches
+from starmart.sources.store import Store, Written
+from starmart.streaming.sinks import appended, publish_batches
+from starmart.tables import SILVER_CUSTOMERS, SILVER_PRODUCTS, STAMP, TIME, TableSpec
 
 KEY_CONFLICTS = TableSpec(
     "key_conflicts",
@@ -38,10 +36,10 @@ def watch_key_conflicts(bronze: DataFrame, store: Store, every: str | None = Non
     """
     store.ensure_tables([KEY_CONFLICTS])
     sightings = union_all(
-        canonical_doubles(entity_columns(exclude_status(bronze), spec, STAMP)).selectExpr(
+        entity_columns(exclude_status(bronze), spec, STAMP).selectExpr(
             f"'{entity}' AS entity",
             f"{spec.natural_key} AS key_value",
-            f"to_json(struct({', '.join(spec.attributes)})) AS version",
+            f"{_version_text(spec)} AS version",
             f"{STAMP} AS first_seen",
         )
         for entity, spec in _ENTITIES.items()
@@ -49,7 +47,7 @@ def watch_key_conflicts(bronze: DataFrame, store: Store, every: str | None = Non
 
     def write(batch: DataFrame) -> Written:
         arrived = store.write(_VERSIONS, _earliest_sightings(batch))
-        log = append_to_log(store, _VERSIONS, arrived, _earliest_sightings)
+        log = appended(store, {_VERSIONS: arrived}, compact=_earliest_sightings)[_VERSIONS]
         named = arrived.read(store.spark).select(*_ENTITY_KEY).distinct()
         versions = reusable(_earliest_sightings(lookup(log.read(store.spark), named, _ENTITY_KEY, "left_semi")))
         others = store.read(KEY_CONFLICTS.name).join(named, _ENTITY_KEY, "left_anti")
@@ -59,6 +57,12 @@ def watch_key_conflicts(bronze: DataFrame, store: Store, every: str | None = Non
     return publish_batches(sightings.where("key_value IS NOT NULL"), store, "key_conflicts", write, every)
 
 
+def _version_text(spec: TableSpec) -> str:
+    """SQL for an entity's attributes as JSON. Adding zero turns -0.0 into 0.0, which it equals."""
+    values = (f"{name} + 0D AS {name}" if name in spec.of_type("double") else name for name in spec.attributes)
+    return f"to_json(struct({', '.join(values)}))"
+
+
 def _earliest_sightings(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*_ENTITY_KEY, "version").agg(F.expr("min(first_seen) AS first_seen"))
 
@@ -97,11 +101,8 @@ def watch_address_changes(bronze: DataFrame, staged: DataFrame, store: Store, ev
             old = _weeks_near(earlier.read(store.spark), new)
             matches += [_moves(new, old), _moves(old, new)]
         unreported = union_all(matches).distinct().exceptAll(store.read(ADDRESS_ALERTS.name))
-        alerts = store.write(ADDRESS_ALERTS.name, unreported)
-        return {
-            _SIGHTINGS: append_to_log(store, _SIGHTINGS, arrived, _weekly_sightings),
-            ADDRESS_ALERTS.name: append_to_log(store, ADDRESS_ALERTS.name, alerts, lambda rows: rows),
-        }
+        alerts = appended(store, store.write_all({ADDRESS_ALERTS.name: unreported}))
+        return alerts | appended(store, {_SIGHTINGS: arrived}, compact=_weekly_sightings)
 
     return publish_batches(sightings, store, "address_alerts", write, every)
 

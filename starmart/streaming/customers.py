@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.incremental.dimensions import latest_members, write_upsert
-from starmart.model import DIM_CUSTOMER
 from starmart.operators.scd import when_newer
-from starmart.plans.publishing import Written, checked
-from starmart.sources.store import Store
+from starmart.plans.publishing import checked
+from starmart.runtime import materialize
+from starmart.sources.store import Store, Written
 from starmart.streaming.sinks import publish_batches
+from starmart.tables import DIM_CUSTOMER
 
 
 def follow_customers(staged: DataFrame, gold: Store, every: str | None = None) -> StreamingQuery:
     """Merge each batch into the published dimension. A late, older row never overwrites a newer one."""
 
     def write(batch: DataFrame) -> Written:
-        latest = gold.write("arrivals", latest_members(batch, DIM_CUSTOMER)).read(gold.spark)
+        latest = materialize(latest_members(batch, DIM_CUSTOMER))
         return checked(gold.spark, write_upsert(gold, DIM_CUSTOMER, latest, when_newer), [DIM_CUSTOMER])
 
     return publish_batches(staged, gold, "customer_upsert", write, every)

@@ -1,29 +1,27 @@
-"""Telling rows apart in a stream exactly as a batch ``distinct`` does."""
+"""Recognizing what a stream has seen before, however long ago.
+
+A streaming ``dropDuplicates`` sends every copy of a row to one task. An aggregation is reduced before
+the shuffle, so a row whose copies make up a third of a batch costs no more than any other. These
+functions need the update output mode, which ``publish_batches`` uses.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_DIGEST_LENGTH = 64
 
+def touched_groups(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
+    """The groups that each batch adds to, with their ``aggregates`` so far and whether the group ``is_new``.
 
-def canonical_doubles(rows: DataFrame) -> DataFrame:
-    """Give all NaNs, and both zeros, the same bits. Batch grouping does so by itself; stream state does not."""
-    doubles = [name for name, kind in rows.dtypes if kind == "double"]
-    return rows.withColumns({name: F.expr(f"IF({name} = 0, 0D, nanvl({name}, double('NaN')))") for name in doubles})
+    In a stream the current time is that of the batch. Spark logs it and uses it again for a replay.
+    """
+    timed = stream.withColumn("_batch", F.current_timestamp())
+    return timed.groupBy(*keys).agg(*aggregates, F.expr("min(_batch) = max(_batch) AS is_new"))
 
 
 def first_sightings(stream: DataFrame) -> DataFrame:
-    """Each distinct row once, however far apart its copies arrive.
-
-    The state remembers a long text by its SHA-256 digest, so it does not grow with message length.
-    """
-    rows = canonical_doubles(stream)
-    identity = {
-        f"_seen_{name}": F.expr(
-            f"IF(octet_length({name}) < {_DIGEST_LENGTH}, {name}, sha2({name}, 256))" if kind == "string" else name
-        )
-        for name, kind in rows.dtypes
-    }
-    return rows.withColumns(identity).dropDuplicates(list(identity)).drop(*identity)
+    """Each distinct row once, in the batch that brings its first copy."""
+    return touched_groups(stream, stream.columns).where("is_new").drop("is_new")

@@ -1,60 +1,62 @@
-"""Bronze and silver as append-only tables that grow with every arriving file."""
+"""Bronze and silver as tables that grow with every arriving file. The batch jobs can read them at any time."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from starmart.model import BRONZE_ORDERS, ORDER_RECORDS, SILVER_ORDERS, SILVER_TABLES, STAMP, TableSpec
 from starmart.operators.columns import exclude_status
-from starmart.operators.pages import RESPONSE_KEY, decode_pages, schema_bind
-from starmart.plans.bronze import BOUND, REJECTED_RECORDS, binding_outcome, type_records
+from starmart.operators.pages import RESPONSE_KEY, successful_responses
+from starmart.operators.records import RECORD_ORIGIN, page_unnest, schema_bind
+from starmart.plans.bronze import REJECTED_RECORDS, type_records, write_bound_records
 from starmart.plans.silver import entity_columns
-from starmart.sources.exports import read_table
+from starmart.runtime import union_all
+from starmart.sources.store import Store, Written
 from starmart.streaming.distinct import first_sightings
-from starmart.streaming.sinks import append_to_files
+from starmart.streaming.sinks import appended, publish_batches
+from starmart.tables import API_RESPONSES, BRONZE_ORDERS, ORDER_RECORDS, SILVER_ORDERS, SILVER_TABLES, STAMP, TableSpec
 
-ORIGIN = [*RESPONSE_KEY, "position"]
-
-# Bronze rows and quarantined ones share a table with a folder for each ``outcome``, so that a
-# response is parsed once and both kinds of rows are committed together.
-INGESTED = TableSpec(
-    "ingested", {**REJECTED_RECORDS.columns, "unreadable_body": "string", **BRONZE_ORDERS.columns, "outcome": "string"}
+STREAMED_ORDERS = TableSpec(
+    BRONZE_ORDERS.name, {**{name: REJECTED_RECORDS.columns[name] for name in RECORD_ORIGIN}, **BRONZE_ORDERS.columns}
 )
+SEEN_RESPONSES = TableSpec("seen_responses", {name: API_RESPONSES.columns[name] for name in RESPONSE_KEY})
 
 
-def ingest_responses(responses: DataFrame, root: str, every: str | None = None) -> StreamingQuery:
-    """Append the records of every successful response once, stamped with the time it was fetched."""
-    pages = decode_pages(responses.where("status = 200").dropDuplicates(RESPONSE_KEY))
-    records = pages.where("records IS NULL OR record_count > 0").selectExpr(
-        *RESPONSE_KEY,
-        f"fetched_at AS {STAMP}",
-        "IF(records IS NULL, body, NULL) AS unreadable_body",
-        "posexplode_outer(records) AS (position, record)",
-    )
-    rows = type_records(schema_bind(records, ORDER_RECORDS)).withColumn("outcome", binding_outcome())
-    return append_to_files(rows.selectExpr(*INGESTED.columns), root, INGESTED.name, every, partition_by="outcome")
+def ingest_responses(responses: DataFrame, bronze: Store, every: str | None = None) -> StreamingQuery:
+    """Append the records of every successful response once, with their origin and the time they were fetched.
 
+    Records that do not bind and bodies without a record array are quarantined. Copies are recognized by
+    a table of the responses seen so far, which is about a thousandth of their size.
+    """
+    bronze.ensure_tables([STREAMED_ORDERS, REJECTED_RECORDS, SEEN_RESPONSES])
 
-def bronze_rows(ingested: DataFrame) -> DataFrame:
-    """The bronze rows of the ``INGESTED`` table, read as a batch or a stream, with their origin."""
-    return ingested.where(f"outcome = '{BOUND}'").selectExpr(*ORIGIN, *BRONZE_ORDERS.columns)
+    def write(batch: DataFrame) -> Written:
+        arrived = batch.selectExpr(*RESPONSE_KEY)
+        first_pull, last_pull = arrived.selectExpr("min(pull_id)", "max(pull_id)").first()
+        earlier = bronze.read(SEEN_RESPONSES.name).where(F.col("pull_id").between(first_pull, last_pull))
+        unseen = bronze.write(SEEN_RESPONSES.name, arrived.distinct().exceptAll(earlier))
 
+        bodies = successful_responses(batch).join(unseen.read(bronze.spark), RESPONSE_KEY, "left_semi")
+        records = schema_bind(page_unnest(bodies, ORDER_RECORDS, "fetched_at"), ORDER_RECORDS)
+        rows = type_records(records).withColumnRenamed("fetched_at", STAMP)
+        return appended(bronze, write_bound_records(rows, STREAMED_ORDERS, bronze) | {SEEN_RESPONSES.name: unseen})
 
-def quarantined_rows(ingested: DataFrame) -> DataFrame:
-    """The records that did not bind, and (without a position) the bodies that held no record array."""
-    return ingested.where(f"outcome != '{BOUND}'").selectExpr(*REJECTED_RECORDS.columns, "unreadable_body")
+    return publish_batches(responses.where("status = 200"), bronze, "ingest", write, every)
 
 
-def follow_silver(bronze: DataFrame, root: str, every: str | None = None) -> list[StreamingQuery]:
-    """Keep the four silver tables current. Each has its own query, which resumes from its own position."""
-    queries = []
-    for spec in SILVER_TABLES:
-        rows = entity_columns(exclude_status(bronze), spec)
-        queries.append(append_to_files(rows if spec is SILVER_ORDERS else first_sightings(rows), root, spec.name, every))
-    return queries
+def follow_silver(bronze: DataFrame, silver: Store, every: str | None = None) -> StreamingQuery:
+    """Keep the four silver tables current. They advance together, so no order is ever ahead of its customer."""
+    silver.ensure_tables(SILVER_TABLES)
+    tagged = {
+        spec: entity_columns(exclude_status(bronze), spec).selectExpr("*", f"'{spec.name}' AS table_name")
+        for spec in SILVER_TABLES
+    }
+    orders = tagged.pop(SILVER_ORDERS)
+    new_entities = first_sightings(union_all(tagged.values(), fill_missing=True))
+    schemas = {spec.name: spec.schema for spec in SILVER_TABLES}
 
+    def write(batch: DataFrame) -> Written:
+        return appended(silver, silver.write_mixed("arrivals", batch, F.col("table_name"), schemas))
 
-def followed_silver(spark: SparkSession, root: str) -> dict[TableSpec, DataFrame]:
-    """The four tables that ``follow_silver`` has written so far."""
-    return {spec: read_table(spark, f"{root}/{spec.name}", spec) for spec in SILVER_TABLES}
+    return publish_batches(union_all([new_entities, orders], fill_missing=True), silver, "follow", write, every)

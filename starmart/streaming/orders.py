@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.functions.money import total
-from starmart.model import DIM_PRODUCT, STAMP, TIME, TOTAL, TableSpec
 from starmart.operators.columns import exclude_status, to_decimal
 from starmart.operators.joins import lookup
 from starmart.operators.star import Star
-from starmart.plans.publishing import Written
-from starmart.sources.store import Store
-from starmart.streaming.sinks import append_to_log, publish_batches
+from starmart.runtime import materialize
+from starmart.sources.store import Store, Written
+from starmart.streaming.distinct import first_sightings, touched_groups
+from starmart.streaming.sinks import appended, publish_batches
+from starmart.tables import DIM_PRODUCT, STAMP, TIME, TOTAL, TableSpec
 
 STATUS_LOG = TableSpec(
     "order_status_log",
@@ -34,39 +35,39 @@ DAILY_SALES = TableSpec(
 def track_order_status(bronze: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Follow each order's first and latest status and its number of loads; read them with ``order_statuses``.
 
-    Spark's state holds one row per order, and a batch stores only the orders that it touched.
+    Spark's state has a row per order and load, so no row of it grows with a busy order. A batch stores
+    only the orders that it touched, and their rows are combined with the earlier ones when read.
     """
     store.ensure_tables([STATUS_LOG])
-    seen = bronze.where("order_id IS NOT NULL AND order_status IS NOT NULL").selectExpr(
-        "order_id", "order_status", "order_status AS first_status", f"{STAMP} AS first_seen", f"{STAMP} AS last_seen"
+    seen = bronze.where("order_id IS NOT NULL AND order_status IS NOT NULL")
+    loads = touched_groups(seen, ["order_id", STAMP], F.expr("max(order_status) AS order_status")).selectExpr(
+        "order_id",
+        "order_status",
+        "order_status AS first_status",
+        f"{STAMP} AS first_seen",
+        f"{STAMP} AS last_seen",
+        "IF(is_new, 1, 0) AS loads",
     )
-    # Counting first sightings of a stamp spares keeping an order's stamps in one growing state row.
-    new_loads = seen.dropDuplicates(["order_id", "last_seen"]).selectExpr("*", "1 AS loads")
-    statuses = _combined(seen.selectExpr("*", "0 AS loads").unionByName(new_loads), "sum(loads)")
 
     def write(touched: DataFrame) -> Written:
-        return {STATUS_LOG.name: append_to_log(store, STATUS_LOG.name, store.write(STATUS_LOG.name, touched), _current)}
+        return appended(store, store.write_all({STATUS_LOG.name: _combined(touched)}), compact=_combined)
 
-    return publish_batches(statuses, store, "order_status", write, every)
+    return publish_batches(loads, store, "order_status", write, every)
 
 
 def order_statuses(store: Store) -> DataFrame:
     """The current row of every order that ``track_order_status`` has seen."""
-    return _current(store.read(STATUS_LOG.name))
+    return _combined(store.read(STATUS_LOG.name))
 
 
-def _current(log: DataFrame) -> DataFrame:
-    return _combined(log, "max(loads)")
-
-
-def _combined(sightings: DataFrame, loads: str) -> DataFrame:
+def _combined(sightings: DataFrame) -> DataFrame:
     """Per order, the status at its least and its greatest stamp. Among equal stamps the greatest status counts."""
     return sightings.groupBy("order_id").agg(
         F.expr("max(struct(last_seen, order_status)).order_status AS order_status"),
         F.expr("max(struct(TIMESTAMP_NTZ '1970-01-01' - first_seen, first_status)).first_status AS first_status"),
         F.expr("min(first_seen) AS first_seen"),
         F.expr("max(last_seen) AS last_seen"),
-        F.expr(f"{loads} AS loads"),
+        F.expr("sum(loads) AS loads"),
     )
 
 
@@ -74,14 +75,14 @@ def track_daily_sales(bronze: DataFrame, star: Star, store: Store, every: str |
     """Keep sales per purchase date and category current. An item that is sent again counts once."""
     store.ensure_tables([DAILY_SALES])
     items = exclude_status(bronze).where("order_id IS NOT NULL AND order_purchase_timestamp IS NOT NULL")
-    sales = to_decimal(items, ["price"]).select("order_id", "product_id", "order_purchase_timestamp", "price").distinct()
+    sales = to_decimal(items, ["price"]).select("order_id", "product_id", "order_purchase_timestamp", "price")
     categories = star.members(DIM_PRODUCT, "product_category_name").drop("product_sk")
 
     def write(new_sales: DataFrame) -> Written:
         by_product = new_sales.groupBy(F.expr("to_date(order_purchase_timestamp) AS purchase_date"), "product_id").agg(
             F.expr("count(*) AS sale_count"), total("price").alias("revenue")
         )
-        added = lookup(store.write("arrivals", by_product).read(store.spark), categories, ["product_id"])
+        added = lookup(materialize(by_product), categories, ["product_id"])
         daily = (
             store.read(DAILY_SALES.name)
             .unionByName(added.drop("product_id"))
@@ -90,4 +91,4 @@ def track_daily_sales(bronze: DataFrame, star: Star, store: Store, every: str |
         )
         return {DAILY_SALES.name: store.write(DAILY_SALES.name, daily)}
 
-    return publish_batches(sales, store, "daily_sales", write, every)
+    return publish_batches(first_sightings(sales), store, "daily_sales", write, every)

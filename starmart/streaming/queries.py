@@ -8,57 +8,55 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.model import API_RESPONSES, BRONZE_ORDERS, CUSTOMER_STAGING, DIM_CUSTOMER
 from starmart.operators.constraints import key_statistics
 from starmart.operators.star import Star
 from starmart.plans.warehouse import Warehouse
-from starmart.runtime import new_folder
-from starmart.sources.exports import read_exports, read_table, stream_export
+from starmart.sources.exports import read_exports, stream_export
 from starmart.sources.store import Store
 from starmart.streaming import alerts, customers, layers, orders
-from starmart.streaming.sinks import await_all
+from starmart.tables import API_RESPONSES, BRONZE_ORDERS, CUSTOMER_STAGING, DIM_CUSTOMER, SILVER_TABLES
 
 
 def stream_bronze_ingest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Append the records of arriving API responses to bronze, each response once."""
-    root = output or new_folder(spark, "bronze")
-    await_all(layers.ingest_responses(stream_export(spark, data_dir, API_RESPONSES), root))
-    return layers.bronze_rows(read_table(spark, f"{root}/{layers.INGESTED.name}", layers.INGESTED))
+    bronze = Warehouse(spark, output).bronze
+    layers.ingest_responses(stream_export(spark, data_dir, API_RESPONSES), bronze).awaitTermination()
+    return bronze.read(BRONZE_ORDERS.name)
 
 
 def stream_silver_load(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep the four silver tables current, and report how far each is from having a unique key."""
-    root = output or new_folder(spark, "silver")
-    await_all(*layers.follow_silver(stream_export(spark, data_dir, BRONZE_ORDERS), root))
-    return key_statistics(layers.followed_silver(spark, root))
+    silver = Warehouse(spark, output).silver
+    layers.follow_silver(stream_export(spark, data_dir, BRONZE_ORDERS), silver).awaitTermination()
+    return key_statistics(silver.read_together(SILVER_TABLES))
 
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a copy of the customer dimension current from staged rows that arrive in any order."""
     gold = Warehouse(spark, output).gold
     gold.seed(read_exports(spark, data_dir, [DIM_CUSTOMER]))
-    await_all(customers.follow_customers(stream_export(spark, data_dir, CUSTOMER_STAGING), gold))
+    customers.follow_customers(stream_export(spark, data_dir, CUSTOMER_STAGING), gold).awaitTermination()
     return gold.read(DIM_CUSTOMER.name)
 
 
 def stream_order_status(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Track each order's first and current status as its versions arrive."""
     store = Store(spark, output)
-    await_all(orders.track_order_status(stream_export(spark, data_dir, BRONZE_ORDERS), store))
+    orders.track_order_status(stream_export(spark, data_dir, BRONZE_ORDERS), store).awaitTermination()
     return orders.order_statuses(store)
 
 
 def stream_daily_sales(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep daily sales per category current, counting re-sent items once."""
     store, bronze = Store(spark, output), stream_export(spark, data_dir, BRONZE_ORDERS)
-    await_all(orders.track_daily_sales(bronze, Star.open(spark, data_dir), store))
+    orders.track_daily_sales(bronze, Star.open(spark, data_dir), store).awaitTermination()
     return store.read(orders.DAILY_SALES.name)
 
 
 def stream_key_violations(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """List the customers and products whose arriving attributes conflict, and since when."""
     store = Store(spark, output)
-    await_all(alerts.watch_key_conflicts(stream_export(spark, data_dir, BRONZE_ORDERS), store))
+    alerts.watch_key_conflicts(stream_export(spark, data_dir, BRONZE_ORDERS), store).awaitTermination()
     return store.read(alerts.KEY_CONFLICTS.name)
 
 
@@ -66,5 +64,5 @@ def stream_address_change_alerts(spark: SparkSession, data_dir: str, output: str
     """Flag orders whose customer shows another zip prefix within a week of buying."""
     store = Store(spark, output)
     bronze, staged = stream_export(spark, data_dir, BRONZE_ORDERS), stream_export(spark, data_dir, CUSTOMER_STAGING)
-    await_all(alerts.watch_address_changes(bronze, staged, store))
+    alerts.watch_address_changes(bronze, staged, store).awaitTermination()
     return store.read(alerts.ADDRESS_ALERTS.name)

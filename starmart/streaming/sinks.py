@@ -2,14 +2,15 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import StreamingQuery
 
-from starmart.plans.publishing import Written
-from starmart.sources.store import Store, StoredTable
+from starmart.runtime import scratch_scope
+from starmart.sources.store import Store, StoredTable, Written
 
 # State grows with the number of keys, so it is kept on disk and checkpointed by its changes.
 _STATE_SETTINGS = {
@@ -17,28 +18,19 @@ _STATE_SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-_FOLDERS_BEFORE_COMPACTION = 32
-
-
-def append_to_files(
-    stream: DataFrame, root: str, name: str, every: str | None = None, partition_by: str | None = None
-) -> StreamingQuery:
-    """Append a stream to the Parquet folder ``root/name``, whose log shows readers only whole batches.
-
-    ``every`` is an interval such as ``"5 minutes"``. Without it, the query stops when it has caught up.
-    """
-    writer = stream.writeStream.format("parquet").option("path", f"{root}/{name}")
-    return _start(stream.sparkSession, writer.partitionBy(partition_by) if partition_by else writer, root, name, every)
+FOLDERS_PER_MERGE = 32
 
 
 def publish_batches(
     stream: DataFrame, store: Store, job: str, write: Callable[[DataFrame], Written], every: str | None = None
 ) -> StreamingQuery:
-    """Publish the tables that ``write`` makes of each batch; ``every`` is as in ``append_to_files``.
+    """Publish the tables that ``write`` makes of each batch, all in one release.
 
-    The batch's number is part of the release, so a batch that Spark replays after a stop is not applied twice.
+    The batch's number is part of that release, so a batch that Spark replays after a stop is not applied
+    twice. ``every`` is an interval such as ``"5 minutes"``; without it, the query ends when it has caught up.
     """
     note = f"{job}_batch"
 
@@ -46,35 +38,42 @@ def publish_batches(
         if number <= store.release().notes.get(note, -1):
             # The batch still has to run for Spark to save its state.
             batch.write.format("noop").mode("append").save()
-        else:
+            return
+        with scratch_scope():
             store.publish(write(batch), {note: number})
 
-    return _start(store.spark, stream.writeStream.outputMode("update").foreachBatch(apply), store.root, job, every)
-
-
-def append_to_log(store: Store, name: str, entries: StoredTable, compact: Callable[[DataFrame], DataFrame]) -> StoredTable:
-    """The published table ``name`` with written ``entries`` added, rewritten by ``compact`` once it has many folders."""
-    log = store.release().tables.get(name, StoredTable(entries.schema)).extended(entries)
-    if len(log.folders) > _FOLDERS_BEFORE_COMPACTION:
-        return store.write(name, compact(log.read(store.spark)))
-    return log
-
+    writer = stream.writeStream.outputMode("update").foreachBatch(apply)
+    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
+    with _state_on_disk(store.spark):
+        return triggered.option("checkpointLocation", f"{store.root}/_checkpoints/{job}").start()
 
-def await_all(*queries: StreamingQuery) -> None:
-    """Wait until all queries have ended. If one fails, stop the others and raise its error."""
-    try:
-        running = list(queries)
-        while running:
-            running = [query for query in running if not query.awaitTermination(1)]
-    finally:
-        for query in queries:
-            query.stop()
 
+def appended(store: Store, added: Written, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Written:
+    """The published tables with the ``added`` rows, ready to be published.
 
-def _start(spark: SparkSession, writer: DataStreamWriter, root: str, name: str, every: str | None) -> StreamingQuery:
-    triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
-    with _state_on_disk(spark):
-        return triggered.option("checkpointLocation", f"{root}/_checkpoints/{name}").start()
+    Each batch adds a folder. When enough have gathered, ``compact`` rewrites them as one, and such
+    merged folders are merged in turn, so a row is rewritten only logarithmically often.
+    """
+    published = store.release().tables
+    return {
+        name: _merged(store, name, published.get(name, StoredTable(rows.schema)).extended(rows), compact)
+        for name, rows in added.items()
+    }
+
+
+def _merged(store: Store, name: str, table: StoredTable, compact: Callable[[DataFrame], DataFrame]) -> StoredTable:
+    older, newest = table.folders[:-FOLDERS_PER_MERGE], table.folders[-FOLDERS_PER_MERGE:]
+    generations = {_times_merged(folder) for folder in newest}
+    if len(newest) < FOLDERS_PER_MERGE or len(generations) > 1:
+        return table
+    rows = compact(StoredTable(table.schema, newest).read(store.spark))
+    merged = store.write(f"{name}/merged-{generations.pop() + 1}", rows)
+    return _merged(store, name, StoredTable(table.schema, older).extended(merged), compact)
+
+
+def _times_merged(folder: str) -> int:
+    match = re.search(r"/merged-(\d+)/\w+$", folder)
+    return int(match[1]) if match else 0
 
 
 @contextmanager
