@@ -7,18 +7,9 @@ from pathlib import Path
 
 import pytest
 
-from starmart.operators import skew
 from starmart.session import build_session
 from tests.awkward_data import write_awkward_copy
-from tests.support import settings
-
-# No input counts as small, so jobs take the paths that they take on a cluster. The unusual time zone
-# and the lenient casts show that results depend on neither.
-_AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.session.timeZone": "America/Los_Angeles",
-    "spark.sql.ansi.enabled": "false",
-}
+from tests.support import large_table_plans
 
 
 @pytest.fixture(scope="session")
@@ -27,6 +18,7 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": tmp_path_factory.mktemp("catalog").as_uri(),
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "OFF",
     }
@@ -51,10 +43,8 @@ def large_dir(data_root) -> str:
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
-    """Run a test's few rows through the plans for large tables, with every row probed for hot keys."""
-    monkeypatch.setattr(skew, "PROBE_FRACTION", 1.0)
-    with settings(spark, _AS_IF_LARGE):
+def as_if_large(spark):
+    with large_table_plans(spark):
         yield
 
 

@@ -54,11 +54,20 @@ def fault(response: dict | None) -> str | None:
     return None if elements(response) else "empty"
 
 
-def walks(responses: Iterable[dict]) -> dict[int, Walk]:
+def last_answers(responses: Iterable[dict]) -> dict[int, dict[int, dict]]:
+    """By pull and page, the response to the last attempt."""
     answers = defaultdict(dict)
     for response in sorted(responses, key=lambda row: row["attempt"]):
         answers[response["pull_id"]][response["page"]] = response
-    return {pull_id: _walk(pages) for pull_id, pages in answers.items()}
+    return answers
+
+
+def walks(responses: Iterable[dict]) -> dict[int, Walk]:
+    return {pull_id: _walk(pages) for pull_id, pages in last_answers(responses).items()}
+
+
+def accepted_pages(responses: Iterable[dict]) -> list[dict]:
+    return [response for walk in walks(responses).values() for response in walk.pages]
 
 
 def _walk(pages: dict[int, dict]) -> Walk:

@@ -7,12 +7,14 @@ from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.operators import skew
 from starmart.sources.exports import EXPORT_NAMES
 from starmart.tables import TableSpec
 
@@ -94,7 +96,7 @@ def assert_rows(actual: DataFrame | pa.Table | Iterable, expected: DataFrame | p
 def assert_same_table(actual: DataFrame | pa.Table, expected: pa.Table) -> None:
     """The same column names, types and rows."""
     actual = actual.toArrow() if isinstance(actual, DataFrame) else actual
-    assert list(zip(actual.schema.names, actual.schema.types)) == list(zip(expected.schema.names, expected.schema.types))
+    assert (actual.schema.names, actual.schema.types) == (expected.schema.names, expected.schema.types)
     assert_rows(actual, expected)
 
 
@@ -111,6 +113,27 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
             spark.conf.set(key, value)
 
 
+@contextmanager
+def large_table_plans(spark: SparkSession) -> Iterator[None]:
+    """Run a test's few rows through the plans for large tables, with every row probed for hot keys.
+
+    The unusual time zone and the lenient casts show that results depend on neither.
+    """
+    changed = {
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+        "spark.sql.ansi.enabled": "false",
+    }
+    with settings(spark, changed), patch.object(skew, "PROBE_FRACTION", 1.0):
+        yield
+
+
+def bronze_row(order_id: str | None, loaded: str = "2019-01-01", **values) -> dict:
+    """A loadable bronze row, unless ``values`` say otherwise."""
+    usual = {"customer_id": "c1", "product_id": "p1", "order_status": "delivered", "price": 10.0}
+    return {"order_id": order_id, "ingestion_timestamp": at(loaded), **usual, **values}
+
+
 def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 

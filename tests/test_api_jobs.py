@@ -9,7 +9,7 @@ from datetime import timedelta
 import pytest
 
 from starmart.plans.queries import api_page_scan, bronze_load
-from starmart.quality.queries import api_pull_audit, api_record_rejects, api_schema_drift
+from starmart.quality.queries import api_pull_audit, api_record_rejects, api_retry_plan, api_schema_drift
 from starmart.sources.store import Store
 from starmart.streaming.queries import stream_bronze_ingest
 from starmart.tables import API_RESPONSES, FIXED_RUN_TIME, ORDER_RECORDS
@@ -118,14 +118,10 @@ def responses(api_dir) -> list[dict]:
     return client.distinct(export_table(api_dir, API_RESPONSES).to_pylist())
 
 
-def accepted_pages(responses: list[dict]) -> list[dict]:
-    return [response for walk in client.walks(responses).values() for response in walk.pages]
-
-
 def test_scan_lands_the_pages_before_each_stop(spark, api_dir, responses):
     expected = [
         (row["pull_id"], row["page"], row["attempt"], len(client.elements(row)), row["body"])
-        for row in accepted_pages(responses)
+        for row in client.accepted_pages(responses)
     ]
     assert_rows(api_page_scan(spark, api_dir), expected)
 
@@ -146,9 +142,21 @@ def test_audit_tells_where_and_why_each_pull_stopped(spark, api_dir, responses):
     assert_rows(api_pull_audit(spark, api_dir), expected)
 
 
+def test_retry_plan_asks_for_exactly_the_pages_that_broken_pulls_lack(spark, api_dir, responses):
+    expected = []
+    for pull_id, walk in client.walks(responses).items():
+        if walk.stop_reason not in ("complete", "empty"):
+            length = walk.expected_pages or 1
+            answers = client.last_answers(responses)[pull_id]
+            good = sorted(number for number, row in answers.items() if 1 <= number <= length and not client.fault(row))
+            gaps = zip([0, *good], [*good, length + 1])
+            expected += [(pull_id, before + 1, after - 1) for before, after in gaps if after > before + 1]
+    assert_rows(api_retry_plan(spark, api_dir), expected)
+
+
 def test_every_accepted_record_is_loaded_or_quarantined(spark, api_dir, responses, tmp_path):
     loaded, rejected = [], []
-    for origin, _, record in client.placed_records(accepted_pages(responses)):
+    for origin, _, record in client.placed_records(client.accepted_pages(responses)):
         if fields := client.offending_fields(record):
             rejected.append((*origin, fields))
         else:
