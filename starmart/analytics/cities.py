@@ -33,17 +33,14 @@ def spelling_groups(customers: DataFrame) -> DataFrame:
 
 
 def _wildcard_patterns(spellings: DataFrame) -> DataFrame:
-    """Each name with a wildcard in place of one character, or between two, as the texts around it.
+    """Each name with a wildcard in place of one character, or between two, as a digest of the texts around it.
 
     Two names share a pattern exactly if one edit turns one into the other, so none are ever compared.
     """
     cuts = spellings.selectExpr("name", "explode(sequence(0, length(name.plain))) AS kept")
-    return cuts.selectExpr("*", "explode(array(0, 1)) AS replaced").selectExpr(
-        "name",
-        """struct(
-             name.customer_state, left(name.plain, kept) AS before, substr(name.plain, kept + replaced + 1) AS after
-           ) AS pattern""",
-    )
+    around = "array(name.customer_state, left(name.plain, kept), substr(name.plain, kept + replaced + 1))"
+    wildcards = cuts.selectExpr("*", "explode(array(0, 1)) AS replaced")
+    return wildcards.selectExpr("name", f"unhex(sha2(to_json({around}), 256)) AS pattern")
 
 
 def _plain_form(column: str) -> Column:

@@ -55,7 +55,8 @@ def product_pareto(star: Star) -> DataFrame:
           WHEN (cumulative - revenue) * 100 < overall * 95 THEN 'B'
           ELSE 'C'
         END AS abc_class""")
-    return ranked.select("product_id", "place", "revenue", as_total("cumulative").alias("cumulative_revenue"), abc_class)
+    cumulative_revenue = as_total("cumulative").alias("cumulative_revenue")
+    return ranked.select("product_id", "place", "revenue", cumulative_revenue, abc_class)
 
 
 def price_outliers(star: Star, least_orders: int = 8, spreads: int = 3) -> DataFrame:

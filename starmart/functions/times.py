@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from datetime import datetime
+from datetime import datetime, timedelta
+from functools import cache
+from itertools import pairwise
+from zoneinfo import ZoneInfo
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,33 +17,38 @@ from starmart.functions.text import sql_text
 _HOUR_MINUTE = r"(?:[01]\d|2[0-3]):[0-5]\d"
 _ISO_TIME = rf"\A(?!0000)\d{{4}}-\d\d-\d\d(?:[ T]{_HOUR_MINUTE}:[0-5]\d(?:\.\d+)?(?:Z|[+-]{_HOUR_MINUTE})?)?\z"
 
+# The years in which clock changes are looked for; no zone has an earlier one.
+_RULE_YEARS = range(1840, 2100)
+
 
 def wall_clock(moment: datetime) -> Column:
     """The clock reading of ``moment`` as a literal without a zone."""
     return F.expr(f"TIMESTAMP_NTZ '{moment.replace(tzinfo=None).isoformat(sep=' ')}'")
 
 
-def parse_timestamp(column: str, zone: str) -> Column:
-    """ISO text as wall-clock time in ``zone``, or null if it is unreadable.
+def parse_timestamp(text: str, zone: str) -> Column:
+    """A column of trimmed ISO text as wall-clock time in ``zone``, or null if it is unreadable.
 
-    Text with an offset is converted, and a time that daylight saving skips moves past the gap.
+    Text with an offset is converted, and a time that daylight saving skips moves past the gap. Spark
+    looks a zone up anew for every value that it converts, so the many that cannot move are left alone.
     """
-    text, local = f"trim({column})", sql_text(zone)
+    local = sql_text(zone)
+    cannot_move = f"{text} < '{_RULE_YEARS.stop}' AND substr({text}, 1, 10) NOT IN ({_days_with_skipped_time(zone)})"
     return F.expr(f"""
         CASE
-          WHEN {text} IS NULL OR {text} NOT RLIKE r'{_ISO_TIME}' THEN NULL
-          WHEN endswith({text}, 'Z') THEN convert_timezone('UTC', {local}, try_cast({text} AS timestamp_ntz))
+          WHEN {text} NOT RLIKE r'{_ISO_TIME}' THEN NULL
+          WHEN length({text}) <= 19 AND {cannot_move} THEN try_cast({text} AS timestamp_ntz)
           WHEN length({text}) > 19 AND substr({text}, -6, 1) IN ('+', '-') THEN convert_timezone(
             'UTC', {local},
-            try_cast(left({text}, length({text}) - 6) AS timestamp_ntz)
-              - try_cast(right({text}, 6) AS INTERVAL HOUR TO MINUTE))
-          ELSE convert_timezone({local}, {local}, try_cast({text} AS timestamp_ntz))
+            try_cast(substr({text}, 1, length({text}) - 6) AS timestamp_ntz)
+              - try_cast(substr({text}, -6) AS INTERVAL HOUR TO MINUTE))
+          ELSE convert_timezone(IF(endswith({text}, 'Z'), 'UTC', {local}), {local}, try_cast({text} AS timestamp_ntz))
         END""")
 
 
-def parse_date(column: str) -> Column:
-    """The date written in ISO text, whatever time and offset follow it, or null if it is unreadable."""
-    return F.expr(f"IF(trim({column}) RLIKE r'{_ISO_TIME}', try_cast(left(trim({column}), 10) AS date), NULL)")
+def parse_date(text: str) -> Column:
+    """The date written in a column of trimmed ISO text, whatever follows it, or null if it is unreadable."""
+    return F.expr(f"IF({text} RLIKE r'{_ISO_TIME}', try_cast(left({text}, 10) AS date), NULL)")
 
 
 def to_utc(column: str, zone: str) -> Column:
@@ -61,3 +69,13 @@ def seconds_between(start: str, end: str) -> Column:
 def hours_between(start: str, end: str) -> Column:
     """Hours on the clock from ``start`` to ``end``, with their fraction."""
     return F.expr(f"CAST(CAST({end} - {start} AS decimal(18,6)) AS double) / 3600")
+
+
+@cache
+def _days_with_skipped_time(zone: str) -> str:
+    """As a SQL list, the days on which the zone's clocks jump ahead, and their eves, as a gap may span midnight."""
+    first, end = datetime(_RULE_YEARS.start, 1, 1), datetime(_RULE_YEARS.stop, 1, 1)
+    midnights = (first + timedelta(days=number) for number in range((end - first).days + 1))
+    offset = ZoneInfo(zone).utcoffset
+    jumps = [day.date() for day, next_day in pairwise(midnights) if offset(day) < offset(next_day)]
+    return ", ".join(f"'{day - timedelta(days=1)}', '{day}'" for day in jumps) or "''"

@@ -111,7 +111,7 @@ def append_products(bronze: DataFrame, gold: Store, run_time: datetime) -> None:
     """Add the products that the dimension lacks. New products with conflicting attributes are quarantined."""
     standing = gold.release().tables[DIM_PRODUCT.name]
     dimension = standing.read(gold.spark)
-    products = reusable(silver_table(bronze, SILVER_PRODUCTS))
+    products = reusable(silver_table(bronze.where("product_id IS NOT NULL"), SILVER_PRODUCTS))
     unknown = materialize(lookup(products, dimension.selectExpr("product_id"), ["product_id"], "left_anti"))
     screened = with_group_aggregates(unknown, ["product_id"], versions="count(*)").selectExpr(
         *SILVER_PRODUCTS.columns, f"IF(versions > 1, '{REPEATED_KEY}', NULL) AS reason"
@@ -149,7 +149,8 @@ def add_placeholder_members(gold: Store, run_time: datetime) -> DataFrame:
 def address_history(staged: DataFrame) -> DataFrame:
     """Every address that each customer has had, with the period in which it held."""
     versions = scd2_history(staged, "customer_id", DIM_CUSTOMER.attributes)
-    return versions.selectExpr("customer_id", "version", *DIM_CUSTOMER.attributes, "valid_from", "valid_to", "is_current")
+    validity = ("valid_from", "valid_to", "is_current")
+    return versions.selectExpr("customer_id", "version", *DIM_CUSTOMER.attributes, *validity)
 
 
 def merge_product_versions(bronze: DataFrame, gold: Store) -> None:

@@ -17,7 +17,16 @@ from starmart.plans.gold import Tables, conform
 from starmart.plans.publishing import quarantine_of, quarantined, read_written
 from starmart.runtime import concurrently, materialize, reusable, union_all
 from starmart.sources.store import Store, StoredTable
-from starmart.tables import BRONZE_ORDERS, DIMENSIONS, FACT_ORDERS, SILVER_ORDERS, STAMP, UNAVAILABLE, TableSpec
+from starmart.tables import (
+    BRONZE_ORDERS,
+    DIM_REVIEW,
+    DIMENSIONS,
+    FACT_ORDERS,
+    SILVER_ORDERS,
+    STAMP,
+    UNAVAILABLE,
+    TableSpec,
+)
 
 _PURCHASED = "order_purchase_timestamp"
 
@@ -31,8 +40,8 @@ def merge_orders(bronze: DataFrame, gold: Store, run_time: datetime) -> None:
     """
     spark, standing = gold.spark, gold.release().tables
     fact = standing[FACT_ORDERS.name].read(spark)
-    rows = conform(bronze.where("order_id IS NOT NULL AND order_status IS NOT NULL"), FACT_ORDERS)
-    latest = materialize(latest_orders(rows))
+    usable = bronze.where("order_id IS NOT NULL AND order_status IS NOT NULL")
+    latest = materialize(latest_orders(conform(usable, FACT_ORDERS)))
     accepted = latest.where("reason IS NULL")
 
     appends = [partial(_add_members, gold, standing[spec.name], spec, accepted, fact, run_time) for spec in DIMENSIONS]
@@ -40,9 +49,10 @@ def merge_orders(bronze: DataFrame, gold: Store, run_time: datetime) -> None:
     dimensions = read_written(spark, written, DIMENSIONS)
 
     faults = reusable(latest.where("reason IS NOT NULL").selectExpr("order_id", STAMP, "reason"))
+    rejected = lookup(usable.selectExpr(*SILVER_ORDERS.columns), faults, ["order_id", STAMP], "inner")
     written |= gold.write_all(
         {
-            quarantine_of(FACT_ORDERS): quarantined(lookup(rows, faults, ["order_id", STAMP], "inner"), FACT_ORDERS),
+            quarantine_of(FACT_ORDERS): quarantined(rejected.selectExpr(*SILVER_ORDERS.columns, "reason"), FACT_ORDERS),
             changes_of(FACT_ORDERS): _changes(accepted, fact, dimensions),
         }
     )
@@ -78,7 +88,9 @@ def _add_members(
     gold: Store, standing: StoredTable, spec: TableSpec, orders: DataFrame, fact: DataFrame, run_time: datetime
 ) -> StoredTable:
     dimension = standing.read(gold.spark)
-    unknown = latest_members(observed_members(orders, spec), spec).join(dimension, spec.natural_key, "left_anti")
+    observed = observed_members(orders, spec)
+    members = observed if spec is DIM_REVIEW else latest_members(observed, spec)
+    unknown = members.join(dimension, spec.natural_key, "left_anti")
     # A fact row may hold a key that the dimension lacks, and must not come to point at a stranger.
     first_key = next_key(spec.surrogate_key, dimension, fact)
     return write_append(gold, standing, spec, reusable(unknown), first_key, run_time)
@@ -103,7 +115,8 @@ def _rewrite_months(gold: Store, standing: StoredTable, changes: DataFrame) -> S
     """Write the fact by purchase month. Months that lose no row keep their files, and only gain new ones."""
     spark = gold.spark
     displacing = changes.where("action != 'inserted'")
-    affected, unaffected = standing.separate([row[0] for row in displacing.select("earlier_month").distinct().collect()])
+    months = [row.earlier_month for row in displacing.select("earlier_month").distinct().collect()]
+    affected, unaffected = standing.separate(months)
 
     first_key = next_key("order_sk", standing.read(spark))
     parts = (

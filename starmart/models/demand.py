@@ -12,33 +12,38 @@ from starmart.operators.days import date_span, sql_date
 from starmart.operators.star import Star
 from starmart.runtime import materialize
 
-# How many days it takes for an order to count half as much. The shop's level moves quickly; its
-# weekly rhythm and its mix of categories move slowly, and need more orders to be told from noise.
-_LEVEL_HALF_LIFE = 14
-_RHYTHM_HALF_LIFE = 180
-_MIX_HALF_LIFE = 180
+# How many days it takes for an order to count half as much in the recent and in the usual picture.
+_RECENT_HALF_LIFE = 7
+_USUAL_HALF_LIFE = 180
+
+# A category's recent share outweighs its usual one once it rests on this many orders, which pin it to 2%.
+_TRUSTED_ORDERS = 2500
+
+# Growth is measured between days that lie four weeks apart, and so fall on the same weekday.
+_GROWTH_DAYS = 28
 
 
 def demand_forecast(star: Star, horizon_days: int = 28) -> DataFrame:
-    """Forecast the latest ``horizon_days`` from all earlier orders, next to what was really ordered.
+    """Forecast the latest ``horizon_days`` from all earlier orders, next to what was really ordered."""
+    orders = star.attach(star.purchases, "product_category_name")
+    daily = orders.groupBy("product_category_name", F.expr("purchase_date AS day")).count()
+    return forecast_daily_counts(materialize(daily), horizon_days)
+
 
-    A category's forecast is the whole shop's forecast for the day times the category's share of
-    the orders. Small categories so borrow the level and weekly rhythm that only the total shows clearly.
+def forecast_daily_counts(daily: DataFrame, horizon_days: int = 28) -> DataFrame:
+    """``demand_forecast`` from the ``count`` of orders per category and ``day``.
+
+    A category's forecast is the whole shop's forecast for the day times the category's share of the
+    orders. Small categories so borrow the growth and weekly rhythm that only the total shows clearly.
     """
-    orders = star.attach(star.purchases, "product_category_name")
-    daily = materialize(orders.groupBy("product_category_name", F.expr("purchase_date AS day")).count())
     _, last_day = date_span(daily, "day")
     start = last_day and last_day - timedelta(days=horizon_days - 1)
-
     training = daily.where(f"day < {sql_date(start)}")
     shop = dict(training.groupBy("day").sum("count").collect())
-    expected = ", ".join(f"{orders}D" for orders in _shop_forecast(shop, start, horizon_days))
-    ages = {day: (max(shop) - day).days for day in shop}
-    all_weight = sum(count * 0.5 ** (ages[day] / _MIX_HALF_LIFE) for day, count in shop.items())
 
-    weight = f"count * pow(0.5, datediff({sql_date(max(shop, default=None))}, day) / {_MIX_HALF_LIFE})"
-    shares = training.groupBy("product_category_name").agg(F.expr(f"sum({weight}) / {all_weight}D AS share"))
-    forecast = shares.selectExpr("*", f"posexplode(array({expected})) AS (ahead, shop_orders)").selectExpr(
+    expected = ", ".join(f"{orders}D" for orders in _shop_forecast(shop, start, horizon_days))
+    days = _category_shares(training, shop).selectExpr("*", f"posexplode(array({expected})) AS (ahead, shop_orders)")
+    forecast = days.selectExpr(
         f"struct(product_category_name, date_add({sql_date(start)}, ahead) AS day) AS slot",
         "share * shop_orders AS forecast_orders",
     )
@@ -48,18 +53,37 @@ def demand_forecast(star: Star, horizon_days: int = 28) -> DataFrame:
     )
 
 
+def _category_shares(training: DataFrame, shop: dict[date, int]) -> DataFrame:
+    """Each category's recent ``share`` of the orders, drawn toward its usual one where it has few."""
+    latest = max(shop, default=None)
+
+    def own(half_life: int) -> str:
+        return f"sum(count * pow(0.5, datediff({sql_date(latest)}, day) / {half_life}))"
+
+    def overall(half_life: int) -> str:
+        return f"{sum(count * 0.5 ** ((latest - day).days / half_life) for day, count in shop.items())}D"
+
+    usual = f"{own(_USUAL_HALF_LIFE)} / {overall(_USUAL_HALF_LIFE)}"
+    seen, due = own(_RECENT_HALF_LIFE), f"{usual} * {overall(_RECENT_HALF_LIFE)}"
+    share = f"{usual} * ({seen} + {_TRUSTED_ORDERS}) / ({due} + {_TRUSTED_ORDERS}) AS share"
+    return training.groupBy("product_category_name").agg(F.expr(share))
+
+
 def _shop_forecast(history: dict[date, int], start: date | None, days: int) -> list[float]:
     """The shop's orders on each of ``days`` from ``start``, given its one number per earlier day."""
     if not history:
         return [0.0] * days
-    ages = np.arange(1, (start - min(history)).days + 1)
-    counts = np.array([history.get(start - timedelta(days=int(age)), 0) for age in ages], dtype=float)
-    weekdays = -ages % 7
-
-    slow = 0.5 ** (ages / _RHYTHM_HALF_LIFE)
-    usual = np.average(counts, weights=slow)
-    # One made-up usual day per weekday keeps the rhythm flat where history is short.
-    rhythm = (np.bincount(weekdays, counts * slow, 7) + usual) / (np.bincount(weekdays, slow, 7) + 1)
-    fast = 0.5 ** (ages / _LEVEL_HALF_LIFE)
-    level = (fast @ counts) / (fast @ rhythm[weekdays]) if usual else 0.0
-    return (level * rhythm[np.arange(days) % 7]).tolist()
+    past, ahead = np.arange((min(history) - start).days, 0), np.arange(days)
+    counts = np.array([history.get(start + timedelta(days=int(day)), 0) for day in past], dtype=float)
+    recent, usual = 0.5 ** (-past / _RECENT_HALF_LIFE), 0.5 ** (-past / _USUAL_HALF_LIFE)
+
+    # One made-up order per weekday keeps the rhythm flat where orders are few.
+    even = np.average(counts, weights=usual) * np.bincount(past % 7, usual, 7)
+    rhythm = (np.bincount(past % 7, counts * usual, 7) + 1) / (even + 1)
+    weight = rhythm[past % 7]
+
+    # The median ignores the rise into a seasonal peak and the fall after it.
+    changes = (counts / weight)[_GROWTH_DAYS:] - (counts / weight)[:-_GROWTH_DAYS]
+    growth = np.median(changes) / _GROWTH_DAYS if len(changes) >= _GROWTH_DAYS else 0.0
+    level = np.average(counts / weight - growth * past, weights=recent * weight)
+    return (np.maximum(level + growth * ahead, 0) * rhythm[ahead % 7]).tolist()

@@ -64,7 +64,9 @@ def main_topics(reviews: DataFrame, topics: int = 6, seed: int = 42) -> DataFram
 
     vectorizer = _fit_vocabulary(texts, texts.count())
     if vectorizer is None:
-        return texts.selectExpr("order_id_nk", "int(NULL) AS topic", "string(NULL) AS topic_terms", "double(NULL) AS weight")
+        return texts.selectExpr(
+            "order_id_nk", "int(NULL) AS topic", "string(NULL) AS topic_terms", "double(NULL) AS weight"
+        )
     documents = vectorizer.transform(texts)
     # Reviews are short and mostly about one thing, hence the low document concentration.
     allocation = LDA(

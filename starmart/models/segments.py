@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
@@ -10,10 +12,13 @@ from pyspark.sql import functions as F
 from starmart.analytics.customers import customer_activity
 from starmart.functions.money import total
 from starmart.operators.star import Star
-from starmart.runtime import materialize
+from starmart.runtime import concurrently, materialize
 
 _TRAITS = ("recency_days", "order_count", "spend")
 
+# K-means can settle on a poor solution, so it is started several times and the tightest one is kept.
+_STARTS = 3
+
 
 def segment_customers(star: Star, segments: int = 5, seed: int = 42) -> DataFrame:
     """Cluster customers by k-means on their standardized log traits. Segment 0 spends least."""
@@ -24,10 +29,13 @@ def segment_customers(star: Star, segments: int = 5, seed: int = 42) -> DataFram
         return customers.withColumn("segment", F.lit(0))
 
     standardized = ", ".join(
-        f"(ln(1 + {name}) - {mean}D) / {deviation}D" if deviation else "0D" for name, (mean, deviation) in moments.items()
+        f"(ln(1 + {name}) - {mean}D) / {deviation}D" if deviation else "0D"
+        for name, (mean, deviation) in moments.items()
     )
     points = customers.withColumn("features", array_to_vector(F.expr(f"array({standardized})")))
-    model = KMeans(k=segments, seed=seed, initSteps=4, maxIter=100, tol=0.005).fit(points)
+    starts = [KMeans(k=segments, seed=seed + number, maxIter=100, tol=0.005) for number in range(_STARTS)]
+    fits = concurrently(points.sparkSession, [partial(start.fit, points) for start in starts])
+    model = min(fits, key=lambda fit: fit.summary.trainingCost)
 
     spending = [centre[_TRAITS.index("spend")] for centre in model.clusterCenters()]
     by_spending = sorted(range(len(spending)), key=spending.__getitem__)

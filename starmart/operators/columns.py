@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -29,14 +29,14 @@ def project_rename(rows: DataFrame, names: Mapping[str, str]) -> DataFrame:
     return rows.selectExpr(*(f"`{old}` AS `{new}`" for old, new in names.items()))
 
 
-def parse_timestamps(rows: DataFrame, columns: Iterable[str], zone: str = SHOP_ZONE) -> DataFrame:
+def parse_timestamps(rows: DataFrame, columns: Sequence[str], zone: str = SHOP_ZONE) -> DataFrame:
     """Turn ISO texts into wall-clock times of ``zone``; unreadable ones become null."""
-    return rows.withColumns({column: parse_timestamp(column, zone) for column in columns})
+    return _trimmed(rows, columns).withColumns({column: parse_timestamp(column, zone) for column in columns})
 
 
-def parse_dates(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+def parse_dates(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Turn ISO texts into the dates written in them; unreadable ones become null."""
-    return rows.withColumns({column: parse_date(column) for column in columns})
+    return _trimmed(rows, columns).withColumns({column: parse_date(column) for column in columns})
 
 
 def localize_timestamps(rows: DataFrame, names: Mapping[str, str], zone: str = SHOP_ZONE) -> DataFrame:
@@ -83,3 +83,7 @@ def column_defaults(rows: DataFrame, spec: TableSpec, defaults: Mapping[str, Col
 def with_costly_column(rows: DataFrame, name: str, expression: str) -> DataFrame:
     """Add a column through a generator, which keeps Spark from computing it again inside later filters."""
     return rows.selectExpr("*", f"explode(array({expression})) AS {name}")
+
+
+def _trimmed(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    return rows.withColumns({column: F.expr(f"trim({column})") for column in columns})

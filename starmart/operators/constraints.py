@@ -40,13 +40,17 @@ def check_not_null(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def check_unique(rows: DataFrame, columns: Sequence[str], primary: bool = False) -> DataFrame:
     """One violation for each repeated value of each column. A ``primary`` key may not be null either."""
-    values = ", ".join(f"struct('{name}' AS column_name, CAST({name} AS string) AS key_value)" for name in columns)
-    return (
-        rows.selectExpr(f"inline(array({values}))")
-        .groupBy("column_name", "key_value")
-        .agg(F.expr("count(*) AS row_count"))
-        .where("row_count > 1 OR key_value IS NULL" if primary else "row_count > 1 AND key_value IS NOT NULL")
-        .selectExpr("column_name", "IF(key_value IS NULL, 'not_null', 'unique') AS rule", "key_value", "row_count")
+    return union_all(
+        rows.groupBy(name)
+        .count()
+        .where(f"count > 1 OR {name} IS NULL" if primary else f"count > 1 AND {name} IS NOT NULL")
+        .selectExpr(
+            f"'{name}' AS column_name",
+            f"IF({name} IS NULL, 'not_null', 'unique') AS rule",
+            f"CAST({name} AS string) AS key_value",
+            "count AS row_count",
+        )
+        for name in columns
     )
 
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.operators.columns import drop_nan_scores, exclude_status, fill_missing_text, project_rename
 from starmart.operators.rows import distinct_entity, greatest_per_key, latest_load
@@ -72,5 +73,5 @@ def reviews_with_score(bronze: DataFrame) -> DataFrame:
 def orders_without_score(bronze: DataFrame) -> DataFrame:
     """The order ids that the stricter review table leaves without a row, so that gold cannot load them."""
     kept = exclude_status(bronze).where("order_id IS NOT NULL")
-    scored = drop_nan_scores(kept).selectExpr("order_id").distinct()
-    return kept.selectExpr("order_id").distinct().join(scored, "order_id", "left_anti")
+    counted = kept.groupBy("order_id").agg(F.expr("count(nanvl(review_score, NULL)) AS scores"))
+    return counted.where("scores = 0").drop("scores")

@@ -75,7 +75,9 @@ def schema_drift(responses: DataFrame) -> DataFrame:
     names = records.selectExpr("explode(array_append(array_distinct(json_object_keys(record)), NULL)) AS field", "*")
     seen = materialize(
         names.groupBy("field").agg(
-            F.expr("count(*) AS present"), F.expr("min(fetched_at) AS first_seen"), F.expr("max(fetched_at) AS last_seen")
+            F.expr("count(*) AS present"),
+            F.expr("min(fetched_at) AS first_seen"),
+            F.expr("max(fetched_at) AS last_seen"),
         )
     )
     record_count = seen.where("field IS NULL").selectExpr("coalesce(sum(present), 0)").scalar()

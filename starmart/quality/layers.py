@@ -41,7 +41,8 @@ def reconciliation(bronze: DataFrame) -> DataFrame:
     repeated = {}
     for spec in (SILVER_ORDERS, SILVER_CUSTOMERS, SILVER_PRODUCTS):
         key = spec.natural_key
-        repeated[key] = reusable(repeated_keys(silver_table(bronze, spec), key)).selectExpr(key, f"true AS {key}_repeats")
+        keys = reusable(repeated_keys(silver_table(bronze, spec), key))
+        repeated[key] = keys.selectExpr(key, f"true AS {key}_repeats")
     outcome = F.expr(f"""
         CASE
           WHEN order_status IS NULL THEN 'null_status'

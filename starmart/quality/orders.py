@@ -28,7 +28,8 @@ def dangling_orders(star: Star) -> DataFrame:
     missing = {}
     for spec in DIMENSIONS:
         key = spec.surrogate_key
-        missing[key] = reusable(missing_keys(star.orders, star.table(spec), key)).selectExpr(key, f"{key} AS lost_{key}")
+        lost = reusable(missing_keys(star.orders, star.table(spec), key))
+        missing[key] = lost.selectExpr(key, f"{key} AS lost_{key}")
     findings = ", ".join(f"struct('{key}' AS column_name, lost_{key} AS missing_key)" for key in missing)
     checked = lookup_each(star.orders, missing).selectExpr(*FACT_ORDERS.keys, f"inline(array({findings}))")
     return checked.where("missing_key IS NOT NULL")

@@ -12,6 +12,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # HotSpot never compiles a longer method; Spark can split the code for wide rows instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # A reload runs more distinct stages than Spark keeps compiled code for by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for every column expression makes plans slow to build.

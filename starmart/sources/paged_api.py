@@ -157,9 +157,9 @@ def scan_pulls(api: PagedApi, pulls: DataFrame, first_wave: int = _FIRST_WAVE) -
     first, last = 2, first_wave
     while True:
         wave = explode_range(unfinished, str(first), f"least(expected_pages, {last})", "number")
+        requests = wave.selectExpr("pull_id", "CAST(number AS int) AS page")
         # The range is repeated as a filter so that Spark can push it into the scan of a recording.
-        requests = wave.selectExpr("pull_id", "CAST(number AS int) AS page").where(f"page >= {first} AND page <= {last}")
-        pages = pages.unionByName(_fetch_wave(api, requests))
+        pages = pages.unionByName(_fetch_wave(api, requests.where(f"page >= {first} AND page <= {last}")))
         outcomes = materialize(pull_outcomes(pages))
         unfinished = outcomes.where(f"accepted_pages = {last} AND expected_pages > {last}")
         if unfinished.isEmpty():

@@ -68,14 +68,18 @@ def _earliest_sightings(sightings: DataFrame) -> DataFrame:
 
 
 def _conflicts(versions: DataFrame) -> DataFrame:
-    counted = versions.groupBy(*_ENTITY_KEY).agg(F.expr("count(*) AS versions"), F.expr("min(first_seen) AS first_seen"))
+    counted = versions.groupBy(*_ENTITY_KEY).agg(
+        F.expr("count(*) AS versions"), F.expr("min(first_seen) AS first_seen")
+    )
     # Filtering on the row number lets Spark keep two versions per key and task before it shuffles.
     place = "row_number() OVER (PARTITION BY entity, key_value ORDER BY first_seen) AS place"
     second = versions.selectExpr("*", place).where("place = 2").selectExpr(*_ENTITY_KEY, "first_seen AS conflict_since")
     return counted.where("versions > 1").join(second, _ENTITY_KEY)
 
 
-def watch_address_changes(bronze: DataFrame, staged: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def watch_address_changes(
+    bronze: DataFrame, staged: DataFrame, store: Store, every: str | None = None
+) -> StreamingQuery:
     """Append an alert for each order whose customer is staged under another zip prefix within a week of buying.
 
     Either side may arrive first. Staged rows are reduced to the first and last stamp per customer, zip
@@ -124,9 +128,9 @@ def _moves(purchases: DataFrame, addresses: DataFrame) -> DataFrame:
     orders = purchases.where("order_id IS NOT NULL").selectExpr(
         "order_id", "customer_id", "zip AS order_zip", "bought_at", "explode(array(week, week + 1)) AS week"
     )
-    weeks = addresses.where("order_id IS NULL").selectExpr("customer_id", "week", "zip AS staged_zip", "earliest", "latest")
-    return (
-        lookup(orders, weeks, ["customer_id", "week"], "inner")
-        .where(f"order_zip != staged_zip AND latest >= bought_at AND earliest <= bought_at + INTERVAL {_ALERT_DAYS} DAYS")
-        .selectExpr(*ADDRESS_ALERTS.columns)
+    weeks = addresses.where("order_id IS NULL").selectExpr(
+        "customer_id", "week", "zip AS staged_zip", "earliest", "latest"
     )
+    in_time = f"latest >= bought_at AND earliest <= bought_at + INTERVAL {_ALERT_DAYS} DAYS"
+    matched = lookup(orders, weeks, ["customer_id", "week"], "inner").where(f"order_zip != staged_zip AND {in_time}")
+    return matched.selectExpr(*ADDRESS_ALERTS.columns)

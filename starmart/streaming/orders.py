@@ -28,7 +28,8 @@ STATUS_LOG = TableSpec(
     },
 )
 DAILY_SALES = TableSpec(
-    "daily_sales", {"purchase_date": "date", "product_category_name": "string", "sale_count": "bigint", "revenue": TOTAL}
+    "daily_sales",
+    {"purchase_date": "date", "product_category_name": "string", "sale_count": "bigint", "revenue": TOTAL},
 )
 
 

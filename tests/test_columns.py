@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import math
-from datetime import UTC, date, datetime
+from datetime import UTC, date, datetime, timedelta
 from decimal import ROUND_HALF_UP, Decimal
+from zoneinfo import ZoneInfo
 
 import pytest
 from hypothesis import given
@@ -58,6 +59,23 @@ def test_times_become_the_shops_wall_clock_in_any_session(spark, zone, ansi):
         assert mapped(spark, lambda rows: parse_timestamps(rows, ["value"]), TIMES, "string") == list(TIMES.values())
 
 
+@pytest.mark.parametrize(
+    "zone, year",
+    [
+        ("America/Sao_Paulo", 2018),
+        ("Europe/Berlin", 2105),
+        ("Pacific/Apia", 2011),
+        ("America/Toronto", 1919),
+        ("UTC", 2018),
+    ],
+)
+def test_every_skipped_time_of_a_year_advances_and_no_other(spark, zone, year):
+    rules = ZoneInfo(zone)
+    moments = [datetime(year, 1, 1, 0, 15) + timedelta(minutes=30 * step) for step in range(365 * 48)]
+    expected = [time.replace(tzinfo=rules).astimezone(UTC).astimezone(rules).replace(tzinfo=None) for time in moments]
+    assert mapped(spark, lambda rows: parse_timestamps(rows, ["value"], zone), map(str, moments), "string") == expected
+
+
 def test_dates_stay_as_written(spark):
     texts = ["2018-07-01T01:00:00Z", " 2018-07-01", "2018-07-01 25:00:00", "2018-02-30"]
     dates = [date(2018, 7, 1), date(2018, 7, 1), None, None]

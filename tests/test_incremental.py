@@ -7,7 +7,7 @@ from decimal import Decimal
 import pytest
 
 from starmart.incremental import queries
-from starmart.incremental.dimensions import PRODUCT_HISTORY, merge_customers, merge_product_versions
+from starmart.incremental.dimensions import PRODUCT_HISTORY, append_products, merge_customers, merge_product_versions
 from starmart.incremental.fact import merge_orders
 from starmart.incremental.summary import MONTHLY_SUMMARY, build_summary, refresh_summary
 from starmart.operators.constraints import ConstraintViolation
@@ -73,6 +73,16 @@ def test_a_merge_that_would_publish_a_repeated_key_changes_nothing(spark, gold):
     assert gold.release() == before
 
 
+def test_only_new_products_with_an_id_and_one_set_of_attributes_are_appended(spark, gold):
+    gold.seed({DIM_PRODUCT: frame(spark, DIM_PRODUCT, [{"product_sk": 5, "product_id": "known"}])})
+    seen = [("known", 1), ("known", 2), ("new", 1), ("new", 1), ("torn", 1), ("torn", 2), (None, 1)]
+    bronze = [bronze_row("o1", product_id=name, product_photos_qty=photos) for name, photos in seen]
+    append_products(frame(spark, BRONZE_ORDERS, bronze), gold, FIXED_RUN_TIME)
+    products = gold.read(DIM_PRODUCT.name).select(*DIM_PRODUCT.keys, STAMP)
+    assert tuples(products) == [(5, "known", None), (6, "new", FIXED_RUN_TIME)]
+    assert tuples(gold.read("dim_product_quarantine").select("row.product_id")) == [("torn",)] * 2
+
+
 def test_a_history_continues_over_several_merges(spark, gold):
     gold.seed({DIM_PRODUCT: frame(spark, DIM_PRODUCT, [{"product_sk": 5, "product_id": "p1", "photos_qty": 1}])})
     days = {"2019-01-01": 1, "2019-01-02": 2, "2019-01-03": 2, "2019-01-04": 1}

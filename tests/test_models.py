@@ -8,10 +8,11 @@ from decimal import Decimal
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.catalog import plain_sql
 from starmart.models import queries
-from starmart.models.demand import demand_forecast
+from starmart.models.demand import demand_forecast, forecast_daily_counts
 from starmart.models.freight import freight_tariffs
 from starmart.models.late_delivery import late_delivery_risk
 from starmart.models.queries import HOLDOUT_START
@@ -20,7 +21,7 @@ from starmart.models.review_text import main_topics, predicted_scores
 from starmart.models.segments import segment_customers
 from starmart.operators.star import Star
 from starmart.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_REVIEW, FACT_ORDERS, GOLD_TABLES, NOT_PROVIDED
-from tests.support import assert_rows, at, dicts, export_table, frame, run_sql, tuples
+from tests.support import assert_rows, at, columns, dicts, frame, run_sql, tuples
 
 
 def star_orders(data_dir: str, condition: str = "true") -> list[dict]:
@@ -52,7 +53,7 @@ def test_late_orders_get_a_higher_risk_than_punctual_ones(spark, sample_dir):
 def test_held_out_deliveries_do_not_influence_the_risk(spark, sample_dir):
     star = Star.open(spark, sample_dir)
     hidden = f"IF(order_purchase_timestamp < '{HOLDOUT_START}', order_delivered_customer_date, NULL)"
-    blind = star.orders.selectExpr("* EXCEPT (order_delivered_customer_date)", f"{hidden} order_delivered_customer_date")
+    blind = star.orders.withColumn("order_delivered_customer_date", F.expr(hidden))
     risks = [late_delivery_risk(each, HOLDOUT_START).drop("late") for each in (star, with_orders(star, blind))]
     assert_rows(*risks)
 
@@ -87,8 +88,8 @@ def test_parcels_on_one_line_give_no_tariff(spark):
 
 
 def test_texts_predict_scores_better_than_the_mean_does(spark, data_dir):
-    reviews = export_table(data_dir, DIM_REVIEW).to_pylist()
-    commented = {row["order_id_nk"]: row for row in reviews if row["review_comment_message"] not in (None, NOT_PROVIDED)}
+    reviews = run_sql(data_dir, f"FROM dw_dim_review WHERE review_comment_message != '{NOT_PROVIDED}'")
+    commented = {row["order_id_nk"]: row for row in dicts(reviews)}
     scores = {key: float(row["review_score"]) for key, row in commented.items() if 1 <= (row["review_score"] or 0) <= 5}
     training = {key for key in scores if (commented[key]["review_creation_date"] or date.max) < HOLDOUT_START}
 
@@ -138,7 +139,8 @@ def test_segments_are_five_tight_clusters(spark, data_dir):
 def test_fewer_different_customers_than_segments(spark):
     bought = {"order_purchase_timestamp": at("2018-01-01")}
     orders = [{"customer_sk": key, "price": Decimal(price), **bought} for key, price in enumerate((5, 5, 900))]
-    assert tuples(segment_customers(star_of(spark, orders)).select("customer_sk", "segment")) == [(0, 0), (1, 0), (2, 1)]
+    segments = segment_customers(star_of(spark, orders)).select("customer_sk", "segment")
+    assert tuples(segments) == [(0, 0), (1, 0), (2, 1)]
 
 
 def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark, large_dir):
@@ -166,18 +168,15 @@ def test_recommendations_are_new_to_the_customer_and_beat_the_best_sellers(spark
 def test_a_customer_who_owns_nearly_everything_is_offered_the_rest(spark, as_if_large):
     purchases = [*((1, product) for product in range(60)), (2, 60), (2, 61)]
     bought = {"order_purchase_timestamp": at("2017-01-01")}
-    star = star_of(spark, [{"customer_sk": customer, "product_sk": product, **bought} for customer, product in purchases])
+    star = star_of(spark, [{"customer_sk": buyer, "product_sk": product, **bought} for buyer, product in purchases])
     offers = tuples(recommend_products(star, HOLDOUT_START).select("customer_sk", "product_sk"))
     assert offers[:2] == [(1, 60), (1, 61)] and len(offers) == 12
 
 
-def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
-    sold = Counter((row["product_category_name"], row["bought"]) for row in star_orders(data_dir, "bought IS NOT NULL"))
+def assert_beats_repeating_the_last_week(rows: list[tuple], sold: Counter) -> None:
     start = max(day for _, day in sold) - timedelta(days=27)
     categories = {category for category, day in sold if day < start}
     slots = [(category, start + timedelta(days=ahead)) for category in categories for ahead in range(28)]
-
-    rows = tuples(queries.category_demand_forecast(spark, data_dir))
     assert_rows([row[:3] for row in rows], [(*slot, sold[slot]) for slot in slots])
     assert all(0 <= forecast < np.inf for *_, forecast in rows)
     last_week = [sold[category, start + timedelta(days=(day - start).days % 7 - 7)] for category, day, _, _ in rows]
@@ -185,6 +184,23 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
     assert ((actual - forecast) ** 2).sum() <= 0.8 * ((actual - last_week) ** 2).sum()
 
 
+def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
+    sold = Counter((row["product_category_name"], row["bought"]) for row in star_orders(data_dir, "bought IS NOT NULL"))
+    assert_beats_repeating_the_last_week(tuples(queries.category_demand_forecast(spark, data_dir)), sold)
+
+
+def test_the_forecast_follows_growth_where_orders_are_too_many_for_noise_to_matter(spark):
+    chance, rhythm = np.random.default_rng(5), (1.3, 1.2, 1.1, 1.0, 1.0, 0.6, 0.8)
+    sold = Counter()
+    for number in range(700):
+        day = date(2016, 7, 1) + timedelta(days=number)
+        orders = (1_000_000 + 2_000 * number) * rhythm[day.weekday()] * (1.5 if day.month == 11 else 1)
+        sold.update({(name, day): int(chance.poisson(orders * share)) for name, share in (("toys", 0.9), (None, 0.1))})
+    rows = [(*slot, count) for slot, count in sold.items()]
+    daily = columns(spark, rows, product_category_name="string", day="date", count="bigint")
+    assert_beats_repeating_the_last_week(tuples(forecast_daily_counts(daily)), sold)
+
+
 def test_orders_of_the_horizon_do_not_influence_the_forecast(spark, sample_dir):
     star = Star.open(spark, sample_dir)
     last = max(row["bought"] for row in star_orders(sample_dir, "bought IS NOT NULL"))
