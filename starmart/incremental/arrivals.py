@@ -50,7 +50,7 @@ def order_items(bronze: DataFrame, star: Star) -> DataFrame:
             F.expr("min(order_purchase_timestamp) AS purchased_at"),
         )
     )
-    keyed = lookup_keys(items, {DIM_PRODUCT: star.members(DIM_PRODUCT)})
+    keyed = lookup_keys(reusable(items), {DIM_PRODUCT: star.members(DIM_PRODUCT)})
     return keyed.selectExpr(
         "order_id", "product_id", "product_sk", "quantity", "price_total", "freight_total", "purchased_at"
     )

@@ -5,6 +5,7 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmart.functions.times import wall_clock
 from starmart.operators.columns import column_defaults, exclude_status
@@ -13,11 +14,12 @@ from starmart.operators.joins import lookup
 from starmart.operators.keys import next_key, surrogate_keys
 from starmart.operators.rows import greatest_per_key
 from starmart.operators.scd import ReplaceRule, changed_members, scd1_upsert, scd2_history, scd2_merge, when_different
+from starmart.operators.star import Star
 from starmart.operators.windows import with_group_aggregates
 from starmart.plans.gold import conform
 from starmart.plans.publishing import publish_checked, quarantine_of, quarantined
 from starmart.plans.silver import entity_columns, silver_table
-from starmart.runtime import materialize, reusable, union_all
+from starmart.runtime import is_small, materialize, reusable, union_all
 from starmart.sources.store import Store, StoredTable, Written
 from starmart.tables import (
     DIM_CUSTOMER,
@@ -35,6 +37,8 @@ from starmart.tables import (
 CUSTOMER_HISTORY = "dim_customer_history"
 PRODUCT_HISTORY = "dim_product_history"
 
+KEYS_PER_FOLDER = 10_000_000
+
 # Which of an order's reviews counts: that of the latest load, then the one answered last, and so on.
 _REVIEW_PRECEDENCE = (
     STAMP,
@@ -66,11 +70,22 @@ def latest_members(observed: DataFrame, spec: TableSpec) -> DataFrame:
 def write_upsert(gold: Store, spec: TableSpec, incoming: DataFrame, replaces: ReplaceRule = when_different) -> Written:
     """Write the dimension with ``incoming`` (one row per member) merged in, and the list of changes."""
     standing = gold.release().tables[spec.name]
-    dimension = standing.read(gold.spark)
-    written = {changes_of(spec): gold.write(changes_of(spec), changed_members(dimension, incoming, spec, replaces))}
-    changes = written[changes_of(spec)].read(gold.spark)
-    written[spec.name] = standing if changes.isEmpty() else gold.write(spec.name, scd1_upsert(dimension, changes, spec))
-    return written
+    changes = gold.write(changes_of(spec), changed_members(standing.read(gold.spark), incoming, spec, replaces))
+    return {changes_of(spec): changes, spec.name: _rewrite_key_ranges(gold, standing, spec, changes.read(gold.spark))}
+
+
+def _rewrite_key_ranges(gold: Store, standing: StoredTable, spec: TableSpec, changes: DataFrame) -> StoredTable:
+    """Write a dimension with a folder per range of surrogate keys. Ranges without a change keep their files."""
+    key = spec.surrogate_key
+    first_key = next_key(key, standing.read(gold.spark))
+    key_range = F.expr(f"string(coalesce({key}, {first_key}) div {KEYS_PER_FOLDER})")
+    touched = [row[0] for row in changes.select(key_range).distinct().collect()]
+    if not touched:
+        return standing
+    affected, unaffected = standing.separate(touched)
+    merged = scd1_upsert(affected.read(gold.spark), changes, spec, first_key)
+    in_ranges = merged if is_small(merged) else merged.repartitionByRange(key)
+    return unaffected.extended(gold.write_parts(spec.name, in_ranges, key_range, cluster=False))
 
 
 def write_append(
@@ -85,12 +100,12 @@ def write_append(
     return standing.extended(gold.write(spec.name, column_defaults(keyed, spec, {STAMP: wall_clock(run_time)})))
 
 
-def with_last_action(gold: Store, spec: TableSpec, otherwise: str = "unchanged") -> DataFrame:
-    """A published table with the ``action`` that the latest merge took on each row."""
-    tables = gold.release().tables
-    actions = tables[changes_of(spec)].read(gold.spark).selectExpr(spec.natural_key, "action")
-    rows = tables[spec.name].read(gold.spark).join(actions, spec.natural_key, "left")
-    return rows.selectExpr(*spec.columns, f"coalesce(action, '{otherwise}') AS action")
+def with_last_action(gold: Store, spec: TableSpec, *attached: str, otherwise: str = "unchanged") -> DataFrame:
+    """A published table, with any ``attached`` dimension columns, and the latest merge's ``action`` on each row."""
+    star = Star.from_store(gold)
+    rows = star.attach(star.table(spec), *attached)
+    actions = gold.read(changes_of(spec)).selectExpr(spec.natural_key, "action")
+    return rows.join(actions, spec.natural_key, "left").select(*rows.columns, "action").fillna({"action": otherwise})
 
 
 def merge_customers(staged: DataFrame, gold: Store) -> None:

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from starmart.functions.times import year_month
 from starmart.incremental.dimensions import changes_of, latest_members, observed_members, write_append
 from starmart.operators.constraints import check_foreign_key, check_not_null, check_unique, enforce, in_table
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, narrowed
 from starmart.operators.keys import lookup_keys, next_key, surrogate_keys
 from starmart.plans.gold import Tables, conform
 from starmart.plans.publishing import quarantine_of, quarantined, read_written
@@ -90,7 +90,7 @@ def _add_members(
     dimension = standing.read(gold.spark)
     observed = observed_members(orders, spec)
     members = observed if spec is DIM_REVIEW else latest_members(observed, spec)
-    unknown = members.join(dimension, spec.natural_key, "left_anti")
+    unknown = members.join(narrowed(dimension, members, [spec.natural_key]), spec.natural_key, "left_anti")
     # A fact row may hold a key that the dimension lacks, and must not come to point at a stranger.
     first_key = next_key(spec.surrogate_key, dimension, fact)
     return write_append(gold, standing, spec, reusable(unknown), first_key, run_time)
@@ -99,7 +99,7 @@ def _add_members(
 def _changes(orders: DataFrame, fact: DataFrame, dimensions: Tables) -> DataFrame:
     """The new fact rows with their ``action``, and the key and month of the rows that they displace."""
     displaced = fact.select("order_id", "order_sk", year_month(_PURCHASED).alias("earlier_month"))
-    paired = lookup_keys(orders, dimensions).join(displaced, "order_id", "left")
+    paired = lookup_keys(orders, dimensions).join(narrowed(displaced, orders, ["order_id"]), "order_id", "left")
     return paired.where(f"order_sk IS NOT NULL OR order_status != '{UNAVAILABLE}'").selectExpr(
         *FACT_ORDERS.columns,
         "earlier_month",

@@ -77,9 +77,8 @@ def fact_incremental_merge(
     """Merge bronze into the standing star; returns the fact with its members' ids and each row's action."""
     gold = _standing_gold(spark, data_dir, output, *GOLD_TABLES)
     merge_orders(read_export(spark, data_dir, BRONZE_ORDERS), gold, run_time)
-    orders = dimensions.with_last_action(gold, FACT_ORDERS, otherwise="untouched")
-    named = Star.from_store(gold).attach(orders, "customer_id", "product_id")
-    return named.selectExpr(*FACT_ORDERS.keys, "customer_id", "product_id", *FACT_ORDERS.attributes, "action")
+    orders = dimensions.with_last_action(gold, FACT_ORDERS, "customer_id", "product_id", otherwise="untouched")
+    return orders.selectExpr(*FACT_ORDERS.keys, "customer_id", "product_id", *FACT_ORDERS.attributes, "action")
 
 
 def star_repair_dangling(

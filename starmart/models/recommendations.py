@@ -37,7 +37,7 @@ def recommend_products(star: Star, cutoff: date, count: int = 10) -> DataFrame:
 
     lengths = linked.groupBy("source").agg(F.expr("count(*) AS length"))
     sources = owned.selectExpr("customer_sk", "product_sk AS source")
-    lists = lookup_each(sources, {"customer_sk": depths, "source": lengths}).where("length IS NOT NULL")
+    lists = reusable(lookup_each(sources, {"customer_sk": depths, "source": lengths}).where("length IS NOT NULL"))
     from_links = lookup(explode_range(lists, "1", "least(depth, length)", "rank"), linked, ["source", "rank"], "inner")
     from_popular = lookup(explode_range(depths, "1", "depth", "rank"), popular, ["rank"], "inner")
 

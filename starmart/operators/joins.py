@@ -18,19 +18,35 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     A table within the broadcast threshold is left for Spark to broadcast. Beyond it, the rows of
     hot keys are salted over several tasks, and only those keys' table rows are copied to each.
     """
-    return _salted_join(rows, table, on, how, None if is_small(table) else hot_keys(rows, on))
+    if is_small(table):
+        return rows.join(table, list(on), how)
+    return _salted_join(rows, narrowed(table, rows, on), on, how, hot_keys(rows, on))
 
 
 def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Left ``lookup`` of several tables in turn, each under the column of ``rows`` that it is joined on."""
-    shuffled = [key for key, table in tables.items() if not is_small(table)]
-    hot = dict(zip(shuffled, hot_keys_of_each(rows, [[key] for key in shuffled])))
+    large = [key for key, table in tables.items() if not is_small(table)]
+    hot = dict(zip(large, hot_keys_of_each(rows, [[key] for key in large])))
+    joined = rows
     for key, table in tables.items():
-        rows = _salted_join(rows, table, [key], "left", hot.get(key))
-    return rows
+        if key in large:
+            joined = _salted_join(joined, narrowed(table, rows, [key]), [key], "left", hot[key])
+        else:
+            joined = joined.join(table, key, "left")
+    return joined
+
+
+def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
+    """A large ``table`` cut down to the keys of a few ``rows`` as it is read; in any other case all of it.
+
+    Spark cannot broadcast the kept side of an outer join, and would shuffle the whole table for a small delta.
+    """
+    if is_small(rows) and not is_small(table):
+        return table.join(rows.select(*on), list(on), "left_semi")
+    return table
 
 
-def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: HotKeys | None) -> DataFrame:
+def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
     if not hot:
         return rows.join(table, list(on), how)
     if [rows.schema[key].dataType for key in on] != [table.schema[key].dataType for key in on]:

@@ -7,7 +7,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, narrowed
 from starmart.operators.keys import next_key, surrogate_keys
 from starmart.operators.rows import greatest_per_key
 from starmart.operators.windows import SplitWindow
@@ -41,7 +41,8 @@ def changed_members(
 
     An ``updated`` row has the member's surrogate key; an ``inserted`` one has none yet.
     """
-    paired = incoming.alias("incoming").join(dimension.alias("stored"), spec.natural_key, "left")
+    stored = narrowed(dimension, incoming, [spec.natural_key])
+    paired = incoming.alias("incoming").join(stored.alias("stored"), spec.natural_key, "left")
     is_new = f"stored.{spec.surrogate_key} IS NULL"
     return paired.where(f"{is_new} OR {replaces(spec)}").selectExpr(
         f"stored.{spec.surrogate_key}",
@@ -50,9 +51,8 @@ def changed_members(
     )
 
 
-def scd1_upsert(dimension: DataFrame, changes: DataFrame, spec: TableSpec) -> DataFrame:
-    """The dimension after its ``changed_members``. New members are numbered on from the greatest key."""
-    first_key = next_key(spec.surrogate_key, dimension)
+def scd1_upsert(dimension: DataFrame, changes: DataFrame, spec: TableSpec, first_key: int) -> DataFrame:
+    """A dimension, or the part that its ``changed_members`` touch, after them. New members count from ``first_key``."""
     inserted = surrogate_keys(changes.where("action = 'inserted'"), [spec.natural_key], spec.surrogate_key, first_key)
     updated = changes.where("action = 'updated'")
     unchanged = dimension.join(updated, spec.surrogate_key, "left_anti")

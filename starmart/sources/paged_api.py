@@ -35,7 +35,7 @@ _WAVE_GROWTH = 16
 
 class PagedApi(Protocol):
     def fetch(self, requests: DataFrame) -> DataFrame:
-        """Every attempt's response to the requested ``pull_id`` and ``page`` pairs."""
+        """The responses to the requested ``pull_id`` and ``page`` pairs; each one's last attempt is among them."""
 
 
 def http_get(url: str, timeout: float) -> tuple[int, str]:
@@ -111,7 +111,7 @@ class RecordedApi:
         return self.responses.selectExpr("pull_id").distinct()
 
     def fetch(self, requests: DataFrame) -> DataFrame:
-        return self.responses.join(requests, ["pull_id", "page"], "left_semi")
+        return last_attempts(self.responses).join(requests, ["pull_id", "page"], "left_semi")
 
 
 @dataclass(frozen=True)

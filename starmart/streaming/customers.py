@@ -7,7 +7,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.incremental.dimensions import latest_members, write_upsert
 from starmart.operators.scd import when_newer
-from starmart.plans.publishing import checked
 from starmart.runtime import materialize
 from starmart.sources.store import Store, Written
 from starmart.streaming.sinks import publish_batches
@@ -18,7 +17,6 @@ def follow_customers(staged: DataFrame, gold: Store, every: str | None = None) -
     """Merge each batch into the published dimension. A late, older row never overwrites a newer one."""
 
     def write(batch: DataFrame) -> Written:
-        latest = materialize(latest_members(batch, DIM_CUSTOMER))
-        return checked(gold.spark, write_upsert(gold, DIM_CUSTOMER, latest, when_newer), [DIM_CUSTOMER])
+        return write_upsert(gold, DIM_CUSTOMER, materialize(latest_members(batch, DIM_CUSTOMER)), when_newer)
 
     return publish_batches(staged, gold, "customer_upsert", write, every)

@@ -46,7 +46,10 @@ def ingest_responses(responses: DataFrame, bronze: Store, every: str | None = No
 
 
 def follow_silver(bronze: DataFrame, silver: Store, every: str | None = None) -> StreamingQuery:
-    """Keep the four silver tables current. They advance together, so no order is ever ahead of its customer."""
+    """Build up the four silver tables in a store of their own, and keep them current.
+
+    The tables advance together, so an order is never published ahead of its customer or product.
+    """
     silver.ensure_tables(SILVER_TABLES)
     tagged = {
         spec: entity_columns(exclude_status(bronze), spec).selectExpr("*", f"'{spec.name}' AS table_name")

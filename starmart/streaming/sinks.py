@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.runtime import scratch_scope
+from starmart.sources.files import Folder
 from starmart.sources.store import Store, StoredTable, Written
 
 # State grows with the number of keys, so it is kept on disk and checkpointed by its changes.
@@ -32,7 +33,9 @@ def publish_batches(
     The batch's number is part of that release, so a batch that Spark replays after a stop is not applied
     twice. ``every`` is an interval such as ``"5 minutes"``; without it, the query ends when it has caught up.
     """
-    note = f"{job}_batch"
+    note, checkpoint = f"{job}_batch", f"_checkpoints/{job}"
+    if note in store.release().notes and not Folder(store.spark, store.root).exists(checkpoint):
+        raise RuntimeError(f"{store.root}/{checkpoint} is gone, so new batches would pass for replays.")
 
     def apply(batch: DataFrame, number: int) -> None:
         if number <= store.release().notes.get(note, -1):
@@ -45,7 +48,7 @@ def publish_batches(
     writer = stream.writeStream.outputMode("update").foreachBatch(apply)
     triggered = writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)
     with _state_on_disk(store.spark):
-        return triggered.option("checkpointLocation", f"{store.root}/_checkpoints/{job}").start()
+        return triggered.option("checkpointLocation", f"{store.root}/{checkpoint}").start()
 
 
 def appended(store: Store, added: Written, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Written:

@@ -6,7 +6,7 @@ from decimal import Decimal
 
 import pytest
 
-from starmart.incremental import queries
+from starmart.incremental import dimensions, queries
 from starmart.incremental.dimensions import PRODUCT_HISTORY, append_products, merge_customers, merge_product_versions
 from starmart.incremental.fact import merge_orders
 from starmart.incremental.summary import MONTHLY_SUMMARY, build_summary, refresh_summary
@@ -65,6 +65,22 @@ def test_staged_rows_without_an_id_are_quarantined(spark, gold):
     assert tuples(gold.read("dim_customer_quarantine").select("reason", "row.customer_city")) == [("null_key", "lima")]
 
 
+def test_an_upsert_rewrites_only_the_key_ranges_that_change(spark, gold, monkeypatch):
+    monkeypatch.setattr(dimensions, "KEYS_PER_FOLDER", 10)
+    members = [{"customer_sk": key, "customer_id": f"c{key}"} for key in (1, 2, 11, 21)]
+    gold.seed({DIM_CUSTOMER: frame(spark, DIM_CUSTOMER, members)})
+    folders = []
+    for names in (["c11"], ["c2", "new"]):
+        staged = [{"customer_id": name, "customer_city": "lima", STAMP: at("2019-01-01")} for name in names]
+        merge_customers(frame(spark, CUSTOMER_STAGING, staged), gold)
+        folders.append(set(gold.release().tables[DIM_CUSTOMER.name].folders))
+
+    (kept,) = folders[0] & folders[1]
+    assert kept.endswith("=1") and len(folders[1]) == 3
+    cities = gold.read(DIM_CUSTOMER.name).select("customer_sk", "customer_city")
+    assert_rows(cities, [(1, None), (2, "lima"), (11, "lima"), (21, None), (22, "lima")])
+
+
 def test_a_merge_that_would_publish_a_repeated_key_changes_nothing(spark, gold):
     gold.seed({DIM_CUSTOMER: frame(spark, DIM_CUSTOMER, [{"customer_sk": key, "customer_id": "c1"} for key in (1, 2)])})
     before = gold.release()

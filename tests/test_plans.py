@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 
+from starmart.operators.joins import lookup
 from starmart.operators.keys import surrogate_keys_where_unique
 from starmart.operators.records import page_unnest, schema_bind
 from starmart.operators.star import Star, star_query
@@ -20,7 +21,7 @@ from starmart.tables import (
     SILVER_CUSTOMERS,
     SILVER_ORDERS,
 )
-from tests.support import plan_of
+from tests.support import plan_of, tuples
 
 
 def shuffle_keys(plan: str) -> list[str]:
@@ -62,3 +63,10 @@ def test_orders_are_shuffled_once_per_dimension_and_nothing_large_is_broadcast(s
 def test_a_star_query_joins_only_the_dimensions_that_it_needs(spark, sample_dir):
     plan = plan_of(star_query(Star.open(spark, sample_dir), ["customer_state"], ["revenue"]))
     assert scanned_columns(plan) == [{"customer_sk", "price"}, {"customer_sk", "customer_state"}]
+
+
+def test_a_few_rows_do_not_shuffle_the_large_table_that_they_are_looked_up_in(spark):
+    table = spark.range(5_000_000).selectExpr("id * 2 AS key", "-id AS found")
+    joined = lookup(spark.range(3).toDF("key"), table, ["key"])
+    assert re.search(r"BroadcastHashJoin .* LeftSemi", plan_of(joined))
+    assert tuples(joined) == [(0, 0), (1, None), (2, -1)]

@@ -96,6 +96,13 @@ def test_unreadable_bodies_and_odd_records_are_quarantined(spark, tmp_path):
     assert_rows(quarantine.select("page", "position", "record_json"), [(1, None, "<html>"), (3, 1, '{"price":"x"}')])
 
 
+def test_a_stream_that_has_lost_its_checkpoint_refuses_to_start(spark, sample_dir):
+    silver = Store(spark)
+    silver.publish({}, {"follow_batch": 4})
+    with pytest.raises(RuntimeError, match="is gone"):
+        follow_silver(stream_export(spark, sample_dir, BRONZE_ORDERS), silver)
+
+
 def test_copies_are_reduced_before_the_shuffle(spark, tmp_path, capsys):
     add_file(tmp_path, BRONZE_ORDERS, [bronze_row("o1")] * 100)
     query = follow_silver(stream_export(spark, str(tmp_path), BRONZE_ORDERS), Store(spark))
