@@ -1,14 +1,19 @@
-"""Copies of the star for other uses: one wide table for reporting tools, and a small star for development."""
+"""Copies of the star for other uses: wide or bucketed for reporting, and small for development."""
 
 from __future__ import annotations
 
+import uuid
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.times import year_month
+from starmart.operators.skew import hot_keys
 from starmart.operators.star import Star
+from starmart.runtime import concurrently
 from starmart.sources.store import Store
-from starmart.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_REVIEW, DIMENSIONS, FACT_ORDERS
+from starmart.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_REVIEW, DIMENSIONS, FACT_ORDERS, TableSpec
 
 WIDE_ORDERS = "orders_wide"
 
@@ -29,6 +34,28 @@ def export_wide_orders(star: Star, mart: Store) -> DataFrame:
     return export.read(mart.spark).selectExpr(*wide.columns)
 
 
+def bucket_star(star: Star, location: str, prefix: str, buckets: int) -> Star:
+    """Store the fact and the reviews as new catalog tables ``<prefix>_<table>``, bucketed alike by ``review_sk``.
+
+    Reviews are as many as orders, so their join is the star's most expensive one. Over the returned
+    star, and in any SQL over the two tables, it needs no shuffle.
+    """
+    spark, key = star.orders.sparkSession, DIM_REVIEW.surrogate_key
+
+    def bucketed(spec: TableSpec) -> DataFrame:
+        name, folder = f"{prefix}_{spec.name}", f"{location}/{spec.name}/{uuid.uuid4().hex}"
+        rows = star.table(spec)
+        # A hot key's rows stay in the tasks that read them, each of which adds a file to the key's bucket.
+        is_hot = hot_keys(rows, [key]).is_hot()
+        gathered = rows.where(~is_hot).repartition(buckets, key).unionByName(rows.where(is_hot))
+        gathered.write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", path=folder)
+        return spark.table(name)
+
+    specs = (FACT_ORDERS, DIM_REVIEW)
+    stored = dict(zip(specs, concurrently(spark, [partial(bucketed, spec) for spec in specs])))
+    return Star(lambda spec: stored[spec] if spec in stored else star.table(spec))
+
+
 def sample_star(star: Star, target: Store, rate: float = 0.1, seed: int = 42) -> Star:
     """Publish a star of about ``rate`` of the customers, with all their orders and the members those refer to.
 

@@ -5,10 +5,13 @@ Those that store their result write under ``output``, by default a new place in
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.analytics import baskets, cities, customers, delivery, extracts, products, reviews, sales, sketches
-from starmart.operators.star import Star
+from starmart.operators.star import Star, star_query
+from starmart.runtime import new_folder, shuffle_partitions
 from starmart.sources.exports import read_export
 from starmart.sources.store import Store
 from starmart.tables import BRONZE_ORDERS, FACT_ORDERS
@@ -104,6 +107,13 @@ def star_wide_export(spark: SparkSession, data_dir: str, output: str | None = No
     return extracts.export_wide_orders(Star.open(spark, data_dir), Store(spark, output))
 
 
+def star_bucketed_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
+    """Store orders and reviews so that they join without a shuffle; returns scores by status from that join."""
+    location, prefix = output or new_folder(spark, "bucketed"), f"star_{uuid.uuid4().hex[:12]}"
+    star = extracts.bucket_star(Star.open(spark, data_dir), location, prefix, shuffle_partitions(spark))
+    return star_query(star, ["order_status"], ["order_count", "scored_orders", "mean_score"])
+
+
 def star_consistent_sample(
     spark: SparkSession, data_dir: str, output: str | None = None, rate: float = 0.1, seed: int = 42
 ) -> DataFrame:

@@ -43,7 +43,7 @@ def run(options: Namespace) -> None:
     warehouse = _warehouse(options)
     reload = Reload(warehouse, options.run_time, options.run_id, strict=options.strict)
     log.info("Should this run stop, continue it with --run-id %s", reload.run_id)
-    reload.from_api(lambda: _responses(warehouse.spark, options), options.on_error)
+    reload.from_api(lambda: _responses(warehouse, options), options.on_error)
     warehouse.inventory().orderBy("layer", "table_name").show(truncate=False)
 
 
@@ -52,7 +52,7 @@ def bronze(options: Namespace) -> None:
     warehouse = _warehouse(options)
     spark, store = warehouse.spark, warehouse.bronze
     if options.api:
-        load_bronze(_responses(spark, options), store, options.run_time, options.on_error)
+        load_bronze(_responses(warehouse, options), store, options.run_time, options.on_error)
     elif options.records:
         load_record_files(read_table(spark, options.records, ORDER_RECORDS), store, options.run_time)
     else:
@@ -186,8 +186,8 @@ def _warehouse(options: Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
 
-def _responses(spark: SparkSession, options: Namespace) -> DataFrame:
-    return api_responses(spark, options.api, os.environ.get("STARMART_API_TOKEN", ""), options.pause)
+def _responses(warehouse: Warehouse, options: Namespace) -> DataFrame:
+    return api_responses(warehouse.bronze, options.api, os.environ.get("STARMART_API_TOKEN", ""), options.pause)
 
 
 def _database(spark: SparkSession, options: Namespace) -> Database:

@@ -37,7 +37,9 @@ from starmart.tables import (
 CUSTOMER_HISTORY = "dim_customer_history"
 PRODUCT_HISTORY = "dim_product_history"
 
+# The last folder takes all greater keys, which bounds the number of folders even if keys are sparse.
 KEYS_PER_FOLDER = 10_000_000
+_LAST_FOLDER = 9_999
 
 # Which of an order's reviews counts: that of the latest load, then the one answered last, and so on.
 _REVIEW_PRECEDENCE = (
@@ -78,7 +80,8 @@ def _rewrite_key_ranges(gold: Store, standing: StoredTable, spec: TableSpec, cha
     """Write a dimension with a folder per range of surrogate keys. Ranges without a change keep their files."""
     key = spec.surrogate_key
     first_key = next_key(key, standing.read(gold.spark))
-    key_range = F.expr(f"string(coalesce({key}, {first_key}) div {KEYS_PER_FOLDER})")
+    number = f"coalesce({key}, {first_key}) div {KEYS_PER_FOLDER}"
+    key_range = F.expr(f"string(least(greatest({number}, 0), {_LAST_FOLDER}))")
     touched = [row[0] for row in changes.select(key_range).distinct().collect()]
     if not touched:
         return standing

@@ -13,7 +13,7 @@ from starmart.incremental.dimensions import changes_of, latest_members, observed
 from starmart.operators.constraints import check_foreign_key, check_not_null, check_unique, enforce, in_table
 from starmart.operators.joins import lookup, narrowed
 from starmart.operators.keys import lookup_keys, next_key, surrogate_keys
-from starmart.plans.gold import Tables, conform
+from starmart.plans.gold import Tables, conform, write_fact_rows
 from starmart.plans.publishing import quarantine_of, quarantined, read_written
 from starmart.runtime import concurrently, materialize, reusable, union_all
 from starmart.sources.store import Store, StoredTable
@@ -22,14 +22,13 @@ from starmart.tables import (
     DIM_REVIEW,
     DIMENSIONS,
     FACT_ORDERS,
+    PURCHASED,
     SILVER_ORDERS,
     STAMP,
     UNAVAILABLE,
     TableSpec,
 )
 
-_PURCHASED = "order_purchase_timestamp"
-
 
 def merge_orders(bronze: DataFrame, gold: Store, run_time: datetime) -> None:
     """Apply each order's latest load to the published star, and publish the four tables together.
@@ -98,7 +97,7 @@ def _add_members(
 
 def _changes(orders: DataFrame, fact: DataFrame, dimensions: Tables) -> DataFrame:
     """The new fact rows with their ``action``, and the key and month of the rows that they displace."""
-    displaced = fact.select("order_id", "order_sk", year_month(_PURCHASED).alias("earlier_month"))
+    displaced = fact.select("order_id", "order_sk", year_month(PURCHASED).alias("earlier_month"))
     paired = lookup_keys(orders, dimensions).join(narrowed(displaced, orders, ["order_id"]), "order_id", "left")
     return paired.where(f"order_sk IS NOT NULL OR order_status != '{UNAVAILABLE}'").selectExpr(
         *FACT_ORDERS.columns,
@@ -125,7 +124,7 @@ def _rewrite_months(gold: Store, standing: StoredTable, changes: DataFrame) -> S
         surrogate_keys(changes.where("action = 'inserted'"), ["order_id"], "order_sk", first_key),
     )
     rows = union_all(part.selectExpr(*FACT_ORDERS.columns) for part in parts)
-    return unaffected.extended(gold.write_parts(FACT_ORDERS.name, rows, year_month(_PURCHASED)))
+    return unaffected.extended(write_fact_rows(rows, gold, in_time_order=False))
 
 
 def _validate(fact: DataFrame, merged: DataFrame, dimensions: Tables) -> None:

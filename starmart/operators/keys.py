@@ -53,13 +53,13 @@ def surrogate_keys_where_unique(rows: DataFrame, natural_key: str, name: str) ->
     )
 
 
-def sorted_surrogate_keys(rows: DataFrame, natural_key: Sequence[str], name: str, start: int = 1) -> DataFrame:
-    """Number rows with a unique ``natural_key`` from ``start`` without gaps, in that key's order.
+def sorted_surrogate_keys(rows: DataFrame, order_by: Sequence[str], name: str, start: int = 1) -> DataFrame:
+    """Number rows from ``start`` without gaps, ascending by ``order_by`` with nulls first.
 
     The sorted blocks are written down once, because Spark draws new range boundaries each time it
     evaluates the plan. The lower 33 bits of Spark's row id count the rows of a partition.
     """
-    ranges = rows.repartitionByRange(*natural_key).sortWithinPartitions(*natural_key)
+    ranges = rows.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
     blocks = materialize(
         ranges.selectExpr(
             "*", "spark_partition_id() AS _block", f"monotonically_increasing_id() & {2**33 - 1} AS _offset"

@@ -17,6 +17,10 @@ from starmart.runtime import is_small, shuffle_partitions
 PROBE_FRACTION = 0.01
 _LEAST_PROBE_HITS = 20
 
+# Copies compress so well that files which could be broadcast may still hold very many rows of one key.
+# Only input below this share of the broadcast threshold goes without a probe.
+_UNPROBED_SHARE = 0.1
+
 # A key is hot from half a task's share of the rows, and is cut into pieces of at most that size.
 _PIECES_PER_TASK = 2
 
@@ -53,9 +57,9 @@ def hot_keys(rows: DataFrame, columns: Sequence[str]) -> HotKeys:
 
 
 def hot_keys_of_each(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[HotKeys]:
-    """``hot_keys`` for several keys from one pass over their columns. A small table has none."""
+    """``hot_keys`` for several keys from one pass over their columns. A tiny table has none."""
     found = [HotKeys(_single_value(rows, columns)) for columns in keys]
-    if not keys or is_small(rows):
+    if not keys or is_small(rows, _UNPROBED_SHARE):
         return found
     all_pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
     probe = rows.selectExpr(*(f"{hot.key} AS key_{number}" for number, hot in enumerate(found)))

@@ -93,13 +93,16 @@ class Star:
         return totals
 
     def _owners(self, rows: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
-        """By surrogate key, each dimension's share of the columns that ``rows`` lack."""
+        """By surrogate key, each dimension's share of the columns that ``rows`` lack.
+
+        Reviews come first, so that their join finds a bucketed fact still in its buckets.
+        """
         wanted = [column for column in dict.fromkeys(columns) if column not in rows.columns]
         if unknown := [column for column in wanted if not any(column in spec.columns for spec in DIMENSIONS)]:
             raise ValueError(f"The star has no column {', '.join(unknown)}")
         return {
             spec.surrogate_key: self.table(spec).selectExpr(spec.surrogate_key, *owned)
-            for spec in DIMENSIONS
+            for spec in reversed(DIMENSIONS)
             if (owned := [column for column in wanted if column in spec.columns])
         }
 

@@ -10,6 +10,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.functions.times import year_month
 from starmart.operators.columns import project_rename, stamp_ingestion, to_decimal
 from starmart.operators.constraints import (
     REPEATED_KEY,
@@ -19,7 +20,7 @@ from starmart.operators.constraints import (
     in_table,
     split_off_crowded_keys,
 )
-from starmart.operators.keys import lookup_keys, surrogate_keys, surrogate_keys_where_unique
+from starmart.operators.keys import lookup_keys, sorted_surrogate_keys, surrogate_keys_where_unique
 from starmart.operators.rows import row_counts
 from starmart.plans.publishing import (
     QUARANTINE_COLUMNS,
@@ -29,9 +30,18 @@ from starmart.plans.publishing import (
     read_written,
     with_quarantine_columns,
 )
-from starmart.runtime import concurrently, materialize, union_all
-from starmart.sources.store import Store, Written, schema_of
-from starmart.tables import DIMENSIONS, EXACT, FACT_ORDERS, GOLD_TABLES, SILVER_ORDERS, SILVER_SOURCE, TableSpec
+from starmart.runtime import concurrently, is_small, union_all
+from starmart.sources.store import Store, StoredTable, Written, schema_of
+from starmart.tables import (
+    DIMENSIONS,
+    EXACT,
+    FACT_ORDERS,
+    GOLD_TABLES,
+    PURCHASED,
+    SILVER_ORDERS,
+    SILVER_SOURCE,
+    TableSpec,
+)
 
 log = logging.getLogger(__name__)
 
@@ -47,13 +57,12 @@ def conform(entity: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def screen_orders(orders: DataFrame, dimensions: Tables) -> DataFrame:
-    """Silver orders with their dimensions' keys and the ``reason``, if any, that keeps each out of the fact."""
-    candidates, crowded = split_off_crowded_keys(orders, FACT_ORDERS.natural_key)
-    counted = candidates.selectExpr("*", "count(*) OVER (PARTITION BY order_id) AS copies")
+    """Orders, none with a hot id, with their dimensions' keys and any ``reason`` that keeps them out of the fact."""
+    counted = orders.selectExpr("*", "count(*) OVER (PARTITION BY order_id) AS copies")
     # Reviews are looked up first, while the rows are still partitioned by order.
     linked = lookup_keys(counted, {spec: dimensions[spec] for spec in reversed(DIMENSIONS)})
     reason = F.expr(f"IF(copies > 1, '{REPEATED_KEY}', {missing_member(FACT_ORDERS.foreign_keys)})")
-    return union_all([linked.withColumn("reason", reason).drop("copies"), crowded], fill_missing=True)
+    return linked.withColumn("reason", reason).drop("copies")
 
 
 def missing_member(links: Sequence[str]) -> str:
@@ -77,16 +86,30 @@ def write_dimension(entity: DataFrame, spec: TableSpec, gold: Store, run_time: d
 
 
 def write_fact(orders: DataFrame, dimensions: Tables, gold: Store, run_time: datetime) -> Written:
-    """Write the fact, keyed from 1, and its quarantine, without publishing them."""
-    screened = materialize(screen_orders(orders, dimensions))
-    accepted = conform(screened.where("reason IS NULL"), FACT_ORDERS)
-    keyed = surrogate_keys(accepted, [FACT_ORDERS.natural_key], FACT_ORDERS.surrogate_key)
-    return gold.write_all(
-        {
-            FACT_ORDERS.name: stamp_ingestion(keyed, run_time).selectExpr(*FACT_ORDERS.columns),
-            quarantine_of(FACT_ORDERS): quarantined(screened.selectExpr(*SILVER_ORDERS.columns, "reason"), FACT_ORDERS),
-        }
-    )
+    """Write the fact and its quarantine, without publishing them.
+
+    Orders are keyed from 1 in the order in which they were bought. That one sort also leaves the files
+    in time order, so that a query for a period skips all others. Rejected rows sort last and leave no gaps.
+    """
+    candidates, crowded = split_off_crowded_keys(orders, FACT_ORDERS.natural_key)
+    screened = screen_orders(candidates, dimensions)
+    keyed = sorted_surrogate_keys(screened, ["reason", PURCHASED, "order_id"], FACT_ORDERS.surrogate_key)
+
+    accepted = stamp_ingestion(conform(keyed.where("reason IS NULL"), FACT_ORDERS), run_time)
+    rejected = quarantined(keyed.selectExpr(*crowded.columns).unionByName(crowded), FACT_ORDERS)
+    writes = {
+        FACT_ORDERS.name: partial(write_fact_rows, accepted, gold, in_time_order=True),
+        quarantine_of(FACT_ORDERS): partial(gold.write, quarantine_of(FACT_ORDERS), rejected),
+    }
+    return dict(zip(writes, concurrently(gold.spark, writes.values())))
+
+
+def write_fact_rows(orders: DataFrame, gold: Store, in_time_order: bool) -> StoredTable:
+    """Write fact rows with a folder per purchase month, unless they are too few to be worth splitting."""
+    rows = orders.selectExpr(*FACT_ORDERS.columns)
+    if is_small(rows):
+        return gold.write(FACT_ORDERS.name, rows)
+    return gold.write_parts(FACT_ORDERS.name, rows, year_month(PURCHASED), cluster=not in_time_order)
 
 
 def write_dimensions(silver: Tables, gold: Store, run_time: datetime) -> Written:
@@ -111,6 +134,9 @@ def load_gold(silver: Tables, gold: Store, run_time: datetime) -> Written:
 
 def load_dimension(entity: DataFrame, spec: TableSpec, gold: Store, run_time: datetime) -> DataFrame:
     """Replace a dimension that no fact refers to, keys restarting at 1; returns it as written."""
+    fact = gold.release().tables.get(FACT_ORDERS.name)
+    if fact and fact.folders:
+        raise ValueError(f"New keys in {spec.name} would break the published fact; reload the whole star instead")
     written = write_dimension(entity, spec, gold, run_time)
     publish_checked(gold, written, [spec])
     return written[spec.name].read(gold.spark)

@@ -18,7 +18,7 @@ products AS (
 ),
 reviews AS (SELECT DISTINCT order_id, dense_rank() OVER (ORDER BY md5(order_id)) AS review_sk FROM ${loadable_rows})
 SELECT
-    row_number() OVER (ORDER BY md5(order_id)) AS order_sk,
+    row_number() OVER (ORDER BY order_purchase_timestamp NULLS FIRST, order_id) AS order_sk,
     order_id, customer_sk, product_sk, review_sk, customer_id, product_id, order_id AS order_id_nk, order_status,
     order_purchase_timestamp, order_approved_at, order_delivered_carrier_date,
     order_delivered_customer_date, order_estimated_delivery_date,

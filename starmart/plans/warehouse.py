@@ -29,7 +29,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         """Without a ``root``, the warehouse is a new one in the cluster's shared folder."""
         self.spark = spark
-        self.root = root or new_folder(spark, "warehouse")
+        self.root = Folder(spark, root or new_folder(spark, "warehouse")).path
         self.layers = {layer: Store(spark, f"{self.root}/{layer}") for layer in LAYERS}
         self.bronze, self.silver, self.gold = self.layers.values()
 
@@ -123,8 +123,8 @@ class Reload:
         record = f"{name}.json"
         if self._journal.exists(record):
             log.info("Run %s finished stage %s earlier", self.run_id, name)
-            return tables_from_json(self._journal.read_json(record))
+            return tables_from_json(self._journal.read_json(record), self.warehouse.root)
         with scratch_scope():
             written = with_retries(f"Stage {name} of run {self.run_id}", work, self.retries)
-        self._journal.create_json(record, tables_to_json(written))
+        self._journal.create_json(record, tables_to_json(written, self.warehouse.root))
         return written

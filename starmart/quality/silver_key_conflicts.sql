@@ -5,7 +5,11 @@ WITH entries (table_name, key_value, content) AS (
     UNION ALL SELECT 'orders', order_id, to_json(entity)::VARCHAR FROM ${silver_orders} AS entity
 ),
 repeated AS (
-    SELECT * FROM entries WHERE key_value IS NOT NULL QUALIFY count(*) OVER (PARTITION BY table_name, key_value) > 1
+    -- Negative zero equals zero, although JSON spells it differently.
+    SELECT * REPLACE (regexp_replace(content, '":-0\.0([,}])', '":0.0\1', 'g') AS content)
+    FROM entries
+    WHERE key_value IS NOT NULL
+    QUALIFY count(*) OVER (PARTITION BY table_name, key_value) > 1
 ),
 per_column AS (
     SELECT

@@ -71,11 +71,11 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether all input behind ``rows`` fits the session's broadcast threshold. Unknown sizes do not."""
+def is_small(rows: DataFrame, share: float = 1.0) -> bool:
+    """Whether all input behind ``rows`` fits that ``share`` of the broadcast threshold. Unknown sizes do not."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
     inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) <= limit
+    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) <= share * limit
 
 
 def reusable(rows: DataFrame) -> DataFrame:

@@ -11,15 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.files import Folder
 from starmart.sources.store import Store
-from starmart.tables import (
-    API_RESPONSES,
-    BRONZE_ORDERS,
-    CUSTOMER_STAGING,
-    GOLD_TABLES,
-    LAYERS,
-    ORDER_RECORDS,
-    TableSpec,
-)
+from starmart.tables import API_RESPONSES, BRONZE_ORDERS, CUSTOMER_STAGING, GOLD_TABLES, ORDER_RECORDS, TableSpec
 
 EXPORT_NAMES = {
     API_RESPONSES: "api_pages",
@@ -29,6 +21,7 @@ EXPORT_NAMES = {
     **{spec: f"dw_{spec.name}" for spec in GOLD_TABLES},
 }
 
+_LAYER_OF = {API_RESPONSES: "bronze", BRONZE_ORDERS: "bronze", **dict.fromkeys(GOLD_TABLES, "gold")}
 _FILES_PER_BATCH = 1000
 
 
@@ -48,9 +41,9 @@ def published_layer(spark: SparkSession, data_dir: str, layer: str) -> Store | N
 
 def read_export(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFrame:
     """One table of a data folder."""
-    for layer, specs in LAYERS.items():
-        if spec in specs and (store := published_layer(spark, data_dir, layer)):
-            return store.read(spec.name).selectExpr(*spec.columns)
+    store = spec in _LAYER_OF and published_layer(spark, data_dir, _LAYER_OF[spec])
+    if store:
+        return store.read(spec.name).selectExpr(*spec.columns)
     return read_table(spark, export_path(data_dir, spec), spec)
 
 

@@ -25,6 +25,7 @@ from starmart.operators.pages import OnError, inspect_pages, last_attempts, page
 from starmart.operators.rows import explode_range
 from starmart.runtime import materialize
 from starmart.sources.exports import read_table
+from starmart.sources.store import Store
 from starmart.tables import API_RESPONSES, SHOP_ZONE
 
 # Pages are requested in growing waves, so a pull that breaks early or announces far too many
@@ -140,11 +141,14 @@ def paged_api_scan(spark: SparkSession, address: str, token: str = "", pause: fl
     return scan_pulls(recording, recording.pulls())
 
 
-def api_responses(spark: SparkSession, address: str, token: str = "", pause: float = 1.0) -> DataFrame:
-    """The responses to load bronze from: those of a new scan of a live API, or a recording as it is."""
+def api_responses(landing: Store, address: str, token: str = "", pause: float = 1.0) -> DataFrame:
+    """The responses to load bronze from: a recording as it is, or a new scan of a live API.
+
+    A scan is kept in ``landing``, so that it can be audited and loaded again without asking the API.
+    """
     if _is_live(address):
-        return paged_api_scan(spark, address, token, pause).responses()
-    return read_table(spark, address, API_RESPONSES)
+        return landing.replace(API_RESPONSES.name, paged_api_scan(landing.spark, address, token, pause).responses())
+    return read_table(landing.spark, address, API_RESPONSES)
 
 
 def scan_pulls(api: PagedApi, pulls: DataFrame, first_wave: int = _FIRST_WAVE) -> Scan:

@@ -7,9 +7,10 @@ switch several tables at once; if it fails before that, readers see nothing of i
 
 from __future__ import annotations
 
+import posixpath
 import uuid
 from collections.abc import Collection, Iterable, Mapping
-from dataclasses import asdict, dataclass, field
+from dataclasses import dataclass, field
 from functools import partial
 from typing import Any
 
@@ -61,12 +62,20 @@ class Release:
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
-def tables_from_json(content: Mapping[str, Mapping]) -> Written:
-    return {name: StoredTable(**table) for name, table in content.items()}
+def tables_from_json(content: Mapping[str, Mapping], root: str) -> Written:
+    """The reverse of ``tables_to_json``."""
+    return {
+        name: StoredTable(table["schema"], [f"{root}/{folder}" for folder in table["folders"]])
+        for name, table in content.items()
+    }
 
 
-def tables_to_json(tables: Mapping[str, StoredTable]) -> dict[str, dict]:
-    return {name: asdict(table) for name, table in tables.items()}
+def tables_to_json(tables: Mapping[str, StoredTable], root: str) -> dict[str, dict]:
+    """Tables under ``root`` with their folders relative to it, so that the whole can be moved or copied."""
+    return {
+        name: {"schema": table.schema, "folders": [posixpath.relpath(folder, root) for folder in table.folders]}
+        for name, table in tables.items()
+    }
 
 
 class Store:
@@ -75,8 +84,7 @@ class Store:
     def __init__(self, spark: SparkSession, root: str | None = None):
         """Without a ``root``, the store is a new one in the cluster's shared folder."""
         self.spark = spark
-        self._folder = Folder(spark, root or new_folder(spark, "store"))
-        self.root = self._folder.path
+        self.root = Folder(spark, root or new_folder(spark, "store")).path
         self._releases = Folder(spark, f"{self.root}/_releases")
 
     def release(self, number: int | None = None) -> Release:
@@ -85,16 +93,22 @@ class Store:
         if name is None:
             return Release()
         content = self._releases.read_json(name)
-        return Release(int(name.removesuffix(".json")), tables_from_json(content["tables"]), content["notes"])
+        tables = tables_from_json(content["tables"], self.root)
+        return Release(int(name.removesuffix(".json")), tables, content["notes"])
 
     def read(self, name: str) -> DataFrame:
         """A published table."""
-        return self.release().tables[name].read(self.spark)
+        return self._read(self.release(), name)
 
     def read_together(self, specs: Iterable[TableSpec]) -> dict[TableSpec, DataFrame]:
         """Several published tables, all from the same release."""
-        tables = self.release().tables
-        return {spec: tables[spec.name].read(self.spark) for spec in specs}
+        release = self.release()
+        return {spec: self._read(release, spec.name) for spec in specs}
+
+    def _read(self, release: Release, name: str) -> DataFrame:
+        if name not in release.tables:
+            raise LookupError(f"No table {name} has been published in {self.root}")
+        return release.tables[name].read(self.spark)
 
     def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> StoredTable:
         """Write rows to a new folder, without publishing them."""
@@ -128,7 +142,10 @@ class Store:
     def publish(self, tables: Mapping[str, StoredTable], notes: Mapping[str, Any] | None = None) -> None:
         """Make all of ``tables`` current in one step. Other tables stay as they are."""
         current = self.release()
-        content = {"tables": tables_to_json({**current.tables, **tables}), "notes": {**current.notes, **(notes or {})}}
+        content = {
+            "tables": tables_to_json({**current.tables, **tables}, self.root),
+            "notes": {**current.notes, **(notes or {})},
+        }
         self._releases.create_json(_release_file(current.number + 1), content)
 
     def replace(self, name: str, rows: DataFrame) -> DataFrame:

@@ -17,6 +17,7 @@ UNAVAILABLE = "unavailable"
 NOT_PROVIDED = "Não informado"
 
 STAMP = "ingestion_timestamp"
+PURCHASED = "order_purchase_timestamp"
 
 # The load time of the named queries, fixed so that their results can be compared between runs.
 FIXED_RUN_TIME = datetime(2025, 1, 1)

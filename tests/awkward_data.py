@@ -1,8 +1,11 @@
-"""A deliberately damaged copy of a data folder, made up for the tests."""
+"""Deliberately damaged and extreme data folders, made up for the tests."""
 
 from __future__ import annotations
 
+import math
 import random
+from datetime import date, datetime, timedelta
+from decimal import Decimal
 from pathlib import Path
 
 from starmart.sources.exports import EXPORT_NAMES
@@ -12,10 +15,14 @@ from starmart.tables import (
     CUSTOMER_STAGING,
     DIM_CUSTOMER,
     DIM_PRODUCT,
+    EXACT,
     FACT_ORDERS,
     GOLD_TABLES,
+    NOT_PROVIDED,
     SILVER_CUSTOMERS,
     STAMP,
+    TIME,
+    TableSpec,
 )
 from tests.sequential_client import distinct
 from tests.support import add_file, export_table
@@ -25,6 +32,26 @@ _NULL_SHARE = 0.01
 _COPY_SHARE = 0.05
 _FILES = 3
 
+# Texts that differ only in case, spaces or Unicode form, and two whose UTF-8 and UTF-16 orders disagree.
+_TEXTS = ["", " ", "nan", " NaN ", "\t", "a", "A", "a ", "é", "é", "￿", "😀", "it's", NOT_PROVIDED]
+_MOMENTS = [
+    datetime(*start) + timedelta(days=days, microseconds=shift)
+    for start in ((2016, 12, 31), (2017, 10, 15), (2017, 12, 25), (2018, 2, 17, 23, 30))
+    for days in (0, 7)
+    for shift in (-1, 0, 1)
+]
+_EXTREMES = {
+    "string": _TEXTS,
+    "int": [0, 1, -1, 2**31 - 1, -(2**31)],
+    "double": [0.0, -0.0, 1.0, 1.004, 1.005, -2.675, 5.0, 9e15, 1e16, math.inf, -math.inf, math.nan],
+    EXACT: [Decimal(text) for text in ("0", "1", "1", "2", "4.5", "5", "-3.33", "9999999999999999.99")],
+    "date": [date(2017, 10, 15), date(2018, 1, 1)],
+    TIME: _MOMENTS,
+}
+_STATUSES = ["delivered", "delivered", "canceled", "unavailable", "Unavailable", "unavailable ", ""]
+_IDS = [*_TEXTS, *(f"id{number}" for number in range(300))]
+_KEYS = [-5, 0, 2**40, *range(1, 600, 2)]
+
 
 def write_awkward_copy(source: str, target: Path) -> None:
     """Copy the tables, shuffled over several files, with hot keys, repeated rows and nulls wherever allowed."""
@@ -55,3 +82,27 @@ def write_awkward_copy(source: str, target: Path) -> None:
         chance.shuffle(rows)
         for number in range(_FILES):
             add_file(target, spec, rows[number::_FILES])
+
+
+def write_extreme_tables(target: Path, seed: int = 1) -> None:
+    """Small tables drawn from a few extreme values, so that ties, conflicts and boundaries are everywhere."""
+    chance = random.Random(seed)
+    for spec in EXPORT_NAMES:
+        size = 0 if spec is API_RESPONSES else 30 if spec in (DIM_CUSTOMER, DIM_PRODUCT) else 300
+        add_file(target, spec, [_extreme_row(spec, number, chance) for number in range(size)])
+
+
+def _extreme_row(spec: TableSpec, number: int, chance: random.Random) -> dict:
+    def mostly_early(values: list):
+        return values[int(len(values) * chance.random() ** 3)]
+
+    row = {}
+    for name, kind in spec.columns.items():
+        if name.endswith("_sk"):
+            row[name] = _KEYS[number] if name == spec.surrogate_key else mostly_early(_KEYS)
+        elif name == spec.natural_key:
+            row[name] = _IDS[number] if number % 3 else f"only here {number}"
+        elif chance.random() > 0.1 or (name == STAMP and spec not in GOLD_TABLES):
+            values = _STATUSES if name == "order_status" else _EXTREMES[kind]
+            row[name] = mostly_early(_IDS) if name.endswith("_id") else chance.choice(values)
+    return row

@@ -115,7 +115,7 @@ def test_a_history_continues_over_several_merges(spark, gold):
     )
 
 
-def test_orders_are_inserted_replaced_deleted_or_quarantined_month_by_month(spark, gold):
+def test_orders_are_inserted_replaced_deleted_or_quarantined_month_by_month(spark, gold, as_if_large):
     standing = {
         DIM_CUSTOMER: [{"customer_sk": 1, "customer_id": "c1"}],
         DIM_PRODUCT: [{"product_sk": 1, "product_id": "p1"}],

@@ -11,6 +11,7 @@ import pytest
 
 from starmart.catalog import named_queries, plain_sql_by_query
 from starmart.sources.exports import EXPORT_NAMES
+from tests.awkward_data import write_extreme_tables
 from tests.support import add_file, assert_same_table, large_table_plans, plan_of, run_sql
 
 QUERIES = named_queries()
@@ -73,6 +74,25 @@ class TestAwkwardTables:
         assert_same_table(results[name].result(), run_sql(awkward_copy, SQL[name]))
 
 
+class TestExtremeTables:
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def extreme_dir(tmp_path_factory) -> str:
+        folder = tmp_path_factory.mktemp("extreme")
+        write_extreme_tables(folder)
+        return str(folder)
+
+    @pytest.fixture(scope="class")
+    @staticmethod
+    def results(request, spark, extreme_dir):
+        with running_side_by_side(request, spark, extreme_dir) as results:
+            yield results
+
+    @pytest.mark.parametrize("name", SQL)
+    def test_equals_its_sql(self, results, extreme_dir, name):
+        assert_same_table(results[name].result(), run_sql(extreme_dir, SQL[name]))
+
+
 class TestEmptyTables:
     @pytest.fixture(scope="class")
     @staticmethod

@@ -5,16 +5,19 @@ from __future__ import annotations
 import io
 import itertools
 import json
+import logging
 import urllib.error
 import urllib.parse
 import uuid
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from email.message import Message
 from pathlib import Path
 
 import pytest
 
+from starmart.cli import main
 from starmart.operators.pages import IncompletePull
+from starmart.quality.queries import api_pull_audit
 from starmart.sources import paged_api
 from starmart.sources.paged_api import HttpApi, http_get, scan_pulls
 from tests.support import columns, tuples
@@ -70,6 +73,16 @@ def test_a_broken_pull_raises_or_keeps_its_good_start_and_asks_no_further(spark,
     assert shop.requested() == [1, 2, 3, 3, 3, 4, 5]
 
 
+def test_a_live_pull_is_kept_for_audits_and_its_token_is_not_logged(spark, tmp_path_factory, monkeypatch, caplog):
+    shop, root = Shop(tmp_path_factory.mktemp("requests"), pages=4), str(tmp_path_factory.mktemp("warehouse"))
+    monkeypatch.setattr(paged_api, "scan_pulls", lambda api, pulls: scan_pulls(replace(api, get=shop), pulls))
+    monkeypatch.setenv("STARMART_API_TOKEN", TOKEN)
+    with caplog.at_level(logging.INFO, "starmart"):
+        assert main(["bronze", "--warehouse", root, "--api", ADDRESS, "--pause", "0"]) == 0
+    assert "Bronze holds 4 rows" in caplog.text and TOKEN not in caplog.text
+    assert tuples(api_pull_audit(spark, root).select("accepted_rows", "stop_reason")) == [(4, "complete")]
+
+
 def test_timeouts_and_server_errors_are_retried_but_refusals_are_not():
     answers = iter([TimeoutError(), (429, "slow down"), (200, "{}"), (404, "gone")])
 

@@ -2,22 +2,29 @@
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
 import re
 
+from starmart.analytics.extracts import bucket_star
+from starmart.operators.constraints import split_off_crowded_keys
 from starmart.operators.joins import lookup
 from starmart.operators.keys import surrogate_keys_where_unique
 from starmart.operators.records import page_unnest, schema_bind
 from starmart.operators.star import Star, star_query
 from starmart.plans.bronze import bronze_orders
 from starmart.plans.gold import screen_orders
+from starmart.plans.queries import gold_load
 from starmart.plans.silver import silver_table
 from starmart.sources.exports import read_export, read_exports
+from starmart.sources.store import Store
 from starmart.tables import (
     API_RESPONSES,
     BRONZE_ORDERS,
     DIMENSIONS,
     FIXED_RUN_TIME,
     ORDER_RECORDS,
+    PURCHASED,
     SILVER_CUSTOMERS,
     SILVER_ORDERS,
 )
@@ -55,7 +62,9 @@ def test_a_dimension_is_screened_and_numbered_in_one_shuffle(spark, awkward_dir)
 
 def test_orders_are_shuffled_once_per_dimension_and_nothing_large_is_broadcast(spark, awkward_dir):
     orders = silver_table(read_export(spark, awkward_dir, BRONZE_ORDERS), SILVER_ORDERS)
-    plan = plan_of(screen_orders(orders, read_exports(spark, awkward_dir, DIMENSIONS)))
+    candidates, crowded = split_off_crowded_keys(orders, "order_id")
+    assert not shuffle_keys(plan_of(crowded))
+    plan = plan_of(screen_orders(candidates, read_exports(spark, awkward_dir, DIMENSIONS)))
     assert shuffle_keys(plan) == sorted(["customer_id", "order_id", "product_id"] * 2)
     assert "_salt" in plan and "Broadcast" not in plan
 
@@ -70,3 +79,18 @@ def test_a_few_rows_do_not_shuffle_the_large_table_that_they_are_looked_up_in(sp
     joined = lookup(spark.range(3).toDF("key"), table, ["key"])
     assert re.search(r"BroadcastHashJoin .* LeftSemi", plan_of(joined))
     assert tuples(joined) == [(0, 0), (1, None), (2, -1)]
+
+
+def test_a_bucketed_star_joins_its_reviews_without_a_shuffle(spark, sample_dir, as_if_large, tmp_path):
+    star = bucket_star(Star.open(spark, sample_dir), str(tmp_path), "bucketed", buckets=4)
+    plan = plan_of(star_query(star, ["customer_state"], ["mean_score"]))
+    assert shuffle_keys(plan) == ["customer_sk", "customer_sk", "customer_state"]
+
+
+def test_a_large_fact_is_stored_by_month_in_files_that_do_not_overlap_in_time(spark, sample_dir, as_if_large, tmp_path):
+    gold_load(spark, sample_dir, str(tmp_path))
+    fact = Store(spark, f"{tmp_path}/gold").read("fact_orders").where(f"{PURCHASED} IS NOT NULL")
+    files = fact.groupBy(F.input_file_name()).agg(F.min(PURCHASED), F.max(PURCHASED)).collect()
+    assert all(f"={first:%Y-%m}/" in file and f"={last:%Y-%m}/" in file for file, first, last in files)
+    bounds = [moment for span in sorted(row[1:] for row in files) for moment in span]
+    assert bounds == sorted(bounds)

@@ -40,7 +40,7 @@ def test_one_probe_finds_the_hot_values_of_several_keys(skewed):
     assert len(by_both.pieces) == 2
 
 
-def test_a_small_table_is_not_probed(spark):
+def test_a_tiny_table_is_not_probed(spark):
     assert not hot_keys(spark.range(10_000).selectExpr("1 AS key"), ["key"])
 
 

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import shutil
 from pathlib import Path
 from unittest.mock import Mock
 from urllib.parse import urlsplit
@@ -39,6 +40,12 @@ def test_an_earlier_release_can_be_published_again(spark, store):
     assert store.superseded_folders(keep=2) == store.release(2).tables["numbers"].folders
 
 
+def test_a_copied_store_reads_its_own_files(spark, store, tmp_path):
+    store.replace("numbers", spark.range(3))
+    copy = Store(spark, shutil.copytree(tmp_path / "a store", f"{tmp_path}/elsewhere")).read("numbers")
+    assert copy.count() == 3 and all("/elsewhere/" in file for file in copy.inputFiles())
+
+
 def test_ensuring_tables_creates_typed_empty_ones_and_leaves_the_others(spark, store):
     store.replace(SILVER_CUSTOMERS.name, frame(spark, SILVER_CUSTOMERS, [{"customer_id": "c1"}]))
     for _ in range(2):

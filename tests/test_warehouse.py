@@ -14,11 +14,21 @@ from starmart.operators.pages import IncompletePull
 from starmart.operators.star import Star, star_query
 from starmart.plans import gold as gold_jobs
 from starmart.plans import warehouse as warehouse_jobs
-from starmart.plans.gold import load_gold, load_gold_strict
+from starmart.plans.gold import load_dimension, load_gold, load_gold_strict
 from starmart.plans.queries import warehouse_run
 from starmart.plans.silver import silver_tables
 from starmart.plans.warehouse import Reload, Warehouse
-from starmart.tables import API_RESPONSES, BRONZE_ORDERS, FIXED_RUN_TIME, GOLD_TABLES, SILVER_SOURCE, STAMP
+from starmart.tables import (
+    API_RESPONSES,
+    BRONZE_ORDERS,
+    DIM_CUSTOMER,
+    FACT_ORDERS,
+    FIXED_RUN_TIME,
+    GOLD_TABLES,
+    SILVER_CUSTOMERS,
+    SILVER_SOURCE,
+    STAMP,
+)
 from tests import sequential_client as client
 from tests.support import add_file, assert_rows, at, bronze_row, export_table, frame, run_sql, tuples
 
@@ -95,12 +105,18 @@ def test_a_strict_load_publishes_a_clean_star_and_refuses_a_dirty_one(spark, war
 
 
 def test_a_star_with_wrong_keys_is_never_published(spark, warehouse, monkeypatch):
-    monkeypatch.setattr(gold_jobs, "surrogate_keys", lambda rows, key, name: rows.selectExpr("*", f"1L AS {name}"))
+    monkeypatch.setattr(gold_jobs, "sorted_surrogate_keys", lambda rows, _, name: rows.selectExpr("*", f"1L AS {name}"))
     with pytest.raises(ConstraintViolation, match="fact_orders.order_sk breaks unique"):
         load_gold(silver_of(spark, CLEAN), warehouse.gold, FIXED_RUN_TIME)
     assert not warehouse.gold.release().tables
 
 
+def test_a_dimension_is_not_renumbered_under_its_fact(spark, warehouse):
+    warehouse.gold.seed({FACT_ORDERS: frame(spark, FACT_ORDERS, [{"order_sk": 1, "customer_sk": 1}])})
+    with pytest.raises(ValueError, match="would break the published fact"):
+        load_dimension(frame(spark, SILVER_CUSTOMERS, []), DIM_CUSTOMER, warehouse.gold, FIXED_RUN_TIME)
+
+
 def test_a_crashed_run_continues_where_it_stopped_under_its_first_run_time(spark, warehouse, monkeypatch):
     bronze = frame(spark, BRONZE_ORDERS, CLEAN)
     first = Reload(warehouse, at("2020-01-01"))
