@@ -15,6 +15,7 @@ from datetime import datetime
 from zoneinfo import ZoneInfo
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.catalog import named_queries
 from starmart.operators.constraints import ConstraintViolation, key_statistics
@@ -28,7 +29,7 @@ from starmart.session import build_session
 from starmart.sources.exports import read_table
 from starmart.sources.jdbc import PORTUGUESE_NAMES, Database
 from starmart.sources.paged_api import api_responses
-from starmart.tables import BRONZE_ORDERS, ORDER_RECORDS, SHOP_ZONE, SILVER_TABLES
+from starmart.tables import BRONZE_ORDERS, LAYERS, ORDER_RECORDS, SHOP_ZONE, SILVER_TABLES
 
 log = logging.getLogger(__name__)
 
@@ -36,6 +37,7 @@ log = logging.getLogger(__name__)
 REFUSED = 3
 
 _SHOWN_ROWS = 20
+_SHOWN_CHARACTERS = 60
 
 
 def run(options: Namespace) -> None:
@@ -44,7 +46,8 @@ def run(options: Namespace) -> None:
     reload = Reload(warehouse, options.run_time, options.run_id, strict=options.strict)
     log.info("Should this run stop, continue it with --run-id %s", reload.run_id)
     reload.from_api(lambda: _responses(warehouse, options), options.on_error)
-    warehouse.inventory().orderBy("layer", "table_name").show(truncate=False)
+    layer_order = F.array_position(F.lit(list(LAYERS)), F.col("layer"))
+    warehouse.inventory().orderBy(layer_order, "table_name").show(truncate=False)
 
 
 def bronze(options: Namespace) -> None:
@@ -90,10 +93,11 @@ def sql(options: Namespace) -> None:
 def query(options: Namespace) -> None:
     """Run a named query over a data folder or a warehouse."""
     function = named_queries()[options.name]
-    if options.output and "output" not in inspect.signature(function).parameters:
+    accepted = inspect.signature(function).parameters
+    if options.output and "output" not in accepted:
         raise SystemExit(f"{options.name} keeps no tables of its own; use --save to store its result")
-    output = {"output": options.output} if options.output else {}
-    _deliver(function(build_session(), options.data, **output), options)
+    arguments = {name: getattr(options, name) for name in ("output", "run_time") if name in accepted}
+    _deliver(function(build_session(), options.data, **arguments), options)
 
 
 def queries(options: Namespace) -> None:
@@ -145,7 +149,7 @@ def _parser() -> ArgumentParser:
     command(export, _warehouse_option, _database_options).add_argument("--jdbc-url", required=True)
     command(sql, _warehouse_option, _save_option).add_argument("statement")
 
-    own = command(query, _save_option)
+    own = command(query, _save_option, _run_time_option)
     own.add_argument("name", choices=named_queries(), metavar="NAME")
     own.add_argument("--data", required=True, help="the folder to read")
     own.add_argument("--output", help="where a job keeps its tables; give it again to continue from them")
@@ -200,4 +204,4 @@ def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.save:
         result.write.parquet(options.save)
     else:
-        result.show(_SHOWN_ROWS)
+        result.show(_SHOWN_ROWS, truncate=_SHOWN_CHARACTERS)

@@ -61,5 +61,8 @@ def stream_table(spark: SparkSession, path: str, spec: TableSpec, files_per_batc
 def stream_export(
     spark: SparkSession, data_dir: str, spec: TableSpec, files_per_batch: int = _FILES_PER_BATCH
 ) -> DataFrame:
-    # Spark streams from a single file only if it is named by a glob, hence the braces.
+    """One table of a data folder as a stream of its files."""
+    # Spark streams from a single file only if it is named by a glob, and accepts a glob that matches nothing.
+    if not Folder(spark, data_dir).exists(f"{EXPORT_NAMES[spec]}.parquet"):
+        raise FileNotFoundError(export_path(data_dir, spec))
     return stream_table(spark, f"{data_dir}/{{{EXPORT_NAMES[spec]}.parquet}}", spec, files_per_batch)

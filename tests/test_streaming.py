@@ -103,6 +103,11 @@ def test_a_stream_that_has_lost_its_checkpoint_refuses_to_start(spark, sample_di
         follow_silver(stream_export(spark, sample_dir, BRONZE_ORDERS), silver)
 
 
+def test_a_mistyped_folder_is_an_error_not_an_empty_stream(spark, tmp_path):
+    with pytest.raises(FileNotFoundError):
+        queries.stream_order_status(spark, f"{tmp_path}/nowhere")
+
+
 def test_copies_are_reduced_before_the_shuffle(spark, tmp_path, capsys):
     add_file(tmp_path, BRONZE_ORDERS, [bronze_row("o1")] * 100)
     query = follow_silver(stream_export(spark, str(tmp_path), BRONZE_ORDERS), Store(spark))
