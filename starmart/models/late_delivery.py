@@ -6,7 +6,7 @@ import math
 from datetime import date
 
 from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
+from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -25,6 +25,9 @@ _MEASURES = {
 }
 _LEAST_SPREAD = 1e-6
 
+# The busiest states get a weight of their own, and any further spellings share one.
+_NAMED_STATES = 250
+
 
 def late_delivery_risk(star: Star, cutoff: date) -> DataFrame:
     """Learn from the orders bought before ``cutoff``; give each later one its ``late_probability``.
@@ -41,10 +44,11 @@ def late_delivery_risk(star: Star, cutoff: date) -> DataFrame:
     if late in (0, known):
         return upcoming.select("order_id", "late", F.lit((late + 1) / (known + 2)).alias("late_probability"))
 
+    states = training.groupBy("state").count().orderBy(F.desc("count"), "state").take(_NAMED_STATES)
     inputs = ["state_flags", *_MEASURES, *(f"{name}_unknown" for name in _MEASURES)]
     model = Pipeline(
         stages=[
-            StringIndexer(inputCol="state", outputCol="state_index", handleInvalid="keep"),
+            StringIndexerModel.from_labels([row.state for row in states], "state", "state_index", handleInvalid="keep"),
             OneHotEncoder(inputCol="state_index", outputCol="state_flags"),
             VectorAssembler(inputCols=inputs, outputCol="features"),
             LinearRegression(labelCol="log_days", regParam=1e-3, solver="normal"),

@@ -23,6 +23,11 @@ _VOCABULARY_SIZE = 2048
 _LEAST_REVIEWS = 3
 _LEAST_SHARE = 0.001
 
+# Each word is weighed as if it also stood in this many reviews where it made no difference. The floor
+# keeps the equations solvable for words that always come together.
+_NEUTRAL_REVIEWS = 6
+_LEAST_PENALTY = 1e-4
+
 _LABEL_TERMS = 8
 
 
@@ -45,7 +50,8 @@ def predicted_scores(reviews: DataFrame, cutoff: date) -> DataFrame:
     if vectorizer is None:
         predicted = others.withColumn("prediction", F.lit(mean or _NEUTRAL_SCORE))
     else:
-        regression = LinearRegression(labelCol="review_score", regParam=0.05, solver="normal")
+        penalty = max(_NEUTRAL_REVIEWS / count, _LEAST_PENALTY)
+        regression = LinearRegression(labelCol="review_score", regParam=penalty, standardization=False, solver="normal")
         predicted = regression.fit(vectorizer.transform(training)).transform(vectorizer.transform(others))
     return predicted.selectExpr("order_id_nk", "review_score", "least(greatest(prediction, 1), 5) AS predicted_score")
 

@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starmart.operators.columns import exclude_status
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, narrowed
 from starmart.plans.silver import entity_columns
 from starmart.runtime import reusable, union_all
 from starmart.sources.store import Store, Written
+from starmart.streaming.distinct import earliest_sightings
 from starmart.streaming.sinks import appended, publish_batches
 from starmart.tables import SILVER_CUSTOMERS, SILVER_PRODUCTS, STAMP, TIME, TableSpec
 
@@ -32,7 +33,8 @@ _ALERT_DAYS = 7
 def watch_key_conflicts(bronze: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep a table of the customers and products that have been seen with more than one set of attributes.
 
-    Every version is logged with its earliest stamp, and a batch recomputes only the keys that it names.
+    Nearly all rows repeat a known version and end in Spark's state. Only a new version, or an earlier
+    stamp for one, is logged and has its key looked at again.
     """
     store.ensure_tables([KEY_CONFLICTS])
     sightings = union_all(
@@ -46,15 +48,16 @@ def watch_key_conflicts(bronze: DataFrame, store: Store, every: str | None = Non
     )
 
     def write(batch: DataFrame) -> Written:
-        arrived = store.write(_VERSIONS, _earliest_sightings(batch))
-        log = appended(store, {_VERSIONS: arrived}, compact=_earliest_sightings)[_VERSIONS]
+        arrived = store.write(_VERSIONS, batch)
+        log = appended(store, {_VERSIONS: arrived}, compact=_one_row_per_version)[_VERSIONS]
         named = arrived.read(store.spark).select(*_ENTITY_KEY).distinct()
-        versions = reusable(_earliest_sightings(lookup(log.read(store.spark), named, _ENTITY_KEY, "left_semi")))
+        versions = reusable(_one_row_per_version(lookup(log.read(store.spark), named, _ENTITY_KEY, "left_semi")))
         others = store.read(KEY_CONFLICTS.name).join(named, _ENTITY_KEY, "left_anti")
         conflicts = store.write(KEY_CONFLICTS.name, others.unionByName(_conflicts(versions)))
         return {_VERSIONS: log, KEY_CONFLICTS.name: conflicts}
 
-    return publish_batches(sightings.where("key_value IS NOT NULL"), store, "key_conflicts", write, every)
+    news = earliest_sightings(sightings.where("key_value IS NOT NULL"), "first_seen")
+    return publish_batches(news, store, "key_conflicts", write, every)
 
 
 def _version_text(spec: TableSpec) -> str:
@@ -63,7 +66,7 @@ def _version_text(spec: TableSpec) -> str:
     return f"to_json(struct({', '.join(values)}))"
 
 
-def _earliest_sightings(sightings: DataFrame) -> DataFrame:
+def _one_row_per_version(sightings: DataFrame) -> DataFrame:
     return sightings.groupBy(*_ENTITY_KEY, "version").agg(F.expr("min(first_seen) AS first_seen"))
 
 
@@ -104,7 +107,8 @@ def watch_address_changes(
         if earlier:
             old = _weeks_near(earlier.read(store.spark), new)
             matches += [_moves(new, old), _moves(old, new)]
-        unreported = union_all(matches).distinct().exceptAll(store.read(ADDRESS_ALERTS.name))
+        found, alert = reusable(union_all(matches).distinct()), list(ADDRESS_ALERTS.columns)
+        unreported = found.join(narrowed(store.read(ADDRESS_ALERTS.name), found, alert), alert, "left_anti")
         alerts = appended(store, store.write_all({ADDRESS_ALERTS.name: unreported}))
         return alerts | appended(store, {_SIGHTINGS: arrived}, compact=_weekly_sightings)
 

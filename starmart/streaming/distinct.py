@@ -25,3 +25,11 @@ def touched_groups(stream: DataFrame, keys: Sequence[str], *aggregates: Column)
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that brings its first copy."""
     return touched_groups(stream, stream.columns).where("is_new").drop("is_new")
+
+
+def earliest_sightings(stream: DataFrame, time: str) -> DataFrame:
+    """Each combination of the other columns with its least ``time``, in the batches that bring or lower it."""
+    keys = [column for column in stream.columns if column != time]
+    is_lowered = F.expr(f"min(struct({time}, _batch))._batch = max(_batch) AS is_lowered")
+    groups = touched_groups(stream, keys, F.min(time).alias(time), is_lowered)
+    return groups.where("is_lowered").select(*stream.columns)
