@@ -12,6 +12,9 @@ from starmart.tables import NOT_PROVIDED
 # The empty text and every casing of "nan". Listing them spares lower-casing each long message.
 _MISSING_TEXTS = ("", *("".join(letters) for letters in product("nN", "aA", "nN")))
 
+# The accented letters of Portuguese, and each one's plain letter.
+_ACCENTED, _PLAIN = "áàâãçéêíóôõúü", "aaaaceeiooouu"
+
 
 def sql_text(value: str) -> str:
     """``value`` as a Spark SQL string literal."""
@@ -35,3 +38,8 @@ def is_provided(column: str) -> Column:
 def terms(column: str) -> Column:
     """The lower-cased runs of letters and combining marks in the whole text, in order."""
     return F.expr(rf"regexp_extract_all(lower({column}), r'[\p{{L}}\p{{M}}]+', 0)")
+
+
+def plain_terms(column: str) -> Column:
+    """``terms`` without Portuguese accents, whether they are composed, combining or left out."""
+    return terms(rf"translate(regexp_replace(lower({column}), r'\p{{M}}', ''), '{_ACCENTED}', '{_PLAIN}')")

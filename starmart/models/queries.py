@@ -10,7 +10,8 @@ from starmart.models.demand import demand_forecast
 from starmart.models.freight import freight_tariffs
 from starmart.models.late_delivery import late_delivery_risk
 from starmart.models.recommendations import recommend_products
-from starmart.models.review_text import main_topics, predicted_scores
+from starmart.models.review_text import predicted_scores
+from starmart.models.review_topics import main_topics
 from starmart.models.segments import segment_customers
 from starmart.operators.star import Star
 

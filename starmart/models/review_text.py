@@ -1,12 +1,10 @@
-"""Learning from review texts: the score that a text suggests, and the themes that texts fall into."""
+"""Learning from review texts the score that they suggest."""
 
 from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +12,7 @@ from pyspark.sql import functions as F
 from starmart.analytics.reviews import VALID_SCORE
 from starmart.functions.text import is_provided, terms
 from starmart.operators.days import sql_date
-from starmart.runtime import materialize, shuffle_partitions
+from starmart.runtime import materialize
 
 _NEUTRAL_SCORE = 3.0
 
@@ -28,8 +26,6 @@ _LEAST_SHARE = 0.001
 _NEUTRAL_REVIEWS = 6
 _LEAST_PENALTY = 1e-4
 
-_LABEL_TERMS = 8
-
 
 def predicted_scores(reviews: DataFrame, cutoff: date) -> DataFrame:
     """Learn scores from the commented reviews created before ``cutoff``; predict all other commented ones.
@@ -46,7 +42,7 @@ def predicted_scores(reviews: DataFrame, cutoff: date) -> DataFrame:
     training, others = texts.where("is_training"), texts.where("NOT is_training")
 
     count, mean = training.selectExpr("count(*)", "avg(double(review_score))").first()
-    vectorizer = _fit_vocabulary(training, count)
+    vectorizer = fit_vocabulary(training, count)
     if vectorizer is None:
         predicted = others.withColumn("prediction", F.lit(mean or _NEUTRAL_SCORE))
     else:
@@ -56,51 +52,10 @@ def predicted_scores(reviews: DataFrame, cutoff: date) -> DataFrame:
     return predicted.selectExpr("order_id_nk", "review_score", "least(greatest(prediction, 1), 5) AS predicted_score")
 
 
-def main_topics(reviews: DataFrame, topics: int = 6, seed: int = 42) -> DataFrame:
-    """Tag each commented review with its main ``topic``, that topic's leading words and its ``weight``.
-
-    Topics come from latent Dirichlet allocation over the messages without Portuguese stop words.
-    A message without any known word has no topic.
-    """
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))), " ")
-    words = F.array_except(terms("review_comment_message"), stop_words).alias("words")
-    commented = reviews.where(is_provided("review_comment_message")).select("order_id_nk", words)
-    # Inference costs far more per byte than reading does, so file sizes must not set its parallelism.
-    texts = materialize(commented.repartition(shuffle_partitions(reviews.sparkSession), "order_id_nk"))
-
-    vectorizer = _fit_vocabulary(texts, texts.count())
-    if vectorizer is None:
-        return texts.selectExpr(
-            "order_id_nk", "int(NULL) AS topic", "string(NULL) AS topic_terms", "double(NULL) AS weight"
-        )
-    documents = vectorizer.transform(texts)
-    # Reviews are short and mostly about one thing, hence the low document concentration.
-    allocation = LDA(
-        k=topics,
-        seed=seed,
-        maxIter=12,
-        subsamplingRate=1.0,
-        learningOffset=1.0,
-        docConcentration=[0.1],
-        optimizeDocConcentration=False,
-    )
-    model = allocation.fit(documents)
-    vocabulary = vectorizer.vocabulary
-    leading = (-model.topicsMatrix().toArray()).argsort(axis=0, kind="stable")[:_LABEL_TERMS].T
-    labels = F.lit([" ".join(vocabulary[index] for index in indices) for indices in leading])
-
-    mixed = model.transform(documents).select("order_id_nk", vector_to_array("topicDistribution").alias("mix"))
-    strongest = "array_max(transform(mix, (share, number) -> struct(share, number)))"
-    tagged = mixed.selectExpr("order_id_nk", f"inline(array({strongest})) AS (share, number)").selectExpr(
-        "order_id_nk", "IF(share > 0, number, NULL) AS topic", "nullif(share, 0) AS weight"
-    )
-    return tagged.select("order_id_nk", "topic", F.get(labels, "topic").alias("topic_terms"), "weight")
-
-
-def _fit_vocabulary(texts: DataFrame, count: int) -> CountVectorizerModel | None:
+def fit_vocabulary(texts: DataFrame, count: int) -> CountVectorizerModel | None:
     """A vectorizer from ``words`` to ``features``, or None if no word is used often enough."""
     least = max(_LEAST_REVIEWS, count * _LEAST_SHARE)
     vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=least)
-    # Spark leaves the order of equally frequent words open; sorting makes a seeded model repeatable.
+    # Spark leaves the order of equally frequent words open; sorting makes the models repeatable.
     vocabulary = sorted(vectorizer.fit(texts).vocabulary)
     return CountVectorizerModel.from_vocabulary(vocabulary, "words", "features") if vocabulary else None

@@ -20,20 +20,21 @@ def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "lef
     """
     if is_small(table):
         return rows.join(table, list(on), how)
-    return _salted_join(rows, narrowed(table, rows, on), on, how, hot_keys(rows, on))
+    hot = hot_keys(rows, on)
+    return _salted_join(_with_seed(rows, on) if hot else rows, narrowed(table, rows, on), on, how, hot).drop("_seed")
 
 
 def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
     """Left ``lookup`` of several tables in turn, each under the column of ``rows`` that it is joined on."""
     large = [key for key, table in tables.items() if not is_small(table)]
     hot = dict(zip(large, hot_keys_of_each(rows, [[key] for key in large])))
-    joined = rows
+    joined = _with_seed(rows, large) if any(hot.values()) else rows
     for key, table in tables.items():
         if key in large:
             joined = _salted_join(joined, narrowed(table, rows, [key]), [key], "left", hot[key])
         else:
             joined = joined.join(table, key, "left")
-    return joined
+    return joined.drop("_seed")
 
 
 def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
@@ -46,14 +47,21 @@ def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return table
 
 
+def _with_seed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add the number that salts are taken from, once for all joins so that each spreads the rows afresh.
+
+    It rests on the input partition: unlike a random number that is the same when a lost task is run
+    again, and unlike a hash of the row it also tells exact copies apart.
+    """
+    return rows.withColumn("_seed", F.spark_partition_id() + F.hash(*keys).cast("bigint"))
+
+
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: HotKeys) -> DataFrame:
     if not hot:
         return rows.join(table, list(on), how)
     if [rows.schema[key].dataType for key in on] != [table.schema[key].dataType for key in on]:
         raise TypeError(f"Both sides of a lookup must give {', '.join(on)} the same type")
-    # The input partition is the salt: unlike a random number it is the same when a lost task is
-    # run again, and unlike a hash of the row it also spreads exact copies.
-    salted = rows.withColumn("_salt", F.spark_partition_id() % hot.piece_count())
+    salted = rows.withColumn("_salt", F.pmod("_seed", hot.piece_count()))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), hot.piece_count() - 1)))
     return salted.join(copies, [*on, "_salt"], how).drop("_salt")
 

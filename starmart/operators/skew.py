@@ -21,8 +21,10 @@ _LEAST_PROBE_HITS = 20
 # Only input below this share of the broadcast threshold goes without a probe.
 _UNPROBED_SHARE = 0.1
 
-# A key is hot from half a task's share of the rows, and is cut into pieces of at most that size.
-_PIECES_PER_TASK = 2
+# A key is hot above half a task's share of the rows. Its pieces are smaller still, since the hash
+# partitioner puts several of them into some tasks.
+_HOT_KEYS_PER_TASK = 2
+_PIECES_PER_TASK = 8
 
 
 @dataclass(frozen=True)
@@ -61,7 +63,7 @@ def hot_keys_of_each(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Hot
     found = [HotKeys(_single_value(rows, columns)) for columns in keys]
     if not keys or is_small(rows, _UNPROBED_SHARE):
         return found
-    all_pieces = _PIECES_PER_TASK * shuffle_partitions(rows.sparkSession)
+    tasks = shuffle_partitions(rows.sparkSession)
     probe = rows.selectExpr(*(f"{hot.key} AS key_{number}" for number, hot in enumerate(found)))
     names = probe.columns
     hits = (
@@ -70,12 +72,13 @@ def hot_keys_of_each(rows: DataFrame, keys: Sequence[Sequence[str]]) -> list[Hot
         .agg(F.expr("count(*) AS hits"), *(F.expr(f"grouping({name}) = 0 AS by_{name}") for name in names))
     )
     # The grand total leads the list, and every hot value is among the rows that follow it.
-    leaders = hits.where(f"hits >= {_LEAST_PROBE_HITS}").orderBy(F.desc("hits")).take(1 + len(keys) * all_pieces)
+    most = 1 + len(keys) * tasks * _HOT_KEYS_PER_TASK
+    leaders = hits.where(f"hits >= {_LEAST_PROBE_HITS}").orderBy(F.desc("hits")).take(most)
     for row in leaders:
-        pieces = row.hits * all_pieces / leaders[0].hits
+        tasks_filled = row.hits * tasks / leaders[0].hits
         for name, hot in zip(names, found):
-            if row[f"by_{name}"] and pieces > 1:
-                hot.pieces[row[name]] = 2 ** math.ceil(math.log2(pieces))
+            if row[f"by_{name}"] and tasks_filled * _HOT_KEYS_PER_TASK > 1:
+                hot.pieces[row[name]] = 2 ** math.ceil(math.log2(tasks_filled * _PIECES_PER_TASK))
     return found
 
 

@@ -27,7 +27,9 @@ def pull_audit(responses: DataFrame) -> DataFrame:
     """For each pull: what page 1 announced, what was accepted, how often requests failed and why it stopped."""
     # Bodies are inspected where they are read, so that only a few numbers per response are shuffled.
     attempts = materialize(inspect_pages(responses).drop("body").dropDuplicates(RESPONSE_KEY))
-    pages = reusable(last_attempts(attempts))
+    # A pull that announces no whole number of rows is held only to its first page.
+    promised = F.expr("IF(announced_rows = 0, 1, expected_pages)")
+    pages = reusable(last_attempts(attempts).withColumn("expected_pages", promised))
     outcomes = reusable(pull_outcomes(pages))
 
     accepted = page_cutoff(pages, outcomes, on_error="stop").selectExpr("pull_id", "record_count", "0 AS failed")

@@ -3,11 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starmart.operators.constraints import find_violations
 from starmart.operators.records import RECORD_ORIGIN
-from starmart.operators.rows import preview, row_counts
+from starmart.operators.rows import row_counts
 from starmart.operators.star import Star
 from starmart.plans.bronze import REJECTED_RECORDS
 from starmart.plans.silver import silver_tables
@@ -23,7 +22,6 @@ from starmart.tables import (
     GOLD_TABLES,
     ORDER_RECORDS,
     SHOP_ZONE,
-    STAMP,
 )
 
 
@@ -61,8 +59,7 @@ def bronze_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def bronze_preview(spark: SparkSession, data_dir: str, count: int = 5) -> DataFrame:
     """A few of the most recently loaded bronze rows, untruncated, to see what is arriving."""
-    bronze = read_export(spark, data_dir, BRONZE_ORDERS)
-    return preview(bronze, count, order_by=[F.desc(STAMP), *bronze.columns])
+    return loads.newest_rows(read_export(spark, data_dir, BRONZE_ORDERS), count)
 
 
 def bronze_load_monitor(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -62,21 +62,22 @@ def last_answers(responses: Iterable[dict]) -> dict[int, dict[int, dict]]:
     return answers
 
 
-def walks(responses: Iterable[dict]) -> dict[int, Walk]:
-    return {pull_id: _walk(pages) for pull_id, pages in last_answers(responses).items()}
+def walks(responses: Iterable[dict], integer_totals_only: bool = False) -> dict[int, Walk]:
+    return {pull_id: _walk(pages, integer_totals_only) for pull_id, pages in last_answers(responses).items()}
 
 
 def accepted_pages(responses: Iterable[dict]) -> list[dict]:
     return [response for walk in walks(responses).values() for response in walk.pages]
 
 
-def _walk(pages: dict[int, dict]) -> Walk:
+def _walk(pages: dict[int, dict], integer_totals_only: bool) -> Walk:
     if reason := fault(pages.get(1)):
         return Walk(stop_reason=reason)
     total, size = (envelope(pages[1]).get(name) for name in ("total_linhas", "linhas_por_pagina"))
-    total, size = total if type(total) is int else 0, 1 if size is None else size
-    calculable = _is_number(size) and size != 0 and not math.isnan(size)
-    walk = Walk([], total, max(math.ceil(total / size), 1) if calculable else 1)
+    announced = total if type(total) is int else 0
+    total, size = announced if integer_totals_only else total, 1 if size is None else size
+    calculable = _is_number(total) and _is_number(size) and size != 0 and math.isfinite(total / size)
+    walk = Walk([], announced, max(math.ceil(total / size), 1) if calculable else 1)
     for number in range(1, walk.expected_pages + 1):
         if reason := fault(pages.get(number)):
             walk.stop_reason = reason

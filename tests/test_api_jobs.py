@@ -70,6 +70,9 @@ ODD_BODIES = [
     ' \n{"dados": [], "dados": [{}]}\n ',
     '{"total_linhas": "2", "dados": [{}]}',
     '{"total_linhas": 2, "dados": [{}]}',
+    '{"total_linhas": 2.0, "dados": [{}]}',
+    '{"total_linhas": NaN, "dados": [{}]}',
+    '{"total_linhas": 1e999, "dados": [{}]}',
     '{"total_linhas": -4, "linhas_por_pagina": 1, "dados": [{}]}',
     '{"total_linhas": 3, "linhas_por_pagina": 2, "dados": [{}]}',
     '{"total_linhas": 2, "linhas_por_pagina": 0, "dados": [{}]}',
@@ -137,7 +140,7 @@ def test_audit_tells_where_and_why_each_pull_stopped(spark, api_dir, responses):
             sum(row["pull_id"] == pull_id and row["status"] != 200 for row in responses),
             walk.stop_reason,
         )
-        for pull_id, walk in client.walks(responses).items()
+        for pull_id, walk in client.walks(responses, integer_totals_only=True).items()
     ]
     assert_rows(api_pull_audit(spark, api_dir), expected)
 

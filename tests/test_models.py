@@ -17,7 +17,8 @@ from starmart.models.freight import freight_tariffs
 from starmart.models.late_delivery import late_delivery_risk
 from starmart.models.queries import HOLDOUT_START
 from starmart.models.recommendations import recommend_products
-from starmart.models.review_text import main_topics, predicted_scores
+from starmart.models.review_text import predicted_scores
+from starmart.models.review_topics import main_topics
 from starmart.models.segments import segment_customers
 from starmart.operators.star import Star
 from starmart.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_REVIEW, FACT_ORDERS, GOLD_TABLES, NOT_PROVIDED
@@ -118,7 +119,23 @@ def test_topics_recover_planted_themes(spark):
     tagged = main_topics(frame(spark, DIM_REVIEW, [*reviews, wordless]), topics=2)
     labels = tuples(tagged.select("order_id_nk", "topic_terms").distinct())
     assert [name for name, _ in labels] == ["broken", "late", "wordless"] and labels[-1][1] is None
-    assert all(set(terms.split()[:5]) == set(themes[name].split()) for name, terms in labels[:-1])
+    assert all(set(terms.split()) == set(themes[name].replace("ç", "c").split()) for name, terms in labels[:-1])
+
+
+def test_the_theme_of_late_deliveries_is_found_without_knowing_any_date(spark, large_dir):
+    tagged = queries.review_topics(spark, large_dir).toArrow()
+    late_shares = f"""
+        SELECT avg((arrived > promised)::INT)
+        FROM ({plain_sql("star_orders")}) JOIN tagged USING (order_id_nk)
+        WHERE topic IS NOT NULL
+        GROUP BY topic"""
+    *others, latest = sorted(share for (share,) in tuples(run_sql(large_dir, late_shares, tagged=tagged)))
+    assert len(others) == 5 and latest > 3 * max(others)
+
+
+def test_reviews_that_all_say_the_same_share_one_topic(spark):
+    reviews = frame(spark, DIM_REVIEW, [{"order_id_nk": "o1", "review_comment_message": "Ótimo"}] * 5)
+    assert tuples(main_topics(reviews).select("topic_terms")) == [("otimo",)] * 5
 
 
 def test_segments_are_five_tight_clusters(spark, data_dir):

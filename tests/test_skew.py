@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.components import with_component
-from starmart.operators.joins import as_of_join, lookup
+from starmart.operators.joins import as_of_join, lookup, lookup_each
 from starmart.operators.rows import explode_range
 from starmart.operators.skew import hot_keys, hot_keys_of_each
 from starmart.operators.windows import SplitWindow, quantile, with_group_aggregates, with_places
@@ -35,7 +35,7 @@ def largest_task_share(rows: DataFrame) -> float:
 
 def test_one_probe_finds_the_hot_values_of_several_keys(skewed):
     by_key, by_id, by_both = hot_keys_of_each(skewed, [["key"], ["id"], ["key", "rare"]])
-    assert by_key.pieces == {7: 32, None: 32}
+    assert by_key.pieces == {7: 128, None: 128}
     assert not by_id
     assert len(by_both.pieces) == 2
 
@@ -53,6 +53,14 @@ def test_a_lookup_equals_the_plain_join_and_spreads_hot_keys(spark, skewed, how)
     assert "Broadcast" not in plan_of(joined)
 
 
+def test_copies_stay_spread_through_a_chain_of_lookups(spark, skewed):
+    keys = [f"key_{number}" for number in range(5)]
+    rows = skewed.selectExpr(*(f"coalesce(key, 7) + {number} AS {key}" for number, key in enumerate(keys)))
+    joined = lookup_each(rows, {key: spark.range(700).selectExpr(f"id AS {key}", f"1 AS {key}_found") for key in keys})
+    assert joined.dropna().count() == ROWS
+    assert largest_task_share(joined) < 0.15
+
+
 def test_a_lookup_refuses_keys_of_different_types(spark, skewed):
     with pytest.raises(TypeError, match="same type"):
         lookup(skewed, spark.range(9).selectExpr("int(id) AS key"), ["key"])
