@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.functions.money import as_total
-from starmart.functions.times import hours_between, year_month
+from starmart.functions.times import exact_seconds_between, mean_hours, year_month
 from starmart.operators.days import date_span, fill_days
 from starmart.operators.star import Star
 from starmart.operators.windows import SplitWindow, quantile, with_places
@@ -55,11 +55,11 @@ def fulfilment_funnel(star: Star) -> DataFrame:
     A stage that is dated before its start is a recording error and stays out of the mean.
     """
     orders = star.attach(star.purchases, "product_category_name")
-    timed = orders.withColumns({hours: hours_between(start, end) for _, hours, start, end in _STAGES})
-    return timed.groupBy("product_category_name", year_month("purchase_date").alias("purchase_month")).agg(
+    durations = {hours: exact_seconds_between(start, end) for _, hours, start, end in _STAGES}
+    return orders.groupBy("product_category_name", year_month("purchase_date").alias("purchase_month")).agg(
         F.expr("count(*) AS purchased"),
         *(F.expr(f"count({end}) AS {reached}") for reached, _, _, end in _STAGES),
-        *(F.expr(f"avg({hours}) FILTER (WHERE {hours} >= 0) AS {hours}") for _, hours, _, _ in _STAGES),
+        *(mean_hours(F.when(seconds >= 0, seconds)).alias(hours) for hours, seconds in durations.items()),
     )
 
 
@@ -113,5 +113,5 @@ def status_transitions(bronze: DataFrame) -> DataFrame:
     return (
         changes.where("from_status IS NOT NULL")
         .groupBy("from_status", "to_status")
-        .agg(F.expr("count(*) AS transitions"), F.avg(hours_between("since", STAMP)).alias("mean_hours"))
+        .agg(F.expr("count(*) AS transitions"), mean_hours(exact_seconds_between("since", STAMP)).alias("mean_hours"))
     )

@@ -6,11 +6,14 @@ WITH changes AS (
     QUALIFY to_status IS DISTINCT FROM lag(to_status) OVER (PARTITION BY order_id ORDER BY seen)
 ),
 steps AS (
-    SELECT lag(to_status) OVER history AS from_status, to_status, epoch(seen - lag(seen) OVER history) / 3600 AS hours
+    SELECT
+        lag(to_status) OVER history AS from_status,
+        to_status,
+        epoch_us(seen) - epoch_us(lag(seen) OVER history) AS waited
     FROM changes
     WINDOW history AS (PARTITION BY order_id ORDER BY seen)
 )
-SELECT from_status, to_status, count(*) AS transitions, avg(hours) AS mean_hours
+SELECT from_status, to_status, count(*) AS transitions, sum(waited) / 1e6 / (3600 * count(*)) AS mean_hours
 FROM steps
 WHERE from_status IS NOT NULL
 GROUP BY ALL

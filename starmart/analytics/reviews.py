@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import is_provided, terms
-from starmart.functions.times import hours_between
+from starmart.functions.times import exact_seconds_between, mean_hours
 from starmart.operators.joins import lookup_each
 from starmart.operators.star import Star
 
@@ -33,7 +33,7 @@ def review_summary(star: Star) -> DataFrame:
         "review_sk",
         "review_score",
         is_provided("review_comment_message").alias("has_message"),
-        hours_between("CAST(review_creation_date AS timestamp_ntz)", "review_answer_timestamp").alias("answer_hours"),
+        exact_seconds_between("CAST(review_creation_date AS timestamp_ntz)", "review_answer_timestamp").alias("waited"),
     )
     categories = star.products.select("product_sk", "product_category_name")
     orders = lookup_each(star.orders, {"product_sk": categories, "review_sk": reviews})
@@ -42,7 +42,7 @@ def review_summary(star: Star) -> DataFrame:
         F.expr("count_if(review_score NOT IN (1, 2, 3, 4, 5)) AS other_score"),
         F.expr("count_if(review_score IS NULL) AS unscored"),
         F.expr("count_if(has_message) AS with_message"),
-        F.expr("avg(answer_hours) AS mean_answer_hours"),
+        mean_hours(F.col("waited")).alias("mean_answer_hours"),
     )
 
 

@@ -1,9 +1,9 @@
 WITH timed AS (
     SELECT
         *,
-        epoch(order_approved_at - order_purchase_timestamp) / 3600 AS approval,
-        epoch(order_delivered_carrier_date - order_approved_at) / 3600 AS handling,
-        epoch(order_delivered_customer_date - order_delivered_carrier_date) / 3600 AS transit
+        epoch_us(order_approved_at) - epoch_us(order_purchase_timestamp) AS approval,
+        epoch_us(order_delivered_carrier_date) - epoch_us(order_approved_at) AS handling,
+        epoch_us(order_delivered_customer_date) - epoch_us(order_delivered_carrier_date) AS transit
     FROM ${star_orders}
     WHERE bought IS NOT NULL
 )
@@ -14,8 +14,8 @@ SELECT
     count(order_approved_at) AS approved,
     count(order_delivered_carrier_date) AS shipped,
     count(order_delivered_customer_date) AS delivered,
-    avg(approval) FILTER (approval >= 0) AS approval_hours,
-    avg(handling) FILTER (handling >= 0) AS handling_hours,
-    avg(transit) FILTER (transit >= 0) AS transit_hours
+    sum(approval) FILTER (approval >= 0) / 1e6 / (3600 * count(*) FILTER (approval >= 0)) AS approval_hours,
+    sum(handling) FILTER (handling >= 0) / 1e6 / (3600 * count(*) FILTER (handling >= 0)) AS handling_hours,
+    sum(transit) FILTER (transit >= 0) / 1e6 / (3600 * count(*) FILTER (transit >= 0)) AS transit_hours
 FROM timed
 GROUP BY ALL

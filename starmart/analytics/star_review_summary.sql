@@ -8,6 +8,6 @@ SELECT
     count(*) FILTER (review_score NOT IN (1, 2, 3, 4, 5)) AS other_score,
     count(*) FILTER (review_score IS NULL) AS unscored,
     count(*) FILTER (review_comment_message != 'Não informado') AS with_message,
-    avg(epoch(review_answer_timestamp - review_creation_date::TIMESTAMP) / 3600) AS mean_answer_hours
-FROM ${star_orders}
+    sum(waited) / 1e6 / (3600 * count(waited)) AS mean_answer_hours
+FROM (SELECT *, epoch_us(review_answer_timestamp) - epoch_us(review_creation_date) AS waited FROM ${star_orders})
 GROUP BY ALL

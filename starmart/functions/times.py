@@ -66,9 +66,14 @@ def seconds_between(start: str, end: str) -> Column:
     return F.expr(f"CAST({end} - {start} AS bigint)")
 
 
-def hours_between(start: str, end: str) -> Column:
-    """Hours on the clock from ``start`` to ``end``, with their fraction."""
-    return F.expr(f"CAST(CAST({end} - {start} AS decimal(18,6)) AS double) / 3600")
+def exact_seconds_between(start: str, end: str) -> Column:
+    """Seconds on the clock from ``start`` to ``end``, as a decimal with their fraction."""
+    return F.expr(f"CAST({end} - {start} AS decimal(18,6))")
+
+
+def mean_hours(seconds: Column) -> Column:
+    """Aggregate: the mean of ``exact_seconds_between`` in hours. The sum is exact, so row order cannot show."""
+    return F.try_divide(F.sum(seconds).cast("double"), F.count(seconds) * 3600)
 
 
 @cache

@@ -17,7 +17,7 @@ from starmart.incremental.summary import MONTHLY_SUMMARY, build_summary, refresh
 from starmart.operators.star import Star
 from starmart.plans.warehouse import Warehouse
 from starmart.runtime import materialize
-from starmart.sources.exports import read_export, read_exports
+from starmart.sources.exports import read_export, seeded
 from starmart.sources.store import Store
 from starmart.tables import (
     BRONZE_ORDERS,
@@ -99,9 +99,7 @@ def monthly_summary_refresh(spark: SparkSession, data_dir: str, output: str | No
 
 def bronze_compact_latest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shrink bronze to the latest load of each order."""
-    bronze = Warehouse(spark, output).bronze
-    bronze.seed(read_exports(spark, data_dir, [BRONZE_ORDERS]))
-    return arrivals.compact_bronze(bronze)
+    return arrivals.compact_bronze(seeded(Warehouse(spark, output).bronze, data_dir, BRONZE_ORDERS))
 
 
 def fact_order_items(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
@@ -125,6 +123,4 @@ def orders_address_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _standing_gold(spark: SparkSession, data_dir: str, output: str | None, *specs: TableSpec) -> Store:
-    gold = Warehouse(spark, output).gold
-    gold.seed(read_exports(spark, data_dir, specs))
-    return gold
+    return seeded(Warehouse(spark, output).gold, data_dir, *specs)

@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 from starmart.functions.money import total
 from starmart.functions.times import wall_clock, year_month
 from starmart.operators.columns import exclude_status, to_decimal
+from starmart.operators.joins import lookup
 from starmart.operators.rows import latest_load
+from starmart.runtime import reusable
 from starmart.sources.store import Store, StoredTable
-from starmart.tables import STAMP
+from starmart.tables import PURCHASED, STAMP
 
 MONTHLY_SUMMARY = "monthly_summary"
 
@@ -30,33 +32,32 @@ def refresh_summary(fact: DataFrame, bronze: DataFrame, mart: Store, since: date
     the place of its fact row and of its earlier loads, each of which may lie in another month.
     """
     arrived = _entries(to_decimal(bronze, ["price"])).where("order_id IS NOT NULL AND order_status IS NOT NULL")
-    standing = _entries(fact)
-    months = _touched_months(standing, arrived, since)
+    standing, arrived_ids = _entries(fact), reusable(arrived.select("order_id").distinct())
+    if since:
+        new_ids = reusable(arrived.where(F.col(STAMP) > wall_clock(since)).select("order_id").distinct())
+        touched = lookup(standing.unionByName(arrived), new_ids, ["order_id"], "left_semi")
+    else:
+        touched = standing.join(arrived_ids, "order_id", "left_semi").unionByName(arrived)
+    # The calendar bounds the number of months.
+    months = [row.purchase_month for row in touched.select("purchase_month").distinct().collect()]
     if not months:
         return
-    superseded = arrived.selectExpr("order_id").distinct()
-    current = standing.join(superseded, "order_id", "left_anti").unionByName(latest_load(arrived, "order_id"))
+    current = standing.join(arrived_ids, "order_id", "left_anti").unionByName(latest_load(arrived, "order_id"))
     _, untouched = mart.release().tables[MONTHLY_SUMMARY].separate(months)
-    mart.publish({MONTHLY_SUMMARY: untouched.extended(_write_months(current.where(_in_months(months)), mart))})
+    mart.publish({MONTHLY_SUMMARY: untouched.extended(_write_months(_in_months(current, months), mart))})
 
 
 def _entries(orders: DataFrame) -> DataFrame:
-    month = year_month("order_purchase_timestamp").alias("purchase_month")
-    return orders.select("order_id", month, "order_status", "price", STAMP)
+    month = year_month(PURCHASED).alias("purchase_month")
+    return orders.select("order_id", PURCHASED, month, "order_status", "price", STAMP)
 
 
-def _touched_months(standing: DataFrame, arrived: DataFrame, since: datetime | None) -> list[str | None]:
-    """Every month in which a newly loaded order stands or stood; the calendar bounds their number."""
-    is_new = F.col(STAMP) > wall_clock(since) if since else F.lit(True)
-    entries = standing.withColumn("is_new", F.lit(False)).unionByName(arrived.withColumn("is_new", is_new))
-    placed = entries.groupBy("order_id", "purchase_month").agg(F.expr("bool_or(is_new) AS is_new"))
-    touched = placed.selectExpr("purchase_month", "bool_or(is_new) OVER (PARTITION BY order_id) AS touched")
-    return [row.purchase_month for row in touched.where("touched").distinct().collect()]
-
-
-def _in_months(months: Sequence[str | None]) -> str:
+def _in_months(entries: DataFrame, months: Sequence[str | None]) -> DataFrame:
+    """The entries of some months. The bound on the time itself lets Parquet skip the files of earlier ones."""
     listed = ", ".join(f"'{month or ''}'" for month in months)
-    return f"coalesce(purchase_month, '') IN ({listed})"
+    chosen = entries.where(f"coalesce(purchase_month, '') IN ({listed})")
+    earliest = min(filter(None, months), default=None)
+    return chosen.where(f"{PURCHASED} IS NULL OR {PURCHASED} >= TIMESTAMP_NTZ '{earliest}-01'") if earliest else chosen
 
 
 def _write_months(entries: DataFrame, mart: Store) -> StoredTable:

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from starmart.functions.text import sql_text
+from starmart.operators.joins import narrowed
 from starmart.operators.skew import hot_keys
 from starmart.runtime import union_all
 from starmart.tables import TableSpec
@@ -65,7 +66,7 @@ def missing_keys(child: DataFrame, parent: DataFrame, column: str) -> DataFrame:
     """The non-null values of the child's ``column`` that the parent lacks, with their ``row_count``."""
     used = child.where(f"{column} IS NOT NULL").groupBy(column).agg(F.expr("count(*) AS row_count"))
     # An outer join rather than an anti-join, which Spark may move below the aggregation.
-    found = used.join(parent.selectExpr(column, "true AS _found"), column, "left")
+    found = used.join(narrowed(parent, used, [column]).selectExpr(column, "true AS _found"), column, "left")
     return found.where("_found IS NULL").drop("_found")
 
 

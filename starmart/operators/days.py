@@ -15,6 +15,7 @@ def date_span(rows: DataFrame, column: str) -> tuple[date | None, date | None]:
 
 
 def sql_date(day: date | None) -> str:
+    """A date, or its absence, as a Spark SQL literal."""
     return f"DATE '{day.isoformat()}'" if day else "CAST(NULL AS date)"
 
 

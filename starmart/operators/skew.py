@@ -50,6 +50,7 @@ class HotKeys:
         return count
 
     def is_hot(self) -> Column:
+        """For each row, whether its key is one of the hot ones; never null."""
         return _is_among(F.expr(self.key), list(self.pieces))
 
 

@@ -33,6 +33,7 @@ class Star:
 
     @classmethod
     def of(cls, tables: Mapping[TableSpec, DataFrame]) -> Star:
+        """The star made of the given DataFrames."""
         return cls(lambda spec: tables[spec])
 
     @classmethod

@@ -37,6 +37,7 @@ def quarantined(rows: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def read_written(spark: SparkSession, written: Written, specs: Iterable[TableSpec]) -> dict[TableSpec, DataFrame]:
+    """Some of the ``written`` tables, published or not."""
     return {spec: written[spec.name].read(spark) for spec in specs}
 
 

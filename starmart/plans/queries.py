@@ -23,7 +23,7 @@ from starmart.plans.gold import VIOLATIONS, load_dimension, load_gold, load_gold
 from starmart.plans.silver import load_silver, orders_without_score, reviews_with_score, silver_table
 from starmart.plans.warehouse import Reload, Warehouse
 from starmart.runtime import materialize
-from starmart.sources.exports import export_path, read_export, read_exports
+from starmart.sources.exports import export_path, read_export, read_exports, seeded
 from starmart.sources.jdbc import Database, embedded_database
 from starmart.sources.paged_api import paged_api_scan
 from starmart.sources.store import Store
@@ -202,7 +202,7 @@ def warehouse_restart(
 ) -> DataFrame:
     """Reload the exported star in two sittings; returns what readers found in between and afterwards."""
     warehouse = Warehouse(spark, output)
-    warehouse.gold.seed(read_exports(spark, data_dir, GOLD_TABLES))
+    seeded(warehouse.gold, data_dir, *GOLD_TABLES)
     bronze = read_export(spark, data_dir, BRONZE_ORDERS)
 
     first = Reload(warehouse, run_time)

@@ -38,6 +38,7 @@ def silver_table(bronze: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def silver_tables(bronze: DataFrame) -> dict[TableSpec, DataFrame]:
+    """All four silver tables, without writing them."""
     return {spec: silver_table(bronze, spec) for spec in SILVER_TABLES}
 
 

@@ -26,6 +26,7 @@ _FILES_PER_BATCH = 1000
 
 
 def export_path(data_dir: str, spec: TableSpec) -> str:
+    """Where a data folder keeps a table."""
     return f"{data_dir}/{EXPORT_NAMES[spec]}.parquet"
 
 
@@ -48,9 +49,17 @@ def read_export(spark: SparkSession, data_dir: str, spec: TableSpec) -> DataFram
 
 
 def read_exports(spark: SparkSession, data_dir: str, specs: Iterable[TableSpec]) -> dict[TableSpec, DataFrame]:
+    """Several tables of a data folder."""
     return {spec: read_export(spark, data_dir, spec) for spec in specs}
 
 
+def seeded(store: Store, data_dir: str, *specs: TableSpec) -> Store:
+    """The store, after copying into it from the data folder those of the tables that it does not have yet."""
+    existing = store.release().tables
+    store.seed(read_exports(store.spark, data_dir, [spec for spec in specs if spec.name not in existing]))
+    return store
+
+
 def stream_table(spark: SparkSession, path: str, spec: TableSpec, files_per_batch: int = _FILES_PER_BATCH) -> DataFrame:
     """The Parquet files that arrive in a folder, as a stream under their declared schema."""
     # By default Spark skips a file that is dated a week before the newest one, as a late copy may be.

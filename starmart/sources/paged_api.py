@@ -35,6 +35,8 @@ _WAVE_GROWTH = 16
 
 
 class PagedApi(Protocol):
+    """Whatever answers requests for pages."""
+
     def fetch(self, requests: DataFrame) -> DataFrame:
         """The responses to the requested ``pull_id`` and ``page`` pairs; each one's last attempt is among them."""
 
@@ -123,6 +125,7 @@ class Scan:
     outcomes: DataFrame
 
     def responses(self) -> DataFrame:
+        """All final responses, good or not, in the form that bronze is loaded from."""
         return self.pages.selectExpr(*API_RESPONSES.columns)
 
     def accepted(self, on_error: OnError = "raise") -> DataFrame:

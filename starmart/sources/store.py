@@ -21,6 +21,7 @@ from starmart.runtime import concurrently, new_folder
 from starmart.sources.files import Folder
 from starmart.tables import TableSpec
 
+_TABLE = "table"
 _PART = "part"
 _NULL_PART = "none"
 
@@ -33,6 +34,7 @@ class StoredTable:
     folders: list[str] = field(default_factory=list)
 
     def read(self, spark: SparkSession) -> DataFrame:
+        """The rows under the stored schema; none if there are no folders."""
         return spark.read.schema(self.schema).parquet(*self.folders)
 
     def extended(self, more: StoredTable) -> StoredTable:
@@ -128,16 +130,21 @@ class Store:
         """
         labelled = rows.withColumn(_PART, F.coalesce(label, F.lit(_NULL_PART)))
         (folder,) = self.write(name, labelled.hint("rebalance", _PART) if cluster else labelled, _PART).folders
-        parts = Folder(self.spark, folder).names(f"{_PART}=*")
-        return StoredTable(schema_of(rows), [f"{folder}/{part}" for part in parts])
+        return StoredTable(schema_of(rows), self._subfolders(folder, f"{_PART}=*"))
 
     def write_mixed(self, name: str, rows: DataFrame, table: Column, schemas: Mapping[str, str]) -> Written:
         """``write`` rows that belong to several tables in one pass, so that they are computed only once.
 
         ``table`` names each row's table, which gets its own folder and the columns in its entry of ``schemas``.
         """
-        parts = self.write_parts(name, rows, table, cluster=False)
-        return {label: StoredTable(schema, parts.separate([label])[0].folders) for label, schema in schemas.items()}
+        (folder,) = self.write(name, rows.withColumn(_TABLE, table), partition_by=_TABLE).folders
+        return {
+            label: StoredTable(schema, self._subfolders(folder, f"{_TABLE}={label}"))
+            for label, schema in schemas.items()
+        }
+
+    def _subfolders(self, folder: str, pattern: str) -> list[str]:
+        return [f"{folder}/{name}" for name in Folder(self.spark, folder).names(pattern)]
 
     def publish(self, tables: Mapping[str, StoredTable], notes: Mapping[str, Any] | None = None) -> None:
         """Make all of ``tables`` current in one step. Other tables stay as they are."""
@@ -161,10 +168,9 @@ class Store:
             self.publish(absent)
 
     def seed(self, tables: Mapping[TableSpec, DataFrame]) -> None:
-        """Publish a copy of each table that the store does not have yet."""
-        existing = self.release().tables
-        if absent := {spec.name: rows for spec, rows in tables.items() if spec.name not in existing}:
-            self.publish(self.write_all(absent))
+        """Publish a copy of each table as it is, for later jobs to start from."""
+        if tables:
+            self.publish(self.write_all({spec.name: rows for spec, rows in tables.items()}))
 
     def superseded_folders(self, keep: int = 2) -> list[str]:
         """The folders that only releases before the newest ``keep`` use, for a retention job to remove."""

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from starmart.operators.constraints import key_statistics
 from starmart.operators.star import Star
 from starmart.plans.warehouse import Warehouse
-from starmart.sources.exports import read_exports, stream_export
+from starmart.sources.exports import seeded, stream_export
 from starmart.sources.store import Store
 from starmart.streaming import alerts, customers, layers, orders
 from starmart.tables import API_RESPONSES, BRONZE_ORDERS, CUSTOMER_STAGING, DIM_CUSTOMER, SILVER_TABLES
@@ -33,8 +33,7 @@ def stream_silver_load(spark: SparkSession, data_dir: str, output: str | None =
 
 def stream_customer_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Keep a copy of the customer dimension current from staged rows that arrive in any order."""
-    gold = Warehouse(spark, output).gold
-    gold.seed(read_exports(spark, data_dir, [DIM_CUSTOMER]))
+    gold = seeded(Warehouse(spark, output).gold, data_dir, DIM_CUSTOMER)
     customers.follow_customers(stream_export(spark, data_dir, CUSTOMER_STAGING), gold).awaitTermination()
     return gold.read(DIM_CUSTOMER.name)
 

@@ -7,11 +7,19 @@ from decimal import Decimal
 import pytest
 
 from starmart.incremental import dimensions, queries
-from starmart.incremental.dimensions import PRODUCT_HISTORY, append_products, merge_customers, merge_product_versions
+from starmart.incremental.dimensions import (
+    PRODUCT_HISTORY,
+    append_products,
+    merge_customers,
+    merge_product_versions,
+    merge_reviews,
+)
 from starmart.incremental.fact import merge_orders
 from starmart.incremental.summary import MONTHLY_SUMMARY, build_summary, refresh_summary
-from starmart.operators.constraints import ConstraintViolation
+from starmart.operators.constraints import ConstraintViolation, find_violations
 from starmart.operators.star import Star
+from starmart.plans.gold import load_gold
+from starmart.plans.silver import silver_tables
 from starmart.sources.store import Store
 from starmart.tables import (
     BRONZE_ORDERS,
@@ -24,7 +32,7 @@ from starmart.tables import (
     GOLD_TABLES,
     STAMP,
 )
-from tests.support import assert_rows, at, bronze_row, frame, tuples
+from tests.support import add_file, assert_rows, at, bronze_row, frame, tuples
 
 
 @pytest.fixture
@@ -65,6 +73,13 @@ def test_staged_rows_without_an_id_are_quarantined(spark, gold):
     assert tuples(gold.read("dim_customer_quarantine").select("reason", "row.customer_city")) == [("null_key", "lima")]
 
 
+def test_a_standing_warehouse_needs_only_the_new_rows(spark, tmp_path):
+    Store(spark, f"{tmp_path}/shop/gold").ensure_tables([DIM_CUSTOMER])
+    add_file(tmp_path, CUSTOMER_STAGING, [{"customer_id": "c1", STAMP: at("2019-01-01")}])
+    merged = queries.customer_scd1_upsert(spark, str(tmp_path), f"{tmp_path}/shop")
+    assert tuples(merged.select("customer_sk", "action")) == [(1, "inserted")]
+
+
 def test_an_upsert_rewrites_only_the_key_ranges_that_change(spark, gold, monkeypatch):
     monkeypatch.setattr(dimensions, "KEYS_PER_FOLDER", 10)
     members = [{"customer_sk": key, "customer_id": f"c{key}"} for key in (1, 2, 11, 21)]
@@ -149,6 +164,26 @@ def test_orders_are_inserted_replaced_deleted_or_quarantined_month_by_month(spar
     assert tuples(statuses) == [(1, "shipped"), (2, "delivered"), (4, "delivered")]
 
 
+def test_a_reloaded_star_is_carried_on_by_merges(spark, gold, as_if_large):
+    bought = {"o1": "2018-01-05", "o2": "2018-02-05"}
+    first = [bronze_row(name, order_purchase_timestamp=at(day)) for name, day in bought.items()]
+    load_gold(silver_tables(frame(spark, BRONZE_ORDERS, first)), gold, FIXED_RUN_TIME)
+
+    moved = {"customer_id": "c1", "customer_city": "lima", STAMP: at("2019-02-01")}
+    later = frame(spark, BRONZE_ORDERS, [bronze_row("o2", "2019-02-01", price=3.0, review_score=5.0), bronze_row("o3")])
+    merge_customers(frame(spark, CUSTOMER_STAGING, [moved]), gold)
+    merge_orders(later, gold, FIXED_RUN_TIME)
+    merge_reviews(later, gold)
+
+    star = Star.from_store(gold)
+    orders = star.attach(star.orders, "customer_city", "review_score")
+    assert_rows(
+        orders.select("order_sk", "order_id", "price", "customer_city", "review_score"),
+        [(1, "o1", 10, "lima", None), (2, "o2", 3, "lima", 5), (3, "o3", 10, "lima", None)],
+    )
+    assert find_violations(gold.read_together(GOLD_TABLES)).isEmpty()
+
+
 def test_a_refresh_replaces_the_months_that_an_order_leaves_and_enters_and_no_other(spark, gold):
     fact = frame(spark, FACT_ORDERS, [fact_row(1, "2018-01-05"), fact_row(2, "2018-02-05")])
     build_summary(fact, gold)
