@@ -43,7 +43,7 @@ _SHOWN_CHARACTERS = 60
 def run(options: Namespace) -> None:
     """Reload bronze, silver and gold from the API."""
     warehouse = _warehouse(options)
-    reload = Reload(warehouse, options.run_time, options.run_id, strict=options.strict)
+    reload = Reload(warehouse, options.run_time, options.run_id, strict=options.strict, latest_only=options.latest_only)
     log.info("Should this run stop, continue it with --run-id %s", reload.run_id)
     reload.from_api(lambda: _responses(warehouse, options), options.on_error)
     layer_order = F.array_position(F.lit(list(LAYERS)), F.col("layer"))
@@ -131,7 +131,7 @@ def _parser() -> ArgumentParser:
         return own
 
     api_help = "the API's address, or a Parquet path of recorded responses"
-    own = command(run, _warehouse_option, _run_time_option, _api_options, _strict_option)
+    own = command(run, _warehouse_option, _run_time_option, _api_options, _latest_only_option, _strict_option)
     own.add_argument("--api", required=True, help=api_help)
     own.add_argument("--run-id", help="names the run; giving an earlier run's id continues it")
 
@@ -142,9 +142,7 @@ def _parser() -> ArgumentParser:
     source.add_argument("--jdbc-url", help="a database that holds a bronze table")
     own.add_argument("--split-by", help="an integer column to read that table in parallel by, if it has no row_id")
 
-    own = command(silver, _warehouse_option)
-    own.add_argument("--latest-only", action="store_true", help="keep only the latest state of each key")
-
+    command(silver, _warehouse_option, _latest_only_option)
     command(gold, _warehouse_option, _run_time_option, _strict_option)
     command(export, _warehouse_option, _database_options).add_argument("--jdbc-url", required=True)
     command(sql, _warehouse_option, _save_option).add_argument("statement")
@@ -167,6 +165,10 @@ def _run_time_option(parser: ArgumentParser) -> None:
     parser.add_argument("--run-time", type=datetime.fromisoformat, default=now, help="the load stamp (default: now)")
 
 
+def _latest_only_option(parser: ArgumentParser) -> None:
+    parser.add_argument("--latest-only", action="store_true", help="keep only the latest state of each key in silver")
+
+
 def _strict_option(parser: ArgumentParser) -> None:
     parser.add_argument("--strict", action="store_true", help="refuse the whole star instead of quarantining rows")
 

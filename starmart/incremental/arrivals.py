@@ -9,7 +9,7 @@ from starmart.functions.money import exact, total
 from starmart.operators.columns import exclude_status
 from starmart.operators.joins import as_of_join
 from starmart.operators.keys import lookup_keys
-from starmart.operators.rows import greatest_per_key, latest_load
+from starmart.operators.rows import greatest_per_key, latest_distinct, latest_load
 from starmart.operators.star import Star
 from starmart.runtime import reusable
 from starmart.sources.store import Store
@@ -18,8 +18,8 @@ from starmart.tables import BRONZE_ORDERS, DIM_CUSTOMER, DIM_PRODUCT, DIMENSIONS
 
 def compact_bronze(bronze: Store) -> DataFrame:
     """Replace bronze by each order's latest load, without exact copies; returns it as written."""
-    rows = latest_load(bronze.read(BRONZE_ORDERS.name), "order_id")
-    return bronze.replace(BRONZE_ORDERS.name, rows.selectExpr(*BRONZE_ORDERS.columns).distinct())
+    rows = bronze.read(BRONZE_ORDERS.name).selectExpr(*BRONZE_ORDERS.columns)
+    return bronze.replace(BRONZE_ORDERS.name, latest_distinct(rows, "order_id"))
 
 
 def resolve_keys(bronze: DataFrame, star: Star) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import sql_text
+from starmart.operators.skew import hot_keys
 from starmart.operators.windows import with_group_aggregates
 from starmart.runtime import shuffle_partitions, union_all
 from starmart.tables import STAMP
@@ -47,6 +48,13 @@ def latest_load(rows: DataFrame, key: str) -> DataFrame:
     return dated.where(f"{key} IS NULL OR {STAMP} = _latest").drop("_latest")
 
 
+def latest_distinct(rows: DataFrame, key: str) -> DataFrame:
+    """The ``latest_load`` without exact copies. Hot keys go apart, so that all others need only one shuffle."""
+    hot = hot_keys(rows, [key])
+    parts = [rows.where(~hot.is_hot()), rows.where(hot.is_hot())] if hot else [rows]
+    return union_all(latest_load(part, key).distinct() for part in parts)
+
+
 def explode_range(rows: DataFrame, first: str, last: str, name: str) -> DataFrame:
     """Repeat each row for every integer ``name`` from ``first`` to ``last``, both SQL expressions.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.columns import drop_nan_scores, exclude_status, fill_missing_text, project_rename
-from starmart.operators.rows import distinct_entity, greatest_per_key, latest_load
+from starmart.operators.rows import distinct_entity, greatest_per_key, latest_distinct
 from starmart.sources.store import Store, Written
 from starmart.tables import BRONZE_ORDERS, SILVER_ORDERS, SILVER_REVIEWS, SILVER_TABLES, STAMP, TableSpec
 
@@ -51,7 +51,7 @@ def latest_silver_table(bronze: DataFrame, spec: TableSpec) -> DataFrame:
     key = spec.natural_key
     identified = bronze.where(f"{key} IS NOT NULL AND order_status IS NOT NULL")
     if spec is SILVER_ORDERS:
-        return exclude_status(latest_load(entity_columns(identified, spec), key)).distinct()
+        return exclude_status(latest_distinct(entity_columns(identified, spec), key))
     observed = entity_columns(exclude_status(identified), spec, STAMP)
     return greatest_per_key(observed, [key], [STAMP, *spec.attributes]).drop(STAMP)
 

@@ -82,7 +82,8 @@ class Reload:
 
     Each finished stage leaves a record of the tables it wrote, and the next stage reads only those.
     Starting again with the same ``run_id`` skips the finished stages and keeps the first start's run time.
-    A ``strict`` run raises ``ConstraintViolation`` where another would quarantine rows.
+    A ``strict`` run raises ``ConstraintViolation`` where another would quarantine rows. With
+    ``latest_only``, silver keeps only the latest state of each key.
     """
 
     def __init__(
@@ -92,11 +93,13 @@ class Reload:
         run_id: str | None = None,
         retries: int = 1,
         strict: bool = False,
+        latest_only: bool = False,
     ):
         self.warehouse = warehouse
         self.run_id = run_id or uuid.uuid4().hex
         self.retries = retries
         self.strict = strict
+        self.latest_only = latest_only
         self._journal = Folder(warehouse.spark, f"{warehouse.root}/_runs/{self.run_id}")
         if not self._journal.exists("run.json"):
             self._journal.create_json("run.json", {"run_time": run_time.isoformat()})
@@ -111,7 +114,7 @@ class Reload:
     def from_bronze(self, bronze: DataFrame, stop_before_fact: bool = False) -> None:
         """Reload silver and gold. ``stop_before_fact`` prepares the dimensions and leaves the rest to a restart."""
         gold = self.warehouse.gold
-        written = self._stage("silver", lambda: load_silver(bronze, self.warehouse.silver))
+        written = self._stage("silver", lambda: load_silver(bronze, self.warehouse.silver, self.latest_only))
         silver = read_written(self.warehouse.spark, written, SILVER_TABLES)
         if self.strict:
             refuse_violations(silver, gold)

@@ -35,8 +35,12 @@ def run_losing_shuffle_output(spark, job: Callable[[], pa.Table], stages: int) -
 )
 def test_results_survive_lost_shuffle_output(spark, awkward_dir, name):
     in_waves = {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    query = named_queries()[name]
-    with settings(spark, in_waves):
-        result, repeated_stages = run_losing_shuffle_output(spark, lambda: query(spark, awkward_dir).toArrow(), 12)
-    assert repeated_stages > 0
-    assert_same_table(result, run_sql(awkward_dir, plain_sql(name)))
+    query, expected = named_queries()[name], run_sql(awkward_dir, plain_sql(name))
+    # A quick run may finish before any loss hits it, and then proves nothing.
+    for _ in range(5):
+        with settings(spark, in_waves):
+            result, repeated_stages = run_losing_shuffle_output(spark, lambda: query(spark, awkward_dir).toArrow(), 12)
+        assert_same_table(result, expected)
+        if repeated_stages:
+            return
+    pytest.fail("No stage ever had to run again")
