@@ -55,7 +55,10 @@ def add_file(data_dir: Path, spec: TableSpec, rows: Iterable[Mapping] | pa.Table
     folder = data_dir / f"{EXPORT_NAMES[spec]}.parquet"
     folder.mkdir(parents=True, exist_ok=True)
     table = rows if isinstance(rows, pa.Table) else arrow_table(spec, rows)
-    pq.write_table(table, folder / f"part-{len(list(folder.iterdir()))}.parquet")
+    # A running stream must never see a half-written file, and skips names that start with an underscore.
+    name = f"part-{len(list(folder.iterdir()))}.parquet"
+    pq.write_table(table, folder / f"_{name}")
+    (folder / f"_{name}").rename(folder / name)
 
 
 def export_table(data_dir: Path | str, spec: TableSpec) -> pa.Table:

@@ -96,6 +96,23 @@ def test_unreadable_bodies_and_odd_records_are_quarantined(spark, tmp_path):
     assert_rows(quarantine.select("page", "position", "record_json"), [(1, None, "<html>"), (3, 1, '{"price":"x"}')])
 
 
+def test_a_running_stream_takes_files_as_they_come(spark, tmp_path):
+    for _ in range(2):
+        add_file(tmp_path, BRONZE_ORDERS, [bronze_row("o1")])
+    silver, bronze = Store(spark), stream_export(spark, str(tmp_path), BRONZE_ORDERS, files_per_batch=1)
+    query = follow_silver(bronze, silver, every="100 milliseconds")
+    try:
+        query.processAllAvailable()
+        add_file(tmp_path, BRONZE_ORDERS, [bronze_row("o2", customer_id="c2")])
+        # The first call may end with a look at the folder that began before the file arrived.
+        for _ in range(2):
+            query.processAllAvailable()
+    finally:
+        query.stop()
+    counts = {spec.name: rows.count() for spec, rows in silver.read_together(SILVER_TABLES).items()}
+    assert counts == {"customers": 2, "products": 1, "reviews": 2, "orders": 3}
+
+
 def test_a_stream_that_has_lost_its_checkpoint_refuses_to_start(spark, sample_dir):
     silver = Store(spark)
     silver.publish({}, {"follow_batch": 4})
