@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from datetime import date, timedelta
+from statistics import median_low
 
 import numpy as np
 from pyspark.sql import DataFrame
@@ -22,6 +23,11 @@ _TRUSTED_ORDERS = 2500
 # Growth is measured between days that lie four weeks apart, and so fall on the same weekday.
 _GROWTH_DAYS = 28
 
+# A day is a spike if it has more than twice its weekday's median over this many weeks to either side,
+# by a margin of orders that chance does not reach on quiet days.
+_SPIKE_WEEKS = 3
+_SPIKE_MARGIN = 10
+
 
 def demand_forecast(star: Star, horizon_days: int = 28) -> DataFrame:
     """Forecast the latest ``horizon_days`` from all earlier orders, next to what was really ordered."""
@@ -39,7 +45,7 @@ def forecast_daily_counts(daily: DataFrame, horizon_days: int = 28) -> DataFrame
     _, last_day = date_span(daily, "day")
     start = last_day and last_day - timedelta(days=horizon_days - 1)
     training = daily.where(f"day < {sql_date(start)}")
-    shop = dict(training.groupBy("day").sum("count").collect())
+    training, shop = _without_spikes(training, dict(training.groupBy("day").sum("count").collect()))
 
     expected = ", ".join(f"{orders}D" for orders in _shop_forecast(shop, start, horizon_days))
     days = _category_shares(training, shop).selectExpr("*", f"posexplode(array({expected})) AS (ahead, shop_orders)")
@@ -53,7 +59,20 @@ def forecast_daily_counts(daily: DataFrame, horizon_days: int = 28) -> DataFrame
     )
 
 
-def _category_shares(training: DataFrame, shop: dict[date, int]) -> DataFrame:
+def _without_spikes(training: DataFrame, shop: dict[date, int]) -> tuple[DataFrame, dict[date, float]]:
+    """The categories' and the shop's counts with spikes scaled down: a one-day sale says nothing about other days."""
+    usual = {}
+    for day, count in shop.items():
+        nearby = (day + timedelta(weeks=weeks) for weeks in range(-_SPIKE_WEEKS, _SPIKE_WEEKS + 1))
+        level = median_low(shop[other] for other in nearby if other in shop)
+        usual[day] = level if count > 2 * level + _SPIKE_MARGIN else count
+    scales = [f"WHEN {sql_date(day)} THEN {usual[day] / count}D" for day, count in shop.items() if usual[day] != count]
+    if scales:
+        training = training.withColumn("count", F.expr(f"count * CASE day {' '.join(scales)} ELSE 1 END"))
+    return training, usual
+
+
+def _category_shares(training: DataFrame, shop: dict[date, float]) -> DataFrame:
     """Each category's recent ``share`` of the orders, drawn toward its usual one where it has few."""
     latest = max(shop, default=None)
 
@@ -69,7 +88,7 @@ def _category_shares(training: DataFrame, shop: dict[date, int]) -> DataFrame:
     return training.groupBy("product_category_name").agg(F.expr(share))
 
 
-def _shop_forecast(history: dict[date, int], start: date | None, days: int) -> list[float]:
+def _shop_forecast(history: dict[date, float], start: date | None, days: int) -> list[float]:
     """The shop's orders on each of ``days`` from ``start``, given its one number per earlier day."""
     if not history:
         return [0.0] * days

@@ -206,13 +206,15 @@ def test_the_forecast_beats_repeating_the_last_week(spark, data_dir):
     assert_beats_repeating_the_last_week(tuples(queries.category_demand_forecast(spark, data_dir)), sold)
 
 
-def test_the_forecast_follows_growth_where_orders_are_too_many_for_noise_to_matter(spark):
+@pytest.mark.parametrize("one_day_sale", [0, 500_000_000])
+def test_the_forecast_follows_growth_where_orders_are_too_many_for_noise_to_matter(spark, one_day_sale):
     chance, rhythm = np.random.default_rng(5), (1.3, 1.2, 1.1, 1.0, 1.0, 0.6, 0.8)
     sold = Counter()
     for number in range(700):
         day = date(2016, 7, 1) + timedelta(days=number)
         orders = (1_000_000 + 2_000 * number) * rhythm[day.weekday()] * (1.5 if day.month == 11 else 1)
         sold.update({(name, day): int(chance.poisson(orders * share)) for name, share in (("toys", 0.9), (None, 0.1))})
+    sold["toys", date(2017, 11, 24)] += one_day_sale
     rows = [(*slot, count) for slot, count in sold.items()]
     daily = columns(spark, rows, product_category_name="string", day="date", count="bigint")
     assert_beats_repeating_the_last_week(tuples(forecast_daily_counts(daily)), sold)
