@@ -71,6 +71,18 @@ def scratch_scope() -> Iterator[None]:
             folder.remove()
 
 
+@contextmanager
+def tracked_scratch() -> Iterator[list[ScratchFolder]]:
+    """List what the block materializes, so that an iteration can free it before the enclosing scope does."""
+    folders: list[ScratchFolder] = []
+    outer = _scratch_in_scope.set(folders)
+    try:
+        yield folders
+    finally:
+        _scratch_in_scope.reset(outer)
+        _scratch_in_scope.get([]).extend(folders)
+
+
 def is_small(rows: DataFrame, share: float = 1.0) -> bool:
     """Whether all input behind ``rows`` fits that ``share`` of the broadcast threshold. Unknown sizes do not."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
