@@ -31,6 +31,7 @@ from starmart.llm.words import from_utf8_bytes, utf8_bytes
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
 _NORMALIZATION_PROBE = "A  ﬁ\tＡ "
+_CONTINUATION_BYTES = slice(0x80, 0xC0)
 _LISTS_PER_STEP = 256
 
 
@@ -47,10 +48,6 @@ class PieceModel:
     unknown_id: int = 0
     ranks_merges: bool = False
 
-    def __post_init__(self):
-        if any(" " in piece.lstrip(" ") for piece in self.pieces):
-            raise ValueError("Pieces that span two words are not supported")
-
     @classmethod
     def load(cls, path: str) -> PieceModel:
         """Read a model file. The model must put a space before each text and otherwise leave it as it is."""
@@ -64,12 +61,11 @@ class PieceModel:
         return cls(pieces, byte_ids, file.unk_id(), all(score.is_integer() for _, score in pieces.values()))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        """The ids of each text. No piece spans two words, so each distinct word is searched once."""
+        """The ids of each text. Texts are cut where no piece can span, and each distinct part is searched once."""
         texts = texts.cast(pa.string())
         data, offsets = utf8_bytes(pc.if_else(pc.equal(texts, ""), texts, pc.binary_join_element_wise("", texts, " ")))
-        is_space = data == ord(" ")
-        is_cut = np.append(is_space, True)
-        is_cut[1:-1] &= ~is_space[:-1]
+        is_cut = np.ones(len(data) + 1, bool)
+        is_cut[1:-1] = self._is_never_spanned[(data[:-1].astype(np.uint16) << 8) | data[1:]]
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         ids = self._cache.encode(from_utf8_bytes(data, cuts), np.diff(np.searchsorted(cuts, offsets)))
@@ -121,6 +117,16 @@ class PieceModel:
     def _may_follow(self) -> Callable[[str, str], bool]:
         return lru_cache(1 << 18)(self._merges_leave_apart) if self.ranks_merges else lambda left, right: True
 
+    @cached_property
+    def _is_never_spanned(self) -> np.ndarray:
+        """For each two bytes in a row, whether the second starts a character and no piece holds both."""
+        table = np.ones((256, 256), bool)
+        table[:, _CONTINUATION_BYTES] = False
+        for piece in self.pieces:
+            for first, second in pairwise(piece.encode()):
+                table[first, second] = False
+        return table.ravel()
+
     @cached_property
     def _unknown_score(self) -> float:
         return min(score for _, score in self.pieces.values()) - 10

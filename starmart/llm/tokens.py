@@ -53,6 +53,7 @@ class TextEncoder:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
 
     def _encode_words(self, words: list[str]) -> pa.ListArray:
-        encoding = self._tokenizer.encode(words, is_pretokenized=True, add_special_tokens=False)
-        sizes = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
-        return list_array(np.array(encoding.ids, np.int32), sizes)
+        encoding = self._tokenizer.encode(" ".join(words), add_special_tokens=False)
+        token_starts = np.array([start for start, _ in encoding.offsets], np.int64)
+        ends = np.searchsorted(token_starts, np.cumsum([len(word) + 1 for word in words]))
+        return list_array(np.array(encoding.ids, np.int32), np.diff(ends, prepend=0))

@@ -11,7 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 
-from starmart.llm.batches import offsets_of
+from starmart.llm.batches import offsets_of, ranges
 
 # The increment and the two multipliers of the SplitMix64 generator.
 GOLDEN = 0x9E3779B97F4A7C15
@@ -39,6 +39,14 @@ def from_utf8_bytes(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
     return pa.StringArray.from_buffers(len(offsets) - 1, pa.py_buffer(offsets.astype(np.int32)), pa.py_buffer(data))
 
 
+def word_starts(data: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The places in ``utf8_bytes`` at which a word starts."""
+    is_space = (data == 0x20) | ((data >= 0x09) & (data <= 0x0D))
+    may_start = np.append(True, is_space)
+    may_start[offsets] = True
+    return np.flatnonzero(may_start[:-1] & ~is_space)
+
+
 def split_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """The words of all texts in a row, and how many each text has."""
     trimmed = pc.ascii_trim_whitespace(texts.cast(pa.string()))
@@ -60,3 +68,11 @@ def sequence_fingerprints(words: np.ndarray, starts: np.ndarray, lengths: np.nda
     powers, inverses = (np.cumprod(np.full(len(words), pow(GOLDEN, sign, 1 << 64), np.uint64)) for sign in (1, -1))
     sums = offsets_of((words * powers).view(np.int64)).view(np.uint64)
     return scramble((sums[starts + lengths] - sums[starts]) * inverses[starts])
+
+
+def shingle_fingerprints(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """Every run of ``width`` words of all texts, and how many each has. A shorter text with words is one run."""
+    words, counts = word_fingerprints(texts)
+    sizes = np.maximum(counts - width + 1, np.minimum(counts, 1))
+    starts, lengths = ranges(offsets_of(counts)[:-1], sizes), np.repeat(np.minimum(counts, width), sizes)
+    return sequence_fingerprints(words, starts, lengths), sizes
