@@ -8,10 +8,16 @@ from pyspark.sql import functions as F
 from starmart.llm.corpus import fold_of
 from starmart.llm.exact_dedup import exact_duplicates
 from starmart.llm.language_id import fit_language_model, identify_languages
+from starmart.llm.line_dedup import remove_repeated_lines
+from starmart.llm.minhash import MinMaxHash
+from starmart.llm.near_dedup import near_duplicates
+from starmart.llm.nearest_neighbours import nearest_neighbours
 from starmart.llm.packing import pack_documents
 from starmart.llm.sentence_pieces import PieceModel, encode_texts
+from starmart.llm.substring_dedup import remove_repeated_passages
 from starmart.llm.tables import read_corpus_table
 from starmart.llm.tokens import vocabulary_path
+from starmart.llm.toxicity import TOXIC_FROM, fit_toxicity_model, score_toxicity
 
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -28,6 +34,20 @@ def sentence_piece_ids(spark: SparkSession, data_dir: str, model_path: str | Non
     return encoded.select("doc_id", F.array_size("ids").cast("bigint").alias("n_ids"), "ids", "round_trip")
 
 
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five rows nearest to each embedding whose id is divisible by 50, among all other rows."""
+    embeddings = read_corpus_table(spark, data_dir, "embeddings")
+    return nearest_neighbours(embeddings, embeddings.where("vec_id % 50 = 0"), k=5)
+
+
+def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic and in which passages, learned from the labels that are not held out."""
+    docs, held_out = _documents(spark, data_dir), _held_out(fold=0, folds=5)
+    model = fit_toxicity_model(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    return score_toxicity(docs, model).select("doc_id", held_out.alias("held_out"), "score", predicted, "passages")
+
+
 def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None = None) -> DataFrame:
     """Where each piece of each document lies in sequences of 4,096 tokens, with a checksum of its ids."""
     packed = pack_documents(_documents(spark, data_dir), tokenizer_path)
@@ -35,6 +55,23 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None
     return packed.select("doc_id", "piece", "start", "length", checksum, "sequence_id", "offset")
 
 
+def repeated_line_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document without the lines that are within one edit of an earlier line of the corpus."""
+    return remove_repeated_lines(_documents(spark, data_dir))
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each document, the least one that it is linked to by texts sharing 80% of their 4-word shingles."""
+    return near_duplicates(_documents(spark, data_dir), MinMaxHash(shingle_words=4))
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to 50-word passages of earlier ones, with a digest of the words left."""
+    cleaned = remove_repeated_passages(_documents(spark, data_dir).select("doc_id", "text"))
+    spaced = F.regexp_replace(F.coalesce("text", F.lit("")), r"[\x20\x09-\x0D]{2,}|[\x09-\x0D]", " ")
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(F.trim(spaced), 256).alias("kept_sha256"))
+
+
 def exact_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each document, the one that stays of all those with the very same text."""
     groups = exact_duplicates(_documents(spark, data_dir))

@@ -10,7 +10,8 @@ from functools import wraps
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from starmart.runtime import materialize, scratch_scope
+from starmart.runtime import materialize, scratch_scope, tracked_scratch
+from starmart.sources.files import ScratchFolder
 
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
@@ -45,6 +46,22 @@ def storing_only_result(job: Callable[..., DataFrame]) -> Callable[..., DataFram
     return run
 
 
+class Steps:
+    """The state of an iteration. Each step is stored, and the tables of the step before are then freed."""
+
+    def __init__(self):
+        self._latest: list[ScratchFolder] = []
+
+    def next(self, step: Callable[[], DataFrame], amount: Column | None = None) -> tuple[DataFrame, float]:
+        """``stored_with_total`` of the rows that ``step`` builds."""
+        with tracked_scratch() as folders:
+            result = stored_with_total(step(), amount)
+        for folder in self._latest:
+            folder.remove()
+        self._latest = folders
+        return result
+
+
 def parts_for(amount: int, per_part: int) -> int:
     """How many parts hold ``amount`` with ``per_part`` in each on average; at least one."""
     return max(1, math.ceil(amount / per_part))
