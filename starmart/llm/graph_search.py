@@ -28,7 +28,8 @@ _SETTLED_SHARE = 0.5
 def beam_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int) -> DataFrame:
     """The ``neighbours`` found for each query (``node``, ``vector``, and the ``frontier`` to start from), best first."""
     empty = {"neighbours": "long", "scores": "float", "visited": "long"}
-    beams = queries.withColumns({name: F.array().cast(f"array<{kind}>") for name, kind in empty.items()})
+    beams = queries.where("size(frontier) > 0")
+    beams = beams.withColumns({name: F.array().cast(f"array<{kind}>") for name, kind in empty.items()})
     steps, unsettled = Steps(), True
     while unsettled:
         beams, unsettled = steps.next(lambda: _hop(beams, nodes, graph, beam), F.size("frontier"))
