@@ -27,13 +27,20 @@ class Walk:
     stop_reason: str = "complete"
 
 
+class WrittenFloat(float):
+    """A number with a fraction or an exponent that remembers its ``text``."""
+
+    def __init__(self, text: str):
+        self.text = text
+
+
 def distinct(responses: Iterable[dict]) -> list[dict]:
     return list({(row["pull_id"], row["page"], row["attempt"]): row for row in responses}.values())
 
 
 def envelope(response: dict) -> dict | None:
     try:
-        content = json.loads(response["body"] or "")
+        content = json.loads(response["body"] or "", parse_float=WrittenFloat, parse_constant=_only_nan)
     except ValueError:
         return None
     return content if isinstance(content, dict) else None
@@ -62,20 +69,19 @@ def last_answers(responses: Iterable[dict]) -> dict[int, dict[int, dict]]:
     return answers
 
 
-def walks(responses: Iterable[dict], integer_totals_only: bool = False) -> dict[int, Walk]:
-    return {pull_id: _walk(pages, integer_totals_only) for pull_id, pages in last_answers(responses).items()}
+def walks(responses: Iterable[dict]) -> dict[int, Walk]:
+    return {pull_id: _walk(pages) for pull_id, pages in last_answers(responses).items()}
 
 
 def accepted_pages(responses: Iterable[dict]) -> list[dict]:
     return [response for walk in walks(responses).values() for response in walk.pages]
 
 
-def _walk(pages: dict[int, dict], integer_totals_only: bool) -> Walk:
+def _walk(pages: dict[int, dict]) -> Walk:
     if reason := fault(pages.get(1)):
         return Walk(stop_reason=reason)
-    total, size = (envelope(pages[1]).get(name) for name in ("total_linhas", "linhas_por_pagina"))
-    announced = total if type(total) is int else 0
-    total, size = announced if integer_totals_only else total, 1 if size is None else size
+    total, size = envelope(pages[1]).get("total_linhas", 0), envelope(pages[1]).get("linhas_por_pagina", 1)
+    announced = math.ceil(total) if _is_number(total) and math.isfinite(total) else 0
     calculable = _is_number(total) and _is_number(size) and size != 0 and math.isfinite(total / size)
     walk = Walk([], announced, max(math.ceil(total / size), 1) if calculable else 1)
     for number in range(1, walk.expected_pages + 1):
@@ -142,8 +148,22 @@ def _written_time(text: str | None) -> datetime | None:
 def _text(value) -> str:
     if isinstance(value, str):
         return value
-    return "nan" if value != value else json.dumps(value, separators=(",", ":"), ensure_ascii=False)
+    return "nan" if value != value else _json(value)
+
+
+def _json(value) -> str:
+    if isinstance(value, dict):
+        return "{" + ",".join(f"{_json(name)}:{_json(inner)}" for name, inner in value.items()) + "}"
+    if isinstance(value, list):
+        return f"[{','.join(map(_json, value))}]"
+    return value.text if isinstance(value, WrittenFloat) else json.dumps(value, ensure_ascii=False)
+
+
+def _only_nan(word: str) -> float:
+    if word != "NaN":
+        raise ValueError(word)
+    return math.nan
 
 
 def _is_number(value) -> bool:
-    return type(value) in (int, float)
+    return type(value) is int or isinstance(value, float)

@@ -45,6 +45,10 @@ ODD_RECORDS = [
     '{"review_comment_title": "~", "review_comment_message": "~~ \\u00e3 \\ud83d\\ude00 \\n"}',
     '{"order_id": 12, "customer_id": true, "product_id": 1.5, "customer_city": {"a": ["~b", null]}}',
     '{"order_id" \n : \t "spaced", "order_purchase_timestamp": "2017-10-15T00:30:00", "product_photos_qty": 2.7}',
+    r'{"price": "\u004eaN"}',
+    '{"customer_city": {"a": NaN, "#": "#1", "b": [1.50, -2E3]}, "order_id": "#2"}',
+    '{"customer_city": 12345678901234567890.5}',
+    r'{"customer_cit\u0079": 1.10}',
     json.dumps({"review_comment_message": 'long "quoted" \\ text ' * 20_000, "price": "x"}),
 ]
 ODD_BODIES = [
@@ -78,6 +82,12 @@ ODD_BODIES = [
     '{"total_linhas": 2, "linhas_por_pagina": 0, "dados": [{}]}',
     '{"total_linhas": 2, "linhas_por_pagina": "1", "dados": [{}]}',
     '{"total_linhas": 2, "linhas_por_pagina": NaN, "dados": [{}]}',
+    '{"total_linhas": 2, "linhas_por_pagina": null, "dados": [{"price": NaN}]}',
+    '{"total_linhas": 1.5, "dados": [{"linhas_por_pagina": null}]}',
+    '{"dados": [{"price": +INF}]}',
+    '{"dados": [{"price": -Infinity}]}',
+    '{"dados": [{"order_id": "INFO", "price": 01}]}',
+    '{"dados": [{"order_id": "INFO", 1: 2}]}',
     '{"total_linhas": 4000000000000, "linhas_por_pagina": 1, "dados": [{}]}',
 ]
 
@@ -140,7 +150,7 @@ def test_audit_tells_where_and_why_each_pull_stopped(spark, api_dir, responses):
             sum(row["pull_id"] == pull_id and row["status"] != 200 for row in responses),
             walk.stop_reason,
         )
-        for pull_id, walk in client.walks(responses, integer_totals_only=True).items()
+        for pull_id, walk in client.walks(responses).items()
     ]
     assert_rows(api_pull_audit(spark, api_dir), expected)
 
@@ -206,3 +216,24 @@ def test_stream_appends_each_response_once(spark, api_dir, responses):
         if not client.offending_fields(record)
     ]
     assert_rows(stream_bronze_ingest(spark, api_dir), expected)
+
+
+def test_bodies_that_a_lenient_parser_would_misread(spark, tmp_path):
+    # The bodies are made up for this test.
+    pulls = [
+        ['{"total_linhas": 3, "linhas_por_pagina": null, "dados": [{"order_id": "first page"}]}', page("{}"), page("{}")],
+        [page('{"order_id": {"a":NaN}}')],
+        [page('{"order_id": 12345678901234567890.5}')],
+        [page('{"order_id": "infinite", "price": +INF}')],
+        [page(r'{"order_id": "quoted", "price": "\u004eaN"}')],
+        ['{"total_linhas": 1.5, "dados": [{"order_id": "a"}]}', page('{"order_id": "b"}')],
+    ]
+    response = {"attempt": 1, "fetched_at": at("2019-01-01"), "status": 200}
+    bodies = [(pull_id, *numbered) for pull_id, pull in enumerate(pulls) for numbered in enumerate(pull, 1)]
+    add_file(tmp_path, API_RESPONSES, [response | dict(zip(("pull_id", "page", "body"), row)) for row in bodies])
+
+    loaded = bronze_load(spark, str(tmp_path)).select("order_id")
+    assert_rows(loaded, zip(["first page", '{"a":NaN}', "12345678901234567890.5", "a", "b"]))
+    audit = api_pull_audit(spark, str(tmp_path)).where("pull_id IN (0, 3, 5)")
+    stops = audit.select("announced_rows", "expected_pages", "stop_reason")
+    assert_rows(stops, [(3, 1, "complete"), (None, None, "malformed"), (2, 2, "complete")])
