@@ -5,7 +5,6 @@ from __future__ import annotations
 import math
 from fractions import Fraction
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,7 +13,7 @@ from starmart.operators.components import links_within, with_component
 from starmart.operators.joins import lookup, lookup_each
 from starmart.operators.star import Star
 from starmart.operators.windows import with_group_aggregates
-from starmart.runtime import materialize, reusable, shuffle_partitions
+from starmart.runtime import materialize, reusable, shuffle_partitions, union_all
 
 _TILE_PRODUCTS = 1000
 
@@ -60,20 +59,30 @@ def purchase_groups(bronze: DataFrame) -> DataFrame:
 def category_sets(star: Star, least_customers: int = 5, least_share: Fraction = Fraction(1, 200)) -> DataFrame:
     """The sets of categories, of any size, that enough customers have all bought from.
 
-    A customer's basket holds each category once, so it is bounded by the catalogue's categories.
+    A customer's basket holds each category once, so it is bounded by the catalogue's categories. Sets grow by one
+    category at a time. A row is a frequent set with the later categories of some baskets and their number, so
+    equal baskets, and baskets that end alike, are one row, and the rows of one set are spread over all tasks.
     """
     orders = star.attach(star.orders, "product_category_name").where("product_category_name IS NOT NULL")
-    baskets = materialize(orders.groupBy("customer_sk").agg(F.collect_set("product_category_name").alias("items")))
-    customers = baskets.count()
-    needed = max(least_customers, math.ceil(customers * least_share))
-    # FP-growth takes a share and rounds the count up again; half a customer less keeps that exact.
-    support = min((needed - 0.5) / max(customers, 1), 1.0)
-    miner = FPGrowth(minSupport=support, numPartitions=shuffle_partitions(baskets.sparkSession))
-    return miner.fit(baskets.where(F.lit(customers >= needed))).freqItemsets.selectExpr(
-        "array_join(sort_array(items), '|') AS categories",
+    baskets = orders.groupBy("customer_sk").agg(F.sort_array(F.collect_set("product_category_name")).alias("rest"))
+    no_items = F.array().cast("array<string>").alias("items")
+    open_sets = materialize(baskets.groupBy(no_items, "rest").agg(F.expr("count(*) AS customers")))
+    (customers,) = open_sets.selectExpr("coalesce(sum(customers), 0)").first()
+    needed, summed = max(least_customers, math.ceil(customers * least_share)), F.expr("sum(customers) AS customers")
+
+    levels = []
+    while not levels or not levels[-1].isEmpty():
+        longer = open_sets.selectExpr("*", "posexplode(rest) AS (place, item)").selectExpr(
+            "array_append(items, item) AS items", "slice(rest, place + 2, size(rest)) AS rest", "customers"
+        )
+        grown = materialize(longer.groupBy("items", "rest").agg(summed))
+        levels.append(materialize(grown.groupBy("items").agg(summed).where(f"customers >= {needed}")))
+        open_sets = lookup(grown, levels[-1].select("items"), ["items"], "left_semi")
+    return union_all(levels).selectExpr(
+        "array_join(items, '|') AS categories",
         "size(items) AS set_size",
-        "freq AS customers",
-        f"try_divide(freq, {customers}) AS support",
+        "customers",
+        f"try_divide(customers, {customers}) AS support",
     )
 
 

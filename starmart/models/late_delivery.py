@@ -5,13 +5,13 @@ from __future__ import annotations
 import math
 from datetime import date
 
-from pyspark.ml import Pipeline
-from pyspark.ml.feature import OneHotEncoder, StringIndexerModel, VectorAssembler
+from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.operators.days import sql_date
+from starmart.operators.joins import lookup
 from starmart.operators.star import Star
 from starmart.runtime import materialize
 
@@ -23,10 +23,11 @@ _MEASURES = {
     "value": "ln(price)",
     "freight": "ln(freight_value)",
 }
+_INPUTS = [*_MEASURES, *(f"{name}_unknown" for name in _MEASURES)]
 _LEAST_SPREAD = 1e-6
 
-# The busiest states get a weight of their own, and any further spellings share one.
-_NAMED_STATES = 250
+# Each state is weighed as if it also had this many orders of the usual duration.
+_USUAL_ORDERS = 3
 
 
 def late_delivery_risk(star: Star, cutoff: date) -> DataFrame:
@@ -34,7 +35,8 @@ def late_delivery_risk(star: Star, cutoff: date) -> DataFrame:
 
     Delivery days are modelled as log-logistic around a ridge regression, and the risk is the chance that
     they exceed the promise. Every delivered order informs that fit, not just the few late ones, and the
-    normal equations solve it without iterating over the data.
+    normal equations solve it without iterating over the data. The slopes are fitted within states, and each
+    state's own level is a row of a table that is joined, so there may be any number of states.
     """
     orders = materialize(_features(star))
     training = orders.where(f"purchase_date < {sql_date(cutoff)} AND late IS NOT NULL")
@@ -44,20 +46,24 @@ def late_delivery_risk(star: Star, cutoff: date) -> DataFrame:
     if late in (0, known):
         return upcoming.select("order_id", "late", F.lit((late + 1) / (known + 2)).alias("late_probability"))
 
-    states = training.groupBy("state").count().orderBy(F.desc("count"), "state").take(_NAMED_STATES)
-    inputs = ["state_flags", *_MEASURES, *(f"{name}_unknown" for name in _MEASURES)]
-    model = Pipeline(
-        stages=[
-            StringIndexerModel.from_labels([row.state for row in states], "state", "state_index", handleInvalid="keep"),
-            OneHotEncoder(inputCol="state_index", outputCol="state_flags"),
-            VectorAssembler(inputCols=inputs, outputCol="features"),
-            LinearRegression(labelCol="log_days", regParam=1e-3, solver="normal"),
-        ]
-    ).fit(training)
-    scale = max(model.stages[-1].summary.rootMeanSquaredError, _LEAST_SPREAD) * math.sqrt(3) / math.pi
+    means = (F.avg(name).alias(f"mean_{name}") for name in (*_INPUTS, "log_days"))
+    states = materialize(training.groupBy("state").agg(F.count("*").alias("orders"), *means))
+    centred = lookup(training, states, ["state"]).selectExpr(*(f"{x} - mean_{x} AS {x}" for x in (*_INPUTS, "log_days")))
+    regression = LinearRegression(labelCol="log_days", regParam=1e-3, solver="normal")
+    model = regression.fit(VectorAssembler(inputCols=_INPUTS, outputCol="features").transform(centred))
+
+    def explained(prefix: str) -> str:
+        return " + ".join(f"{slope}D * {prefix}{name}" for slope, name in zip(model.coefficients, _INPUTS))
+
+    levels = states.selectExpr("state", "orders", f"mean_log_days - ({explained('mean_')}) AS level")
+    (usual,) = levels.selectExpr("sum(level * orders) / sum(orders)").first()
+    own_level = f"coalesce((level - {usual}D) * orders / (orders + {_USUAL_ORDERS}), 0)"
+    prediction = F.expr(f"{usual}D + {own_level} + {explained('')}")
+    predicted = lookup(upcoming, levels, ["state"]).withColumn("prediction", prediction)
+    scale = max(model.summary.rootMeanSquaredError, _LEAST_SPREAD) * math.sqrt(3) / math.pi
     slack = "ln(greatest(promised_days, 0) + 1.5) - prediction"
     risk = f"IF(promised_days IS NULL, {late / known}D, 1 / (1 + exp(({slack}) / {scale}D)))"
-    return model.transform(upcoming).selectExpr("order_id", "late", f"{risk} AS late_probability")
+    return predicted.selectExpr("order_id", "late", f"{risk} AS late_probability")
 
 
 def _features(star: Star) -> DataFrame:
@@ -71,5 +77,5 @@ def _features(star: Star) -> DataFrame:
         "ln(greatest(datediff(order_delivered_customer_date, purchase_date), 0) + 1) AS log_days",
         "concat('state ', coalesce(customer_state, '')) AS state",
         *(f"coalesce({measure}, 0) AS {name}" for name, measure in _MEASURES.items()),
-        *(f"({measure}) IS NULL AS {name}_unknown" for name, measure in _MEASURES.items()),
+        *(f"int(({measure}) IS NULL) AS {name}_unknown" for name, measure in _MEASURES.items()),
     )

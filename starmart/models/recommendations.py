@@ -19,13 +19,15 @@ from starmart.runtime import materialize, reusable, union_all
 # the few steps of a rare product from outweighing general popularity.
 _PRIOR_STEPS = 20
 
+_FIRST_DEPTH = 8
+
 
 def recommend_products(star: Star, cutoff: date, count: int = 10) -> DataFrame:
     """For each customer who bought before ``cutoff``, the ``count`` best products that they have not bought.
 
     A product's score is its share of all purchases plus its strongest link from any product that the
-    customer owns. A customer who owns k products can lose at most k entries of any ranked list, so the
-    first ``count + k`` entries of each list contain the exact result; all products need never be scored.
+    customer owns. Each of these ranked lists is read only as deep as it can still change the customer's result
+    (Fagin, Lotem and Naor, 2003), so that is exact although most products are never scored.
     """
     training = star.purchases.where(f"purchase_date < {sql_date(cutoff)}")
     owned = materialize(
@@ -33,26 +35,38 @@ def recommend_products(star: Star, cutoff: date, count: int = 10) -> DataFrame:
     )
     popular = _by_popularity(owned)
     linked = materialize(_by_link_strength(owned, popular))
+    # A customer who owns k products can lose at most k of the most popular ones.
     depths = reusable(owned.groupBy("customer_sk").agg(F.expr(f"count(*) + {count} AS depth")))
-
-    lengths = linked.groupBy("source").agg(F.expr("count(*) AS length"))
-    sources = owned.selectExpr("customer_sk", "product_sk AS source")
-    lists = reusable(lookup_each(sources, {"customer_sk": depths, "source": lengths}).where("length IS NOT NULL"))
-    from_links = lookup(explode_range(lists, "1", "least(depth, length)", "rank"), linked, ["source", "rank"], "inner")
-    from_popular = lookup(explode_range(depths, "1", "depth", "rank"), popular, ["rank"], "inner")
-
-    offers = union_all(
-        [
-            from_links.selectExpr("customer_sk", "product_sk", "score", "false AS is_owned"),
-            from_popular.selectExpr("customer_sk", "product_sk", "score", "false AS is_owned"),
-            owned.selectExpr("customer_sk", "product_sk", "0D AS score", "true AS is_owned"),
-        ]
-    )
-    best = offers.groupBy("customer_sk", "product_sk").agg(
+    best = lookup(explode_range(depths, "1", "depth", "rank"), popular, ["rank"], "inner")
+
+    # The lists that remain open are read four times as deep each time.
+    lists, read, depth = owned.selectExpr("customer_sk", "product_sk AS source"), 0, _FIRST_DEPTH
+    while True:
+        entries = linked.where(f"rank > {read} AND rank <= {depth}")
+        best = materialize(_best_unowned([best, lookup(lists, entries, ["source"], "inner")], owned, count))
+        lists = materialize(_still_open(lists, linked.where(f"rank = {depth + 1}"), best.where(f"place = {count}")))
+        if lists.isEmpty():
+            return best.select("customer_sk", "place", "product_sk")
+        read, depth = depth, 4 * depth
+
+
+def _best_unowned(offers: list[DataFrame], owned: DataFrame, count: int) -> DataFrame:
+    """Each customer's ``count`` best offers of products that they do not own, with ``score`` and ``place``."""
+    rows = [rows.selectExpr("customer_sk", "product_sk", "score", "false AS is_owned") for rows in offers]
+    rows.append(owned.selectExpr("customer_sk", "product_sk", "0D AS score", "true AS is_owned"))
+    best = union_all(rows).groupBy("customer_sk", "product_sk").agg(
         F.expr("max(score) AS score"), F.expr("bool_or(is_owned) AS is_owned")
     )
     place = "row_number() OVER (PARTITION BY customer_sk ORDER BY score DESC, product_sk) AS place"
-    return best.where("NOT is_owned").selectExpr("customer_sk", place, "product_sk").where(f"place <= {count}")
+    return best.where("NOT is_owned").selectExpr("customer_sk", "product_sk", "score", place).where(f"place <= {count}")
+
+
+def _still_open(lists: DataFrame, next_entries: DataFrame, last_places: DataFrame) -> DataFrame:
+    """The customers' lists whose next entry would beat their last place, or fill one that is free."""
+    heads = next_entries.selectExpr("source", "struct(score, -product_sk AS tie) AS head")
+    bars = last_places.selectExpr("customer_sk", "struct(score, -product_sk AS tie) AS bar")
+    compared = lookup_each(lists, {"source": heads, "customer_sk": bars})
+    return compared.where("head IS NOT NULL AND (bar IS NULL OR head > bar)").select("customer_sk", "source")
 
 
 def _by_popularity(owned: DataFrame) -> DataFrame:

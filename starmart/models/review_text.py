@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,21 +16,17 @@ from starmart.runtime import materialize
 
 _NEUTRAL_SCORE = 3.0
 
-# The models know the most used words, if they stand in three reviews and in one of a thousand.
-_VOCABULARY_SIZE = 2048
-_LEAST_REVIEWS = 3
-_LEAST_SHARE = 0.001
+# Every word takes part, through its hash. That fixes the model's size, however many words there are.
+_WEIGHTS = 1 << 18
 
-# Each word is weighed as if it also stood in this many reviews where it made no difference. The floor
-# keeps the equations solvable for words that always come together.
+# Each word is weighed as if it also stood in this many reviews where it made no difference.
 _NEUTRAL_REVIEWS = 6
-_LEAST_PENALTY = 1e-4
 
 
 def predicted_scores(reviews: DataFrame, cutoff: date) -> DataFrame:
     """Learn scores from the commented reviews created before ``cutoff``; predict all other commented ones.
 
-    The model is a ridge regression on which words the title and the message contain.
+    The model is a ridge regression on which words the title and the message contain, solved by L-BFGS.
     """
     texts = reviews.where(is_provided("review_comment_message")).select(
         "order_id_nk",
@@ -42,20 +38,10 @@ def predicted_scores(reviews: DataFrame, cutoff: date) -> DataFrame:
     training, others = texts.where("is_training"), texts.where("NOT is_training")
 
     count, mean = training.selectExpr("count(*)", "avg(double(review_score))").first()
-    vectorizer = fit_vocabulary(training, count)
-    if vectorizer is None:
+    if count < 2:
         predicted = others.withColumn("prediction", F.lit(mean or _NEUTRAL_SCORE))
     else:
-        penalty = max(_NEUTRAL_REVIEWS / count, _LEAST_PENALTY)
-        regression = LinearRegression(labelCol="review_score", regParam=penalty, standardization=False, solver="normal")
-        predicted = regression.fit(vectorizer.transform(training)).transform(vectorizer.transform(others))
+        hashed = HashingTF(inputCol="words", outputCol="features", numFeatures=_WEIGHTS, binary=True).transform
+        ridge = LinearRegression(labelCol="review_score", regParam=_NEUTRAL_REVIEWS / count, standardization=False)
+        predicted = ridge.setSolver("l-bfgs").setTol(1e-4).fit(hashed(training)).transform(hashed(others))
     return predicted.selectExpr("order_id_nk", "review_score", "least(greatest(prediction, 1), 5) AS predicted_score")
-
-
-def fit_vocabulary(texts: DataFrame, count: int) -> CountVectorizerModel | None:
-    """A vectorizer from ``words`` to ``features``, or None if no word is used often enough."""
-    least = max(_LEAST_REVIEWS, count * _LEAST_SHARE)
-    vectorizer = CountVectorizer(inputCol="words", outputCol="features", vocabSize=_VOCABULARY_SIZE, minDF=least)
-    # Spark leaves the order of equally frequent words open; sorting makes the models repeatable.
-    vocabulary = sorted(vectorizer.fit(texts).vocabulary)
-    return CountVectorizerModel.from_vocabulary(vocabulary, "words", "features") if vocabulary else None

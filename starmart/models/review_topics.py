@@ -1,109 +1,102 @@
-"""The themes of review messages: groups of phrases that share a review more often than by chance.
+"""The themes of review messages, as a mixture of word distributions.
 
-A review has too few words to estimate a mixture of topics from. So themes are learned from how often
-words meet across all reviews, which Spark sums into one matrix whose size only the vocabulary sets.
+A review has too few words to estimate a blend of topics from, so each is taken to have one. The mixture is fitted
+by annealed expectation maximization (Ueda and Nakano, 1998): themes start blurred and part along the strongest
+associations first. The executors do each pass over the sparse rows of reviews and words. Every word takes part,
+through its hash, which fixes the model's size however many words there are.
 """
 
 from __future__ import annotations
 
-import json
+from collections.abc import Iterator
 
 import numpy as np
-from pyspark.ml.feature import Normalizer, StopWordsRemover
-from pyspark.ml.stat import Correlation, Summarizer
-from pyspark.sql import DataFrame
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.ml.feature import StopWordsRemover
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import is_provided, plain_terms, sql_text
-from starmart.models.review_text import fit_vocabulary
 from starmart.runtime import materialize
 
-# Words whose uses overlap this much (as a cosine) are one set phrase, and count once.
-_SAME_PHRASE = 0.7
-
-# How much a phrase's own frequency counts, so that one that meets no other can still form a theme.
-_SELF_AFFINITY = 0.05
-
-_NEGLIGIBLE = 1e-3
-_FACTORING_STEPS = 300
+_SLOTS = 1 << 18
+_SHARPNESS_BY_PASS = np.geomspace(1.6, 4, 20)
 _LABEL_TERMS = 10
 
+# Every topic is taken to use every word this often, so that a rare word follows its company and not its own start.
+_PRIOR_USES = 0.5
+
 
 def main_topics(reviews: DataFrame, topics: int = 6) -> DataFrame:
     """Tag each commented review with its main ``topic``, that topic's leading words and its ``weight``.
 
-    ``weight`` is the topic's share of the review. A message without any known word has no topic.
+    ``weight`` is how likely the review has that topic. A message with nothing but stop words has none.
     """
     stop_words = plain_terms(sql_text(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))))
     words = F.array_except(plain_terms("review_comment_message"), stop_words).alias("words")
-    texts = materialize(reviews.where(is_provided("review_comment_message")).select("order_id_nk", words))
-    vectorizer = fit_vocabulary(texts, texts.count())
-    if vectorizer is None:
-        return _tagged(texts.selectExpr("*", "CAST(array() AS array<int>) AS known"), np.zeros((1, 1)), [""])
-
-    documents, vocabulary = vectorizer.transform(texts), vectorizer.vocabulary
-    meetings = _meetings(documents)
-    uses = np.sqrt(meetings.diagonal())
-    first_word_of_phrase = (meetings / np.outer(uses, uses) > _SAME_PHRASE).argmax(axis=1)
-    phrases, phrase_of, lengths = np.unique(first_word_of_phrase, return_inverse=True, return_counts=True)
-
-    themes = _themes(_affinities(meetings[np.ix_(phrases, phrases)]), topics)[phrase_of]
-    labels = [_label(vocabulary, theme) for theme in themes.T]
-    indexed = documents.withColumn("known", F.unwrap_udt("features")["indices"])
-    return _tagged(indexed, themes / lengths[phrase_of, None], labels)
-
-
-def _meetings(documents: DataFrame) -> np.ndarray:
-    """For every two words, the reviews that hold both. A long review counts for less, since any words meet in it."""
-    scaled = Normalizer(inputCol="features", outputCol="scaled").transform(documents)
-    (moments,) = scaled.select(Summarizer.metrics("count", "mean", "std").summary(F.col("scaled"))).first()
-    correlation = np.nan_to_num(Correlation.corr(scaled, "scaled").first()[0].toArray())
-    count, mean, spread = moments["count"], moments["mean"].toArray(), moments["std"].toArray()
-    return (count - 1) * correlation * np.outer(spread, spread) + count * np.outer(mean, mean)
-
-
-def _affinities(meetings: np.ndarray) -> np.ndarray:
-    """How much more often two phrases meet than their frequencies suggest, in units of the count's noise."""
-    observed = np.maximum(meetings - np.diag(meetings.diagonal()), 0).round(6)
-    excess = np.zeros_like(observed)
-    if observed.any():
-        expected = np.outer(observed.sum(axis=0), observed.sum(axis=0)) / observed.sum()
-        excess = np.maximum(observed - expected, 0) / np.sqrt(expected + expected.mean())
-        excess /= excess.max()
-    return excess + np.diag(np.maximum(excess.max(axis=0), _SELF_AFFINITY * meetings.diagonal() / meetings.max()))
-
-
-def _themes(affinities: np.ndarray, topics: int) -> np.ndarray:
-    """Each phrase's share of each theme, by symmetric non-negative factorization (Ding, He and Simon, 2005).
-
-    Each theme starts from the phrase that the earlier ones explain least, as long as there is one.
-    """
-    factors = np.zeros((len(affinities), 0))
-    for _ in range(topics):
-        unexplained = np.maximum(affinities - factors @ factors.T, 0)
-        if unexplained.max() < _NEGLIGIBLE:
-            break
-        anchor = (unexplained**2).sum(axis=0).argmax()
-        factors = np.column_stack([factors, unexplained[anchor] / np.sqrt(affinities[anchor, anchor])])
-    factors += _NEGLIGIBLE
-    for _ in range(_FACTORING_STEPS):
-        factors *= 0.5 + 0.5 * (affinities @ factors) / (factors @ (factors.T @ factors) + np.finfo(float).eps)
-    return factors**2 / (factors**2).sum(axis=0)
-
-
-def _label(vocabulary: list[str], strengths: np.ndarray) -> str:
-    leading = (-strengths).argsort(kind="stable")[:_LABEL_TERMS]
-    return " ".join(vocabulary[word] for word in leading if strengths[word] > _NEGLIGIBLE * strengths.max())
-
-
-def _tagged(documents: DataFrame, strengths: np.ndarray, labels: list[str]) -> DataFrame:
-    """Sum the ``strengths`` of each review's ``known`` words, and name the strongest topic."""
-    table = F.from_json(F.lit(json.dumps(strengths.round(9).tolist())), "array<array<double>>")
-    nothing = F.array_repeat(F.lit(0.0), len(labels))
-    mix = F.aggregate("known", nothing, lambda so_far, word: F.zip_with(so_far, table[word], lambda a, b: a + b))
-    strongest = documents.select("order_id_nk", mix.alias("mix")).selectExpr(
-        "order_id_nk",
-        "int(array_position(mix, nullif(array_max(mix), 0))) - 1 AS topic",
-        "try_divide(array_max(mix), aggregate(mix, 0D, (a, b) -> a + b)) AS weight",
-    )
-    return strongest.select("order_id_nk", "topic", F.get(F.lit(labels), "topic").alias("topic_terms"), "weight")
+    texts = reviews.where(is_provided("review_comment_message")).select("order_id_nk", words)
+    texts = materialize(texts.withColumn("slots", F.transform("words", _slot)))
+    vocabulary = _most_used_word_by_slot(texts)
+    slots = vocabulary["slot"].to_numpy()
+
+    shares = np.sqrt(np.random.default_rng(0).random((len(slots), topics)))
+    for sharpness in _SHARPNESS_BY_PASS if len(slots) else ():
+        uses = _uses_by_topic(texts, slots, sharpness * np.log(shares)) + _PRIOR_USES
+        shares = uses / uses.sum(axis=0)
+    labels = [_label(vocabulary["word"], excess) for excess in (shares - shares.mean(axis=1, keepdims=True)).T]
+    evidence = _SHARPNESS_BY_PASS[-1] * np.log(shares)
+
+    @F.arrow_udf("topic int, weight double")
+    def likeliest(own_slots: pa.Array) -> pa.Array:
+        chances, _, _, sizes = _topic_chances(own_slots, slots, evidence)
+        best = [pa.array(chances.argmax(axis=1), pa.int32()), pa.array(chances.max(axis=1))]
+        return pa.StructArray.from_arrays(best, ["topic", "weight"], mask=pa.array(sizes == 0))
+
+    tagged = texts.select("order_id_nk", likeliest("slots").alias("best")).select("order_id_nk", "best.*")
+    return tagged.select("order_id_nk", "topic", F.get(F.lit(labels), "topic").alias("topic_terms"), "weight")
+
+
+def _slot(word: Column) -> Column:
+    return F.pmod(F.hash(word), _SLOTS)
+
+
+def _most_used_word_by_slot(texts: DataFrame) -> pa.Table:
+    counts = texts.select(F.explode("words").alias("word")).groupBy("word").count()
+    named = counts.groupBy(_slot(F.col("word")).alias("slot")).agg(F.expr("max(struct(count, word)).word AS word"))
+    return named.toArrow().sort_by("slot")
+
+
+def _topic_chances(reviews: pa.Array, slots: np.ndarray, evidence: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Each review's chance of each topic from its words' mean ``evidence``; then its sparse rows and their number."""
+    sizes, owners = pc.list_value_length(reviews).to_numpy(), pc.list_parent_indices(reviews).to_numpy()
+    words = np.searchsorted(slots, reviews.flatten().to_numpy())
+    scores = _sums(owners, evidence[words], len(sizes)) / np.maximum(sizes, 1)[:, None]
+    odds = np.exp(scores - scores.max(axis=1, keepdims=True))
+    return (odds / odds.sum(axis=1, keepdims=True)).round(9), owners, words, sizes
+
+
+def _uses_by_topic(texts: DataFrame, slots: np.ndarray, evidence: np.ndarray) -> np.ndarray:
+    """How much each word is used under each topic. A review counts once, however many words it has."""
+    names = [f"topic_{number}" for number in range(evidence.shape[1])]
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        uses = np.zeros_like(evidence)
+        for batch in batches:
+            chances, owners, words, sizes = _topic_chances(batch["slots"], slots, evidence)
+            uses += _sums(words, chances[owners] / sizes[owners, None], len(slots))
+        used = uses.any(axis=1)
+        yield pa.record_batch([slots[used], *uses[used].T], ["slot", *names])
+
+    parts = texts.select("slots").mapInArrow(partial_sums, ", ".join(["slot int", *(f"{name} double" for name in names)]))
+    return np.column_stack(parts.groupBy("slot").sum(*names).toArrow().sort_by("slot").columns[1:])
+
+
+def _sums(groups: np.ndarray, rows: np.ndarray, count: int) -> np.ndarray:
+    return np.column_stack([np.bincount(groups, column, count) for column in rows.T])
+
+
+def _label(words: pa.ChunkedArray, excess: np.ndarray) -> str:
+    """The words that a topic uses most beyond the topics' mean."""
+    leading = (-excess).argsort(kind="stable")[:_LABEL_TERMS]
+    return " ".join(words.take(leading[excess[leading].round(9) >= 0]).to_pylist())

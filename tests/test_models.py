@@ -5,13 +5,14 @@ from __future__ import annotations
 from collections import Counter, defaultdict
 from datetime import date, timedelta
 from decimal import Decimal
+from itertools import islice, permutations
 
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from starmart.catalog import plain_sql
-from starmart.models import queries
+from starmart.models import queries, recommendations
 from starmart.models.demand import demand_forecast, forecast_daily_counts
 from starmart.models.freight import freight_tariffs
 from starmart.models.late_delivery import late_delivery_risk
@@ -66,6 +67,23 @@ def test_the_risk_is_one_constant_without_both_outcomes(spark):
     assert 0 < first == second < 1
 
 
+def test_each_of_very_many_states_has_its_own_risk(spark):
+    customers = [{"customer_sk": state, "customer_state": f"s{state}"} for state in range(600)]
+    orders = [
+        {
+            "order_id": f"{state % 2}",
+            "customer_sk": state,
+            "order_purchase_timestamp": bought,
+            "order_estimated_delivery_date": bought + timedelta(days=10),
+            "order_delivered_customer_date": bought + timedelta(days=(3, 25)[state % 2] + number % 3),
+        }
+        for state in range(600)
+        for number, bought in enumerate([at("2017-01-01")] * 8 + [at("2018-01-01")])
+    ]
+    risks = late_delivery_risk(star_of(spark, orders, customers), HOLDOUT_START)
+    assert_rows(risks.selectExpr("order_id", "late_probability > 0.5").distinct(), [("0", False), ("1", True)])
+
+
 def test_tariffs_equal_least_squares_solved_directly(spark, data_dir):
     parcels = defaultdict(list)
     sizes = ("freight_value", "weight_g", "length_cm", "height_cm", "width_cm")
@@ -102,6 +120,33 @@ def test_texts_predict_scores_better_than_the_mean_does(spark, data_dir):
     assert np.linalg.norm(actual - guessed) <= 0.9 * np.linalg.norm(actual - mean)
 
 
+def made_up_words(count: int) -> list[str]:
+    return ["zz" + "".join(letters) for letters in islice(permutations("bcdfghjklmnpqrstvwx", 3), count)]
+
+
+def test_every_word_of_a_large_vocabulary_tells_its_score(spark):
+    reviews = [
+        {"review_comment_message": word, "review_score": Decimal(number % 5 + 1), "review_creation_date": day}
+        for number, word in enumerate(made_up_words(3000))
+        for day in [date(2017, 1, 1)] * 20 + [date(2018, 1, 1)]
+    ]
+    predicted = predicted_scores(frame(spark, DIM_REVIEW, reviews), HOLDOUT_START)
+    errors = predicted.selectExpr("sum(pow(review_score - predicted_score, 2))", "sum(pow(review_score - 3, 2))").first()
+    assert np.sqrt(errors[0] / errors[1]) <= 0.4
+
+
+def test_rare_words_of_a_large_vocabulary_lead_to_their_theme(spark):
+    themes = {word: ("atraso", "defeito")[number % 2] for number, word in enumerate(made_up_words(3000))}
+    reviews = [
+        {"order_id_nk": theme, "review_comment_message": message}
+        for word, theme in themes.items()
+        for message in (word, f"{theme} {word}")
+    ]
+    tagged = tuples(main_topics(frame(spark, DIM_REVIEW, reviews), topics=2).groupBy("order_id_nk", "topic").count())
+    leading = sorted(tagged, key=lambda row: -row[2])[:2]
+    assert {topic for _, topic, _ in leading} == {0, 1} and sum(count for *_, count in leading) >= 0.99 * len(reviews)
+
+
 def test_without_training_rows_every_text_scores_three(spark):
     reviews = frame(spark, DIM_REVIEW, [{"order_id_nk": "o1", "review_comment_message": "bom"}])
     assert tuples(predicted_scores(reviews, HOLDOUT_START)) == [("o1", None, 3.0)]
@@ -190,6 +235,27 @@ def test_a_customer_who_owns_nearly_everything_is_offered_the_rest(spark, as_if_
     assert offers[:2] == [(1, 60), (1, 61)] and len(offers) == 12
 
 
+def test_lists_are_read_only_as_deep_as_they_matter_even_for_a_very_heavy_customer(spark, monkeypatch):
+    chance = np.random.default_rng(8)
+    baskets = [range(150), *(chance.choice(200, 40, replace=False).tolist() for _ in range(300))]
+    orders = [
+        {"customer_sk": buyer, "product_sk": item, "order_purchase_timestamp": at("2017-01-01") + timedelta(days=day)}
+        for buyer, items in enumerate(baskets)
+        for day, item in enumerate(items)
+    ]
+    star, best_unowned, results, offers = star_of(spark, orders), recommendations._best_unowned, [], Counter()
+
+    def counting(candidates, *others):
+        offers[len(results)] += candidates[-1].where("customer_sk = 0").count()
+        return best_unowned(candidates, *others)
+
+    monkeypatch.setattr(recommendations, "_best_unowned", counting)
+    for first_depth in (1, 200):
+        monkeypatch.setattr(recommendations, "_FIRST_DEPTH", first_depth)
+        results.append(tuples(recommend_products(star, HOLDOUT_START)))
+    assert results[0] == results[1] and offers[0] < offers[1] / 10
+
+
 def assert_beats_repeating_the_last_week(rows: list[tuple], sold: Counter) -> None:
     start = max(day for _, day in sold) - timedelta(days=27)
     categories = {category for category, day in sold if day < start}
