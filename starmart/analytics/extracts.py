@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -10,10 +9,10 @@ from pyspark.sql import functions as F
 
 from starmart.functions.times import year_month
 from starmart.operators.skew import hot_keys
-from starmart.operators.star import Star
+from starmart.operators.star import REVIEW_PIECE, Star
 from starmart.runtime import concurrently
 from starmart.sources.store import Store
-from starmart.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_REVIEW, DIMENSIONS, FACT_ORDERS, TableSpec
+from starmart.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_REVIEW, DIMENSIONS, FACT_ORDERS, PURCHASE_MONTH
 
 WIDE_ORDERS = "orders_wide"
 
@@ -27,33 +26,26 @@ def wide_orders(star: Star) -> DataFrame:
 
 def export_wide_orders(star: Star, mart: Store) -> DataFrame:
     """Replace the wide table, stored as one folder per purchase month; returns it as written."""
-    wide = wide_orders(star)
-    # Rebalancing gives each month few files of even size, and splits a month that is too large for one task.
-    export = mart.write(WIDE_ORDERS, wide.hint("rebalance", "purchase_month"), partition_by="purchase_month")
-    mart.publish({WIDE_ORDERS: export})
-    return export.read(mart.spark).selectExpr(*wide.columns)
+    mart.publish({WIDE_ORDERS: mart.write_parts(WIDE_ORDERS, wide_orders(star), PURCHASE_MONTH)})
+    return mart.read(WIDE_ORDERS)
 
 
-def bucket_star(star: Star, location: str, prefix: str, buckets: int) -> Star:
-    """Store the fact and the reviews as new catalog tables ``<prefix>_<table>``, bucketed alike by ``review_sk``.
+def bucket_star(star: Star, target: Store, buckets: int) -> None:
+    """Replace the star in ``target`` by a copy whose fact and reviews are bucketed alike.
 
-    Reviews are as many as orders, so their join is the star's most expensive one. Over the returned
-    star, and in any SQL over the two tables, it needs no shuffle.
+    Reviews are as many as orders, so their join is the star's most expensive one. Over the copy it needs no
+    shuffle. The orders of a hot review are dealt into pieces, which fall into different buckets, and each piece
+    has its own copy of the review.
     """
-    spark, key = star.orders.sparkSession, DIM_REVIEW.surrogate_key
-
-    def bucketed(spec: TableSpec) -> DataFrame:
-        name, folder = f"{prefix}_{spec.name}", f"{location}/{spec.name}/{uuid.uuid4().hex}"
-        rows = star.table(spec)
-        # A hot key's rows stay in the tasks that read them, each of which adds a file to the key's bucket.
-        is_hot = hot_keys(rows, [key]).is_hot()
-        gathered = rows.where(~is_hot).repartition(buckets, key).unionByName(rows.where(is_hot))
-        gathered.write.bucketBy(buckets, key).sortBy(key).saveAsTable(name, "parquet", path=folder)
-        return spark.table(name)
-
-    specs = (FACT_ORDERS, DIM_REVIEW)
-    stored = dict(zip(specs, concurrently(spark, [partial(bucketed, spec) for spec in specs])))
-    return Star(lambda spec: stored[spec] if spec in stored else star.table(spec))
+    key = [DIM_REVIEW.surrogate_key, REVIEW_PIECE]
+    pieces = hot_keys(star.orders, key[:1]).piece_count()
+    bucketed = {
+        FACT_ORDERS.name: star.dated_orders.withColumn(REVIEW_PIECE, F.pmod(F.hash(FACT_ORDERS.surrogate_key), pieces)),
+        DIM_REVIEW.name: star.reviews.withColumn(REVIEW_PIECE, F.explode(F.sequence(F.lit(0), pieces - 1))),
+    }
+    writes = [partial(target.write_buckets, name, rows, key, buckets) for name, rows in bucketed.items()]
+    others = target.write_tables({spec: star.table(spec) for spec in (DIM_CUSTOMER, DIM_PRODUCT)})
+    target.publish(others | dict(zip(bucketed, concurrently(target.spark, writes))))
 
 
 def sample_star(star: Star, target: Store, rate: float = 0.1, seed: int = 42) -> Star:
@@ -62,7 +54,7 @@ def sample_star(star: Star, target: Store, rate: float = 0.1, seed: int = 42) ->
     A hash of the seed and the customer decides, so the choice is the same however the fact is stored.
     """
     draw = F.expr(f"shiftrightunsigned(xxhash64({seed}L, customer_sk), 11) / {2**53}")
-    fact = target.write(FACT_ORDERS.name, star.orders.where(draw < rate))
+    fact = target.write_table(FACT_ORDERS, star.orders.where(draw < rate))
     orders = fact.read(target.spark)
     members = {
         spec.name: star.table(spec).join(orders.select(spec.surrogate_key).distinct(), spec.surrogate_key, "left_semi")

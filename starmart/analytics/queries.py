@@ -5,12 +5,10 @@ Those that store their result write under ``output``, by default a new place in
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.analytics import baskets, cities, customers, delivery, extracts, products, reviews, sales, sketches
-from starmart.operators.star import Star, star_query
+from starmart.operators.star import BUCKETED, Star, star_query
 from starmart.runtime import new_folder, shuffle_partitions
 from starmart.sources.exports import read_export
 from starmart.sources.store import Store
@@ -108,9 +106,13 @@ def star_wide_export(spark: SparkSession, data_dir: str, output: str | None = No
 
 
 def star_bucketed_export(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
-    """Store orders and reviews so that they join without a shuffle; returns scores by status from that join."""
-    location, prefix = output or new_folder(spark, "bucketed"), f"star_{uuid.uuid4().hex[:12]}"
-    star = extracts.bucket_star(Star.open(spark, data_dir), location, prefix, shuffle_partitions(spark))
+    """Store a copy of the star whose orders and reviews join without a shuffle; returns scores by status from it.
+
+    Any later session can give ``output`` as the data folder of a query over the star.
+    """
+    folder = output or new_folder(spark, "star")
+    extracts.bucket_star(Star.open(spark, data_dir), Store(spark, f"{folder}/{BUCKETED}"), shuffle_partitions(spark))
+    star = Star.open(spark, folder)
     return star_query(star, ["order_status"], ["order_count", "scored_orders", "mean_score"])
 
 

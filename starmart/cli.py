@@ -21,7 +21,7 @@ from starmart.catalog import named_queries
 from starmart.operators.constraints import ConstraintViolation, key_statistics
 from starmart.operators.pages import IncompletePull
 from starmart.plans.bronze import load_bronze, load_record_files
-from starmart.plans.database import export_warehouse, import_bronze
+from starmart.plans.database import export_warehouse, import_bronze, read_layer, reload_database_silver
 from starmart.plans.gold import load_gold, load_gold_strict, quarantine_report
 from starmart.plans.silver import load_silver
 from starmart.plans.warehouse import Reload, Warehouse
@@ -63,17 +63,24 @@ def bronze(options: Namespace) -> None:
 
 
 def silver(options: Namespace) -> None:
-    """Replace the four silver tables from bronze."""
+    """Replace the four silver tables from bronze, in a warehouse or in a database."""
+    if options.jdbc_url:
+        reload_database_silver(_database(build_session(), options), options.latest_only)
+        return
     warehouse = _warehouse(options)
     load_silver(warehouse.bronze.read(BRONZE_ORDERS.name), warehouse.silver, options.latest_only)
     key_statistics(warehouse.silver.read_together(SILVER_TABLES)).show(truncate=False)
 
 
 def gold(options: Namespace) -> None:
-    """Replace the star from silver."""
+    """Replace the star from the warehouse's silver tables, or from those of a database."""
     warehouse = _warehouse(options)
     load = load_gold_strict if options.strict else load_gold
-    load(warehouse.silver.read_together(SILVER_TABLES), warehouse.gold, options.run_time)
+    if options.jdbc_url:
+        tables = read_layer(_database(warehouse.spark, options), "silver")
+    else:
+        tables = warehouse.silver.read_together(SILVER_TABLES)
+    load(tables, warehouse.gold, options.run_time)
     quarantine_report(warehouse.gold).show(truncate=False)
 
 
@@ -140,10 +147,15 @@ def _parser() -> ArgumentParser:
     source.add_argument("--api", help=api_help)
     source.add_argument("--records", help="a Parquet path of raw order records")
     source.add_argument("--jdbc-url", help="a database that holds a bronze table")
-    own.add_argument("--split-by", help="an integer column to read that table in parallel by, if it has no row_id")
+    own.add_argument("--split-by", nargs="+", default=(), help="the columns to read that table in parallel by")
+
+    place = command(silver, _latest_only_option, _database_options).add_mutually_exclusive_group(required=True)
+    place.add_argument("--warehouse", help="the warehouse's root folder")
+    place.add_argument("--jdbc-url", help="a database that holds a bronze table and is to hold silver")
+
+    own = command(gold, _warehouse_option, _run_time_option, _strict_option, _database_options)
+    own.add_argument("--jdbc-url", help="a database that holds the silver tables")
 
-    command(silver, _warehouse_option, _latest_only_option)
-    command(gold, _warehouse_option, _run_time_option, _strict_option)
     command(export, _warehouse_option, _database_options).add_argument("--jdbc-url", required=True)
     command(sql, _warehouse_option, _save_option).add_argument("statement")
 

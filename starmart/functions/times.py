@@ -61,6 +61,11 @@ def year_month(column: str) -> Column:
     return F.expr(f"substring_index(CAST(to_date({column}) AS string), '-', 2)")
 
 
+def date_key(column: str) -> Column:
+    """A date or time as the number ``yyyyMMdd``, the key of its day in the date dimension."""
+    return F.expr(f"year({column}) * 10000L + month({column}) * 100 + day({column})")
+
+
 def seconds_between(start: str, end: str) -> Column:
     """Whole seconds on the clock from ``start`` to ``end``, truncated toward zero."""
     return F.expr(f"CAST({end} - {start} AS bigint)")

@@ -5,22 +5,22 @@ from __future__ import annotations
 from datetime import datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from starmart.functions.times import wall_clock
 from starmart.operators.columns import column_defaults, exclude_status
 from starmart.operators.constraints import NULL_KEY, REPEATED_KEY, check_unique, enforce, in_table, missing_keys
 from starmart.operators.joins import lookup
-from starmart.operators.keys import next_key, surrogate_keys
+from starmart.operators.keys import surrogate_keys
 from starmart.operators.rows import greatest_per_key
-from starmart.operators.scd import ReplaceRule, changed_members, scd1_upsert, scd2_history, scd2_merge, when_different
+from starmart.operators.scd import ReplaceRule, changed_members, scd1_rows, scd2_history, scd2_merge, when_different
 from starmart.operators.star import Star
 from starmart.operators.windows import with_group_aggregates
 from starmart.plans.gold import conform
-from starmart.plans.publishing import publish_checked, quarantine_of, quarantined
+from starmart.plans.publishing import checked_change, publish_checked, quarantine_of, quarantined, standing_table
 from starmart.plans.silver import entity_columns, silver_table
-from starmart.runtime import is_small, materialize, reusable, union_all
-from starmart.sources.store import Store, StoredTable, Written
+from starmart.runtime import materialize, reusable, union_all
+from starmart.sources.store import Store, Written
+from starmart.sources.stored_table import StoredTable
 from starmart.tables import (
     DIM_CUSTOMER,
     DIM_PRODUCT,
@@ -37,10 +37,6 @@ from starmart.tables import (
 CUSTOMER_HISTORY = "dim_customer_history"
 PRODUCT_HISTORY = "dim_product_history"
 
-# The last folder takes all greater keys, which bounds the number of folders even if keys are sparse.
-KEYS_PER_FOLDER = 10_000_000
-_LAST_FOLDER = 9_999
-
 # Which of an order's reviews counts: that of the latest load, then the one answered last, and so on.
 _REVIEW_PRECEDENCE = (
     STAMP,
@@ -70,37 +66,28 @@ def latest_members(observed: DataFrame, spec: TableSpec) -> DataFrame:
 
 
 def write_upsert(gold: Store, spec: TableSpec, incoming: DataFrame, replaces: ReplaceRule = when_different) -> Written:
-    """Write the dimension with ``incoming`` (one row per member) merged in, and the list of changes."""
-    standing = gold.release().tables[spec.name]
-    changes = gold.write(changes_of(spec), changed_members(standing.read(gold.spark), incoming, spec, replaces))
-    return {changes_of(spec): changes, spec.name: _rewrite_key_ranges(gold, standing, spec, changes.read(gold.spark))}
-
-
-def _rewrite_key_ranges(gold: Store, standing: StoredTable, spec: TableSpec, changes: DataFrame) -> StoredTable:
-    """Write a dimension with a folder per range of surrogate keys. Ranges without a change keep their files."""
-    key = spec.surrogate_key
-    first_key = next_key(key, standing.read(gold.spark))
-    number = f"coalesce({key}, {first_key}) div {KEYS_PER_FOLDER}"
-    key_range = F.expr(f"string(least(greatest({number}, 0), {_LAST_FOLDER}))")
-    touched = [row[0] for row in changes.select(key_range).distinct().collect()]
-    if not touched:
-        return standing
-    affected, unaffected = standing.separate(touched)
-    merged = scd1_upsert(affected.read(gold.spark), changes, spec, first_key)
-    in_ranges = merged if is_small(merged) else merged.repartitionByRange(key)
-    return unaffected.extended(gold.write_parts(spec.name, in_ranges, key_range, cluster=False))
+    """Write and check the delta that merges ``incoming`` (one row per member) in, and the list of changes."""
+    spark, standing = gold.spark, standing_table(gold, spec)
+    changes = gold.write(changes_of(spec), changed_members(standing.read(spark), incoming, spec, replaces))
+    if changes.read(spark).isEmpty():
+        return {changes_of(spec): changes, spec.name: standing}
+    rows = materialize(scd1_rows(changes.read(spark), spec, standing.greatest[spec.surrogate_key] + 1))
+    merged = gold.write_delta(spec.name, standing, rows, [spec.surrogate_key])
+    return {changes_of(spec): changes, spec.name: checked_change(standing, merged, spec, rows)}
 
 
 def write_append(
-    gold: Store, standing: StoredTable, spec: TableSpec, members: DataFrame, first_key: int, run_time: datetime
+    gold: Store, spec: TableSpec, members: DataFrame, run_time: datetime, greatest_in_use: int = 0
 ) -> StoredTable:
-    """Write new members next to the ``standing`` ones, which are not rewritten.
+    """Write and check new members next to the standing ones, which are not rewritten.
 
-    Columns are matched by name. The surrogate key counts from ``first_key``, and an omitted load
-    stamp defaults to the run time.
+    Columns are matched by name. The surrogate key counts on from the dimension's greatest or from
+    ``greatest_in_use``, and an omitted load stamp defaults to the run time.
     """
-    keyed = surrogate_keys(members, [spec.natural_key], spec.surrogate_key, first_key)
-    return standing.extended(gold.write(spec.name, column_defaults(keyed, spec, {STAMP: wall_clock(run_time)})))
+    standing, key = standing_table(gold, spec), spec.surrogate_key
+    keyed = surrogate_keys(members, [spec.natural_key], key, max(standing.greatest[key], greatest_in_use) + 1)
+    added = gold.write(spec.name, column_defaults(keyed, spec, {STAMP: wall_clock(run_time)}))
+    return checked_change(standing, standing.extended(added), spec, added.read(gold.spark))
 
 
 def with_last_action(gold: Store, spec: TableSpec, *attached: str, otherwise: str = "unchanged") -> DataFrame:
@@ -115,20 +102,18 @@ def merge_customers(staged: DataFrame, gold: Store) -> None:
     """Overwrite each customer's address by the latest staged one. Rows without an id are quarantined."""
     anonymous = staged.where("customer_id IS NULL").selectExpr("*", f"'{NULL_KEY}' AS reason")
     written = gold.write_all({quarantine_of(DIM_CUSTOMER): quarantined(anonymous, DIM_CUSTOMER)})
-    written |= write_upsert(gold, DIM_CUSTOMER, latest_members(staged, DIM_CUSTOMER))
-    publish_checked(gold, written, [DIM_CUSTOMER])
+    gold.publish(written | write_upsert(gold, DIM_CUSTOMER, latest_members(staged, DIM_CUSTOMER)))
 
 
 def merge_reviews(bronze: DataFrame, gold: Store) -> None:
     """Add the reviews of new orders, and overwrite those that were given or changed late."""
     latest = greatest_per_key(observed_members(bronze, DIM_REVIEW), [DIM_REVIEW.natural_key], _REVIEW_PRECEDENCE)
-    publish_checked(gold, write_upsert(gold, DIM_REVIEW, latest), [DIM_REVIEW])
+    gold.publish(write_upsert(gold, DIM_REVIEW, latest))
 
 
 def append_products(bronze: DataFrame, gold: Store, run_time: datetime) -> None:
     """Add the products that the dimension lacks. New products with conflicting attributes are quarantined."""
-    standing = gold.release().tables[DIM_PRODUCT.name]
-    dimension = standing.read(gold.spark)
+    dimension = gold.read(DIM_PRODUCT.name)
     products = reusable(silver_table(bronze.where("product_id IS NOT NULL"), SILVER_PRODUCTS))
     unknown = materialize(lookup(products, dimension.selectExpr("product_id"), ["product_id"], "left_anti"))
     screened = with_group_aggregates(unknown, ["product_id"], versions="count(*)").selectExpr(
@@ -136,10 +121,8 @@ def append_products(bronze: DataFrame, gold: Store, run_time: datetime) -> None:
     )
 
     members = conform(screened.where("reason IS NULL").drop("reason"), DIM_PRODUCT)
-    first_key = next_key(DIM_PRODUCT.surrogate_key, dimension)
     written = gold.write_all({quarantine_of(DIM_PRODUCT): quarantined(screened, DIM_PRODUCT)})
-    written[DIM_PRODUCT.name] = write_append(gold, standing, DIM_PRODUCT, members, first_key, run_time)
-    publish_checked(gold, written, [DIM_PRODUCT])
+    gold.publish(written | {DIM_PRODUCT.name: write_append(gold, DIM_PRODUCT, members, run_time)})
 
 
 def add_placeholder_members(gold: Store, run_time: datetime) -> DataFrame:

@@ -8,21 +8,24 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.times import year_month
 from starmart.incremental.dimensions import changes_of, latest_members, observed_members, write_append
-from starmart.operators.constraints import check_foreign_key, check_not_null, check_unique, enforce, in_table
+from starmart.operators.columns import with_purchase_calendar
+from starmart.operators.constraints import check_foreign_key, enforce, in_table
 from starmart.operators.joins import lookup, narrowed
-from starmart.operators.keys import lookup_keys, next_key, surrogate_keys
-from starmart.plans.gold import Tables, conform, write_fact_rows
-from starmart.plans.publishing import quarantine_of, quarantined, read_written
+from starmart.operators.keys import lookup_keys, surrogate_keys
+from starmart.plans.dates import write_dates
+from starmart.plans.gold import Tables, conform
+from starmart.plans.publishing import checked_change, quarantine_of, quarantined, read_written, standing_table
 from starmart.runtime import concurrently, materialize, reusable, union_all
-from starmart.sources.store import Store, StoredTable
+from starmart.sources.store import Store
+from starmart.sources.stored_table import StoredTable
 from starmart.tables import (
     BRONZE_ORDERS,
+    DIM_DATE,
     DIM_REVIEW,
     DIMENSIONS,
     FACT_ORDERS,
-    PURCHASED,
+    PURCHASE_MONTH,
     SILVER_ORDERS,
     STAMP,
     UNAVAILABLE,
@@ -37,13 +40,12 @@ def merge_orders(bronze: DataFrame, gold: Store, run_time: datetime) -> None:
     are quarantined and change nothing. Members that the dimensions lack are appended first. Rows keep
     bronze's stamp, so merging them again stores the same values.
     """
-    spark, standing = gold.spark, gold.release().tables
-    fact = standing[FACT_ORDERS.name].read(spark)
+    spark, standing = gold.spark, standing_table(gold, FACT_ORDERS)
     usable = bronze.where("order_id IS NOT NULL AND order_status IS NOT NULL")
     latest = materialize(latest_orders(conform(usable, FACT_ORDERS)))
     accepted = latest.where("reason IS NULL")
 
-    appends = [partial(_add_members, gold, standing[spec.name], spec, accepted, fact, run_time) for spec in DIMENSIONS]
+    appends = [partial(_add_members, gold, spec, accepted, standing, run_time) for spec in DIMENSIONS]
     written = {spec.name: table for spec, table in zip(DIMENSIONS, concurrently(spark, appends))}
     dimensions = read_written(spark, written, DIMENSIONS)
 
@@ -52,13 +54,18 @@ def merge_orders(bronze: DataFrame, gold: Store, run_time: datetime) -> None:
     written |= gold.write_all(
         {
             quarantine_of(FACT_ORDERS): quarantined(rejected.selectExpr(*SILVER_ORDERS.columns, "reason"), FACT_ORDERS),
-            changes_of(FACT_ORDERS): _changes(accepted, fact, dimensions),
+            changes_of(FACT_ORDERS): _changes(accepted, standing.read(spark), dimensions),
         }
     )
     changes = written[changes_of(FACT_ORDERS)].read(spark)
-    written[FACT_ORDERS.name] = _rewrite_months(gold, standing[FACT_ORDERS.name], changes)
-
-    _validate(written[FACT_ORDERS.name].read(spark), changes.where("action != 'deleted'"), dimensions)
+    merged = materialize(_keyed(changes, standing.greatest[FACT_ORDERS.surrogate_key] + 1))
+    # Only the merged rows' links are checked: older ones are not this job's doing.
+    links = (check_foreign_key(merged, rows, spec.surrogate_key) for spec, rows in dimensions.items())
+    enforce(in_table(FACT_ORDERS.name, *links))
+    rewritten = _rewrite_months(gold, standing, changes.where("action != 'inserted'"), merged)
+    written[FACT_ORDERS.name] = checked_change(standing, rewritten, FACT_ORDERS, merged)
+    if DIM_DATE.name in gold.release().tables:
+        written |= write_dates(gold, with_purchase_calendar(merged), gold.read(DIM_DATE.name))
     gold.publish(written)
 
 
@@ -83,21 +90,18 @@ def latest_orders(rows: DataFrame) -> DataFrame:
     return extremes.selectExpr("order_id", "greatest.own.*", "greatest.members.*", f"greatest.{STAMP}", reason)
 
 
-def _add_members(
-    gold: Store, standing: StoredTable, spec: TableSpec, orders: DataFrame, fact: DataFrame, run_time: datetime
-) -> StoredTable:
-    dimension = standing.read(gold.spark)
+def _add_members(gold: Store, spec: TableSpec, orders: DataFrame, fact: StoredTable, run_time: datetime) -> StoredTable:
+    dimension = gold.read(spec.name)
     observed = observed_members(orders, spec)
     members = observed if spec is DIM_REVIEW else latest_members(observed, spec)
     unknown = members.join(narrowed(dimension, members, [spec.natural_key]), spec.natural_key, "left_anti")
     # A fact row may hold a key that the dimension lacks, and must not come to point at a stranger.
-    first_key = next_key(spec.surrogate_key, dimension, fact)
-    return write_append(gold, standing, spec, reusable(unknown), first_key, run_time)
+    return write_append(gold, spec, reusable(unknown), run_time, greatest_in_use=fact.greatest[spec.surrogate_key])
 
 
 def _changes(orders: DataFrame, fact: DataFrame, dimensions: Tables) -> DataFrame:
     """The new fact rows with their ``action``, and the key and month of the rows that they displace."""
-    displaced = fact.select("order_id", "order_sk", year_month(PURCHASED).alias("earlier_month"))
+    displaced = fact.select("order_id", "order_sk", F.col(PURCHASE_MONTH).alias("earlier_month"))
     paired = lookup_keys(orders, dimensions).join(narrowed(displaced, orders, ["order_id"]), "order_id", "left")
     return paired.where(f"order_sk IS NOT NULL OR order_status != '{UNAVAILABLE}'").selectExpr(
         *FACT_ORDERS.columns,
@@ -110,25 +114,15 @@ def _changes(orders: DataFrame, fact: DataFrame, dimensions: Tables) -> DataFram
     )
 
 
-def _rewrite_months(gold: Store, standing: StoredTable, changes: DataFrame) -> StoredTable:
+def _keyed(changes: DataFrame, first_key: int) -> DataFrame:
+    """The rows that enter the fact: replacements under their old keys, and new orders from ``first_key`` on."""
+    inserted = surrogate_keys(changes.where("action = 'inserted'"), ["order_id"], "order_sk", first_key)
+    return union_all(part.selectExpr(*FACT_ORDERS.columns) for part in (changes.where("action = 'replaced'"), inserted))
+
+
+def _rewrite_months(gold: Store, standing: StoredTable, displacing: DataFrame, merged: DataFrame) -> StoredTable:
     """Write the fact by purchase month. Months that lose no row keep their files, and only gain new ones."""
-    spark = gold.spark
-    displacing = changes.where("action != 'inserted'")
     months = [row.earlier_month for row in displacing.select("earlier_month").distinct().collect()]
     affected, unaffected = standing.separate(months)
-
-    first_key = next_key("order_sk", standing.read(spark))
-    parts = (
-        affected.read(spark).join(displacing, "order_sk", "left_anti"),
-        changes.where("action = 'replaced'"),
-        surrogate_keys(changes.where("action = 'inserted'"), ["order_id"], "order_sk", first_key),
-    )
-    rows = union_all(part.selectExpr(*FACT_ORDERS.columns) for part in parts)
-    return unaffected.extended(write_fact_rows(rows, gold, in_time_order=False))
-
-
-def _validate(fact: DataFrame, merged: DataFrame, dimensions: Tables) -> None:
-    """Check the whole fact's own keys, but only the merged rows' links: older ones are not this job's doing."""
-    links = [check_foreign_key(merged, rows, spec.surrogate_key) for spec, rows in dimensions.items()]
-    own_keys = check_unique(fact, FACT_ORDERS.keys, primary=True)
-    enforce(in_table(FACT_ORDERS.name, own_keys, check_not_null(merged, FACT_ORDERS.foreign_keys), *links))
+    staying = affected.read(gold.spark).join(displacing, "order_sk", "left_anti").selectExpr(*FACT_ORDERS.columns)
+    return unaffected.extended(gold.write_table(FACT_ORDERS, staying.union(merged)))

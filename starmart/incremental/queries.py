@@ -12,12 +12,14 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.incremental import arrivals, dimensions
+from starmart.incremental.erasure import PERSONAL_TABLES, erase_customers
 from starmart.incremental.fact import merge_orders
-from starmart.incremental.summary import MONTHLY_SUMMARY, build_summary, refresh_summary
+from starmart.incremental.summary import MONTHLY_ENTRIES, MONTHLY_SUMMARY, build_summary, refresh_summary
+from starmart.operators.constraints import in_table
 from starmart.operators.star import Star
 from starmart.plans.warehouse import Warehouse
-from starmart.runtime import materialize
-from starmart.sources.exports import read_export, seeded
+from starmart.runtime import materialize, union_all
+from starmart.sources.exports import EXPORT_NAMES, exports_absent_from, read_export, seeded
 from starmart.sources.store import Store
 from starmart.tables import (
     BRONZE_ORDERS,
@@ -34,6 +36,8 @@ from starmart.tables import (
 
 log = logging.getLogger(__name__)
 
+RETENTION_START = datetime(2018, 1, 1)
+
 
 def customer_scd1_upsert(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Merge staged addresses into the customer dimension; returns it with the action taken on each row."""
@@ -90,13 +94,26 @@ def star_repair_dangling(
 
 def monthly_summary_refresh(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Summarize the fact by month and status if that is still to do, then apply bronze to the summary."""
-    mart, fact = Store(spark, output), read_export(spark, data_dir, FACT_ORDERS)
-    if MONTHLY_SUMMARY not in mart.release().tables:
-        build_summary(fact, mart)
-    refresh_summary(fact, read_export(spark, data_dir, BRONZE_ORDERS), mart)
+    mart = Store(spark, output)
+    if MONTHLY_ENTRIES not in mart.release().tables:
+        build_summary(read_export(spark, data_dir, FACT_ORDERS), mart)
+    refresh_summary(read_export(spark, data_dir, BRONZE_ORDERS), mart)
     return mart.read(MONTHLY_SUMMARY)
 
 
+def customer_erasure(
+    spark: SparkSession, data_dir: str, output: str | None = None, cutoff: datetime = RETENTION_START
+) -> DataFrame:
+    """Erase the customers who last bought before ``cutoff``; returns each table's remaining rows by natural key."""
+    store = Store(spark, output)
+    erase_customers(store, cutoff, exports_absent_from(store, data_dir, PERSONAL_TABLES))
+    counts = (
+        in_table(EXPORT_NAMES[spec], rows.groupBy(spec.natural_key or "customer_id").count().toDF("key_value", "row_count"))
+        for spec, rows in store.read_together(PERSONAL_TABLES).items()
+    )
+    return union_all(counts)
+
+
 def bronze_compact_latest(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Shrink bronze to the latest load of each order."""
     return arrivals.compact_bronze(seeded(Warehouse(spark, output).bronze, data_dir, BRONZE_ORDERS))

@@ -1,69 +1,68 @@
-"""A stored summary of orders and revenue by month and status, refreshed one month at a time."""
+"""A stored summary of orders and revenue by month and status, refreshed one month at a time.
 
-from __future__ import annotations
+Beside it lie its entries: what each order contributes, and from which load. They let a refresh take a re-sent
+order out of the month where it counted before, so it needs only the new rows of bronze.
+"""
 
-from collections.abc import Sequence
-from datetime import datetime
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.money import total
-from starmart.functions.times import wall_clock, year_month
+from starmart.functions.times import year_month
 from starmart.operators.columns import exclude_status, to_decimal
 from starmart.operators.joins import lookup
 from starmart.operators.rows import latest_load
-from starmart.runtime import reusable
-from starmart.sources.store import Store, StoredTable
-from starmart.tables import PURCHASED, STAMP
+from starmart.runtime import materialize, reusable
+from starmart.sources.store import Store, Written
+from starmart.tables import PURCHASE_MONTH, PURCHASED, STAMP, TIME, TOTAL
 
 MONTHLY_SUMMARY = "monthly_summary"
+MONTHLY_ENTRIES = "monthly_entries"
 
 
 def build_summary(fact: DataFrame, mart: Store) -> None:
-    """Summarize the fact, with one folder per purchase month."""
-    mart.publish({MONTHLY_SUMMARY: _write_months(_entries(fact), mart)})
+    """Summarize the fact, with one folder per purchase month. Its entries have no stamp, so any load is later."""
+    mart.publish(_write_months(_entries(fact.withColumn(STAMP, F.lit(None).cast(TIME))), mart))
 
 
-def refresh_summary(fact: DataFrame, bronze: DataFrame, mart: Store, since: datetime | None = None) -> None:
-    """Recompute the months that orders loaded after ``since`` touch; all other folders stay as they are.
+def refresh_summary(bronze: DataFrame, mart: Store) -> None:
+    """Apply whole loads of bronze, in any order and however often, and rewrite only the months that they touch.
 
-    ``bronze`` holds everything that arrived after the fact was loaded. An order's latest load takes
-    the place of its fact row and of its earlier loads, each of which may lie in another month.
+    An order's latest load takes the place of its fact row and of its earlier loads, which may lie in other months.
     """
-    arrived = _entries(to_decimal(bronze, ["price"])).where("order_id IS NOT NULL AND order_status IS NOT NULL")
-    standing, arrived_ids = _entries(fact), reusable(arrived.select("order_id").distinct())
-    if since:
-        new_ids = reusable(arrived.where(F.col(STAMP) > wall_clock(since)).select("order_id").distinct())
-        touched = lookup(standing.unionByName(arrived), new_ids, ["order_id"], "left_semi")
-    else:
-        touched = standing.join(arrived_ids, "order_id", "left_semi").unionByName(arrived)
+    tables = mart.release().tables
+    usable = to_decimal(bronze, ["price"]).where("order_id IS NOT NULL AND order_status IS NOT NULL")
+    summed = _entries(usable).groupBy("order_id", PURCHASE_MONTH, "order_status", STAMP).agg(total("price").alias("price"))
+    arrived = materialize(latest_load(reusable(summed), "order_id"))
+    loads = materialize(arrived.select("order_id", F.col(STAMP).alias("arrived_at")).distinct())
+
+    rivals = materialize(lookup(tables[MONTHLY_ENTRIES].read(mart.spark), loads, ["order_id"], "inner"))
+    is_later = F.expr(f"coalesce({STAMP} > arrived_at, false)")
+    leaving = rivals.where(~is_later)
+    entering = lookup(arrived, rivals.where(is_later).select("order_id").distinct(), ["order_id"], "left_anti")
     # The calendar bounds the number of months.
-    months = [row.purchase_month for row in touched.select("purchase_month").distinct().collect()]
-    if not months:
-        return
-    current = standing.join(arrived_ids, "order_id", "left_anti").unionByName(latest_load(arrived, "order_id"))
-    _, untouched = mart.release().tables[MONTHLY_SUMMARY].separate(months)
-    mart.publish({MONTHLY_SUMMARY: untouched.extended(_write_months(_in_months(current, months), mart))})
+    touched = leaving.select(PURCHASE_MONTH).union(entering.select(PURCHASE_MONTH)).distinct()
+    months = [month for (month,) in touched.collect()]
 
+    affected, _ = tables[MONTHLY_ENTRIES].separate(months)
+    staying = lookup(affected.read(mart.spark), leaving.select("order_id").distinct(), ["order_id"], "left_anti")
+    written = _write_months(staying.unionByName(entering), mart)
+    mart.publish({name: tables[name].separate(months)[1].extended(table) for name, table in written.items()})
 
-def _entries(orders: DataFrame) -> DataFrame:
-    month = year_month(PURCHASED).alias("purchase_month")
-    return orders.select("order_id", PURCHASED, month, "order_status", "price", STAMP)
 
-
-def _in_months(entries: DataFrame, months: Sequence[str | None]) -> DataFrame:
-    """The entries of some months. The bound on the time itself lets Parquet skip the files of earlier ones."""
-    listed = ", ".join(f"'{month or ''}'" for month in months)
-    chosen = entries.where(f"coalesce(purchase_month, '') IN ({listed})")
-    earliest = min(filter(None, months), default=None)
-    return chosen.where(f"{PURCHASED} IS NULL OR {PURCHASED} >= TIMESTAMP_NTZ '{earliest}-01'") if earliest else chosen
+def _entries(orders: DataFrame) -> DataFrame:
+    month = year_month(PURCHASED).alias(PURCHASE_MONTH)
+    return orders.select("order_id", month, "order_status", STAMP, F.col("price").cast(TOTAL))
 
 
-def _write_months(entries: DataFrame, mart: Store) -> StoredTable:
+def _write_months(entries: DataFrame, mart: Store) -> Written:
+    stored = mart.write_parts(MONTHLY_ENTRIES, entries, PURCHASE_MONTH)
     summary = (
-        exclude_status(entries)
-        .groupBy("purchase_month", "order_status")
+        exclude_status(stored.read(mart.spark))
+        .groupBy(PURCHASE_MONTH, "order_status")
         .agg(F.expr("count(DISTINCT order_id) AS order_count"), total("price").alias("revenue"))
     )
-    return mart.write_parts(MONTHLY_SUMMARY, summary, F.col("purchase_month"))
+    by_month = mart.write_parts(MONTHLY_SUMMARY, summary.repartition(PURCHASE_MONTH), PURCHASE_MONTH, cluster=False)
+    return {MONTHLY_ENTRIES: stored, MONTHLY_SUMMARY: by_month}

@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 
 from starmart.functions.money import exact
 from starmart.functions.text import is_missing_text, sql_text
-from starmart.functions.times import parse_date, parse_timestamp, to_utc, wall_clock
-from starmart.tables import EXACT, NOT_PROVIDED, SHOP_ZONE, STAMP, UNAVAILABLE, TableSpec
+from starmart.functions.times import date_key, parse_date, parse_timestamp, to_utc, wall_clock, year_month
+from starmart.tables import EXACT, NOT_PROVIDED, PURCHASE_MONTH, PURCHASED, SHOP_ZONE, STAMP, UNAVAILABLE, TableSpec
 
 
 def exclude_status(rows: DataFrame, column: str = "order_status", status: str = UNAVAILABLE) -> DataFrame:
@@ -66,6 +66,11 @@ def stamp_ingestion(rows: DataFrame, run_time: datetime) -> DataFrame:
     return rows.withColumn(STAMP, wall_clock(run_time))
 
 
+def with_purchase_calendar(orders: DataFrame) -> DataFrame:
+    """Add the ``date_sk`` and the month of the purchase. The key spells the date, so it takes no join to find it."""
+    return orders.withColumns({"date_sk": date_key(PURCHASED), PURCHASE_MONTH: year_month(PURCHASED)})
+
+
 def column_defaults(rows: DataFrame, spec: TableSpec, defaults: Mapping[str, Column] | None = None) -> DataFrame:
     """Arrange ``rows`` as the table's columns, by name, the way an ``INSERT`` with a column list does.
 

@@ -76,13 +76,14 @@ def in_table(name: str, *checks: DataFrame) -> DataFrame:
 
 
 def find_violations(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """Check every constraint that the specs declare. A table's parents must be among the tables."""
+    """Check the keys that the specs declare, and each link whose parent is among the tables."""
     reports = []
     for spec, rows in tables.items():
         checks = [check_unique(rows, spec.keys, primary=True)]
         if spec.parents:
             checks.append(check_not_null(rows, spec.foreign_keys))
-            checks += [check_foreign_key(rows, tables[parent], parent.surrogate_key) for parent in spec.parents]
+            parents = [parent for parent in spec.parents if parent in tables]
+            checks += [check_foreign_key(rows, tables[parent], parent.surrogate_key) for parent in parents]
         reports.append(in_table(spec.name, *checks))
     return union_all(reports)
 
@@ -95,8 +96,8 @@ def enforce(violations: DataFrame) -> None:
         raise ConstraintViolation("; ".join(findings), violations)
 
 
-def enforce_constraints(tables: Mapping[TableSpec, DataFrame]) -> None:
-    """``enforce`` every constraint that the specs declare. A table's parents must be among the tables.
+def enforce_constraints(tables: Mapping[TableSpec, DataFrame]) -> dict[TableSpec, dict[str, int]]:
+    """``enforce`` the tables' keys and the links among them; returns the greatest value of each integer key, or 0.
 
     Freshly numbered parents have no gaps in their keys, so any foreign key within their range exists.
     Counts and ranges then prove the tables sound, and only where they cannot are violations searched for.
@@ -107,10 +108,12 @@ def enforce_constraints(tables: Mapping[TableSpec, DataFrame]) -> None:
         for column in (*spec.keys, *spec.foreign_keys)
     )
     profile = {(row.table_name, row.column_name): row for row in profiles.collect()}
-    links = [(spec.name, parent.name, parent.surrogate_key) for spec in tables for parent in spec.parents]
-    covered = all(_covers(profile[parent, key], profile[child, key]) for child, parent, key in links)
+    links = [(spec, parent, parent.surrogate_key) for spec in tables for parent in spec.parents if parent in tables]
+    covered = all(_covers(profile[parent.name, key], profile[child.name, key]) for child, parent, key in links)
     if not covered or any(row.faults for row in profile.values()):
         enforce(find_violations(tables))
+    numbered = {spec: filter(None, (spec.surrogate_key, *spec.foreign_keys)) for spec in tables}
+    return {spec: {key: profile[spec.name, key].greatest or 0 for key in keys} for spec, keys in numbered.items()}
 
 
 def _key_profile(rows: DataFrame, column: str, is_unique: bool) -> DataFrame:

@@ -7,6 +7,9 @@ from datetime import date
 
 from pyspark.sql import DataFrame
 
+from starmart.functions.times import date_key, year_month
+from starmart.tables import ORDER_TIMES
+
 
 def date_span(rows: DataFrame, column: str) -> tuple[date | None, date | None]:
     """The least and greatest date in a column; None twice if it holds none."""
@@ -34,3 +37,13 @@ def fill_days(daily: DataFrame, keys: Sequence[str], first: date | None, last: d
     return spans.selectExpr("*", "explode(sequence(_from, _to)) AS _day").selectExpr(
         *keys, "_day AS day", *(f"IF(_day = day, {measure}, 0) AS {measure}" for measure in measures)
     )
+
+
+def date_dimension(rows: DataFrame, time_columns: Sequence[str] = ORDER_TIMES) -> DataFrame:
+    """One row per day from the earliest to the latest date in any of the columns. Weeks are ISO weeks."""
+    first = f"array_min(array({', '.join(f'min({column})' for column in time_columns)}))"
+    last = f"array_max(array({', '.join(f'max({column})' for column in time_columns)}))"
+    days = rows.selectExpr(f"explode(sequence(to_date({first}), to_date({last}))) AS date")
+    return days.withColumns({"date_sk": date_key("date"), "year_month": year_month("date")}).selectExpr(
+        "date_sk", "date", "year(date) AS year", "year_month", "day(date) AS day", "weekofyear(date) AS week"
+    )

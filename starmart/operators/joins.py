@@ -12,23 +12,29 @@ from starmart.operators.windows import SplitWindow
 from starmart.runtime import is_small
 
 
-def lookup(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left") -> DataFrame:
+def lookup(
+    rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", hot: HotKeys | None = None
+) -> DataFrame:
     """Join ``rows`` to a ``table`` with few rows per key; ``how`` is left, inner, semi or anti.
 
     A table within the broadcast threshold is left for Spark to broadcast. Beyond it, the rows of
-    hot keys are salted over several tasks, and only those keys' table rows are copied to each.
+    hot keys are salted over several tasks, and only those keys' table rows are copied to each. Pass
+    the ``hot`` keys if they are known, or cheaper to find before ``rows`` are computed.
     """
     if is_small(table):
         return rows.join(table, list(on), how)
-    hot = hot_keys(rows, on)
+    hot = hot_keys(rows, on) if hot is None else hot
     return _salted_join(_with_seed(rows, on) if hot else rows, narrowed(table, rows, on), on, how, hot).drop("_seed")
 
 
-def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame]) -> DataFrame:
-    """Left ``lookup`` of several tables in turn, each under the column of ``rows`` that it is joined on."""
+def lookup_each(rows: DataFrame, tables: Mapping[str, DataFrame], unique_key: str | None = None) -> DataFrame:
+    """Left ``lookup`` of several tables in turn, each under the column of ``rows`` that it is joined on.
+
+    Name the ``unique_key`` of ``rows`` if they have one: later filters then reach the scan even if keys are salted.
+    """
     large = [key for key, table in tables.items() if not is_small(table)]
     hot = dict(zip(large, hot_keys_of_each(rows, [[key] for key in large])))
-    joined = _with_seed(rows, large) if any(hot.values()) else rows
+    joined = _with_seed(rows, large, unique_key) if any(hot.values()) else rows
     for key, table in tables.items():
         if key in large:
             joined = _salted_join(joined, narrowed(table, rows, [key]), [key], "left", hot[key])
@@ -47,13 +53,14 @@ def narrowed(table: DataFrame, rows: DataFrame, on: Sequence[str]) -> DataFrame:
     return table
 
 
-def _with_seed(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+def _with_seed(rows: DataFrame, keys: Sequence[str], unique_key: str | None = None) -> DataFrame:
     """Add the number that salts are taken from, once for all joins so that each spreads the rows afresh.
 
-    It rests on the input partition: unlike a random number that is the same when a lost task is run
-    again, and unlike a hash of the row it also tells exact copies apart.
+    Without a unique key it rests on the input partition: unlike a random number that is the same when a lost task
+    is run again, and unlike a hash of the row it tells exact copies apart. But Spark moves no filter past it.
     """
-    return rows.withColumn("_seed", F.spark_partition_id() + F.hash(*keys).cast("bigint"))
+    seed = F.xxhash64(unique_key) if unique_key else F.spark_partition_id() + F.hash(*keys).cast("bigint")
+    return rows.withColumn("_seed", seed)
 
 
 def _salted_join(rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, hot: HotKeys) -> DataFrame:

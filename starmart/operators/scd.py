@@ -51,12 +51,10 @@ def changed_members(
     )
 
 
-def scd1_upsert(dimension: DataFrame, changes: DataFrame, spec: TableSpec, first_key: int) -> DataFrame:
-    """A dimension, or the part that its ``changed_members`` touch, after them. New members count from ``first_key``."""
+def scd1_rows(changes: DataFrame, spec: TableSpec, first_key: int) -> DataFrame:
+    """The rows that ``changed_members`` put into their dimension. New members count from ``first_key``."""
     inserted = surrogate_keys(changes.where("action = 'inserted'"), [spec.natural_key], spec.surrogate_key, first_key)
-    updated = changes.where("action = 'updated'")
-    unchanged = dimension.join(updated, spec.surrogate_key, "left_anti")
-    return union_all(part.selectExpr(*spec.columns) for part in (unchanged, updated, inserted))
+    return union_all(part.selectExpr(*spec.columns) for part in (changes.where("action = 'updated'"), inserted))
 
 
 def scd2_history(observations: DataFrame, key: str, attributes: Sequence[str], at: str = STAMP) -> DataFrame:

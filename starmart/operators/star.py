@@ -2,16 +2,33 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Mapping, Sequence
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.columns import with_purchase_calendar
+from starmart.operators.days import date_dimension
 from starmart.operators.joins import lookup_each
 from starmart.sources.exports import export_path, published_layer, read_table
 from starmart.sources.store import Store
-from starmart.tables import DIM_CUSTOMER, DIM_PRODUCT, DIM_REVIEW, DIMENSIONS, FACT_ORDERS, TOTAL, TableSpec
+from starmart.tables import (
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_PRODUCT,
+    DIM_REVIEW,
+    DIMENSIONS,
+    FACT_ORDERS,
+    PURCHASE_MONTH,
+    TOTAL,
+    TableSpec,
+)
+
+# The store of a bucketed copy of the star, and the column there that cuts a hot review's orders into pieces.
+BUCKETED = "bucketed"
+REVIEW_PIECE = "review_piece"
 
 # The measures that ``star_query`` knows: the column that each one reads, and its aggregate.
 MEASURES = {
@@ -26,10 +43,11 @@ MEASURES = {
 
 
 class Star:
-    """The order fact and its three dimensions. A table is opened when a query first needs it."""
+    """The order fact and its dimensions: customer, product, review and date. A table is opened when first needed."""
 
-    def __init__(self, open_table: Callable[[TableSpec], DataFrame]):
-        self.table = cache(open_table)
+    def __init__(self, open_table: Callable[[TableSpec], DataFrame], has_dates: bool = False):
+        self._stored = cache(open_table)
+        self._has_dates = has_dates
 
     @classmethod
     def of(cls, tables: Mapping[TableSpec, DataFrame]) -> Star:
@@ -38,16 +56,31 @@ class Star:
 
     @classmethod
     def open(cls, spark: SparkSession, data_dir: str) -> Star:
-        """The star in a folder: the published one if the folder is a warehouse, else its exported tables."""
-        if gold := published_layer(spark, data_dir, "gold"):
-            return cls.from_store(gold)
+        """The star in a folder: a warehouse's published one, a bucketed copy, or else the exported tables."""
+        if store := published_layer(spark, data_dir, "gold") or published_layer(spark, data_dir, BUCKETED):
+            return cls.from_store(store)
         return cls(lambda spec: read_table(spark, export_path(data_dir, spec), spec))
 
     @classmethod
     def from_store(cls, gold: Store) -> Star:
         """The star as published now; later releases do not change it."""
         tables = gold.release().tables
-        return cls(lambda spec: tables[spec.name].read(gold.spark))
+        return cls(lambda spec: tables[spec.name].read(gold.spark), has_dates=DIM_DATE.name in tables)
+
+    def table(self, spec: TableSpec) -> DataFrame:
+        """A table with its declared columns. A date dimension that is not stored is derived from the fact."""
+        if spec is DIM_DATE and not self._has_dates:
+            return date_dimension(self.orders)
+        rows = self._stored(spec)
+        if spec is DIM_REVIEW and REVIEW_PIECE in rows.columns:
+            rows = rows.where(f"{REVIEW_PIECE} = 0")
+        return rows if rows.columns == list(spec.columns) else rows.select(*spec.columns)
+
+    @property
+    def dated_orders(self) -> DataFrame:
+        """The orders with ``date_sk`` and ``purchase_month``. A published fact skips the months that a filter omits."""
+        rows = self._stored(FACT_ORDERS)
+        return rows if PURCHASE_MONTH in rows.columns else with_purchase_calendar(rows)
 
     @property
     def orders(self) -> DataFrame:
@@ -85,7 +118,11 @@ class Star:
 
         Only the dimensions that own one of the columns are joined. A key without a dimension row gives nulls.
         """
-        return lookup_each(rows, self._owners(rows, columns))
+        if REVIEW_PIECE in rows.columns and (reviews := self._owners(rows, columns).get(DIM_REVIEW.surrogate_key)):
+            pieces = self._stored(DIM_REVIEW).select(*reviews.columns, REVIEW_PIECE)
+            rows = rows.join(pieces, [DIM_REVIEW.surrogate_key, REVIEW_PIECE], "left")
+        unique_key = FACT_ORDERS.surrogate_key if FACT_ORDERS.surrogate_key in rows.columns else None
+        return lookup_each(rows, self._owners(rows, columns), unique_key)
 
     def attach_to_totals(self, totals: DataFrame, *columns: str) -> DataFrame:
         """``attach`` for sums per member and period. The calendar bounds a member's rows, so none is hot."""
@@ -94,21 +131,27 @@ class Star:
         return totals
 
     def _owners(self, rows: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
-        """By surrogate key, each dimension's share of the columns that ``rows`` lack.
-
-        Reviews come first, so that their join finds a bucketed fact still in its buckets.
-        """
+        """By surrogate key, each dimension's share of the columns that ``rows`` lack."""
         wanted = [column for column in dict.fromkeys(columns) if column not in rows.columns]
-        if unknown := [column for column in wanted if not any(column in spec.columns for spec in DIMENSIONS)]:
+        if unknown := [column for column in wanted if not _is_dimension_column(column)]:
             raise ValueError(f"The star has no column {', '.join(unknown)}")
         return {
             spec.surrogate_key: self.table(spec).selectExpr(spec.surrogate_key, *owned)
-            for spec in reversed(DIMENSIONS)
+            for spec in (*reversed(DIMENSIONS), DIM_DATE)
             if (owned := [column for column in wanted if column in spec.columns])
         }
 
 
-def star_query(star: Star, by: Sequence[str], measures: Sequence[str]) -> DataFrame:
-    """The named ``MEASURES`` over all orders, grouped by any columns of the fact or its dimensions."""
-    orders = star.attach(star.orders, *by, *(MEASURES[name][0] for name in measures))
+def star_query(star: Star, by: Sequence[str], measures: Sequence[str], where: str | None = None) -> DataFrame:
+    """The named ``MEASURES`` over the orders that meet the SQL condition ``where``, grouped ``by`` some columns.
+
+    Both may use any column of the fact or its dimensions. A condition on ``year_month`` reads only those months.
+    """
+    filtered = [word for word in re.findall(r"\w+", (where or "").lower()) if _is_dimension_column(word)]
+    orders = star.dated_orders.withColumn("year_month", F.col(PURCHASE_MONTH))
+    orders = star.attach(orders, *by, *filtered, *(MEASURES[name][0] for name in measures)).where(where or "true")
     return orders.groupBy(*by).agg(*(F.expr(f"{MEASURES[name][1]} AS {name}") for name in measures))
+
+
+def _is_dimension_column(name: str) -> bool:
+    return any(name in spec.columns for spec in (*DIMENSIONS, DIM_DATE))

@@ -10,9 +10,9 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.times import year_month
 from starmart.operators.columns import project_rename, stamp_ingestion, to_decimal
 from starmart.operators.constraints import (
+    NULL_KEY,
     REPEATED_KEY,
     check_not_null,
     check_unique,
@@ -22,6 +22,7 @@ from starmart.operators.constraints import (
 )
 from starmart.operators.keys import lookup_keys, sorted_surrogate_keys, surrogate_keys_where_unique
 from starmart.operators.rows import row_counts
+from starmart.plans.dates import write_dates
 from starmart.plans.publishing import (
     QUARANTINE_COLUMNS,
     publish_checked,
@@ -30,9 +31,11 @@ from starmart.plans.publishing import (
     read_written,
     with_quarantine_columns,
 )
-from starmart.runtime import concurrently, is_small, union_all
-from starmart.sources.store import Store, StoredTable, Written, schema_of
+from starmart.runtime import concurrently, materialize, union_all
+from starmart.sources.store import Store, Written, schema_of
+from starmart.sources.stored_table import StoredTable
 from starmart.tables import (
+    DIM_DATE,
     DIMENSIONS,
     EXACT,
     FACT_ORDERS,
@@ -88,28 +91,20 @@ def write_dimension(entity: DataFrame, spec: TableSpec, gold: Store, run_time: d
 def write_fact(orders: DataFrame, dimensions: Tables, gold: Store, run_time: datetime) -> Written:
     """Write the fact and its quarantine, without publishing them.
 
-    Orders are keyed from 1 in the order in which they were bought. That one sort also leaves the files
-    in time order, so that a query for a period skips all others. Rejected rows sort last and leave no gaps.
+    Orders are keyed from 1 in the order in which they were bought. That one sort, of the accepted rows only,
+    also gathers each month's rows into few files.
     """
     candidates, crowded = split_off_crowded_keys(orders, FACT_ORDERS.natural_key)
-    screened = screen_orders(candidates, dimensions)
-    keyed = sorted_surrogate_keys(screened, ["reason", PURCHASED, "order_id"], FACT_ORDERS.surrogate_key)
+    screened = materialize(screen_orders(candidates, dimensions))
+    rejected = quarantined(screened.selectExpr(*crowded.columns).unionByName(crowded), FACT_ORDERS)
 
-    accepted = stamp_ingestion(conform(keyed.where("reason IS NULL"), FACT_ORDERS), run_time)
-    rejected = quarantined(keyed.selectExpr(*crowded.columns).unionByName(crowded), FACT_ORDERS)
-    writes = {
-        FACT_ORDERS.name: partial(write_fact_rows, accepted, gold, in_time_order=True),
-        quarantine_of(FACT_ORDERS): partial(gold.write, quarantine_of(FACT_ORDERS), rejected),
-    }
-    return dict(zip(writes, concurrently(gold.spark, writes.values())))
+    def write_accepted() -> StoredTable:
+        accepted = screened.where("reason IS NULL").select("order_id", *FACT_ORDERS.foreign_keys, *FACT_ORDERS.attributes)
+        keyed = sorted_surrogate_keys(accepted, [PURCHASED, "order_id"], FACT_ORDERS.surrogate_key)
+        return gold.write_table(FACT_ORDERS, stamp_ingestion(conform(keyed, FACT_ORDERS), run_time), in_time_order=True)
 
-
-def write_fact_rows(orders: DataFrame, gold: Store, in_time_order: bool) -> StoredTable:
-    """Write fact rows with a folder per purchase month, unless they are too few to be worth splitting."""
-    rows = orders.selectExpr(*FACT_ORDERS.columns)
-    if is_small(rows):
-        return gold.write(FACT_ORDERS.name, rows)
-    return gold.write_parts(FACT_ORDERS.name, rows, year_month(PURCHASED), cluster=not in_time_order)
+    names = (FACT_ORDERS.name, quarantine_of(FACT_ORDERS))
+    return dict(zip(names, concurrently(gold.spark, [write_accepted, partial(gold.write, names[1], rejected)])))
 
 
 def write_dimensions(silver: Tables, gold: Store, run_time: datetime) -> Written:
@@ -123,6 +118,8 @@ def write_dimensions(silver: Tables, gold: Store, run_time: datetime) -> Written
 def complete_star(orders: DataFrame, dimensions: Written, gold: Store, run_time: datetime) -> Written:
     """The second half of a reload: write the fact, validate the whole star and publish it."""
     written = dimensions | write_fact(orders, read_written(gold.spark, dimensions, DIMENSIONS), gold, run_time)
+    if DIM_DATE.name in gold.release().tables:
+        written |= write_dates(gold, written[FACT_ORDERS.name].read(gold.spark))
     publish_checked(gold, written, GOLD_TABLES)
     return written
 
@@ -173,3 +170,19 @@ def quarantine_report(gold: Store) -> DataFrame:
     tables = gold.release().tables
     reasons = (tables[quarantine_of(spec)].read(gold.spark).select("table_name", "reason") for spec in GOLD_TABLES)
     return union_all(reasons).groupBy("table_name", "reason").agg(F.expr("count(*) AS row_count"))
+
+
+def screening_report(silver: Tables) -> DataFrame:
+    """What ``quarantine_report`` would say after a reload from ``silver``, found from the keys alone."""
+    members, findings = {}, []
+    for spec in DIMENSIONS:
+        counts = materialize(silver[SILVER_SOURCE[spec]].groupBy(SILVER_SOURCE[spec].natural_key).count())
+        counts = counts.toDF("key", "row_count")
+        reason = f"CASE WHEN key IS NULL THEN '{NULL_KEY}' WHEN row_count > 1 THEN '{REPEATED_KEY}' END"
+        members[spec] = counts.where(f"{reason} IS NULL").toDF(spec.natural_key, spec.surrogate_key)
+        findings.append(in_table(spec.name, counts.selectExpr(f"{reason} AS reason", "row_count")))
+    candidates, crowded = split_off_crowded_keys(silver[SILVER_ORDERS], FACT_ORDERS.natural_key)
+    for orders in (screen_orders(candidates, members), crowded):
+        findings.append(in_table(FACT_ORDERS.name, orders.selectExpr("reason", "1L AS row_count")))
+    rejected = union_all(findings).where("reason IS NOT NULL")
+    return rejected.groupBy("table_name", "reason").agg(F.expr("sum(row_count) AS row_count"))

@@ -6,11 +6,13 @@ A quarantine holds the ``table_name`` that each row was meant for, the ``reason`
 from __future__ import annotations
 
 from collections.abc import Iterable
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators.constraints import enforce_constraints
+from starmart.operators.constraints import check_not_null, check_unique, enforce, enforce_constraints, in_table
 from starmart.sources.store import Store, Written
+from starmart.sources.stored_table import StoredTable
 from starmart.tables import TableSpec
 
 QUARANTINE_COLUMNS = ("table_name", "reason", "row")
@@ -42,9 +44,24 @@ def read_written(spark: SparkSession, written: Written, specs: Iterable[TableSpe
 
 
 def checked(spark: SparkSession, written: Written, specs: Iterable[TableSpec]) -> Written:
-    """``written`` itself if the files of ``specs`` meet their constraints; else raise ``ConstraintViolation``."""
-    enforce_constraints(read_written(spark, written, specs))
-    return written
+    """``written`` with the greatest keys of ``specs`` if they meet their constraints; else ``ConstraintViolation``."""
+    greatest = enforce_constraints(read_written(spark, written, specs))
+    return written | {spec.name: replace(written[spec.name], greatest=keys) for spec, keys in greatest.items()}
+
+
+def standing_table(store: Store, spec: TableSpec) -> StoredTable:
+    """A published table to merge into. Its own keys are checked in full only if no earlier job has done so."""
+    table = store.release().tables[spec.name]
+    return table if table.greatest else checked(store.spark, {spec.name: table}, [spec])[spec.name]
+
+
+def checked_change(before: StoredTable, after: StoredTable, spec: TableSpec, rows: DataFrame) -> StoredTable:
+    """``checked`` for a ``standing_table`` into which ``rows`` were merged. Only their keys can have come to repeat."""
+    table = after.read(rows.sparkSession)
+    checks = (check_unique(table.join(rows.select(key), key, "left_semi"), [key]) for key in spec.keys)
+    enforce(in_table(spec.name, check_not_null(rows, [*spec.keys, *spec.foreign_keys]), *checks))
+    greatest = rows.selectExpr(*(f"greatest(max({key}), {value}L) AS {key}" for key, value in before.greatest.items()))
+    return replace(after, greatest=greatest.first().asDict())
 
 
 def publish_checked(store: Store, written: Written, specs: Iterable[TableSpec]) -> None:

@@ -6,25 +6,36 @@ Each writes under ``output``, by default a new place in the shared folder, and r
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 from contextlib import AbstractContextManager, nullcontext
+from dataclasses import replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.columns import exclude_status
 from starmart.operators.constraints import ConstraintViolation, key_statistics
-from starmart.operators.joins import lookup
+from starmart.operators.days import date_dimension
 from starmart.operators.keys import sorted_surrogate_keys
-from starmart.operators.star import Star
+from starmart.operators.star import Star, star_query
 from starmart.plans.bronze import load_bronze, load_record_files
-from starmart.plans.database import database_inventory, database_star, export_warehouse, overwrite_layer, reload_star
-from starmart.plans.dates import DATED_FACT, date_dimension, load_dated_fact
-from starmart.plans.gold import VIOLATIONS, load_dimension, load_gold, load_gold_strict, quarantine_report
-from starmart.plans.silver import load_silver, orders_without_score, reviews_with_score, silver_table
+from starmart.plans.database import (
+    column_inventory,
+    database_inventory,
+    database_star,
+    export_warehouse,
+    load_gold_from_database,
+    overwrite_layer,
+    reload_database_silver,
+    reload_star,
+)
+from starmart.plans.dates import publish_with_dates
+from starmart.plans.gold import VIOLATIONS, load_dimension, load_gold, load_gold_strict, screening_report
+from starmart.plans.silver import load_silver, orders_without_score, reviews_with_score, silver_table, silver_tables
 from starmart.plans.warehouse import Reload, Warehouse
 from starmart.runtime import materialize
-from starmart.sources.exports import export_path, read_export, read_exports, seeded
-from starmart.sources.jdbc import Database, embedded_database
+from starmart.sources.exports import export_path, exports_absent_from, read_export, read_exports, seeded
+from starmart.sources.jdbc import PORTUGUESE_NAMES, Database, embedded_database
 from starmart.sources.paged_api import paged_api_scan
 from starmart.sources.store import Store
 from starmart.tables import (
@@ -125,13 +136,9 @@ def gold_load_latest(
     return _fact_with_member_ids(Star.from_store(warehouse.gold), *FACT_ORDERS.attributes, STAMP)
 
 
-def gold_quarantine_report(
-    spark: SparkSession, data_dir: str, output: str | None = None, run_time: datetime = FIXED_RUN_TIME
-) -> DataFrame:
-    """Reload silver and the star; returns how many rows each gold table set aside, and why."""
-    warehouse = Warehouse(spark, output)
-    load_gold(_loaded_silver(warehouse, data_dir), warehouse.gold, run_time)
-    return quarantine_report(warehouse.gold)
+def gold_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many rows a reload would set aside on the way into each gold table, and why. Nothing is loaded."""
+    return screening_report(silver_tables(read_export(spark, data_dir, BRONZE_ORDERS)))
 
 
 def gold_load_strict(
@@ -176,12 +183,23 @@ def dim_date(spark: SparkSession, data_dir: str, output: str | None = None) -> D
 
 def fact_date_keys(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """Link the fact to the date dimension; returns each order's purchase date key, month and week."""
-    store = Store(spark, output)
-    load_dated_fact(read_export(spark, data_dir, FACT_ORDERS), store)
-    linked = lookup(store.read(DATED_FACT), store.read(DIM_DATE.name), [DIM_DATE.surrogate_key])
+    star = _dated_star(Warehouse(spark, output), data_dir, [FACT_ORDERS])
+    linked = star.attach(star.dated_orders, "year_month", "week")
     return linked.selectExpr("order_sk", "order_id", "date_sk", "year_month", "week")
 
 
+def star_with_dates(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    by: Sequence[str] = ("year_month", "week", "customer_state", "product_category_name"),
+    where: str | None = None,
+) -> DataFrame:
+    """Publish the star with its date dimension; returns from it the sales that meet ``where``, grouped ``by``."""
+    star = _dated_star(Warehouse(spark, output), data_dir, GOLD_TABLES)
+    return star_query(star, by, ["order_count", "revenue", "freight", "mean_score"], where)
+
+
 def surrogate_keys_repeatable(spark: SparkSession, data_dir: str, start: int = 1) -> DataFrame:
     """Number bronze's order ids in their sort order, so that any run on any cluster gives the same keys."""
     ids = read_export(spark, data_dir, BRONZE_ORDERS).where("order_id IS NOT NULL").selectExpr("order_id").distinct()
@@ -220,6 +238,33 @@ def jdbc_overwrite_and_scan(spark: SparkSession, data_dir: str, database: Databa
         return materialize(exclude_status(target.scan("bronze", BRONZE_ORDERS)))
 
 
+def jdbc_silver_from_bronze(spark: SparkSession, data_dir: str, database: Database | None = None) -> DataFrame:
+    """Store bronze in a database and split it into silver there; returns a profile of the five tables' columns."""
+    with _given_or_embedded(spark, database) as target:
+        target = replace(target, names=target.names or PORTUGUESE_NAMES)
+        overwrite_layer(read_exports(spark, data_dir, [BRONZE_ORDERS]), "bronze", target)
+        reload_database_silver(target)
+        return column_inventory(target, ["bronze", "silver"])
+
+
+def jdbc_gold_from_silver(
+    spark: SparkSession,
+    data_dir: str,
+    output: str | None = None,
+    run_time: datetime = FIXED_RUN_TIME,
+    database: Database | None = None,
+) -> DataFrame:
+    """Store silver in a database and reload the star from there; returns the fact with its members' columns."""
+    gold = Warehouse(spark, output).gold
+    with _given_or_embedded(spark, database) as source:
+        source = replace(source, names=source.names or PORTUGUESE_NAMES)
+        overwrite_layer(silver_tables(read_export(spark, data_dir, BRONZE_ORDERS)), "silver", source)
+        load_gold_from_database(source, gold, run_time)
+    star, details = Star.from_store(gold), [name for spec in DIMENSIONS for name in (spec.natural_key, *spec.attributes)]
+    orders = star.attach(star.orders, *details)
+    return orders.selectExpr(*FACT_ORDERS.keys, *FACT_ORDERS.foreign_keys, *FACT_ORDERS.attributes, *details, STAMP)
+
+
 def jdbc_gold_reload(
     spark: SparkSession, data_dir: str, output: str | None = None, database: Database | None = None
 ) -> DataFrame:
@@ -259,6 +304,12 @@ def _replace_dimension(warehouse: Warehouse, data_dir: str, spec: TableSpec, run
     return load_dimension(entity, spec, warehouse.gold, run_time)
 
 
+def _dated_star(warehouse: Warehouse, data_dir: str, specs: Sequence[TableSpec]) -> Star:
+    gold = warehouse.gold
+    publish_with_dates(gold, gold.write_tables(exports_absent_from(gold, data_dir, specs)))
+    return Star.from_store(gold)
+
+
 def _fact_with_member_ids(star: Star, *columns: str) -> DataFrame:
     member_ids = [spec.natural_key for spec in DIMENSIONS]
     orders = star.attach(star.orders, *member_ids)

@@ -37,9 +37,10 @@ def silver_table(bronze: DataFrame, spec: TableSpec) -> DataFrame:
     return rows if spec is SILVER_ORDERS else distinct_entity(rows, list(spec.columns))
 
 
-def silver_tables(bronze: DataFrame) -> dict[TableSpec, DataFrame]:
+def silver_tables(bronze: DataFrame, latest_only: bool = False) -> dict[TableSpec, DataFrame]:
     """All four silver tables, without writing them."""
-    return {spec: silver_table(bronze, spec) for spec in SILVER_TABLES}
+    build = latest_silver_table if latest_only else silver_table
+    return {spec: build(bronze, spec) for spec in SILVER_TABLES}
 
 
 def latest_silver_table(bronze: DataFrame, spec: TableSpec) -> DataFrame:
@@ -47,19 +48,21 @@ def latest_silver_table(bronze: DataFrame, spec: TableSpec) -> DataFrame:
 
     An entity keeps the attributes of its latest row, ties going to the greatest. An order keeps the
     distinct rows of its latest load, so only orders with several different items still repeat their key.
+    Rows without a key supersede nothing and all stay, for gold to quarantine.
     """
     key = spec.natural_key
     identified = bronze.where(f"{key} IS NOT NULL AND order_status IS NOT NULL")
     if spec is SILVER_ORDERS:
-        return exclude_status(latest_distinct(entity_columns(identified, spec), key))
-    observed = entity_columns(exclude_status(identified), spec, STAMP)
-    return greatest_per_key(observed, [key], [STAMP, *spec.attributes]).drop(STAMP)
+        latest = exclude_status(latest_distinct(entity_columns(identified, spec), key))
+    else:
+        observed = entity_columns(exclude_status(identified), spec, STAMP)
+        latest = greatest_per_key(observed, [key], [STAMP, *spec.attributes]).drop(STAMP)
+    return latest.unionByName(silver_table(bronze.where(f"{key} IS NULL"), spec))
 
 
 def load_silver(bronze: DataFrame, silver: Store, latest_only: bool = False) -> Written:
     """Replace the four silver tables together. Each write reads only its own columns of bronze."""
-    build = latest_silver_table if latest_only else silver_table
-    written = silver.write_all({spec.name: build(bronze, spec) for spec in SILVER_TABLES})
+    written = silver.write_tables(silver_tables(bronze, latest_only))
     silver.publish(written)
     if log.isEnabledFor(logging.INFO):
         log.info("%d bronze rows pass the status filter", written[SILVER_ORDERS.name].read(silver.spark).count())

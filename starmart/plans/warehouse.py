@@ -17,7 +17,7 @@ from starmart.plans.publishing import quarantine_of, read_written
 from starmart.plans.silver import load_silver
 from starmart.runtime import new_folder, scratch_scope, union_all, with_retries
 from starmart.sources.files import Folder
-from starmart.sources.store import Store, StoredTable, Written, tables_from_json, tables_to_json
+from starmart.sources.store import Store, Written, tables_from_json, tables_to_json
 from starmart.tables import BRONZE_ORDERS, GOLD_TABLES, LAYERS, SILVER_ORDERS, SILVER_TABLES, TOTAL
 
 log = logging.getLogger(__name__)
@@ -43,13 +43,7 @@ class Warehouse:
         for layer, store in self.layers.items():
             self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {layer}")
             for name, table in store.release().tables.items():
-                self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {self._view_query(table)}")
-
-    def _view_query(self, table: StoredTable) -> str:
-        types = StoredTable(table.schema).read(self.spark).dtypes
-        no_rows = f"SELECT {', '.join(f'CAST(NULL AS {kind}) AS `{name}`' for name, kind in types)} WHERE false"
-        columns = ", ".join(f"`{name}`" for name, _ in types)
-        return " UNION ALL ".join([no_rows, *(f"SELECT {columns} FROM parquet.`{path}`" for path in table.folders)])
+                self.spark.sql(f"CREATE OR REPLACE VIEW {layer}.{name} AS {table.as_sql(self.spark)}")
 
     def inventory(self) -> DataFrame:
         """For each of the nine tables, its rows and the rows that were quarantined on the way into it."""

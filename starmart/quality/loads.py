@@ -5,7 +5,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.times import wall_clock
 from starmart.operators.constraints import in_table
 from starmart.operators.days import date_span, fill_days
 from starmart.operators.rows import preview
@@ -15,10 +14,8 @@ from starmart.tables import FACT_ORDERS, GOLD_TABLES, STAMP, TableSpec
 
 
 def newest_rows(bronze: DataFrame, count: int) -> DataFrame:
-    """The ``count`` rows loaded last. Their stamp is found first, so that the files of older loads are skipped."""
-    (since,) = preview(bronze.select(STAMP), count, [F.desc(STAMP)]).agg(F.min(STAMP)).first()
-    recent = bronze.where(F.col(STAMP) >= wall_clock(since)) if since else bronze
-    return preview(recent, count, [F.desc(STAMP), *bronze.columns])
+    """The ``count`` rows loaded last, from one scan in which each task keeps only that many."""
+    return preview(bronze, count, [F.desc(STAMP), *bronze.columns])
 
 
 def load_volumes(bronze: DataFrame, weeks: int = 4, factor: int = 2, late_after_days: int = 90) -> DataFrame:

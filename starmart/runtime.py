@@ -2,14 +2,16 @@
 
 from __future__ import annotations
 
+import atexit
 import logging
+import re
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
-from functools import reduce
+from functools import cache, reduce
 from pathlib import Path
 from typing import TypeVar
 
@@ -28,16 +30,20 @@ _scratch_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_in_scop
 def shared_folder(spark: SparkSession) -> str:
     """This application's part of the folder that every executor reaches, as named by ``spark.checkpoint.dir``.
 
-    Only a session on a single machine may leave the setting out; it gets a temporary folder.
+    Only a session on a single machine may leave the setting out; it gets a folder that lasts as long as the process.
     """
     context = spark.sparkContext
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-        context.setCheckpointDir(Path(tempfile.mkdtemp(prefix="starmart-")).as_uri())
-        folder = context.getCheckpointDir()
-    return f"{folder.rstrip('/')}/starmart-{context.applicationId}"
+    if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
+    return f"{(folder or _single_machine_folder()).rstrip('/')}/starmart-{context.applicationId}"
+
+
+@cache
+def _single_machine_folder() -> str:
+    folder = tempfile.TemporaryDirectory(prefix="starmart-", ignore_cleanup_errors=True)
+    atexit.register(folder.cleanup)
+    return Path(folder.name).as_uri()
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
@@ -83,11 +89,16 @@ def tracked_scratch() -> Iterator[list[ScratchFolder]]:
         _scratch_in_scope.get([]).extend(folders)
 
 
+def input_bytes(rows: DataFrame) -> int:
+    """The size of all input behind ``rows``, without running a job. An unknown size counts as enormous."""
+    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size()))
+
+
 def is_small(rows: DataFrame, share: float = 1.0) -> bool:
-    """Whether all input behind ``rows`` fits that ``share`` of the broadcast threshold. Unknown sizes do not."""
+    """Whether all input behind ``rows`` fits that ``share`` of the broadcast threshold."""
     limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    inputs = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(inputs.apply(i).stats().sizeInBytes()) for i in range(inputs.size())) <= share * limit
+    return input_bytes(rows) <= share * limit
 
 
 def reusable(rows: DataFrame) -> DataFrame:

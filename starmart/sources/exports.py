@@ -53,10 +53,15 @@ def read_exports(spark: SparkSession, data_dir: str, specs: Iterable[TableSpec])
     return {spec: read_export(spark, data_dir, spec) for spec in specs}
 
 
+def exports_absent_from(store: Store, data_dir: str, specs: Iterable[TableSpec]) -> dict[TableSpec, DataFrame]:
+    """Those of a data folder's tables that the store does not have yet."""
+    existing = store.release().tables
+    return read_exports(store.spark, data_dir, [spec for spec in specs if spec.name not in existing])
+
+
 def seeded(store: Store, data_dir: str, *specs: TableSpec) -> Store:
     """The store, after copying into it from the data folder those of the tables that it does not have yet."""
-    existing = store.release().tables
-    store.seed(read_exports(store.spark, data_dir, [spec for spec in specs if spec.name not in existing]))
+    store.seed(exports_absent_from(store, data_dir, specs))
     return store
 
 

@@ -7,48 +7,30 @@ switch several tables at once; if it fails before that, readers see nothing of i
 
 from __future__ import annotations
 
-import posixpath
+import re
 import uuid
-from collections.abc import Collection, Iterable, Mapping
-from dataclasses import dataclass, field
+import zlib
+from collections.abc import Callable, Iterable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 from functools import partial
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.runtime import concurrently, new_folder
+from starmart.operators.columns import with_purchase_calendar
+from starmart.runtime import concurrently, input_bytes, new_folder
 from starmart.sources.files import Folder
-from starmart.tables import TableSpec
+from starmart.sources.stored_table import REVISION, WRITE, StoredTable
+from starmart.tables import DATED_FACT, FACT_ORDERS, PURCHASE_MONTH, TableSpec
 
-_TABLE = "table"
-_PART = "part"
-_NULL_PART = "none"
-
-
-@dataclass(frozen=True)
-class StoredTable:
-    """Written rows: their schema and the folders that hold them."""
+FOLDERS_PER_MERGE = 32
 
-    schema: str
-    folders: list[str] = field(default_factory=list)
+# Deltas are folded into their table once they have grown to this share of its size. A rewrite thus comes after
+# changes in proportion to the table, and costs each changed row a constant.
+LARGEST_DELTA_SHARE = 0.5
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The rows under the stored schema; none if there are no folders."""
-        return spark.read.schema(self.schema).parquet(*self.folders)
-
-    def extended(self, more: StoredTable) -> StoredTable:
-        """This table with the rows of ``more`` appended; columns are matched by name."""
-        return StoredTable(self.schema, [*self.folders, *more.folders])
-
-    def separate(self, labels: Collection[str | None]) -> tuple[StoredTable, StoredTable]:
-        """The folders that may hold rows with one of the ``write_parts`` labels, and those that cannot."""
-        wanted = {f"{_PART}={_NULL_PART if label is None else label}" for label in labels}
-        holding, others = [], []
-        for folder in self.folders:
-            name = folder.rpartition("/")[2]
-            (others if name.startswith(f"{_PART}=") and name not in wanted else holding).append(folder)
-        return StoredTable(self.schema, holding), StoredTable(self.schema, others)
+_TABLE = "table"
 
 
 # Tables that a job has written, by the name under which they are to be published.
@@ -66,18 +48,12 @@ class Release:
 
 def tables_from_json(content: Mapping[str, Mapping], root: str) -> Written:
     """The reverse of ``tables_to_json``."""
-    return {
-        name: StoredTable(table["schema"], [f"{root}/{folder}" for folder in table["folders"]])
-        for name, table in content.items()
-    }
+    return {name: StoredTable.from_json(table, root) for name, table in content.items()}
 
 
 def tables_to_json(tables: Mapping[str, StoredTable], root: str) -> dict[str, dict]:
-    """Tables under ``root`` with their folders relative to it, so that the whole can be moved or copied."""
-    return {
-        name: {"schema": table.schema, "folders": [posixpath.relpath(folder, root) for folder in table.folders]}
-        for name, table in tables.items()
-    }
+    """``StoredTable.to_json`` of several tables."""
+    return {name: table.to_json(root) for name, table in tables.items()}
 
 
 class Store:
@@ -112,10 +88,10 @@ class Store:
             raise LookupError(f"No table {name} has been published in {self.root}")
         return release.tables[name].read(self.spark)
 
-    def write(self, name: str, rows: DataFrame, partition_by: str | None = None) -> StoredTable:
+    def write(self, name: str, rows: DataFrame) -> StoredTable:
         """Write rows to a new folder, without publishing them."""
-        folder = f"{self.root}/{name}/{uuid.uuid4().hex}"
-        rows.write.parquet(folder, partitionBy=partition_by)
+        folder = self._new_folder(name)
+        rows.write.parquet(folder)
         return StoredTable(schema_of(rows), [folder])
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> Written:
@@ -123,26 +99,80 @@ class Store:
         written = concurrently(self.spark, [partial(self.write, name, rows) for name, rows in tables.items()])
         return dict(zip(tables, written))
 
-    def write_parts(self, name: str, rows: DataFrame, label: Column, cluster: bool = True) -> StoredTable:
-        """``write`` one folder per ``label``, a plain word such as a month, to be replaced on its own.
+    def write_parts(self, name: str, rows: DataFrame, partition: str, cluster: bool = True) -> StoredTable:
+        """``write`` a folder per value of ``partition``, a plain word such as a month, to be read or replaced alone.
 
-        ``cluster`` gathers each label's rows into few files of even size, splitting large labels.
+        ``cluster`` cuts the rows into ranges of equal size, so that a value gets as many files as its size needs.
         """
-        labelled = rows.withColumn(_PART, F.coalesce(label, F.lit(_NULL_PART)))
-        (folder,) = self.write(name, labelled.hint("rebalance", _PART) if cluster else labelled, _PART).folders
-        return StoredTable(schema_of(rows), self._subfolders(folder, f"{_PART}=*"))
+        folder = self._new_folder(name, f"{WRITE}=")
+        spread = F.xxhash64(*rows.columns)
+        (rows.repartitionByRange(partition, spread) if cluster else rows).write.parquet(folder, partitionBy=partition)
+        return StoredTable(schema_of(rows), self._subfolders(folder, f"{partition}=*"), partition)
+
+    def write_table(self, spec: TableSpec, rows: DataFrame, in_time_order: bool = False) -> StoredTable:
+        """``write`` rows in their table's layout. The fact gains its date key and has a folder per purchase month."""
+        if spec is not FACT_ORDERS:
+            return self.write(spec.name, rows)
+        dated = with_purchase_calendar(rows.selectExpr(*spec.columns))
+        return self.write_parts(spec.name, dated, PURCHASE_MONTH, cluster=not in_time_order)
+
+    def write_tables(self, tables: Mapping[TableSpec, DataFrame]) -> Written:
+        """``write_table`` several tables side by side."""
+        written = concurrently(self.spark, [partial(self.write_table, spec, rows) for spec, rows in tables.items()])
+        return {spec.name: table for spec, table in zip(tables, written)}
+
+    def write_delta(self, name: str, standing: StoredTable, rows: DataFrame, key: Sequence[str]) -> StoredTable:
+        """The ``standing`` table with ``rows`` in place of those with the same ``key``, or added.
+
+        Only ``rows`` are written, and readers apply them, until the deltas reach ``LARGEST_DELTA_SHARE``.
+        """
+        revision = F.lit(self.release().number + 1).cast("bigint")
+        delta = self.write(f"{name}/deltas", rows.withColumn(REVISION, revision))
+        deltas = self.merge_folders(f"{name}/deltas", standing.changes.extended(delta))
+        changed = replace(standing, key=list(key), deltas=deltas.folders, greatest={})
+        base = StoredTable(standing.schema, standing.folders)
+        if input_bytes(deltas.read(self.spark)) <= LARGEST_DELTA_SHARE * input_bytes(base.read(self.spark)):
+            return changed
+        return self.write(name, changed.read(self.spark))
+
+    def write_buckets(self, name: str, rows: DataFrame, key: Sequence[str], buckets: int) -> StoredTable:
+        """``write`` rows bucketed and sorted by ``key``, as a catalog table named after ``name`` and this store."""
+        folder, catalog_name = self._new_folder(name), f"{name}_{zlib.crc32(self.root.encode()):08x}"
+        self.spark.sql(f"DROP TABLE IF EXISTS {catalog_name}")
+        writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
+        writer.saveAsTable(catalog_name, "parquet", path=folder)
+        return StoredTable(schema_of(rows), [folder], key=list(key), buckets=buckets, catalog_name=catalog_name)
+
+    def merge_folders(
+        self, name: str, table: StoredTable, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows
+    ) -> StoredTable:
+        """A table that gains a folder at a time, with its newest ones rewritten as one when enough have gathered.
+
+        Such merged folders are merged in turn, so ``compact`` rewrites a row only logarithmically often.
+        """
+        older, newest = table.folders[:-FOLDERS_PER_MERGE], table.folders[-FOLDERS_PER_MERGE:]
+        generations = {_times_merged(folder) for folder in newest}
+        if len(newest) < FOLDERS_PER_MERGE or len(generations) > 1:
+            return table
+        rows = compact(StoredTable(table.schema, newest).read(self.spark))
+        merged = self.write(f"{name}/merged-{generations.pop() + 1}", rows)
+        return self.merge_folders(name, StoredTable(table.schema, older).extended(merged), compact)
 
     def write_mixed(self, name: str, rows: DataFrame, table: Column, schemas: Mapping[str, str]) -> Written:
         """``write`` rows that belong to several tables in one pass, so that they are computed only once.
 
         ``table`` names each row's table, which gets its own folder and the columns in its entry of ``schemas``.
         """
-        (folder,) = self.write(name, rows.withColumn(_TABLE, table), partition_by=_TABLE).folders
+        folder = self._new_folder(name)
+        rows.withColumn(_TABLE, table).write.parquet(folder, partitionBy=_TABLE)
         return {
             label: StoredTable(schema, self._subfolders(folder, f"{_TABLE}={label}"))
             for label, schema in schemas.items()
         }
 
+    def _new_folder(self, name: str, prefix: str = "") -> str:
+        return f"{self.root}/{name}/{prefix}{uuid.uuid4().hex}"
+
     def _subfolders(self, folder: str, pattern: str) -> list[str]:
         return [f"{folder}/{name}" for name in Folder(self.spark, folder).names(pattern)]
 
@@ -164,19 +194,20 @@ class Store:
     def ensure_tables(self, specs: Iterable[TableSpec]) -> None:
         """Publish an empty, typed table for each spec that has none yet."""
         existing = self.release().tables
-        if absent := {spec.name: StoredTable(spec.schema) for spec in specs if spec.name not in existing}:
+        if absent := {spec.name: _empty_table(spec) for spec in specs if spec.name not in existing}:
             self.publish(absent)
 
     def seed(self, tables: Mapping[TableSpec, DataFrame]) -> None:
         """Publish a copy of each table as it is, for later jobs to start from."""
         if tables:
-            self.publish(self.write_all({spec.name: rows for spec, rows in tables.items()}))
+            self.publish(self.write_tables(tables))
 
     def superseded_folders(self, keep: int = 2) -> list[str]:
-        """The folders that only releases before the newest ``keep`` use, for a retention job to remove."""
-        numbers = range(1, self.release().number + 1)
-        used = [{folder for table in self.release(n).tables.values() for folder in table.folders} for n in numbers]
-        return sorted(set().union(*used[:-keep]) - set().union(*used[-keep:]))
+        """The folders that only releases before the newest ``keep`` use, as far as they have not been removed."""
+        releases = (self.release(number) for number in range(1, self.release().number + 1))
+        used = [{path for table in each.tables.values() for path in table.folders + table.deltas} for each in releases]
+        superseded = set().union(*used[:-keep]) - set().union(*used[-keep:])
+        return sorted(path for path in superseded if Folder(self.spark, path).exists(""))
 
 
 def schema_of(rows: DataFrame) -> str:
@@ -184,5 +215,14 @@ def schema_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 
 
+def _empty_table(spec: TableSpec) -> StoredTable:
+    return StoredTable(DATED_FACT.schema, partition=PURCHASE_MONTH) if spec is FACT_ORDERS else StoredTable(spec.schema)
+
+
+def _times_merged(folder: str) -> int:
+    match = re.search(r"/merged-(\d+)/\w+$", folder)
+    return int(match[1]) if match else 0
+
+
 def _release_file(number: int) -> str:
     return f"{number:012d}.json"

@@ -9,9 +9,8 @@ from pyspark.sql.streaming import StreamingQuery
 from starmart.operators.columns import exclude_status
 from starmart.operators.joins import lookup, narrowed
 from starmart.plans.silver import entity_columns
-from starmart.runtime import reusable, union_all
+from starmart.runtime import materialize, reusable, union_all
 from starmart.sources.store import Store, Written
-from starmart.streaming.distinct import earliest_sightings
 from starmart.streaming.sinks import appended, publish_batches
 from starmart.tables import SILVER_CUSTOMERS, SILVER_PRODUCTS, STAMP, TIME, TableSpec
 
@@ -33,8 +32,8 @@ _ALERT_DAYS = 7
 def watch_key_conflicts(bronze: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep a table of the customers and products that have been seen with more than one set of attributes.
 
-    Nearly all rows repeat a known version and end in Spark's state. Only a new version, or an earlier
-    stamp for one, is logged and has its key looked at again.
+    Rows are reduced to the earliest stamp of each version in Spark's state. Only a new version, or an earlier
+    stamp for one, is logged, and only its key is looked at and written again.
     """
     store.ensure_tables([KEY_CONFLICTS])
     sightings = union_all(
@@ -48,16 +47,19 @@ def watch_key_conflicts(bronze: DataFrame, store: Store, every: str | None = Non
     )
 
     def write(batch: DataFrame) -> Written:
-        arrived = store.write(_VERSIONS, batch)
-        log = appended(store, {_VERSIONS: arrived}, compact=_one_row_per_version)[_VERSIONS]
-        named = arrived.read(store.spark).select(*_ENTITY_KEY).distinct()
-        versions = reusable(_one_row_per_version(lookup(log.read(store.spark), named, _ENTITY_KEY, "left_semi")))
-        others = store.read(KEY_CONFLICTS.name).join(named, _ENTITY_KEY, "left_anti")
-        conflicts = store.write(KEY_CONFLICTS.name, others.unionByName(_conflicts(versions)))
+        spark, tables, touched = store.spark, store.release().tables, materialize(batch)
+        if _VERSIONS in tables:
+            known = narrowed(tables[_VERSIONS].read(spark), touched, _ENTITY_KEY)
+            touched = touched.join(known, touched.columns, "left_anti")
+        news = store.write(_VERSIONS, touched)
+        log = appended(store, {_VERSIONS: news}, compact=_one_row_per_version)[_VERSIONS]
+        named = news.read(spark).select(*_ENTITY_KEY).distinct()
+        versions = reusable(_one_row_per_version(lookup(log.read(spark), named, _ENTITY_KEY, "left_semi")))
+        conflicts = store.write_delta(KEY_CONFLICTS.name, tables[KEY_CONFLICTS.name], _conflicts(versions), _ENTITY_KEY)
         return {_VERSIONS: log, KEY_CONFLICTS.name: conflicts}
 
-    news = earliest_sightings(sightings.where("key_value IS NOT NULL"), "first_seen")
-    return publish_batches(news, store, "key_conflicts", write, every)
+    earliest = _one_row_per_version(sightings.where("key_value IS NOT NULL"))
+    return publish_batches(earliest, store, "key_conflicts", write, every)
 
 
 def _version_text(spec: TableSpec) -> str:

@@ -16,7 +16,8 @@ from pyspark.sql import functions as F
 def touched_groups(stream: DataFrame, keys: Sequence[str], *aggregates: Column) -> DataFrame:
     """The groups that each batch adds to, with their ``aggregates`` so far and whether the group ``is_new``.
 
-    In a stream the current time is that of the batch. Spark logs it and uses it again for a replay.
+    In a stream the current time is that of the batch. Spark logs it and uses it again for a replay. Times
+    are only compared for equality, so a clock that steps back does no harm.
     """
     timed = stream.withColumn("_batch", F.current_timestamp())
     return timed.groupBy(*keys).agg(*aggregates, F.expr("min(_batch) = max(_batch) AS is_new"))
@@ -25,11 +26,3 @@ def touched_groups(stream: DataFrame, keys: Sequence[str], *aggregates: Column)
 def first_sightings(stream: DataFrame) -> DataFrame:
     """Each distinct row once, in the batch that brings its first copy."""
     return touched_groups(stream, stream.columns).where("is_new").drop("is_new")
-
-
-def earliest_sightings(stream: DataFrame, time: str) -> DataFrame:
-    """Each combination of the other columns with its least ``time``, in the batches that bring or lower it."""
-    keys = [column for column in stream.columns if column != time]
-    is_lowered = F.expr(f"min(struct({time}, _batch))._batch = max(_batch) AS is_lowered")
-    groups = touched_groups(stream, keys, F.min(time).alias(time), is_lowered)
-    return groups.where("is_lowered").select(*stream.columns)

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import re
 from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
@@ -11,7 +10,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starmart.runtime import scratch_scope
 from starmart.sources.files import Folder
-from starmart.sources.store import Store, StoredTable, Written
+from starmart.sources.store import Store, Written
+from starmart.sources.stored_table import StoredTable
 
 # State grows with the number of keys, so it is kept on disk and checkpointed by its changes.
 _STATE_SETTINGS = {
@@ -22,8 +22,6 @@ _STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
-FOLDERS_PER_MERGE = 32
-
 
 def publish_batches(
     stream: DataFrame, store: Store, job: str, write: Callable[[DataFrame], Written], every: str | None = None
@@ -52,33 +50,14 @@ def publish_batches(
 
 
 def appended(store: Store, added: Written, compact: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> Written:
-    """The published tables with the ``added`` rows, ready to be published.
-
-    Each batch adds a folder. When enough have gathered, ``compact`` rewrites them as one, and such
-    merged folders are merged in turn, so a row is rewritten only logarithmically often.
-    """
+    """The published tables with the ``added`` rows, ready to be published; ``compact`` is for ``merge_folders``."""
     published = store.release().tables
     return {
-        name: _merged(store, name, published.get(name, StoredTable(rows.schema)).extended(rows), compact)
+        name: store.merge_folders(name, published.get(name, StoredTable(rows.schema)).extended(rows), compact)
         for name, rows in added.items()
     }
 
 
-def _merged(store: Store, name: str, table: StoredTable, compact: Callable[[DataFrame], DataFrame]) -> StoredTable:
-    older, newest = table.folders[:-FOLDERS_PER_MERGE], table.folders[-FOLDERS_PER_MERGE:]
-    generations = {_times_merged(folder) for folder in newest}
-    if len(newest) < FOLDERS_PER_MERGE or len(generations) > 1:
-        return table
-    rows = compact(StoredTable(table.schema, newest).read(store.spark))
-    merged = store.write(f"{name}/merged-{generations.pop() + 1}", rows)
-    return _merged(store, name, StoredTable(table.schema, older).extended(merged), compact)
-
-
-def _times_merged(folder: str) -> int:
-    match = re.search(r"/merged-(\d+)/\w+$", folder)
-    return int(match[1]) if match else 0
-
-
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
     """Lend the session the state settings that it does not have. A query keeps those it was started with."""

@@ -18,6 +18,7 @@ NOT_PROVIDED = "Não informado"
 
 STAMP = "ingestion_timestamp"
 PURCHASED = "order_purchase_timestamp"
+PURCHASE_MONTH = "purchase_month"
 
 # The load time of the named queries, fixed so that their results can be compared between runs.
 FIXED_RUN_TIME = datetime(2025, 1, 1)
@@ -195,6 +196,9 @@ DIM_DATE = TableSpec(
     surrogate_key="date_sk",
 )
 
+# The fact as it is stored: linked to the day of the purchase, and partitioned by its month.
+DATED_FACT = TableSpec(FACT_ORDERS.name, {**FACT_ORDERS.columns, "date_sk": "bigint", PURCHASE_MONTH: "string"})
+
 SILVER_TABLES = (SILVER_CUSTOMERS, SILVER_PRODUCTS, SILVER_REVIEWS, SILVER_ORDERS)
 GOLD_TABLES = (*DIMENSIONS, FACT_ORDERS)
 LAYERS = {"bronze": (BRONZE_ORDERS,), "silver": SILVER_TABLES, "gold": GOLD_TABLES}

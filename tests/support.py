@@ -141,6 +141,21 @@ def plan_of(rows: DataFrame) -> str:
     return rows._jdf.queryExecution().executedPlan().toString()
 
 
+def scan_counts(rows: DataFrame, table: str) -> tuple[int, int]:
+    """Run a query, and tell how many files and rows its scan of the folder ``table`` read."""
+    with settings(rows.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        rows.collect()
+    leaves = rows._jdf.queryExecution().executedPlan().collectLeaves()
+    scans = (leaves.apply(number) for number in range(leaves.size()))
+    (scan,) = (scan for scan in scans if f"/{table}/" in scan.relation().location().rootPaths().head().toString())
+    return scan.metrics().apply("numFiles").value(), scan.metrics().apply("numOutputRows").value()
+
+
+def rows_in_files(folder: Path | str) -> int:
+    """The rows of all Parquet files that have ever been written under a folder."""
+    return sum(pq.read_metadata(file).num_rows for file in Path(folder).rglob("*.parquet"))
+
+
 def _sort_key(row: tuple) -> tuple:
     exact = [repr(value) for value in row if not isinstance(value, float)]
     return exact, [f"{value + 0.0:.6e}" if isinstance(value, float) else "" for value in row]

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import shutil
 from decimal import Decimal
+from unittest.mock import Mock
+from urllib.parse import urlsplit
 
 import pytest
 
-from starmart.incremental import dimensions, queries
+from starmart.incremental import queries
 from starmart.incremental.dimensions import (
     PRODUCT_HISTORY,
     append_products,
@@ -14,10 +17,13 @@ from starmart.incremental.dimensions import (
     merge_product_versions,
     merge_reviews,
 )
+from starmart.incremental.erasure import ErasureUnfinished
 from starmart.incremental.fact import merge_orders
 from starmart.incremental.summary import MONTHLY_SUMMARY, build_summary, refresh_summary
 from starmart.operators.constraints import ConstraintViolation, find_violations
-from starmart.operators.star import Star
+from starmart.operators.star import Star, star_query
+from starmart.plans import publishing
+from starmart.plans.dates import publish_with_dates
 from starmart.plans.gold import load_gold
 from starmart.plans.silver import silver_tables
 from starmart.sources.store import Store
@@ -32,7 +38,7 @@ from starmart.tables import (
     GOLD_TABLES,
     STAMP,
 )
-from tests.support import add_file, assert_rows, at, bronze_row, frame, tuples
+from tests.support import add_file, assert_rows, at, bronze_row, frame, rows_in_files, tuples
 
 
 @pytest.fixture
@@ -80,20 +86,17 @@ def test_a_standing_warehouse_needs_only_the_new_rows(spark, tmp_path):
     assert tuples(merged.select("customer_sk", "action")) == [(1, "inserted")]
 
 
-def test_an_upsert_rewrites_only_the_key_ranges_that_change(spark, gold, monkeypatch):
-    monkeypatch.setattr(dimensions, "KEYS_PER_FOLDER", 10)
-    members = [{"customer_sk": key, "customer_id": f"c{key}"} for key in (1, 2, 11, 21)]
-    gold.seed({DIM_CUSTOMER: frame(spark, DIM_CUSTOMER, members)})
-    folders = []
-    for names in (["c11"], ["c2", "new"]):
-        staged = [{"customer_id": name, "customer_city": "lima", STAMP: at("2019-01-01")} for name in names]
+def test_a_scattered_change_writes_and_checks_only_its_own_rows(spark, gold, tmp_path, monkeypatch):
+    keys = [*range(1, 10_000), 10**15]
+    gold.seed({DIM_CUSTOMER: frame(spark, DIM_CUSTOMER, [{"customer_sk": key, "customer_id": f"c{key}"} for key in keys])})
+    for city, names in {"lima": [f"c{key}" for key in keys[::100]], "quito": ["c1", "new"]}.items():
+        staged = [{"customer_id": name, "customer_city": city, STAMP: at("2019-01-01")} for name in names]
         merge_customers(frame(spark, CUSTOMER_STAGING, staged), gold)
-        folders.append(set(gold.release().tables[DIM_CUSTOMER.name].folders))
+        monkeypatch.setattr(publishing, "enforce_constraints", Mock(side_effect=AssertionError("checked in full again")))
 
-    (kept,) = folders[0] & folders[1]
-    assert kept.endswith("=1") and len(folders[1]) == 3
-    cities = gold.read(DIM_CUSTOMER.name).select("customer_sk", "customer_city")
-    assert_rows(cities, [(1, None), (2, "lima"), (11, "lima"), (21, None), (22, "lima")])
+    assert rows_in_files(tmp_path / DIM_CUSTOMER.name) == 10_000 + 100 + 2
+    cities = dict.fromkeys(keys) | dict.fromkeys(keys[::100], "lima") | {1: "quito", 10**15 + 1: "quito"}
+    assert_rows(gold.read(DIM_CUSTOMER.name).select("customer_sk", "customer_city"), cities.items())
 
 
 def test_a_merge_that_would_publish_a_repeated_key_changes_nothing(spark, gold):
@@ -130,7 +133,7 @@ def test_a_history_continues_over_several_merges(spark, gold):
     )
 
 
-def test_orders_are_inserted_replaced_deleted_or_quarantined_month_by_month(spark, gold, as_if_large):
+def test_orders_are_inserted_replaced_deleted_or_quarantined_month_by_month(spark, gold, monkeypatch):
     standing = {
         DIM_CUSTOMER: [{"customer_sk": 1, "customer_id": "c1"}],
         DIM_PRODUCT: [{"product_sk": 1, "product_id": "p1"}],
@@ -157,6 +160,7 @@ def test_orders_are_inserted_replaced_deleted_or_quarantined_month_by_month(spar
     )
 
     before = set(gold.release().tables[FACT_ORDERS.name].folders)
+    monkeypatch.setattr(publishing, "enforce_constraints", Mock(side_effect=AssertionError("checked in full again")))
     merge_orders(frame(spark, BRONZE_ORDERS, [bronze_row("o2")]), gold, FIXED_RUN_TIME)
     (rewritten,) = before - set(gold.release().tables[FACT_ORDERS.name].folders)
     assert rewritten.endswith("2018-02")
@@ -168,9 +172,11 @@ def test_a_reloaded_star_is_carried_on_by_merges(spark, gold, as_if_large):
     bought = {"o1": "2018-01-05", "o2": "2018-02-05"}
     first = [bronze_row(name, order_purchase_timestamp=at(day)) for name, day in bought.items()]
     load_gold(silver_tables(frame(spark, BRONZE_ORDERS, first)), gold, FIXED_RUN_TIME)
+    publish_with_dates(gold, {})
 
     moved = {"customer_id": "c1", "customer_city": "lima", STAMP: at("2019-02-01")}
-    later = frame(spark, BRONZE_ORDERS, [bronze_row("o2", "2019-02-01", price=3.0, review_score=5.0), bronze_row("o3")])
+    new = bronze_row("o3", order_purchase_timestamp=at("2019-01-31"))
+    later = frame(spark, BRONZE_ORDERS, [bronze_row("o2", "2019-02-01", price=3.0, review_score=5.0), new])
     merge_customers(frame(spark, CUSTOMER_STAGING, [moved]), gold)
     merge_orders(later, gold, FIXED_RUN_TIME)
     merge_reviews(later, gold)
@@ -182,6 +188,7 @@ def test_a_reloaded_star_is_carried_on_by_merges(spark, gold, as_if_large):
         [(1, "o1", 10, "lima", None), (2, "o2", 3, "lima", 5), (3, "o3", 10, "lima", None)],
     )
     assert find_violations(gold.read_together(GOLD_TABLES)).isEmpty()
+    assert_rows(star_query(star, ["year", "week"], ["order_count"]), [(2018, 1, 1), (2019, 5, 1), (None, None, 1)])
 
 
 def test_a_refresh_replaces_the_months_that_an_order_leaves_and_enters_and_no_other(spark, gold):
@@ -193,7 +200,52 @@ def test_a_refresh_replaces_the_months_that_an_order_leaves_and_enters_and_no_ot
         bronze_row("o2", "2019-01-01", order_purchase_timestamp=at("2018-03-05")),
         bronze_row("o2", "2019-01-02", order_purchase_timestamp=at("2018-04-05")),
     ]
-    refresh_summary(fact, frame(spark, BRONZE_ORDERS, moves[:1]), gold)
-    refresh_summary(fact, frame(spark, BRONZE_ORDERS, moves), gold, since=at("2019-01-01"))
+    for move in moves:
+        refresh_summary(frame(spark, BRONZE_ORDERS, [move]), gold)
     assert january in gold.release().tables[MONTHLY_SUMMARY].folders
     assert_rows(gold.read(MONTHLY_SUMMARY), [("2018-01", "shipped", 1, 1), ("2018-04", "delivered", 1, 10)])
+
+
+def test_successive_deltas_in_any_order_equal_a_rebuild(spark, tmp_path):
+    january, february = ({"order_purchase_timestamp": at(day)} for day in ("2018-01-09", "2018-02-09"))
+    days = [
+        [bronze_row("o2", "2019-01-02", **january), *[bronze_row("o3", "2019-01-02", **january)] * 2],
+        [bronze_row("o4", "2019-01-03", **january), bronze_row("o5", "2019-01-03", order_status="unavailable")],
+        [bronze_row("o2", "2019-01-01", **february), bronze_row("o5", "2019-01-01", **february)],
+    ]
+    for name, rows in [*enumerate([*days, days[0]]), ("all", sum(days, []))]:
+        add_file(tmp_path / str(name), FACT_ORDERS, [fact_row(1, "2018-01-05")])
+        add_file(tmp_path / str(name), BRONZE_ORDERS, rows)
+    for day in range(4):
+        refreshed = queries.monthly_summary_refresh(spark, f"{tmp_path}/{day}", f"{tmp_path}/mart")
+    assert_rows(refreshed, [("2018-01", "shipped", 1, 1), ("2018-01", "delivered", 3, 40)])
+    assert_rows(refreshed, queries.monthly_summary_refresh(spark, f"{tmp_path}/all"))
+
+
+def test_erased_rows_are_in_no_stored_file_once_a_run_has_finished(spark, tmp_path):
+    names = {1: "lapsed", 2: "returned", 3: "never bought"}
+    tables = {
+        BRONZE_ORDERS: [bronze_row("o9", customer_id="returned", order_purchase_timestamp=at("2018-06-01"))],
+        CUSTOMER_STAGING: [{"customer_id": name} for name in ("lapsed", "lapsed", "Lapsed", None)],
+        DIM_CUSTOMER: [{"customer_sk": key, "customer_id": name} for key, name in names.items()],
+        DIM_REVIEW: [{"review_sk": key, "order_id_nk": name} for key, name in enumerate(("shared", "own", "unused"), 1)],
+        FACT_ORDERS: [
+            fact_row(1, "2017-01-01"),
+            fact_row(2, "2017-12-31 23:59:59", review_sk=2),
+            fact_row(3, "2017-01-01", customer_sk=2),
+            fact_row(4, "2017-01-01", customer_sk=99, review_sk=99),
+        ],
+    }
+    for spec, rows in tables.items():
+        add_file(tmp_path, spec, rows)
+    arguments = (spark, str(tmp_path), f"{tmp_path}/copies")
+    for _ in range(2):
+        remaining = {key for _, key, _ in tuples(queries.customer_erasure(*arguments))}
+        assert remaining == {"returned", "Lapsed", None, "never bought", "shared", "unused", "o3", "o4"}
+        assert rows_in_files(tmp_path / "copies") == 9
+
+    with pytest.raises(ErasureUnfinished) as unfinished:
+        queries.customer_erasure(*arguments, cutoff=at("2019-01-01"))
+    for folder in unfinished.value.folders:
+        shutil.rmtree(urlsplit(folder).path)
+    assert queries.customer_erasure(*arguments, cutoff=at("2019-01-01")).count() == rows_in_files(tmp_path / "copies") == 5

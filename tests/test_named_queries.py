@@ -29,6 +29,7 @@ LINES_WITHOUT_DATA = {
     "warehouse_restart": 8,
     "warehouse_run": 9,
     "jdbc_warehouse_run": 9,
+    "jdbc_silver_from_bronze": 55,
 }
 
 

@@ -2,11 +2,13 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
-
 import re
+from decimal import Decimal
+
+import pytest
+from pyspark.sql import functions as F
 
-from starmart.analytics.extracts import bucket_star
+from starmart.analytics.queries import star_bucketed_export
 from starmart.operators.constraints import split_off_crowded_keys
 from starmart.operators.joins import lookup
 from starmart.operators.keys import surrogate_keys_where_unique
@@ -14,21 +16,25 @@ from starmart.operators.records import page_unnest, schema_bind
 from starmart.operators.star import Star, star_query
 from starmart.plans.bronze import bronze_orders
 from starmart.plans.gold import screen_orders
-from starmart.plans.queries import gold_load
+from starmart.plans.queries import gold_load, star_with_dates
 from starmart.plans.silver import silver_table
 from starmart.sources.exports import read_export, read_exports
 from starmart.sources.store import Store
 from starmart.tables import (
     API_RESPONSES,
     BRONZE_ORDERS,
+    DIM_CUSTOMER,
+    DIM_PRODUCT,
+    DIM_REVIEW,
     DIMENSIONS,
+    FACT_ORDERS,
     FIXED_RUN_TIME,
     ORDER_RECORDS,
     PURCHASED,
     SILVER_CUSTOMERS,
     SILVER_ORDERS,
 )
-from tests.support import plan_of, tuples
+from tests.support import add_file, assert_rows, plan_of, scan_counts, tuples
 
 
 def shuffle_keys(plan: str) -> list[str]:
@@ -81,13 +87,46 @@ def test_a_few_rows_do_not_shuffle_the_large_table_that_they_are_looked_up_in(sp
     assert tuples(joined) == [(0, 0), (1, None), (2, -1)]
 
 
-def test_a_bucketed_star_joins_its_reviews_without_a_shuffle(spark, sample_dir, as_if_large, tmp_path):
-    star = bucket_star(Star.open(spark, sample_dir), str(tmp_path), "bucketed", buckets=4)
-    plan = plan_of(star_query(star, ["customer_state"], ["mean_score"]))
-    assert shuffle_keys(plan) == ["customer_sk", "customer_sk", "customer_state"]
-
-
-def test_a_large_fact_is_stored_by_month_in_files_that_do_not_overlap_in_time(spark, sample_dir, as_if_large, tmp_path):
+def test_a_filter_reaches_the_fact_s_scan_through_salted_joins(spark, awkward_dir):
+    condition = "order_status = 'canceled' AND product_category_name IS NOT NULL"
+    plan = plan_of(star_query(Star.open(spark, awkward_dir), ["customer_state"], ["revenue"], condition))
+    assert "_salt" in plan and "EqualTo(order_status,canceled)" in plan
+
+
+def test_a_bucketed_copy_outlives_the_catalog_splits_a_hot_key_and_is_replaced_by_a_rerun(spark, as_if_large, tmp_path):
+    orders = [{"order_sk": key, "review_sk": 1 if key % 3 == 0 else key} for key in range(3000)]
+    reviews = [{"review_sk": key, "review_score": Decimal(5)} for key in range(3000)]
+    for spec, rows in {FACT_ORDERS: orders, DIM_REVIEW: reviews, DIM_CUSTOMER: [], DIM_PRODUCT: []}.items():
+        add_file(tmp_path, spec, rows)
+    before = {table.name for table in spark.catalog.listTables()}
+    for _ in range(2):
+        star_bucketed_export(spark, str(tmp_path), f"{tmp_path}/copy")
+    registered = {table.name for table in spark.catalog.listTables()} - before
+    assert len(registered) == 2
+    for name in registered:
+        spark.sql(f"DROP TABLE {name}")
+
+    star = Star.open(spark, f"{tmp_path}/copy")
+    scores = star_query(star, ["order_status"], ["scored_orders"])
+    assert shuffle_keys(plan_of(scores)) == ["order_status"]
+    assert tuples(scores) == [(None, 3000)] and star.reviews.count() == 3000
+    tasks = star.attach(star.dated_orders, "review_score").groupBy(F.spark_partition_id()).agg(F.count("review_score"))
+    assert max(rows for _, rows in tasks.collect()) < 600
+
+
+@pytest.mark.parametrize("job", [gold_load, star_with_dates])
+def test_a_query_for_one_month_reads_only_that_month(spark, data_dir, tmp_path, job):
+    job(spark, data_dir, str(tmp_path))
+    star = Star.open(spark, str(tmp_path))
+    month, _ = star.dated_orders.dropna().groupBy("purchase_month").count().orderBy(F.desc("count")).first()
+    orders = star.orders.where(f"date_format({PURCHASED}, 'yyyy-MM') = '{month}'").count()
+    files = list(tmp_path.glob(f"gold/fact_orders/*/purchase_month={month}/*.parquet"))
+    query = star_query(star, [], ["order_count"], f"year_month = '{month}'")
+    assert scan_counts(query, "fact_orders") == (len(files), orders)
+    assert_rows(query, [(orders,)])
+
+
+def test_the_fact_is_stored_by_month_in_files_that_do_not_overlap_in_time(spark, sample_dir, tmp_path):
     gold_load(spark, sample_dir, str(tmp_path))
     fact = Store(spark, f"{tmp_path}/gold").read("fact_orders").where(f"{PURCHASED} IS NOT NULL")
     files = fact.groupBy(F.input_file_name()).agg(F.min(PURCHASED), F.max(PURCHASED)).collect()

@@ -40,6 +40,15 @@ def test_one_probe_finds_the_hot_values_of_several_keys(skewed):
     assert len(by_both.pieces) == 2
 
 
+def test_the_usual_probe_finds_and_spreads_a_hot_key_of_a_large_table(spark):
+    with settings(spark, {"spark.sql.shuffle.partitions": str(TASKS), "spark.sql.adaptive.enabled": "false"}):
+        rows = spark.range(0, 1_500_000, numPartitions=TASKS).selectExpr("IF(id % 3 = 0, 7, id) AS key")
+        assert list(hot_keys(rows, ["key"]).pieces) == [7]
+        joined = lookup(rows, spark.range(1_500_000).selectExpr("id AS key", "-id AS found"), ["key"])
+        tasks = [size for _, size in joined.groupBy(F.spark_partition_id()).agg(F.count("found")).collect()]
+    assert sum(tasks) == 1_500_000 and max(tasks) < 0.1 * sum(tasks)
+
+
 def test_a_tiny_table_is_not_probed(spark):
     assert not hot_keys(spark.range(10_000).selectExpr("1 AS key"), ["key"])
 

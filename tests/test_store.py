@@ -8,9 +8,9 @@ from unittest.mock import Mock
 from urllib.parse import urlsplit
 
 import pytest
-from pyspark.sql import functions as F
 
 from starmart.runtime import concurrently, materialize, scratch_scope, shared_folder
+from starmart.sources import store as stores
 from starmart.sources.files import Folder
 from starmart.sources.store import Store
 from starmart.tables import SILVER_CUSTOMERS, SILVER_PRODUCTS
@@ -57,11 +57,34 @@ def test_ensuring_tables_creates_typed_empty_ones_and_leaves_the_others(spark, s
 
 def test_parts_can_be_told_apart_by_their_label(spark, store):
     rows = columns(spark, [("2018-01", 1), ("2018-02", 2), (None, 3)], month="string", amount="int")
-    chosen, others = store.write_parts("sales", rows, F.col("month")).separate(["2018-02", None])
+    chosen, others = store.write_parts("sales", rows, "month").separate(["2018-02", None])
     assert_rows(chosen.read(spark), [("2018-02", 2), (None, 3)])
     assert tuples(others.read(spark)) == [("2018-01", 1)]
 
 
+def test_parts_of_several_writes_are_read_as_one_table_and_as_a_view(spark, store):
+    rows = [("2018-01", 1), (None, 2), ("2018-01", 3)]
+    first, second = (columns(spark, part, month="string", amount="int") for part in (rows[:2], rows[2:]))
+    store.publish({"sales": store.write_parts("sales", first, "month").extended(store.write_parts("sales", second, "month"))})
+    assert_rows(store.read("sales"), rows)
+    assert_rows(spark.sql(store.release().tables["sales"].as_sql(spark)), rows)
+
+
+def test_deltas_are_applied_on_read_merged_with_each_other_and_at_last_folded_in(spark, store, monkeypatch):
+    monkeypatch.setattr(stores, "FOLDERS_PER_MERGE", 2)
+    store.replace("stock", spark.range(20_000).selectExpr("id", "0 AS amount"))
+    expected, delta_counts = dict.fromkeys(range(20_000), 0), []
+    for amount, ids in enumerate([range(5, 7), range(6, 8), range(19_999, 20_001), range(7, 30_000)], 1):
+        rows = spark.range(ids.start, ids.stop, numPartitions=1).selectExpr("id", f"{amount} AS amount")
+        table = store.write_delta("stock", store.release().tables["stock"], rows, ["id"])
+        store.publish({"stock": table})
+        expected |= dict.fromkeys(ids, amount)
+        assert dict(store.read("stock").collect()) == dict(spark.sql(table.as_sql(spark)).collect()) == expected
+        assert store.read("stock").count() == len(expected)
+        delta_counts.append(len(table.deltas))
+    assert delta_counts == [1, 1, 2, 0]
+
+
 def test_a_record_is_never_overwritten_by_a_second_writer(spark, tmp_path):
     folder = Folder(spark, str(tmp_path))
     folder.create_json("1.json", {"writer": 1})

@@ -8,14 +8,16 @@ from pathlib import Path
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
+from pyspark.sql import functions as F
 
 from starmart.catalog import plain_sql
+from starmart.sources import store as stores
 from starmart.sources.exports import EXPORT_NAMES, stream_export
 from starmart.sources.store import Store
 from starmart.streaming import queries, sinks
 from starmart.streaming.layers import follow_silver
 from starmart.tables import API_RESPONSES, BRONZE_ORDERS, CUSTOMER_STAGING, DIM_CUSTOMER, DIM_PRODUCT, SILVER_TABLES
-from tests.support import add_file, assert_rows, at, bronze_row, dicts, export_table, run_sql, tuples
+from tests.support import add_file, assert_rows, at, bronze_row, dicts, export_table, rows_in_files, run_sql, tuples
 
 
 @pytest.fixture
@@ -85,6 +87,33 @@ def test_streamed_customers_end_at_their_newest_row_and_never_change_their_key(f
         assert all(later[name] > max(earlier.values()) for name in later.keys() - earlier.keys())
 
 
+def test_a_batch_of_scattered_changes_writes_only_those_customers(spark, tmp_path):
+    add_file(tmp_path, DIM_CUSTOMER, [{"customer_sk": key, "customer_id": f"c{key}"} for key in range(1, 10_001)])
+    for city in ("lima", "quito"):
+        moved = [{"customer_id": f"c{key}", "customer_city": city} for key in range(1, 10_001, 100)]
+        add_file(tmp_path, CUSTOMER_STAGING, [row | {"ingestion_timestamp": at("2019-01-01")} for row in moved])
+        dimension = queries.stream_customer_upsert(spark, str(tmp_path), f"{tmp_path}/shop")
+    assert_rows(dimension.groupBy("customer_city").count(), [("quito", 100), (None, 9_900)])
+    assert rows_in_files(tmp_path / "shop/gold/dim_customer") == 10_000 + 2 * 100
+
+
+def test_only_touched_conflicts_are_written_whatever_the_clock_says(spark, tmp_path, monkeypatch):
+    def seen(customer: int, city: str, day: str) -> dict:
+        return bronze_row("o1", day, customer_id=f"c{customer}", customer_city=city)
+
+    arrivals = {
+        "2030-01-01": [seen(customer, city, "2019-01-05") for customer in range(5000) for city in ("lima", "quito")],
+        "2020-01-01": [seen(1, "lima", "2019-01-02"), seen(2, "lima", "2019-01-09")],
+    }
+    for now, rows in arrivals.items():
+        monkeypatch.setattr(F, "current_timestamp", lambda: F.lit(now).cast("timestamp"))
+        add_file(tmp_path, BRONZE_ORDERS, rows)
+        before = rows_in_files(tmp_path / "output/key_conflicts")
+        conflicts = queries.stream_key_violations(spark, str(tmp_path), f"{tmp_path}/output")
+    assert_rows(conflicts.groupBy("first_seen").count(), [(at("2019-01-02"), 1), (at("2019-01-05"), 4999)])
+    assert rows_in_files(tmp_path / "output/key_conflicts") == before + 1
+
+
 def test_unreadable_bodies_and_odd_records_are_quarantined(spark, tmp_path):
     # The broken bodies are made up for this test.
     bodies = ["<html>", '{"dados": []}', '{"dados": [{"order_id": "o1"}, {"price": "x"}]}']
@@ -134,7 +163,7 @@ def test_copies_are_reduced_before_the_shuffle(spark, tmp_path, capsys):
 
 
 def test_appended_folders_are_merged_with_others_of_their_size(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(sinks, "FOLDERS_PER_MERGE", 2)
+    monkeypatch.setattr(stores, "FOLDERS_PER_MERGE", 2)
     store, folder_counts = Store(spark, str(tmp_path)), []
     for number in range(5):
         store.publish(sinks.appended(store, store.write_all({"log": spark.range(number, number + 1)})))

@@ -14,7 +14,7 @@ from starmart.operators.pages import IncompletePull
 from starmart.operators.star import Star, star_query
 from starmart.plans import gold as gold_jobs
 from starmart.plans import warehouse as warehouse_jobs
-from starmart.plans.gold import load_dimension, load_gold, load_gold_strict
+from starmart.plans.gold import load_dimension, load_gold, load_gold_strict, quarantine_report, screening_report
 from starmart.plans.queries import warehouse_run
 from starmart.plans.silver import silver_tables
 from starmart.plans.warehouse import Reload, Warehouse
@@ -92,6 +92,17 @@ def test_quarantines_keep_whole_rows_with_their_reason(spark, warehouse):
     )
 
 
+def test_rows_without_a_key_are_quarantined_when_only_the_latest_loads_count(spark, warehouse):
+    bronze = frame(spark, BRONZE_ORDERS, [bronze_row("o1"), *[bronze_row(None, customer_id=None)] * 2])
+    silver = silver_tables(bronze, latest_only=True)
+    load_gold(silver, warehouse.gold, FIXED_RUN_TIME)
+    expected = [("dim_customer", "null_key", 1), ("dim_review", "null_key", 1), ("fact_orders", "null_key", 2)]
+    assert_rows(quarantine_report(warehouse.gold), expected)
+    assert_rows(screening_report(silver), expected)
+    with pytest.raises(ConstraintViolation, match="fact_orders.order_id breaks not_null"):
+        load_gold_strict(silver, warehouse.gold, FIXED_RUN_TIME)
+
+
 def test_a_strict_load_publishes_a_clean_star_and_refuses_a_dirty_one(spark, warehouse):
     load_gold_strict(silver_of(spark, CLEAN), warehouse.gold, FIXED_RUN_TIME)
     by_state = star_query(Star.from_store(warehouse.gold), ["customer_state"], ["customers", "revenue", "mean_score"])
