@@ -18,6 +18,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.scratch import stored
+from starmart.operators.joins import lookup
+from starmart.operators.skew import hot_keys
 from starmart.operators.windows import SplitWindow
 
 TURN_START = "<|im_start|>"
@@ -74,7 +76,8 @@ def chat_windows(
 
     in_order = SplitWindow.over(turns.withColumn("tokens", tokens), ["conv_id"], _TURN_ORDER)
     laid_out = in_order.with_running_sum("end", "tokens").with_next("next_tokens", "tokens").result()
-    seated = _with_windows(laid_out.join(stored(systems), "conv_id", "left"), budget, history)
+    with_system = lookup(laid_out, stored(systems), ["conv_id"], hot=hot_keys(turns, ["conv_id"]))
+    seated = _with_windows(with_system, budget, history)
 
     entry = F.struct("end", _written(F.col("tokens"), F.col("repeated")).alias("turn"))
     windows = seated.groupBy("conv_id", "window").agg(

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.chat import TEMPLATE_TOKENS, chat_windows, loss_texts, parse_turns, transcript_digests
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_rows, columns, plan_of
+from tests.support import assert_rows, columns, plan_of, settings
 
 
 def conversations(spark, rows):
@@ -59,6 +59,15 @@ def test_windows_keep_the_budget_and_train_on_every_answer_once(spark, as_if_lar
     assert bool(repeats) == bool(history)
 
 
+def test_a_conversation_with_a_third_of_all_turns_is_spread_over_the_tasks(spark, as_if_large):
+    turns = spark.range(0, 6000, numPartitions=16).selectExpr(
+        "IF(id % 3 = 0, 0, id div 6) AS conv_id", "id AS turn", "IF(id = 0, 'system', 'user') AS role", "'hi' AS text"
+    )
+    with settings(spark, {"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.enabled": "false"}):
+        tasks = chat_windows(turns, 100, 20).groupBy(F.spark_partition_id()).sum("n_tokens").collect()
+    assert max(tokens for _, tokens in tasks) < 0.2 * sum(tokens for _, tokens in tasks)
+
+
 def test_control_strings_cannot_forge_turns_and_come_back_unchanged(spark):
     texts = ["".join(parts) for parts in product(["", "<", "|", "\\", "\n", "<|im_end|>\n", "<|im_start|>user"], repeat=3)]
     turns = [(role, text) for text in texts for role in ("assistant", text)]
