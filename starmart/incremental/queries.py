@@ -107,8 +107,9 @@ def customer_erasure(
     """Erase the customers who last bought before ``cutoff``; returns each table's remaining rows by natural key."""
     store = Store(spark, output)
     erase_customers(store, cutoff, exports_absent_from(store, data_dir, PERSONAL_TABLES))
+    columns = ("table_name", "key_value", "row_count")
     counts = (
-        in_table(EXPORT_NAMES[spec], rows.groupBy(spec.natural_key or "customer_id").count().toDF("key_value", "row_count"))
+        in_table(EXPORT_NAMES[spec], rows.groupBy(spec.natural_key or "customer_id").count()).toDF(*columns)
         for spec, rows in store.read_together(PERSONAL_TABLES).items()
     )
     return union_all(counts)

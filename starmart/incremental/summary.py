@@ -34,7 +34,8 @@ def refresh_summary(bronze: DataFrame, mart: Store) -> None:
     """
     tables = mart.release().tables
     usable = to_decimal(bronze, ["price"]).where("order_id IS NOT NULL AND order_status IS NOT NULL")
-    summed = _entries(usable).groupBy("order_id", PURCHASE_MONTH, "order_status", STAMP).agg(total("price").alias("price"))
+    alike = _entries(usable).groupBy("order_id", PURCHASE_MONTH, "order_status", STAMP)
+    summed = alike.agg(total("price").alias("price"))
     arrived = materialize(latest_load(reusable(summed), "order_id"))
     loads = materialize(arrived.select("order_id", F.col(STAMP).alias("arrived_at")).distinct())
 

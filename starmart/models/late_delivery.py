@@ -48,7 +48,8 @@ def late_delivery_risk(star: Star, cutoff: date) -> DataFrame:
 
     means = (F.avg(name).alias(f"mean_{name}") for name in (*_INPUTS, "log_days"))
     states = materialize(training.groupBy("state").agg(F.count("*").alias("orders"), *means))
-    centred = lookup(training, states, ["state"]).selectExpr(*(f"{x} - mean_{x} AS {x}" for x in (*_INPUTS, "log_days")))
+    deviations = (f"{name} - mean_{name} AS {name}" for name in (*_INPUTS, "log_days"))
+    centred = lookup(training, states, ["state"]).selectExpr(*deviations)
     regression = LinearRegression(labelCol="log_days", regParam=1e-3, solver="normal")
     model = regression.fit(VectorAssembler(inputCols=_INPUTS, outputCol="features").transform(centred))
 

@@ -88,7 +88,8 @@ def _uses_by_topic(texts: DataFrame, slots: np.ndarray, evidence: np.ndarray) ->
         used = uses.any(axis=1)
         yield pa.record_batch([slots[used], *uses[used].T], ["slot", *names])
 
-    parts = texts.select("slots").mapInArrow(partial_sums, ", ".join(["slot int", *(f"{name} double" for name in names)]))
+    schema = ", ".join(["slot int", *(f"{name} double" for name in names)])
+    parts = texts.select("slots").mapInArrow(partial_sums, schema)
     return np.column_stack(parts.groupBy("slot").sum(*names).toArrow().sort_by("slot").columns[1:])
 
 

@@ -43,6 +43,7 @@ from starmart.tables import (
     PURCHASED,
     SILVER_ORDERS,
     SILVER_SOURCE,
+    STAMP,
     TableSpec,
 )
 
@@ -99,7 +100,7 @@ def write_fact(orders: DataFrame, dimensions: Tables, gold: Store, run_time: dat
     rejected = quarantined(screened.selectExpr(*crowded.columns).unionByName(crowded), FACT_ORDERS)
 
     def write_accepted() -> StoredTable:
-        accepted = screened.where("reason IS NULL").select("order_id", *FACT_ORDERS.foreign_keys, *FACT_ORDERS.attributes)
+        accepted = screened.where("reason IS NULL").drop("reason", "customer_id", "product_id", STAMP)
         keyed = sorted_surrogate_keys(accepted, [PURCHASED, "order_id"], FACT_ORDERS.surrogate_key)
         return gold.write_table(FACT_ORDERS, stamp_ingestion(conform(keyed, FACT_ORDERS), run_time), in_time_order=True)
 

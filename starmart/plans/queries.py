@@ -260,7 +260,8 @@ def jdbc_gold_from_silver(
         source = replace(source, names=source.names or PORTUGUESE_NAMES)
         overwrite_layer(silver_tables(read_export(spark, data_dir, BRONZE_ORDERS)), "silver", source)
         load_gold_from_database(source, gold, run_time)
-    star, details = Star.from_store(gold), [name for spec in DIMENSIONS for name in (spec.natural_key, *spec.attributes)]
+    star = Star.from_store(gold)
+    details = [name for spec in DIMENSIONS for name in (spec.natural_key, *spec.attributes)]
     orders = star.attach(star.orders, *details)
     return orders.selectExpr(*FACT_ORDERS.keys, *FACT_ORDERS.foreign_keys, *FACT_ORDERS.attributes, *details, STAMP)
 

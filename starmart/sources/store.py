@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from starmart.operators.columns import with_purchase_calendar
 from starmart.runtime import concurrently, input_bytes, new_folder
 from starmart.sources.files import Folder
-from starmart.sources.stored_table import REVISION, WRITE, StoredTable
+from starmart.sources.stored_table import REVISION, WRITE, StoredTable, forget_external_table
 from starmart.tables import DATED_FACT, FACT_ORDERS, PURCHASE_MONTH, TableSpec
 
 FOLDERS_PER_MERGE = 32
@@ -138,7 +138,7 @@ class Store:
     def write_buckets(self, name: str, rows: DataFrame, key: Sequence[str], buckets: int) -> StoredTable:
         """``write`` rows bucketed and sorted by ``key``, as a catalog table named after ``name`` and this store."""
         folder, catalog_name = self._new_folder(name), f"{name}_{zlib.crc32(self.root.encode()):08x}"
-        self.spark.sql(f"DROP TABLE IF EXISTS {catalog_name}")
+        forget_external_table(self.spark, catalog_name)
         writer = rows.repartition(buckets, *key).write.bucketBy(buckets, *key).sortBy(*key)
         writer.saveAsTable(catalog_name, "parquet", path=folder)
         return StoredTable(schema_of(rows), [folder], key=list(key), buckets=buckets, catalog_name=catalog_name)

@@ -100,19 +100,26 @@ class StoredTable:
         if not (self.partition and self.folders):
             return spark.read.schema(self.schema).parquet(*self.folders)
         table_folder = posixpath.dirname(posixpath.dirname(self.folders[0]))
-        rows = spark.read.schema(f"{self.schema}, {WRITE} string").option("basePath", table_folder).parquet(*self.folders)
-        return rows.select(*StoredTable(self.schema).read(spark).columns)
+        reader = spark.read.schema(f"{self.schema}, {WRITE} string").option("basePath", table_folder)
+        return reader.parquet(*self.folders).select(*StoredTable(self.schema).read(spark).columns)
 
     def _registered(self, spark: SparkSession) -> DataFrame:
-        """Only a catalog knows about buckets. Its table is external, so replacing it touches no file."""
+        """Only a catalog knows about buckets."""
         key = ", ".join(self.key)
-        spark.sql(f"DROP TABLE IF EXISTS {self.catalog_name}")
+        forget_external_table(spark, self.catalog_name)
         spark.sql(
             f"""CREATE TABLE {self.catalog_name} ({self.schema}) USING parquet
-                CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS LOCATION {sql_text(self.folders[0])}"""
+                CLUSTERED BY ({key}) SORTED BY ({key}) INTO {self.buckets} BUCKETS
+                LOCATION {sql_text(self.folders[0])}"""
         )
         return spark.table(self.catalog_name)
 
 
+def forget_external_table(spark: SparkSession, name: str) -> None:
+    """Take a table out of the catalog if it is an external one, which leaves its files alone."""
+    if spark.catalog.tableExists(name) and spark.catalog.getTable(name).tableType == "EXTERNAL":
+        spark.sql(f"DROP TABLE {name}")
+
+
 def _value_of(folder: str) -> str:
     return folder.rpartition("=")[2]

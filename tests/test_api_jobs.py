@@ -221,7 +221,7 @@ def test_stream_appends_each_response_once(spark, api_dir, responses):
 def test_bodies_that_a_lenient_parser_would_misread(spark, tmp_path):
     # The bodies are made up for this test.
     pulls = [
-        ['{"total_linhas": 3, "linhas_por_pagina": null, "dados": [{"order_id": "first page"}]}', page("{}"), page("{}")],
+        ['{"total_linhas": 3, "linhas_por_pagina": null, "dados": [{"order_id": "first page"}]}', *[page("{}")] * 2],
         [page('{"order_id": {"a":NaN}}')],
         [page('{"order_id": 12345678901234567890.5}')],
         [page('{"order_id": "infinite", "price": +INF}')],

@@ -44,6 +44,9 @@ def test_layers_are_loaded_one_by_one_and_travel_through_a_database(spark, sampl
         connection = ["--jdbc-url", database.url, "--portuguese-names"]
         assert main(["export", *here, *connection]) == 0
         assert main(["bronze", *there, *connection]) == 0
+        assert main(["silver", *connection, "--latest-only"]) == 0
+        assert main(["gold", *there, *connection]) == 0
+    assert_rows(*(Warehouse(spark, root).gold.read("fact_orders").select("order_id") for _, root in (there, here)))
     assert_rows(*(Warehouse(spark, root).bronze.read("orders").fillna(0.0) for _, root in (there, here)))
 
 

@@ -88,11 +88,12 @@ def test_a_standing_warehouse_needs_only_the_new_rows(spark, tmp_path):
 
 def test_a_scattered_change_writes_and_checks_only_its_own_rows(spark, gold, tmp_path, monkeypatch):
     keys = [*range(1, 10_000), 10**15]
-    gold.seed({DIM_CUSTOMER: frame(spark, DIM_CUSTOMER, [{"customer_sk": key, "customer_id": f"c{key}"} for key in keys])})
+    members = [{"customer_sk": key, "customer_id": f"c{key}"} for key in keys]
+    gold.seed({DIM_CUSTOMER: frame(spark, DIM_CUSTOMER, members)})
     for city, names in {"lima": [f"c{key}" for key in keys[::100]], "quito": ["c1", "new"]}.items():
         staged = [{"customer_id": name, "customer_city": city, STAMP: at("2019-01-01")} for name in names]
         merge_customers(frame(spark, CUSTOMER_STAGING, staged), gold)
-        monkeypatch.setattr(publishing, "enforce_constraints", Mock(side_effect=AssertionError("checked in full again")))
+        monkeypatch.setattr(publishing, "enforce_constraints", Mock(side_effect=AssertionError("checked in full")))
 
     assert rows_in_files(tmp_path / DIM_CUSTOMER.name) == 10_000 + 100 + 2
     cities = dict.fromkeys(keys) | dict.fromkeys(keys[::100], "lima") | {1: "quito", 10**15 + 1: "quito"}
@@ -160,7 +161,7 @@ def test_orders_are_inserted_replaced_deleted_or_quarantined_month_by_month(spar
     )
 
     before = set(gold.release().tables[FACT_ORDERS.name].folders)
-    monkeypatch.setattr(publishing, "enforce_constraints", Mock(side_effect=AssertionError("checked in full again")))
+    monkeypatch.setattr(publishing, "enforce_constraints", Mock(side_effect=AssertionError("checked in full")))
     merge_orders(frame(spark, BRONZE_ORDERS, [bronze_row("o2")]), gold, FIXED_RUN_TIME)
     (rewritten,) = before - set(gold.release().tables[FACT_ORDERS.name].folders)
     assert rewritten.endswith("2018-02")
@@ -228,7 +229,7 @@ def test_erased_rows_are_in_no_stored_file_once_a_run_has_finished(spark, tmp_pa
         BRONZE_ORDERS: [bronze_row("o9", customer_id="returned", order_purchase_timestamp=at("2018-06-01"))],
         CUSTOMER_STAGING: [{"customer_id": name} for name in ("lapsed", "lapsed", "Lapsed", None)],
         DIM_CUSTOMER: [{"customer_sk": key, "customer_id": name} for key, name in names.items()],
-        DIM_REVIEW: [{"review_sk": key, "order_id_nk": name} for key, name in enumerate(("shared", "own", "unused"), 1)],
+        DIM_REVIEW: [{"review_sk": n, "order_id_nk": name} for n, name in enumerate(("shared", "own", "unused"), 1)],
         FACT_ORDERS: [
             fact_row(1, "2017-01-01"),
             fact_row(2, "2017-12-31 23:59:59", review_sk=2),
@@ -248,4 +249,5 @@ def test_erased_rows_are_in_no_stored_file_once_a_run_has_finished(spark, tmp_pa
         queries.customer_erasure(*arguments, cutoff=at("2019-01-01"))
     for folder in unfinished.value.folders:
         shutil.rmtree(urlsplit(folder).path)
-    assert queries.customer_erasure(*arguments, cutoff=at("2019-01-01")).count() == rows_in_files(tmp_path / "copies") == 5
+    remaining = queries.customer_erasure(*arguments, cutoff=at("2019-01-01"))
+    assert remaining.count() == rows_in_files(tmp_path / "copies") == 5

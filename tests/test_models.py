@@ -131,7 +131,7 @@ def test_every_word_of_a_large_vocabulary_tells_its_score(spark):
         for day in [date(2017, 1, 1)] * 20 + [date(2018, 1, 1)]
     ]
     predicted = predicted_scores(frame(spark, DIM_REVIEW, reviews), HOLDOUT_START)
-    errors = predicted.selectExpr("sum(pow(review_score - predicted_score, 2))", "sum(pow(review_score - 3, 2))").first()
+    errors = predicted.selectExpr(*(f"sum(pow(review_score - {guess}, 2))" for guess in ("predicted_score", 3))).first()
     assert np.sqrt(errors[0] / errors[1]) <= 0.4
 
 

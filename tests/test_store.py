@@ -65,7 +65,8 @@ def test_parts_can_be_told_apart_by_their_label(spark, store):
 def test_parts_of_several_writes_are_read_as_one_table_and_as_a_view(spark, store):
     rows = [("2018-01", 1), (None, 2), ("2018-01", 3)]
     first, second = (columns(spark, part, month="string", amount="int") for part in (rows[:2], rows[2:]))
-    store.publish({"sales": store.write_parts("sales", first, "month").extended(store.write_parts("sales", second, "month"))})
+    table = store.write_parts("sales", first, "month").extended(store.write_parts("sales", second, "month"))
+    store.publish({"sales": table})
     assert_rows(store.read("sales"), rows)
     assert_rows(spark.sql(store.release().tables["sales"].as_sql(spark)), rows)
 
