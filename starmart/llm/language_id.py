@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import flatten, list_array, offsets_of, ranges, struct_array, text_function, text_slices
-from starmart.llm.scratch import stored
+from starmart.llm.scratch import stored, stored_with_total
 from starmart.runtime import scratch_scope
 
 UNDETERMINED = "und"
@@ -112,24 +112,20 @@ class LanguageModel:
 
 
 def fit_language_model(
-    labelled: DataFrame,
-    texts_per_language: int = 2000,
-    landmarks_per_language: int = 64,
-    longest: int = 4,
-    ridge: float = 0.01,
+    labelled: DataFrame, most_texts: int = 8000, most_landmarks: int = 256, longest: int = 4, ridge: float = 0.01
 ) -> LanguageModel:
-    """Learn from ``text`` and ``lang`` of at most ``texts_per_language`` whole texts of each language.
+    """Learn from ``text`` and ``lang`` of at most ``most_texts`` whole texts, about equally many of each language.
 
     The texts are chosen by their hash, and copies count once. Rows without a language or without a letter
-    teach nothing; if no others are left, the model answers ``und`` throughout.
+    teach nothing; if no others are left, the model answers ``und`` throughout. Every language needs a landmark,
+    so more languages than ``most_landmarks`` are an error; a few dozen landmarks for each work best.
     """
     with scratch_scope():
-        sample = stored(_sample(labelled, texts_per_language, longest))
-        chosen = sample.where(F.col("draw") <= landmarks_per_language).toArrow()
+        sample = stored(_sample(labelled, most_texts, most_landmarks, longest))
+        chosen = sample.orderBy("draw", "lang").limit(most_landmarks).toArrow()
         if not chosen.num_rows:
             return LanguageModel([UNDETERMINED], longest, np.zeros(0, np.int64), np.zeros((0, 1)))
-        chosen = chosen.sort_by([("lang", "ascending"), ("draw", "ascending")])
-        landmarks, languages = Presence(*flatten(chosen["columns"])), chosen["lang"].unique().to_pylist()
+        landmarks, languages = Presence(*flatten(chosen["columns"])), sorted(set(chosen["lang"].to_pylist()))
         gram, moments = _normal_equations(sample, landmarks, languages)
     coefficients = np.linalg.lstsq(gram + ridge * landmarks.kernel(landmarks), moments, rcond=1e-12)[0]
     columns = landmarks.used_columns()
@@ -155,14 +151,19 @@ def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def _sample(labelled: DataFrame, per_language: int, longest: int) -> DataFrame:
+def _sample(labelled: DataFrame, most_texts: int, most_languages: int, longest: int) -> DataFrame:
     """``lang``, ``draw`` (from 1 in each language) and the n-gram ``columns`` of the texts to learn from."""
     usable = labelled.select(F.col("lang").cast("string"), F.col("text").cast("string"))
     usable = usable.where(F.col("lang").isNotNull() & _has_letter(F.col("text"))).withColumn("lot", F.xxhash64("text"))
-    # Spark applies the limit within each task first, so a dominant language does not gather in one.
-    draws = usable.select("lang", "lot").distinct()
-    draws = draws.withColumn("draw", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
-    drawn = usable.join(F.broadcast(stored(draws.where(F.col("draw") <= per_language))), ["lang", "lot"])
+    lots = stored(usable.select("lang", "lot").distinct())
+    sizes, languages = stored_with_total(lots.groupBy("lang").count())
+    if languages > most_languages:
+        raise ValueError(f"{languages} languages need at least as many landmarks, not {most_languages}")
+    # A lot's share of its range, times its language's size, is about its rank there, and needs no sort by language.
+    rank = (F.col("lot") / 2.0**64 + 0.5) * (F.col("count") - 1)
+    picked = lots.join(F.broadcast(sizes), "lang").orderBy(rank, "lang").limit(most_texts).select("lang", "lot")
+    draws = picked.withColumn("draw", F.row_number().over(Window.partitionBy("lang").orderBy("lot")))
+    drawn = usable.join(F.broadcast(stored(draws)), ["lang", "lot"])
 
     def ngram_columns(texts: pa.Array) -> pa.Array:
         return pa.concat_arrays([list_array(block.columns, block.sizes) for block in Presence.blocks(texts, longest)])

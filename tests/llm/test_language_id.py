@@ -30,8 +30,8 @@ def test_the_kernel_counts_shared_ngrams_of_all_lengths():
 
 
 def test_held_out_documents_get_their_language(spark, sample_dir):
-    rows = queries.document_languages(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "documents"), "doc_id")
-    rows = rows.collect()
+    docs = read_corpus_table(spark, sample_dir, "documents")
+    rows = queries.document_languages(spark, sample_dir).join(docs, "doc_id").collect()
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) and 0 <= row.score <= 1 for row in rows)
     assert np.mean([row.lang_pred == row.lang for row in rows if row.held_out]) >= 0.97
 
@@ -49,7 +49,7 @@ def test_odd_rows_and_the_end_of_a_long_text(spark):
 
 def test_the_model_does_not_depend_on_the_partitioning(spark, sample_dir):
     docs = read_corpus_table(spark, sample_dir, "documents")
-    one, other = (fit_language_model(docs.repartition(n, F.length("text")), 40, 8) for n in (1, 5))
+    one, other = (fit_language_model(docs.repartition(n, F.length("text")), 160, 32) for n in (1, 5))
     assert one.weights == pytest.approx(other.weights, abs=1e-4)
 
 
