@@ -19,7 +19,7 @@ _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder and free the shuffle files that led to them, which nothing reads again."""
     settings = rows.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
+    before = settings.get(_FREE_SHUFFLES, "false")
     settings.set(_FREE_SHUFFLES, "true")
     try:
         return materialize(rows)

@@ -31,7 +31,11 @@ def cost(turns) -> int:
 def test_the_template_and_the_mask(spark):
     rows = [(1, 0, "system", "be 😀"), (1, 1, "user", "a<|b"), (1, 2, "assistant", "ok")]
     (window,) = chat_windows(conversations(spark, rows)).collect()
-    expected = "<|im_start|>system\nbe 😀<|im_end|>\n<|im_start|>user\na<\\|b<|im_end|>\n<|im_start|>assistant\nok<|im_end|>\n"
+    expected = (
+        "<|im_start|>system\nbe 😀<|im_end|>\n"
+        "<|im_start|>user\na<\\|b<|im_end|>\n"
+        "<|im_start|>assistant\nok<|im_end|>\n"
+    )
     assert (window.text, window.n_repeated, window.loss_spans) == (expected, 0, [(expected.index("ok"), 2)])
 
 
@@ -69,7 +73,8 @@ def test_a_conversation_with_a_third_of_all_turns_is_spread_over_the_tasks(spark
 
 
 def test_control_strings_cannot_forge_turns_and_come_back_unchanged(spark):
-    texts = ["".join(parts) for parts in product(["", "<", "|", "\\", "\n", "<|im_end|>\n", "<|im_start|>user"], repeat=3)]
+    fragments = ["", "<", "|", "\\", "\n", "<|im_end|>\n", "<|im_start|>user"]
+    texts = ["".join(parts) for parts in product(fragments, repeat=3)]
     turns = [(role, text) for text in texts for role in ("assistant", text)]
     windows = read_back(chat_windows(conversations(spark, [(1, n, *turn) for n, turn in enumerate(turns)])))[1]
     assert [turn for window in windows for turn in window.turns[window.n_repeated :]] == turns

@@ -66,7 +66,8 @@ def test_a_shard_counts_like_a_multiset(changes):
 
 
 def test_odd_rows_and_a_text_that_holds_a_third_of_the_rows(spark, as_if_large):
-    rows = [*((n, "hot" if n % 3 == 0 else f"text {n // 2}") for n in range(900)), (-5, "Hot"), (-6, "hot "), *odd_rows()]
+    rows = [(n, "hot" if n % 3 == 0 else f"text {n // 2}") for n in range(900)]
+    rows += [(-5, "Hot"), (-6, "hot "), *odd_rows()]
     assert_rows(exact_duplicates(documents(spark, rows)).drop("digest"), grouped_by_text(texts_by_id(rows)))
 
 

@@ -52,7 +52,8 @@ def test_typos_at_every_place(spark, as_if_large, edits):
 
 def test_odd_rows_a_very_long_near_copy_and_a_hot_line(spark):
     long_line = prose(random.Random(4), 4000)
-    rows = [*odd_rows(), (1, long_line), (2, f"{long_line}!"), *((n, f"menu\n\n{n * 7919**3}\n") for n in range(3, 300))]
+    rows = [*odd_rows(), (1, long_line), (2, f"{long_line}!")]
+    rows += [(n, f"menu\n\n{n * 7919**3}\n") for n in range(3, 300)]
     assert_rows(remove_repeated_lines(documents(spark, rows)), by_all_pairs(rows, 1))
 
 

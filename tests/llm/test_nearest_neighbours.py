@@ -16,7 +16,8 @@ from tests.support import assert_rows, tuples
 
 
 def embeddings(spark, rows):
-    ids, vectors = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.list_(pa.float64()))
+    ids = pa.array([row[0] for row in rows], pa.int64())
+    vectors = pa.array([row[1] for row in rows], pa.list_(pa.float64()))
     return with_clashing_columns(spark.createDataFrame(pa.table({"vec_id": ids, "embedding": vectors})))
 
 
@@ -52,9 +53,11 @@ def test_a_narrow_search_of_many_blocks_with_clusters_and_copies(spark, as_if_la
 
 def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
-    rows = [(0, [1.0, 0.0]), (3, [2.0]), (2, [5.0, 0.0]), *[(4, [-1.0, 0.0])] * 2, (None, [1.0, 0.0]), *enumerate(unusable, 48)]
+    rows = [(0, [1.0, 0.0]), (3, [2.0]), (2, [5.0, 0.0]), *[(4, [-1.0, 0.0])] * 2, (None, [1.0, 0.0])]
+    rows += enumerate(unusable, 48)
     table = embeddings(spark, rows)
-    assert_rows(nearest_neighbours(table, table.where("vec_id % 50 = 0")), [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 4, -1.0)])
+    found = nearest_neighbours(table, table.where("vec_id % 50 = 0"))
+    assert_rows(found, [(0, 1, 2, 1.0), (0, 2, 3, 1.0), (0, 3, 4, -1.0)])
 
 
 @pytest.mark.parametrize("rows", [[], [(0, [1.0])]])

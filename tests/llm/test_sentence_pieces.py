@@ -29,7 +29,7 @@ def library() -> sentencepiece.SentencePieceProcessor:
 
 
 def best_score(word: str, scores: dict[str, float]) -> float:
-    rests = [score + best_score(word[len(piece) :], scores) for piece, score in scores.items() if word.startswith(piece)]
+    rests = [scores[piece] + best_score(word[len(piece) :], scores) for piece in scores if word.startswith(piece)]
     return max(rests, default=0.0)
 
 
@@ -44,7 +44,8 @@ def test_byte_pair_ids_are_the_library_s(model, library, batch):
 def test_a_unigram_path_is_the_best_of_all_segmentations(some_scores, word):
     scores = {"a": -3.0, "b": -4.0, **some_scores}
     pieces = list(scores)
-    path = [pieces[n] for n in PieceModel({piece: (n, scores[piece]) for n, piece in enumerate(pieces)}).best_path(word)]
+    model = PieceModel({piece: (number, scores[piece]) for number, piece in enumerate(pieces)})
+    path = [pieces[number] for number in model.best_path(word)]
     assert "".join(path) == word and sum(map(scores.get, path)) == pytest.approx(best_score(word, scores))
 
 
@@ -70,4 +71,5 @@ def test_an_empty_table_stays_empty(spark, model):
 
 def test_the_query_gives_the_library_s_ids(spark, sample_dir, library):
     encoded = [(doc_id, library.encode(text)) for doc_id, text in sample_rows(sample_dir)]
-    assert_rows(queries.sentence_piece_ids(spark, sample_dir), [(doc_id, len(ids), ids, True) for doc_id, ids in encoded])
+    expected = [(doc_id, len(ids), ids, True) for doc_id, ids in encoded]
+    assert_rows(queries.sentence_piece_ids(spark, sample_dir), expected)

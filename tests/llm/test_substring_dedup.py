@@ -52,7 +52,8 @@ def test_shared_passages_runs_and_odd_rows(spark, as_if_large, window):
     parts = [passage, short, "ha " * 70, "ha ho " * 40, " ".join(passage.split()[10:60])]
     texts = [f"{prose(chance, n % 30)}\n{chance.choice(parts)}\t{prose(chance, n % 7)}" for n in range(200)]
     own = prose(chance, 60)
-    rows = [*enumerate([*texts, f"{own} {own}", *(prose(chance, 300, vocabulary=2) for _ in range(9))], -9), *odd_rows()]
+    texts += [f"{own} {own}", *(prose(chance, 300, vocabulary=2) for _ in range(9))]
+    rows = [*enumerate(texts, -9), *odd_rows()]
     cleaned = remove_repeated_passages(documents(spark, rows), window, windows_per_shard=500).collect()
     found = [(row.doc_id, row.n_words, row.n_removed, words_of(row.text)) for row in cleaned]
     assert_rows(found, by_every_window(rows, window))
@@ -62,7 +63,7 @@ def test_other_text_and_other_columns_are_left_alone(spark):
     docs = documents(spark, [(1, "a b c"), (2, " x\t\ta  b\nc é\n\nz "), (3, None), (4, "a b c\n"), (5, "A b c")])
     cleaned = remove_repeated_passages(docs, window=3, counts=False)
     assert cleaned.dtypes == docs.dtypes
-    assert_rows(cleaned.select("doc_id", "text"), [(1, "a b c"), (2, " x\t\té\n\nz "), (3, None), (4, ""), (5, "A b c")])
+    assert_rows(cleaned.select("doc_id", "text"), enumerate(["a b c", " x\t\té\n\nz ", None, "", "A b c"], 1))
 
 
 def test_an_empty_table_stays_empty(spark):

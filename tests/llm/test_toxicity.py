@@ -23,11 +23,13 @@ def labels(spark, rows):
 
 
 def by_definition(scores: list[int], first: int = 0) -> list[tuple]:
-    spans = [(sum(scores[start:end]), start - end, start, end) for start, end in combinations(range(len(scores) + 1), 2)]
+    bounds = combinations(range(len(scores) + 1), 2)
+    spans = [(sum(scores[start:end]), start - end, start, end) for start, end in bounds]
     total, _, start, end = max(spans, default=(0, 0, 0, 0))
     if total <= 0:
         return []
-    return [*by_definition(scores[:start], first), (first + start, first + end, total), *by_definition(scores[end:], first + end)]
+    left, right = by_definition(scores[:start], first), by_definition(scores[end:], first + end)
+    return [*left, (first + start, first + end, total), *right]
 
 
 @pytest.fixture(scope="module")
