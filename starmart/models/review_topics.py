@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import is_provided, plain_terms, sql_text
-from starmart.runtime import materialize
+from starmart.runtime import materialize, ship_package
 
 _SLOTS = 1 << 18
 _SHARPNESS_BY_PASS = np.geomspace(1.6, 4, 20)
@@ -33,6 +33,7 @@ def main_topics(reviews: DataFrame, topics: int = 6) -> DataFrame:
 
     ``weight`` is how likely the review has that topic. A message with nothing but stop words has none.
     """
+    ship_package(reviews.sparkSession)
     stop_words = plain_terms(sql_text(" ".join(StopWordsRemover.loadDefaultStopWords("portuguese"))))
     words = F.array_except(plain_terms("review_comment_message"), stop_words).alias("words")
     texts = reviews.where(is_provided("review_comment_message")).select("order_id_nk", words)

@@ -13,9 +13,11 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from functools import cache, reduce
 from pathlib import Path
+from threading import Lock
 from typing import TypeVar
+from zipfile import ZipFile
 
-from pyspark import inheritable_thread_target
+from pyspark import SparkContext, inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.sources.files import ScratchFolder
@@ -25,6 +27,7 @@ log = logging.getLogger(__name__)
 T = TypeVar("T")
 
 _scratch_in_scope: ContextVar[list[ScratchFolder]] = ContextVar("scratch_in_scope")
+_shipping = Lock()
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -36,14 +39,31 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not folder and not re.fullmatch(r"local(\[.*\])?", context.master):
         raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors can reach.")
-    return f"{(folder or _single_machine_folder()).rstrip('/')}/starmart-{context.applicationId}"
+    return f"{(folder or _process_folder().as_uri()).rstrip('/')}/starmart-{context.applicationId}"
 
 
 @cache
-def _single_machine_folder() -> str:
+def _process_folder() -> Path:
     folder = tempfile.TemporaryDirectory(prefix="starmart-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)
-    return Path(folder.name).as_uri()
+    return Path(folder.name)
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package, unless it came with ``--py-files`` already."""
+    with _shipping:
+        _ship_package_once(spark.sparkContext)
+
+
+@cache
+def _ship_package_once(context: SparkContext) -> None:
+    package = Path(__file__).resolve().parent
+    if package.is_dir():
+        archive = _process_folder() / f"{package.name}-{uuid.uuid4().hex}.zip"
+        with ZipFile(archive, "x") as content:
+            for module in package.rglob("*.py"):
+                content.writestr(str(module.relative_to(package.parent)), module.read_bytes())
+        context.addPyFile(str(archive))
 
 
 def new_folder(spark: SparkSession, label: str) -> str:

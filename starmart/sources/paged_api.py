@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.pages import OnError, inspect_pages, last_attempts, page_cutoff, pull_outcomes
 from starmart.operators.rows import explode_range
-from starmart.runtime import materialize
+from starmart.runtime import materialize, ship_package
 from starmart.sources.exports import read_table
 from starmart.sources.store import Store
 from starmart.tables import API_RESPONSES, SHOP_ZONE
@@ -64,6 +64,7 @@ class HttpApi:
     get: Callable[[str, float], tuple[int, str]] = field(default=http_get, repr=False)
 
     def fetch(self, requests: DataFrame) -> DataFrame:
+        ship_package(requests.sparkSession)
         spread = requests.selectExpr("pull_id", "page").repartition(self.connections, "pull_id", "page")
         return spread.sortWithinPartitions("page").mapInPandas(self._fetch_partition, API_RESPONSES.schema)
 

@@ -18,7 +18,6 @@ def spark(tmp_path_factory):
         "spark.sql.shuffle.partitions": "8",
         "spark.driver.memory": "4g",
         "spark.sql.warehouse.dir": tmp_path_factory.mktemp("catalog").as_uri(),
-        "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
         # One stage may be hit by all the losses that a test causes within seconds.
         "spark.stage.maxConsecutiveAttempts": "50",
         "spark.ui.showConsoleProgress": "false",
