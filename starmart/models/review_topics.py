@@ -21,9 +21,11 @@ from starmart.functions.text import is_provided, plain_terms, sql_text
 from starmart.runtime import materialize, ship_package
 
 _SLOTS = 1 << 18
-_SHARPNESS_BY_PASS = np.geomspace(1.6, 4, 20)
 _LABEL_TERMS = 10
 
+# The passes end when the words have come halfway from being spread evenly to each having a single topic.
+_SHARPNESS_BY_PASS = 1.6 * 1.06 ** np.arange(36)
+
 # Every topic is taken to use every word this often, so that a rare word follows its company and not its own start.
 _PRIOR_USES = 0.5
 
@@ -42,11 +44,13 @@ def main_topics(reviews: DataFrame, topics: int = 6) -> DataFrame:
     slots = vocabulary["slot"].to_numpy()
 
     shares = np.sqrt(np.random.default_rng(0).random((len(slots), topics)))
-    for sharpness in _SHARPNESS_BY_PASS if len(slots) else ():
-        uses = _uses_by_topic(texts, slots, sharpness * np.log(shares)) + _PRIOR_USES
-        shares = uses / uses.sum(axis=0)
+    for sharpness in _SHARPNESS_BY_PASS:
+        uses = _uses_by_topic(texts, slots, sharpness * np.log(shares))
+        shares = (uses + _PRIOR_USES) / (uses + _PRIOR_USES).sum(axis=0)
+        if uses.max(axis=1).sum() >= uses.sum() * (1 + 1 / topics) / 2:
+            break
     labels = [_label(vocabulary["word"], excess) for excess in (shares - shares.mean(axis=1, keepdims=True)).T]
-    evidence = _SHARPNESS_BY_PASS[-1] * np.log(shares)
+    evidence = sharpness * np.log(shares)
 
     @F.arrow_udf("topic int, weight double")
     def likeliest(own_slots: pa.Array) -> pa.Array:
