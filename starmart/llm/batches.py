@@ -8,9 +8,11 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.runtime import ship_package
+
 SLICE_BYTES = 1 << 20
 
 
@@ -23,6 +25,7 @@ def text_slices(texts: pa.Array, size: int = SLICE_BYTES, most_rows: int = 4096)
 
 def text_function(work: Callable[..., pa.Array], schema: str, size: int = SLICE_BYTES) -> Callable[..., Column]:
     """A column function that runs ``work`` on bounded slices of its arguments, the first of which is a text."""
+    ship_package(SparkSession.active())
 
     @F.arrow_udf(schema)
     def on_slices(*columns: pa.Array) -> pa.Array:
@@ -36,6 +39,7 @@ def map_texts(
     docs: DataFrame, work: Callable[[pa.RecordBatch], pa.RecordBatch], schema: str, size: int = SLICE_BYTES
 ) -> DataFrame:
     """The rows that ``work`` makes of bounded slices of ``docs``, which has a column ``text``."""
+    ship_package(docs.sparkSession)
 
     def on_slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

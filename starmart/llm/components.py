@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from starmart.llm.scratch import parts_for, stored, stored_with_total, storing_only_result
 from starmart.operators.components import links_within, with_component
 from starmart.operators.windows import with_group_aggregates
+from starmart.runtime import ship_package
 
 LINKS_PER_TASK = 1 << 20
 
@@ -21,6 +22,7 @@ def least_linked_ids(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     Every task contracts a bounded share of the links to stars. What remains to be joined across tasks is only
     the far smaller graph of the stars' centres.
     """
+    ship_package(links.sparkSession)
     links, total = stored_with_total(links)
     parts = parts_for(total, links_per_task)
     dealt = links.select("a", "b", F.pmod(F.xxhash64("b"), parts).alias("part"))

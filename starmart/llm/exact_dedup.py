@@ -18,7 +18,7 @@ from starmart.llm.corpus import identified_texts
 from starmart.llm.cuckoo import KEY, SLOTS, CuckooFilter, LiveDigests
 from starmart.llm.scratch import parts_for, stored, stored_with_total, storing_only_result
 from starmart.operators.joins import lookup
-from starmart.runtime import shuffle_partitions
+from starmart.runtime import ship_package, shuffle_partitions
 from starmart.sources.files import Folder
 
 DIGESTS_PER_SHARD = 1 << 19
@@ -101,6 +101,7 @@ class DigestIndex:
     @storing_only_result
     def matches(self, docs: DataFrame) -> DataFrame:
         """``doc_id``, ``keep_id`` and ``group_size`` for those ``docs`` whose text is live, without adding any."""
+        ship_package(docs.sparkSession)
         texts = identified_texts(docs)
         digests = stored(_digests(texts))
         asked = digests.select(_shard(self.shard_count), "digest").distinct().groupBy("shard")
@@ -138,6 +139,7 @@ def _with_group(suspects: DataFrame, live: DataFrame) -> DataFrame:
 
 def _changed(shards: DataFrame, shard_count: int, digests: DataFrame, change: Callable) -> DataFrame:
     """The shards after ``change`` has taken in their share of the ``digests``."""
+    ship_package(shards.sparkSession)
 
     def apply(key: tuple, arrived: pa.Table, before: pa.Table) -> pa.Table:
         live = _live_digests(before) if before.num_rows else LiveDigests()

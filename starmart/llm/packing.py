@@ -20,6 +20,7 @@ from starmart.llm.corpus import identified_texts
 from starmart.llm.scratch import parts_for, stored_with_total
 from starmart.llm.tokens import TextEncoder, vocabulary_path
 from starmart.llm.word_cache import CACHED_SLICE_BYTES
+from starmart.runtime import ship_package
 
 PIECES_PER_GROUP = 8192
 _PLACEMENT = ("sequence_id", "offset")
@@ -117,6 +118,7 @@ def pack_pieces(
     ``pieces_per_group``, so every group has the corpus's mix and leaves about one sequence partly filled.
     A group is packed longest first, ties by id, which makes the result independent of the partitioning.
     """
+    ship_package(pieces.sparkSession)
     pieces, total = stored_with_total(pieces.drop(*_PLACEMENT))
     groups = parts_for(total, pieces_per_group)
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import flatten, list_array, struct_array, text_function
 from starmart.llm.word_cache import CACHED_SLICE_BYTES, TOKEN_IDS, WordCache
 from starmart.llm.words import from_utf8_bytes, utf8_bytes
+from starmart.runtime import ship_package
 
 _SPACE_MARK = "▁"
 _UNKNOWN_TEXT = " ⁇ "
@@ -175,6 +176,7 @@ def decode_ids(encoded: DataFrame, model: PieceModel) -> DataFrame:
     Null ids give a null text. Control ids, null elements and ids outside the vocabulary give no text, and
     bytes that are not UTF-8 give U+FFFD.
     """
+    ship_package(encoded.sparkSession)
     shipped = encoded.sparkSession.sparkContext.broadcast(replace(model))
 
     @F.arrow_udf("string")
