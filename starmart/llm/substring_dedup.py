@@ -78,7 +78,9 @@ def _repeated_spans(texts: DataFrame, window: int, windows_per_shard: int) -> Da
     stretch = F.struct("anchor", "start", "windows", pieces)
     suspects = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(stretch).alias("stretches"))
     schema = "shard long, doc_id long, settled boolean, starts array<int>, fingerprints array<long>"
-    dealt = map_texts(texts.join(stored(suspects), "doc_id"), lambda batch: _dealt(batch, window, shards), schema)
+    # A window's way depends on the rows before it. In a fixed order, a task that is run again sends it the same way.
+    in_order, recent = texts.join(stored(suspects), "doc_id").sortWithinPartitions("doc_id"), _RecentRepeats()
+    dealt = map_texts(in_order, lambda docs: _dealt(docs, window, shards, recent), schema)
 
     def verify(shard: pa.Table) -> pa.Table:
         return _verified(shard, window)
@@ -100,11 +102,27 @@ def _anchored(docs: pa.RecordBatch, window: int) -> pa.RecordBatch:
     return pa.record_batch(columns, ["doc_id", "anchor", "start", "windows"])
 
 
-def _dealt(docs: pa.RecordBatch, window: int, shards: int) -> pa.RecordBatch:
+class _RecentRepeats:
+    """The windows that repeated in a task's latest batch, each with the earliest document that the task saw it in."""
+
+    def __init__(self):
+        self._fingerprints, self._doc_ids = np.zeros(0, np.uint64), np.zeros(0, np.int64)
+
+    def settle(self, fingerprints: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+        """Which windows of the next batch are already known to stand in an earlier document."""
+        both = np.append(fingerprints, self._fingerprints), np.append(doc_ids, self._doc_ids)
+        earliest = _earliest_holders(*both)[: len(doc_ids)]
+        settled = earliest < doc_ids
+        self._fingerprints, firsts = np.unique(fingerprints[settled], return_index=True)
+        self._doc_ids = earliest[settled][firsts]
+        return settled
+
+
+def _dealt(docs: pa.RecordBatch, window: int, shards: int, recent: _RecentRepeats) -> pa.RecordBatch:
     """The fingerprints of the suspect windows, in a row for each document and shard.
 
-    A window that an earlier document of this very batch has is settled here and goes its document's way. So
-    a passage that very many documents share reaches its shard only once per batch.
+    A window that the task has just seen in an earlier document is settled here and goes its document's way. So a
+    passage that very many documents share reaches its shard about once per task.
     """
     words, counts = word_fingerprints(docs["text"])
     anchors, firsts, sizes, pieces = (field.to_numpy() for field in docs["stretches"].flatten().flatten())
@@ -113,7 +131,7 @@ def _dealt(docs: pa.RecordBatch, window: int, shards: int) -> pa.RecordBatch:
     anchors, pieces = (np.repeat(column, sizes).view(np.uint64) for column in (anchors, pieces))
     fingerprints = sequence_fingerprints(words, offsets_of(counts)[owners] + starts, window) ^ anchors
 
-    settled = _has_earlier(fingerprints, doc_ids)
+    settled = recent.settle(fingerprints, doc_ids)
     routes = np.where(settled, doc_ids.view(np.uint64), anchors + fingerprints % pieces)
     shard = (scramble(routes) % shards).astype(np.int64)
     order = np.lexsort((shard, settled, owners))
@@ -134,18 +152,18 @@ def _verified(shard: pa.Table, window: int) -> pa.Table:
     (starts, sizes), (fingerprints, _) = flatten(shard["starts"]), flatten(shard["fingerprints"])
     doc_ids, repeated = (np.repeat(shard[name].to_numpy(), sizes) for name in ("doc_id", "settled"))
     unsettled = np.flatnonzero(~repeated)
-    repeated[unsettled] = _has_earlier(fingerprints[unsettled], doc_ids[unsettled])
+    repeated[unsettled] = _earliest_holders(fingerprints[unsettled], doc_ids[unsettled]) < doc_ids[unsettled]
     doc_ids, starts = doc_ids[repeated], starts[repeated]
     heads, sizes = runs(doc_ids, starts - np.arange(len(starts)))
     return pa.table({"doc_id": doc_ids[heads], "start": starts[heads], "end": starts[heads + sizes - 1] + window})
 
 
-def _has_earlier(fingerprints: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
-    """For each window, whether a document with a smaller id has one with the same fingerprint."""
+def _earliest_holders(fingerprints: np.ndarray, doc_ids: np.ndarray) -> np.ndarray:
+    """For each window, the least id among the documents that have one with the same fingerprint."""
     groups = pa.array(fingerprints).dictionary_encode().indices.to_numpy()
     earliest = np.full(len(groups), np.iinfo(np.int64).max)
     np.minimum.at(earliest, groups, doc_ids)
-    return earliest[groups] < doc_ids
+    return earliest[groups]
 
 
 def _without_spans(texts: pa.Array, starts: pa.Array, ends: pa.Array) -> pa.StructArray:
