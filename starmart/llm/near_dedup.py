@@ -3,20 +3,23 @@
 No table of candidate pairs is ever made. Overlapping buckets are pooled into cells, each text is sent to its
 cell once, and a task returns only the links that span the cell's components. A cell too large for one task is
 settled in two steps. Its blocks are first joined on their own, in two overlapping deals, which unites a crowd
-of near copies in linear time. Only the documents left outside the cell's main component then meet every block.
+of near copies in linear time. Only the documents left outside the cell's main component then meet every block, and
+of those only the ones that share enough shingles with the cell to have a partner at all.
 """
 
 from __future__ import annotations
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.batches import flatten, text_function
+from starmart.llm.batches import flatten, map_texts, owners_of, text_function
 from starmart.llm.components import least_linked_ids
 from starmart.llm.corpus import identified_texts
 from starmart.llm.minhash import MinMaxHash
 from starmart.llm.scratch import stored, stored_with_total, storing_only_result
+from starmart.operators.joins import lookup
 
 SHINGLES_PER_BLOCK = 1 << 18
 
@@ -46,7 +49,7 @@ def near_duplicates(
 
     least = firsts.join(components, "first_id", "left")
     component_id = F.coalesce("component_id", "first_id", "doc_id")
-    return sketches.join(least, "digest", "left").select(
+    return lookup(sketches, least, ["digest"]).select(
         "doc_id", "n_shingles", component_id.alias("component_id"), (component_id == F.col("doc_id")).alias("kept")
     )
 
@@ -77,7 +80,29 @@ def _components(members: DataFrame, hashing: MinMaxHash, block_size: int) -> Dat
     crowds = sized.where("blocks > 1").join(components, "doc_id", "left")
     crowds = stored(crowds.withColumn("component_id", F.coalesce("component_id", "doc_id")))
     known = components.select(F.col("component_id").alias("a"), F.col("doc_id").alias("b"))
-    return least_linked_ids(known.union(_links(_stray_tiles(crowds, block_size), hashing)))
+    return least_linked_ids(known.union(_links(_stray_tiles(stored(_hopeful(crowds, hashing)), block_size), hashing)))
+
+
+def _hopeful(crowds: DataFrame, hashing: MinMaxHash) -> DataFrame:
+    """The members with few enough shingles that nobody else in their cell has.
+
+    Documents that collide only through a common passage drop out here, in linear time.
+    """
+
+    def holders(batch: pa.RecordBatch) -> pa.RecordBatch:
+        sets = hashing.shingle_sets(batch["text"])
+        rows = pa.table(batch.select(["cell", "doc_id"]).take(owners_of([len(shingles) for shingles in sets])))
+        rows = rows.append_column("shingle", [np.concatenate(sets).view(np.int64)])
+        grouped = rows.group_by(["cell", "shingle"], use_threads=False)
+        counted = grouped.aggregate([("doc_id", "min"), ("doc_id", "count")])
+        return pa.record_batch({name: counted[name].combine_chunks() for name in counted.column_names})
+
+    schema = "cell long, shingle long, doc_id_min long, doc_id_count long"
+    shingles = map_texts(crowds.select("cell", "doc_id", "text"), holders, schema).groupBy("cell", "shingle")
+    held = shingles.agg(F.min("doc_id_min").alias("doc_id"), F.sum("doc_id_count").alias("holders"))
+    own = held.where("holders = 1").groupBy("cell", "doc_id").agg(F.count("*").alias("own"))
+    shared = F.col("n_shingles") - F.coalesce("own", F.lit(0))
+    return crowds.join(own, ["cell", "doc_id"], "left").where(100 * shared >= hashing.percent * F.col("n_shingles"))
 
 
 def _stray_tiles(crowds: DataFrame, block_size: int) -> DataFrame:

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from starmart.llm import queries
+from starmart.llm import near_dedup, queries
 from starmart.llm.components import least_linked_ids
 from starmart.llm.minhash import MinMaxHash
 from starmart.llm.near_dedup import SHINGLES_PER_BLOCK, near_duplicates
@@ -33,7 +33,8 @@ def by_all_pairs(rows: Rows, width: int) -> list[tuple]:
         sets[doc_id] = {" ".join(words[n : n + width]) for n in range(max(len(words) - width + 1, bool(words)))}
     pairs = ((a, b) for a, b in combinations(sets, 2) if sets[a] and 0.8 <= len(sets[b]) / len(sets[a]) <= 1.25)
     links = [(a, b) for a, b in pairs if 9 * len(sets[a] & sets[b]) >= 4 * (len(sets[a]) + len(sets[b]))]
-    return [(doc_id, len(sets[doc_id]), least, least == doc_id) for doc_id, least in least_reachable(sets, links).items()]
+    least = least_reachable(sets, links)
+    return [(doc_id, len(sets[doc_id]), least[doc_id], least[doc_id] == doc_id) for doc_id in sets]
 
 
 def edited(chance: random.Random, text: str, edits: int) -> str:
@@ -56,8 +57,23 @@ def test_crowds_chains_and_near_misses(spark, as_if_large, shingles_per_block):
     assert_rows(near_duplicates(documents(spark, rows), shingles_per_block=shingles_per_block), by_all_pairs(rows, 5))
 
 
+def test_documents_that_share_only_a_passage_never_meet_block_by_block(spark, monkeypatch):
+    chance = random.Random(9)
+    passage = prose(chance, 100)
+    rows = [(n, f"{passage} {prose(chance, 30)}") for n in range(400)]
+    stray_tiles, tiled = near_dedup._stray_tiles, []
+
+    def counting(crowds, block_size):
+        tiled.append(crowds.count())
+        return stray_tiles(crowds, block_size)
+
+    monkeypatch.setattr(near_dedup, "_stray_tiles", counting)
+    assert near_duplicates(documents(spark, rows), shingles_per_block=4000).where("kept").count() == 400
+    assert tiled == [0]
+
+
 def test_the_threshold_itself_links_and_only_ascii_is_lower_cased(spark):
-    rows = [(1, "a b c d e f g h"), (2, "A b c d e f g h i"), (3, "j k l m n o p"), (4, "j k l m n o p q"), (5, "É"), (6, "é")]
+    rows = enumerate(["a b c d e f g h", "A b c d e f g h i", "j k l m n o p", "j k l m n o p q", "É", "é"], 1)
     found = near_duplicates(documents(spark, rows)).select("doc_id", "component_id")
     assert_rows(found, [(1, 1), (2, 1), (3, 3), (4, 4), (5, 5), (6, 6)])
 
