@@ -12,9 +12,10 @@ from tokenizers import Tokenizer
 
 from starmart.llm.batches import list_array
 from starmart.llm.word_cache import TOKEN_IDS, WordCache
-from starmart.llm.words import split_words
+from starmart.llm.words import from_utf8_bytes, split_words, utf8_bytes
 
-_SPACING_PROBE = " One  two's,\t3 4\n\n\x0b(five)\x0c\r\nsix "
+_SPACING_PROBE = " One  two's,\t3 4\n\n\x0b(five)\x0c\r\nsix. "
+_CACHED_WORDS = 800_000
 
 
 def vocabulary_path(name: str, folder: str | None = None) -> str:
@@ -30,8 +31,8 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The ids of each whole text, without added special tokens. A null text has none."""
-        if self._drops_white_space:
-            return self._cache.encode(*split_words(texts))
+        if self._encodes_words_alone:
+            return self._cache.encode(*split_words(_with_stops_apart(texts)))
         return pa.array([self._ids(text or "") for text in texts.to_pylist()], TOKEN_IDS)
 
     @cached_property
@@ -42,12 +43,16 @@ class TextEncoder:
         return tokenizer
 
     @cached_property
-    def _drops_white_space(self) -> bool:
-        return self._ids(_SPACING_PROBE) == [token for word in _SPACING_PROBE.split() for token in self._ids(word)]
+    def _encodes_words_alone(self) -> bool:
+        """Whether white space is dropped, and no token spans two words or a word and the stop after it."""
+        added = [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+        probe = " ".join([_SPACING_PROBE, *added])
+        words, _ = split_words(_with_stops_apart(pa.array([probe])))
+        return self._ids(probe) == [token for word in words.to_pylist() for token in self._ids(word)]
 
     @cached_property
     def _cache(self) -> WordCache:
-        return WordCache(self._encode_words)
+        return WordCache(self._encode_words, _CACHED_WORDS)
 
     def _ids(self, text: str) -> list[int]:
         return self._tokenizer.encode(text, add_special_tokens=False).ids
@@ -57,3 +62,11 @@ class TextEncoder:
         token_starts = np.array([start for start, _ in encoding.offsets], np.int64)
         ends = np.searchsorted(token_starts, np.cumsum([len(word) + 1 for word in words]))
         return list_array(np.array(encoding.ids, np.int32), np.diff(ends, prepend=0))
+
+
+def _with_stops_apart(texts: pa.Array) -> pa.Array:
+    """The texts with a space between an ASCII letter and a full stop or comma, which leaves fewer distinct words."""
+    data, offsets = utf8_bytes(texts)
+    stops = np.flatnonzero((data[1:] == ord(".")) | (data[1:] == ord(","))) + 1
+    stops = stops[np.strings.isalpha(data[stops - 1].view("S1"))]
+    return from_utf8_bytes(np.insert(data, stops, ord(" ")), offsets + np.searchsorted(stops, offsets))

@@ -20,7 +20,8 @@ from starmart.llm.word_cache import TOKEN_IDS, WordCache
 from tests.llm.support import Rows, documents, odd_rows, sample_rows, texts_by_id
 from tests.support import assert_rows, tuples
 
-awkward_texts = st.lists(st.text(max_size=5) | st.sampled_from([" ", "\n", "́", "İ", "'s", "\xa0", "<|endoftext|>"]))
+fragments = st.sampled_from([" ", "\n", "\u0301", "İ", "'s", "a", ".", ",", "\xa0", "<|endoftext|>"])
+awkward_texts = st.lists(st.text(max_size=5) | fragments)
 
 
 @pytest.fixture(scope="module", params=["word_bpe_49k.json", "byte_bpe_50k.json"])
