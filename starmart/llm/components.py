@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.llm.scratch import parts_for, stored, stored_with_total, storing_only_result
+from starmart.llm.scratch import parts_for, stored, storing_only_result
 from starmart.operators.components import links_within, with_component
 from starmart.operators.windows import with_group_aggregates
 from starmart.runtime import ship_package
@@ -16,15 +16,14 @@ LINKS_PER_TASK = 1 << 20
 
 
 @storing_only_result
-def least_linked_ids(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+def least_linked_ids(links: DataFrame, expected: int, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
     """Each ``doc_id`` of the links (``a``, ``b``) with its ``component_id``: the least id that it can reach.
 
-    Every task contracts a bounded share of the links to stars. What remains to be joined across tasks is only
-    the far smaller graph of the stars' centres.
+    Every task contracts a bounded share of the ``expected`` number of links to stars. What remains to be joined
+    across tasks is only the far smaller graph of the stars' centres.
     """
     ship_package(links.sparkSession)
-    links, total = stored_with_total(links)
-    parts = parts_for(total, links_per_task)
+    parts = parts_for(expected, links_per_task)
     dealt = links.select("a", "b", F.pmod(F.xxhash64("b"), parts).alias("part"))
     stars = dealt.groupBy("part").applyInArrow(_stars, "doc_id long, component_id long")
     if parts == 1:

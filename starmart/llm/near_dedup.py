@@ -20,6 +20,7 @@ from starmart.llm.corpus import identified_texts
 from starmart.llm.minhash import MinMaxHash
 from starmart.llm.scratch import stored, stored_with_total, storing_only_result
 from starmart.operators.joins import lookup
+from starmart.operators.windows import with_group_aggregates
 
 SHINGLES_PER_BLOCK = 1 << 18
 
@@ -41,13 +42,13 @@ def near_duplicates(
     texts = identified_texts(docs)
     sketch = text_function(hashing.sketch, "n_shingles long, digest binary, buckets array<long>")
     sketches = stored(texts.select("doc_id", sketch("text").alias("sketch")).select("doc_id", "sketch.*"))
-    firsts = sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    # Equal sets have equal buckets, so one document stands for them all.
-    distinct = sketches.join(firsts.select(F.col("first_id").alias("doc_id")), "doc_id", "left_semi").drop("digest")
-    members = stored(_cells(distinct).join(distinct, "doc_id").join(texts, "doc_id"))
-    components = _components(members, hashing, shingles_per_block).withColumnRenamed("doc_id", "first_id")
+    # Equal sets have equal buckets, so the first document stands for them all.
+    alike = (F.first(name).alias(name) for name in ("n_shingles", "buckets"))
+    distinct = stored(sketches.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("doc_id"), *alike))
+    members, count = stored_with_total(_cells(distinct).join(distinct.drop("digest"), "doc_id").join(texts, "doc_id"))
+    components = _components(members, count, hashing, shingles_per_block)
 
-    least = firsts.join(components, "first_id", "left")
+    least = distinct.join(components, "doc_id", "left").selectExpr("digest", "doc_id AS first_id", "component_id")
     component_id = F.coalesce("component_id", "first_id", "doc_id")
     return lookup(sketches, least, ["digest"]).select(
         "doc_id", "n_shingles", component_id.alias("component_id"), (component_id == F.col("doc_id")).alias("kept")
@@ -60,27 +61,31 @@ def _cells(sketches: DataFrame) -> DataFrame:
     A bucket is led by its least document, and goes to the cell of the least document that its leader collides with.
     """
     slots = sketches.select("doc_id", F.explode("buckets").alias("bucket"))
-    shared = slots.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size")).where("size > 1")
-    # A join of two stored tables is one that Spark splits when a bucket or a leader is hot.
-    led = stored(slots.join(stored(shared.drop("size")), "bucket").select("doc_id", "leader").distinct())
-    cells = stored(led.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "cell"))
-    return led.join(cells, "leader").select("doc_id", "cell").distinct()
+    sized = with_group_aggregates(slots, ["bucket"], leader="min(doc_id)", size="count(*)")
+    led = stored(sized.where("size > 1").select("doc_id", "leader").distinct())
+    cells = led.groupBy("doc_id").agg(F.min("leader")).toDF("leader", "cell")
+    return lookup(led, cells, ["leader"], "inner").select("doc_id", "cell").distinct()
 
 
-def _components(members: DataFrame, hashing: MinMaxHash, block_size: int) -> DataFrame:
+def _components(members: DataFrame, count: int, hashing: MinMaxHash, block_size: int) -> DataFrame:
     blocks = members.groupBy("cell").agg(F.ceil(F.sum(_weight()) / block_size).alias("blocks"))
     blocks, large_cells = stored_with_total(blocks, F.expr("int(blocks > 1)"))
     sized = members.join(blocks, "cell")
+    # The cell's own document is likely to be near all others, so it joins every block of the first deal.
     deals = F.when(F.col("blocks") > 1, F.array(_block("blocks", 0), -1 - _block("blocks", 1)))
     everywhere = F.when(F.col("doc_id") == F.col("cell"), F.sequence(F.lit(0), F.col("blocks") - 1))
     tiles = sized.withColumn("tile", F.explode(F.coalesce(everywhere, deals, F.array(F.lit(0)))))
-    components = least_linked_ids(_links(tiles.withColumn("component_id", F.col("doc_id")), hashing))
+    components = least_linked_ids(_links(tiles.withColumn("component_id", F.col("doc_id")), hashing), count)
     if not large_cells:
         return components
-    crowds = sized.where("blocks > 1").join(components, "doc_id", "left")
+    crowds = _hopeful(sized.where("blocks > 1"), hashing).join(components, "doc_id", "left")
     crowds = stored(crowds.withColumn("component_id", F.coalesce("component_id", "doc_id")))
+    meetings = F.expr("strays * (main_blocks + stray_blocks)")
+    layouts, most_links = stored_with_total(_layouts(crowds, block_size), meetings)
+    if not most_links:
+        return components
     known = components.select(F.col("component_id").alias("a"), F.col("doc_id").alias("b"))
-    return least_linked_ids(known.union(_links(_stray_tiles(stored(_hopeful(crowds, hashing)), block_size), hashing)))
+    return least_linked_ids(known.union(_links(_stray_tiles(crowds, layouts), hashing)), count + most_links)
 
 
 def _hopeful(crowds: DataFrame, hashing: MinMaxHash) -> DataFrame:
@@ -105,19 +110,25 @@ def _hopeful(crowds: DataFrame, hashing: MinMaxHash) -> DataFrame:
     return crowds.join(own, ["cell", "doc_id"], "left").where(100 * shared >= hashing.percent * F.col("n_shingles"))
 
 
-def _stray_tiles(crowds: DataFrame, block_size: int) -> DataFrame:
-    """Tiles in which each block of strays meets each other block, of strays or of the cell's main component."""
+def _layouts(crowds: DataFrame, block_size: int) -> DataFrame:
+    """For each cell with several components: the heaviest, the number of others, and the blocks that both need."""
     weights = crowds.groupBy("cell", "component_id").agg(F.sum(_weight()).alias("weight"))
     layouts = weights.groupBy("cell").agg(
         F.max(F.struct("weight", "component_id"))["component_id"].alias("main"),
+        (F.count("*") - 1).alias("strays"),
         F.ceil(F.max("weight") / block_size).alias("main_blocks"),
         F.ceil((F.sum("weight") - F.max("weight")) / block_size).alias("stray_blocks"),
     )
+    return layouts.where("strays > 0")
+
+
+def _stray_tiles(crowds: DataFrame, layouts: DataFrame) -> DataFrame:
+    """Tiles in which each block of strays meets each other block, of strays or of the cell's main component."""
     # The blocks of strays are numbered from 0 up and those of the main component from -1 down.
     is_main = F.col("component_id") == F.col("main")
     own = F.when(is_main, -1 - _block("main_blocks", 0)).otherwise(_block("stray_blocks", 0))
     partners = F.sequence(F.when(is_main, 0).otherwise(-F.col("main_blocks")), F.col("stray_blocks") - 1)
-    dealt = crowds.join(stored(layouts.where("stray_blocks > 0")), "cell").withColumn("partner", F.explode(partners))
+    dealt = crowds.join(layouts, "cell").withColumn("partner", F.explode(partners))
     return dealt.withColumn("tile", F.struct(F.least(own, "partner"), F.greatest(own, "partner")))
 
 

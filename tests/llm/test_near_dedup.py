@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 from itertools import combinations
+from unittest.mock import Mock
 
 import numpy as np
 import pyarrow as pa
@@ -61,15 +62,8 @@ def test_documents_that_share_only_a_passage_never_meet_block_by_block(spark, mo
     chance = random.Random(9)
     passage = prose(chance, 100)
     rows = [(n, f"{passage} {prose(chance, 30)}") for n in range(400)]
-    stray_tiles, tiled = near_dedup._stray_tiles, []
-
-    def counting(crowds, block_size):
-        tiled.append(crowds.count())
-        return stray_tiles(crowds, block_size)
-
-    monkeypatch.setattr(near_dedup, "_stray_tiles", counting)
+    monkeypatch.setattr(near_dedup, "_stray_tiles", Mock(side_effect=AssertionError))
     assert near_duplicates(documents(spark, rows), shingles_per_block=4000).where("kept").count() == 400
-    assert tiled == [0]
 
 
 def test_the_threshold_itself_links_and_only_ascii_is_lower_cased(spark):
@@ -97,7 +91,7 @@ def test_components_are_joined_across_tasks(spark):
     chance = random.Random(2)
     ids = chance.sample(range(10_000), 400)
     links = [*zip(ids[:200], ids[1:201]), *((chance.choice(ids[201:]), chance.choice(ids[201:])) for _ in range(90))]
-    found = least_linked_ids(columns(spark, links, a="bigint", b="bigint"), links_per_task=60)
+    found = least_linked_ids(columns(spark, links, a="bigint", b="bigint"), len(links), links_per_task=60)
     assert_rows(found, least_reachable({end for link in links for end in link}, links).items())
 
 
