@@ -35,13 +35,15 @@ class Passage(NamedTuple):
 def distinct_tokens(texts: pa.Array) -> tuple[pa.Array, np.ndarray, np.ndarray]:
     """The distinct tokens, the one behind each word of all texts in a row, and each text's number of words.
 
-    A token is a lower-cased word without the punctuation around it, followed by an end mark.
+    A token is a lower-cased word without the punctuation and symbols around it, unless that is all of it,
+    followed by an end mark.
     """
     words, counts = split_words(pc.utf8_lower(texts))
     words = words.dictionary_encode()
     is_punctuated = pc.invert(pc.utf8_is_alnum(words.dictionary))
-    trimmed = pc.replace_substring_regex(words.dictionary.filter(is_punctuated), r"^\pP+|\pP+$", "")
+    trimmed = pc.replace_substring_regex(words.dictionary.filter(is_punctuated), r"^[\pP\pS]+|[\pP\pS]+$", "")
     bare = pc.replace_with_mask(words.dictionary, is_punctuated, trimmed)
+    bare = pc.if_else(pc.equal(bare, ""), words.dictionary, bare)
     tokens = pc.binary_join_element_wise(bare, "", _TOKEN_END).dictionary_encode()
     return tokens.dictionary, tokens.indices.to_numpy()[words.indices.to_numpy()], counts
 

@@ -53,6 +53,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path
 
 @pytest.mark.parametrize(("name", "stage"), STAGES)
 def test_a_stage_takes_odd_rows_and_empty_tables_by_itself(spark, corpus_dir, name, stage):
-    expected = set(range(9000, 9010)) - ({9000, 9001, 9004} if name == "exact_dedup" else set())
+    copies = {"exact_dedup": {9000, 9001, 9004}, "near_dedup": {9005}}
+    expected = set(range(9000, 9010)) - copies.get(name, set())
     assert {row.doc_id for row in stage(spark, documents(spark, odd_rows()), corpus_dir).collect()} == expected
     assert stage(spark, documents(spark, []), corpus_dir).collect() == []
