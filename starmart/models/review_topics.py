@@ -23,8 +23,10 @@ from starmart.runtime import materialize, ship_package
 _SLOTS = 1 << 18
 _LABEL_TERMS = 10
 
-# The passes end when the words have come halfway from being spread evenly to each having a single topic.
+# Topics have parted when the words have come halfway from being spread evenly to each having a single one. A few
+# more passes let the rare words follow the frequent ones.
 _SHARPNESS_BY_PASS = 1.6 * 1.06 ** np.arange(36)
+_SETTLING_PASSES = 3
 
 # Every topic is taken to use every word this often, so that a rare word follows its company and not its own start.
 _PRIOR_USES = 0.5
@@ -44,10 +46,12 @@ def main_topics(reviews: DataFrame, topics: int = 6) -> DataFrame:
     slots = vocabulary["slot"].to_numpy()
 
     shares = np.sqrt(np.random.default_rng(0).random((len(slots), topics)))
+    parted_passes = 0
     for sharpness in _SHARPNESS_BY_PASS:
         uses = _uses_by_topic(texts, slots, sharpness * np.log(shares))
         shares = (uses + _PRIOR_USES) / (uses + _PRIOR_USES).sum(axis=0)
-        if uses.max(axis=1).sum() >= uses.sum() * (1 + 1 / topics) / 2:
+        parted_passes += uses.max(axis=1).sum() >= uses.sum() * (1 + 1 / topics) / 2
+        if parted_passes == _SETTLING_PASSES:
             break
     labels = [_label(vocabulary["word"], excess) for excess in (shares - shares.mean(axis=1, keepdims=True)).T]
     evidence = sharpness * np.log(shares)

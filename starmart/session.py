@@ -16,6 +16,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # A reload runs more distinct stages than Spark keeps compiled code for by default.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Ten years of month folders are listed faster than a job to list them starts.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "128",
     # Recording a Python call site for every column expression makes plans slow to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
