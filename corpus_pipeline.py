@@ -8,24 +8,28 @@ Texts may have any length, and an empty table passes through empty.
 
 from __future__ import annotations
 
+from argparse import ArgumentParser
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.corpus import one_row_per_id
 from starmart.llm.exact_dedup import exact_duplicates
 from starmart.llm.near_dedup import near_duplicates
-from starmart.llm.packing import pack_documents
+from starmart.llm.packing import pack_documents, packed_sequences
 from starmart.llm.scratch import Steps
 from starmart.llm.substring_dedup import remove_repeated_passages
 from starmart.llm.tables import read_corpus_table
 from starmart.llm.toxicity import TOXIC_FROM, fit_toxicity_model
+from starmart.session import build_session
 
 
 def drop_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop what a model learned from the folder's ``labels`` finds toxic."""
     docs = one_row_per_id(docs)
     model = fit_toxicity_model(docs, read_corpus_table(spark, sf_dir, "labels"))
-    return docs.where(model.verdict(spark, F.col("text"))["score"] < TOXIC_FROM)
+    return docs.where(model.assessment(spark, F.col("text"))["score"] < TOXIC_FROM)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -68,7 +72,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn a corpus folder into packed training sequences."""
+    parser = ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="a folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="a new folder for the sequences")
+    options = parser.parse_args(arguments)
+    packed_sequences(run(build_session("corpus-pipeline"), options.data)).write.parquet(options.output)
+
+
 def _kept(docs: DataFrame, decisions: DataFrame) -> DataFrame:
     kept = decisions.where("kept").select(F.col("doc_id").alias("kept_id"))
     docs = one_row_per_id(docs)
     return docs.join(kept, docs["doc_id"] == kept["kept_id"], "left_semi")
+
+
+if __name__ == "__main__":
+    main()

@@ -26,7 +26,7 @@ from starmart.runtime import scratch_scope
 TOXIC_FROM = 0.5
 
 _FOLDS = 4
-_VERDICT = "score double, passages array<struct<start: long, end: long, score: double, e_value: double>>"
+_ASSESSMENT = "score double, passages array<struct<start: long, end: long, score: double, e_value: double>>"
 
 
 @dataclass(frozen=True)
@@ -60,7 +60,7 @@ class ToxicityModel:
     lexicon: Lexicon
     calibration: Calibration
 
-    def judge(self, texts: pa.Array) -> pa.StructArray:
+    def assess(self, texts: pa.Array) -> pa.StructArray:
         """The ``score`` and the significant ``passages`` of each text."""
         words, sizes, (starts, ends, scores) = _scanned(self.lexicon, texts)
         owners = owners_of(sizes)
@@ -72,10 +72,10 @@ class ToxicityModel:
             passages=list_array(passages.filter(is_significant), np.bincount(owners[is_significant], None, len(texts))),
         )
 
-    def verdict(self, spark: SparkSession, text: Column) -> Column:
-        """``judge`` as a struct column."""
+    def assessment(self, spark: SparkSession, text: Column) -> Column:
+        """``assess`` as a struct column."""
         shipped = spark.sparkContext.broadcast(self)
-        return text_function(lambda texts: shipped.value.judge(texts), _VERDICT)(text.cast("string"))
+        return text_function(lambda texts: shipped.value.assess(texts), _ASSESSMENT)(text.cast("string"))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
@@ -85,8 +85,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     none, and gets the least score like any text without one. Each row is scored by itself, whatever its id and
     however often it repeats; other columns are ignored, and an empty table gives an empty result.
     """
-    verdict = model.verdict(docs.sparkSession, F.col("text"))
-    return docs.select("doc_id", verdict.alias("verdict")).select("doc_id", "verdict.*")
+    assessment = model.assessment(docs.sparkSession, F.col("text"))
+    return docs.select("doc_id", assessment.alias("assessment")).select("doc_id", "assessment.*")
 
 
 def fit_toxicity_model(docs: DataFrame, labels: DataFrame, most_labels: int = 40_000) -> ToxicityModel:

@@ -17,7 +17,7 @@ Rows = list[tuple[int | None, str | None]]
 CLASHING_NAMES = (
     *("anchor", "block", "cell", "component_id", "copies", "cut", "digest", "doc", "end", "ids", "keep_id", "kept"),
     *("kept_id", "length", "line", "n_words", "node", "piece", "row", "score", "shard", "start", "starts", "tokens"),
-    *("toxic", "vector", "verdict", "window", "with.dot", "_salt"),
+    *("toxic", "vector", "assessment", "window", "with.dot", "_salt"),
 )
 
 

@@ -7,7 +7,8 @@ import random
 import pytest
 from pyspark.sql import functions as F
 
-from corpus_pipeline import STAGES, run
+from corpus_pipeline import STAGES, main
+from starmart.llm.packing import packed_sequences
 from tests.llm.support import documents, odd_rows, prose
 from tests.support import assert_rows, columns
 
@@ -48,7 +49,9 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, corpus_dir, tmp_path
         "substring_dedup": set(),
     }
     assert changed == {"toxicity": set(), "exact_dedup": set(), "near_dedup": set(), "substring_dedup": {403}}
-    assert_rows(run(spark, corpus_dir), STAGES[-1][1](spark, docs, corpus_dir))
+
+    main([corpus_dir, f"{tmp_path}/sequences"])
+    assert_rows(spark.read.parquet(f"{tmp_path}/sequences"), packed_sequences(STAGES[-1][1](spark, docs, corpus_dir)))
 
 
 @pytest.mark.parametrize(("name", "stage"), STAGES)
