@@ -15,31 +15,37 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import flatten, list_array, owners_of, runs
-from starmart.llm.neighbour_lists import LISTS, PLACE_BITS, best_lists, by_block, edges, floor_of, matrix
+from starmart.llm.neighbour_lists import LISTS, PLACE_BITS, best_lists, by_block, edges, floor_of, matrix, with_block
 from starmart.llm.scratch import Steps, parts_for
 
 _BEAMS = f"{LISTS}, vector binary, visited array<long>, frontier array<long>"
 _SCORES_PER_PRODUCT = 1 << 14
+_VISITS_PER_LANE = 4096
 
 # A query is settled once it has visited the better half of its beam; the other half is looked at on the way.
 _SETTLED_SHARE = 0.5
 
 
-def beam_search(queries: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int) -> DataFrame:
-    """The ``neighbours`` found for each query (``node``, ``vector``, and the ``frontier`` to start from), best first."""
-    empty = {"neighbours": "long", "scores": "float", "visited": "long"}
-    beams = queries.where("size(frontier) > 0")
-    beams = beams.withColumns({name: F.array().cast(f"array<{kind}>") for name, kind in empty.items()})
-    steps, unsettled = Steps(), True
-    while unsettled:
-        beams, unsettled = steps.next(lambda: _hop(beams, nodes, graph, beam), F.size("frontier"))
+def beam_search(queries: DataFrame, nodes: DataFrame, blocks: int, graph: DataFrame, beam: int) -> DataFrame:
+    """The ``neighbours`` found for each query (``node``, ``vector``, and the ``frontier`` to start from), best first.
+
+    ``nodes`` lie in so many ``blocks``. Starting nodes that the graph does not have are passed over.
+    """
+    kinds = {"neighbours": "long", "scores": "float", "visited": "long"}
+    empty = {name: F.array().cast(f"array<{kind}>") for name, kind in kinds.items()}
+    steps = Steps()
+    beams, visits = steps.next(lambda: queries.withColumns(empty), F.size("frontier"))
+    while visits:
+        lanes = parts_for(visits, blocks * _VISITS_PER_LANE)
+        beams, visits = steps.next(lambda: _hop(beams, nodes, lanes, graph, beam), F.size("frontier"))
     return beams.select("node", "neighbours")
 
 
-def _hop(beams: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int) -> DataFrame:
+def _hop(beams: DataFrame, nodes: DataFrame, lanes: int, graph: DataFrame, beam: int) -> DataFrame:
+    """A block serves its requests in several ``lanes``, each with its own copy of the vectors."""
     visits = beams.select(F.col("node").alias("query"), "vector", floor_of(beam), F.explode("frontier").alias("node"))
-    reached = F.array_append(F.coalesce("links", F.array().cast("array<long>")), F.col("node"))
-    linked = visits.join(graph, "node", "left").select("query", "vector", "floor", reached.alias("nodes"))
+    reached = F.flatten(F.collect_list(F.array_append("links", F.col("node")))).alias("nodes")
+    linked = visits.join(graph, "node").groupBy("query", "vector", "floor").agg(reached)
     requests = linked.mapInArrow(_requests, "query long, vector binary, floor float, block long, nodes array<long>")
 
     def answer(asked: pa.Table, block: pa.Table) -> pa.Table:
@@ -48,22 +54,21 @@ def _hop(beams: DataFrame, nodes: DataFrame, graph: DataFrame, beam: int) -> Dat
     def advance(before: pa.Table, answered: pa.Table) -> pa.Table:
         return _advanced(before.sort_by("node"), answered, beam)
 
-    answers = requests.groupBy("block").cogroup(by_block(nodes)).applyInArrow(answer, LISTS)
+    asking = requests.withColumn("lane", F.pmod(F.hash("query"), lanes)).groupBy("block", "lane")
+    serving = with_block(nodes).withColumn("lane", F.explode(F.sequence(F.lit(0), F.lit(lanes - 1))))
+    answers = asking.cogroup(serving.groupBy("block", "lane")).applyInArrow(answer, LISTS)
     return by_block(beams.toDF(*beams.columns)).cogroup(by_block(answers)).applyInArrow(advance, _BEAMS)
 
 
 def _requests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The nodes that each query has reached, in a row for each of their blocks."""
+    """The distinct nodes that each query has reached, in a row for each of their blocks."""
     for batch in batches:
-        nodes, sizes = flatten(batch["nodes"])
-        rows = owners_of(sizes)
-        queries = batch["query"].dictionary_encode().indices.to_numpy().astype(np.int64)
-        addresses = queries[rows] << 32 | nodes >> PLACE_BITS
-        order = np.argsort(addresses)
-        heads, sizes = runs(addresses[order])
-        asking = batch.drop_columns("nodes").take(rows[order[heads]])
-        asking = asking.append_column("block", pa.array(nodes[order[heads]] >> PLACE_BITS))
-        yield asking.append_column("nodes", list_array(nodes[order], sizes))
+        for row, reached in enumerate(batch["nodes"]):
+            nodes = np.sort(reached.values.unique())
+            heads, sizes = runs(nodes >> PLACE_BITS)
+            asking = batch.drop_columns("nodes").take(np.full(len(heads), row))
+            asking = asking.append_column("block", pa.array(nodes[heads] >> PLACE_BITS))
+            yield asking.append_column("nodes", list_array(nodes, sizes))
 
 
 def _answers(requests: pa.Table, block: pa.Table, beam: int) -> pa.Table:
@@ -81,8 +86,10 @@ def _answers(requests: pa.Table, block: pa.Table, beam: int) -> pa.Table:
 def _advanced(beams: pa.Table, answers: pa.Table, beam: int) -> pa.Table:
     """The beams with the answers merged in, and the nodes that each visits next."""
     after = best_lists(*map(np.concatenate, zip(edges(beams), edges(answers))), beam).sort_by("node")
+    beams = beams.filter(np.isin(beams["node"], after["node"]))
     reach, visited, frontiers = max(1, int(beam * _SETTLED_SHARE)), [], []
-    for best, earlier, latest in zip(*(column.to_numpy() for column in (after[1], beams["visited"], beams["frontier"]))):
+    columns = (after["neighbours"], beams["visited"], beams["frontier"])
+    for best, earlier, latest in zip(*(column.to_numpy() for column in columns)):
         is_visited = np.isin(best, np.concatenate([earlier, latest]))
         visited.append(best[is_visited])
         frontiers.append(best[:0] if is_visited[:reach].all() else best[~is_visited][:reach])

@@ -17,12 +17,15 @@ from starmart.llm.graph_search import beam_search
 from starmart.llm.neighbour_lists import LISTS, PLACE_BITS, best_of_matrix, matrix, merged
 from starmart.llm.nn_descent import neighbour_graph
 from starmart.llm.scratch import parts_for, stored, stored_with_total, storing_only_result
+from starmart.operators.joins import lookup
+from starmart.runtime import ship_package
 
 log = logging.getLogger(__name__)
 
 NODES_PER_BLOCK = 4096
 WIDEST_BEAM = 1 << 14
 
+_SMALLEST_BLOCK = 256
 _BEAM_SLOTS_PER_BLOCK = 1 << 15
 
 # The search scores in single precision, so this many nodes beyond the wanted ones are scored again exactly.
@@ -57,6 +60,8 @@ class GraphIndex:
     rows: DataFrame
     nodes: DataFrame
     graph: DataFrame
+    node_count: int
+    blocks: int
     width: int
 
     @classmethod
@@ -66,25 +71,38 @@ class GraphIndex:
         """Index every usable row. Copies of a vector share a node, so they cannot crowd out other neighbours."""
         rows = stored(_usable(embeddings))
         width = rows.agg(F.max(F.size("embedding"))).first()[0] or 1
-        distinct, count = stored_with_total(rows.groupBy("embedding").agg(F.min("vec_id").alias("vec_id")))
-        nodes = stored(_numbered(distinct, parts_for(count, nodes_per_block), width))
-        return cls(rows, nodes, neighbour_graph(nodes.select("node", "vector"), count, degree, least_gain), width)
+        distinct, count = stored_with_total(_distinct(rows))
+        for_all_cores = min(2 * rows.sparkSession.sparkContext.defaultParallelism, count // _SMALLEST_BLOCK)
+        blocks = max(parts_for(count, nodes_per_block), for_all_cores)
+        nodes = stored(_numbered(distinct, blocks, width))
+        graph = neighbour_graph(nodes.select("node", "vector"), count, degree, least_gain)
+        return cls(rows, nodes, graph, count, blocks, width)
 
     @storing_only_result
     def search(self, queries: DataFrame, k: int = 5, beam: int = 256) -> DataFrame:
-        """``nearest_neighbours`` with a fixed ``beam``. Queries start at scattered nodes, and at their own if any."""
-        beam = max(beam, 2 * (k + 1))
-        usable, count = stored_with_total(_usable(queries))
-        asked = stored(_numbered(usable, parts_for(count * beam, _BEAM_SLOTS_PER_BLOCK), self.width))
-        scattered = [row.node for row in self.nodes.select("node").orderBy(F.xxhash64("node")).take(beam // 8 + 1)]
-        starts = F.array_compact(F.array_append(F.lit(scattered).cast("array<long>"), F.col("own")))
+        """``nearest_neighbours`` with a fixed ``beam``.
+
+        Each distinct vector is searched once. It starts at its own node, if it has one, and at some that its hash
+        picks, so that no node is every query's door.
+        """
+        beam, usable = max(beam, 2 * (k + 1)), stored(_usable(queries))
+        distinct, count = stored_with_total(_distinct(usable))
+        asked = stored(_numbered(distinct, parts_for(count * beam, _BEAM_SLOTS_PER_BLOCK), self.width))
+
+        def picked(draw: Column) -> Column:
+            place = F.pmod(F.hash("vec_id", draw), parts_for(self.node_count, self.blocks))
+            return F.shiftleft(F.pmod(F.xxhash64("vec_id", draw), self.blocks), PLACE_BITS) + place
+
+        starts = F.array_append(F.transform(F.sequence(F.lit(0), F.lit(beam // 8)), picked), F.col("own"))
         placed = asked.join(self.nodes.select("embedding", F.col("node").alias("own")), "embedding", "left")
-        started = stored(placed.select("node", "vector", starts.alias("frontier")))
-        return self._ranked(asked, beam_search(started, self.nodes.select("node", "vector"), self.graph, beam), k)
+        started = placed.select("node", "vector", F.array_compact(starts).alias("frontier"))
+        lists = beam_search(started, self.nodes.select("node", "vector"), self.blocks, self.graph, beam)
+        return self._ranked(usable, asked.join(lists, "node"), k)
 
     def recall(self, queries: DataFrame, found: DataFrame, k: int = 5, probes: int = 256) -> float:
         """The share of the true ``k`` nearest that ``found`` has, by brute force for at most ``probes`` queries."""
-        asked = stored(_numbered(_usable(queries).orderBy(F.xxhash64("vec_id")).limit(probes), probes, self.width))
+        probing = stored(_usable(queries).orderBy(F.xxhash64("vec_id")).limit(probes))
+        asked = stored(_numbered(_distinct(probing), probes, self.width))
         sample = asked.select("node", "vector").toArrow()
         if not sample.num_rows:
             return 1.0
@@ -96,26 +114,36 @@ class GraphIndex:
                 yield from best_of_matrix(numbers, batch["node"].to_numpy(), scores, k + _SPARE_NODES).to_batches()
 
         exact = merged(self.nodes.select("node", "vector").mapInArrow(scan, LISTS), k + _SPARE_NODES)
-        due = self._ranked(asked, exact, k).groupBy("query_id").agg(F.expr("count(*) AS due"), F.expr("min(score) AS bar"))
-        hits = due.join(found, "query_id", "left").groupBy("query_id", "due").agg(F.expr("count_if(score >= bar) AS hits"))
+        nearest = self._ranked(probing, asked.join(exact, "node"), k).groupBy("query_id")
+        due = nearest.agg(F.expr("count(*) AS due"), F.expr("min(score) AS bar")).join(found, "query_id", "left")
+        hits = due.groupBy("query_id", "due").agg(F.expr("count_if(score >= bar) AS hits"))
         return hits.agg(F.expr("coalesce(sum(hits) / sum(due), 1)")).first()[0]
 
-    def _ranked(self, asked: DataFrame, lists: DataFrame, k: int) -> DataFrame:
-        """The ``k`` best rows behind the first nodes of each query's list, by the cosine of the original vectors."""
-        best = F.explode(F.slice("neighbours", 1, k + _SPARE_NODES))
-        pairs = asked.join(lists, "node").select("vec_id", "embedding", best).toDF("query_id", "query", "node")
+    def _ranked(self, queries: DataFrame, lists: DataFrame, k: int) -> DataFrame:
+        """For each query, the ``k`` best other rows behind the first nodes of its vector's list, scored exactly."""
+        pairs = lists.select("embedding", F.explode(F.slice("neighbours", 1, k + _SPARE_NODES))).toDF("query", "node")
         # Of equal vectors only the first ids can be returned. Spark applies this limit within each task first.
         copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
         firsts = self.rows.withColumn("copy", copy).where(F.col("copy") <= k + 1)
         rows = pairs.join(firsts.join(self.nodes.select("embedding", "node"), "embedding"), "node")
         cosine = _dot("query", "embedding") / (F.sqrt(_dot("query", "query")) * F.sqrt(_dot("embedding", "embedding")))
-        scored = rows.where("vec_id != query_id").select("query_id", "vec_id", cosine.alias("score"))
-        rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-        return scored.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+        in_order = F.sort_array(F.collect_list(F.struct((-cosine).alias("negated"), "vec_id")))
+        best = stored(rows.groupBy("query").agg(F.slice(in_order, 1, k + 1)).toDF("embedding", "best"))
+
+        others = F.slice(F.filter("best", lambda row: row["vec_id"] != F.col("query_id")), 1, k)
+        answered = lookup(queries.withColumnRenamed("vec_id", "query_id"), best, ["embedding"], "inner")
+        return answered.select("query_id", F.posexplode(others).alias("place", "row")).selectExpr(
+            "query_id", "place + 1 AS rank", "row.vec_id", "-row.negated AS score"
+        )
+
+
+def _distinct(vectors: DataFrame) -> DataFrame:
+    return vectors.groupBy("embedding").agg(F.min("vec_id").alias("vec_id"))
 
 
 def _dot(left: str, right: str) -> Column:
-    return F.aggregate(F.zip_with(left, right, lambda x, y: F.coalesce(x * y, F.lit(0.0))), F.lit(0.0), lambda x, y: x + y)
+    products = F.zip_with(left, right, lambda one, other: F.coalesce(one * other, F.lit(0.0)))
+    return F.aggregate(products, F.lit(0.0), lambda total, product: total + product)
 
 
 def _usable(vectors: DataFrame) -> DataFrame:
@@ -126,6 +154,7 @@ def _usable(vectors: DataFrame) -> DataFrame:
 
 def _numbered(vectors: DataFrame, blocks: int, width: int) -> DataFrame:
     """Deal ``vectors`` into blocks, and add each one's ``node`` number and its unit ``vector`` of ``width`` floats."""
+    ship_package(vectors.sparkSession)
 
     def number(key: tuple, block: pa.Table) -> pa.Table:
         block = block.select(["vec_id", "embedding"]).sort_by("vec_id")

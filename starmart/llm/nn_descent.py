@@ -7,11 +7,9 @@ size, so an iteration is linear in the number of nodes, and a vector travels onc
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import flatten, owners_of, ranges
@@ -45,7 +43,8 @@ def neighbour_graph(nodes: DataFrame, count: int, degree: int, least_gain: float
         before = total
         graph, total = steps.next(lambda: _descended(graph, nodes, degree), length)
         if total >= (1 - least_gain) * before:
-            return _circles(graph, degree).select("node", "links")
+            linked = nodes.join(_circles(graph, degree), "node", "left")
+            return linked.select("node", F.coalesce("links", F.array()).alias("links"))
 
 
 def _starting_graph(nodes: DataFrame, count: int, degree: int) -> DataFrame:
@@ -65,13 +64,11 @@ def _starting_graph(nodes: DataFrame, count: int, degree: int) -> DataFrame:
 
 def _circles(graph: DataFrame, degree: int) -> DataFrame:
     """Each node's ``links`` in both directions, and the ``floor`` that a new neighbour's score has to beat."""
-
-    def turned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            nodes, neighbours, scores = edges(batch)
-            yield from best_lists(neighbours, nodes, scores, degree).to_batches()
-
-    incoming = merged(graph.mapInArrow(turned, LISTS), degree).select("node", F.col("neighbours").alias("incoming"))
+    turned = graph.select("node", F.inline(F.arrays_zip("neighbours", "scores"))).toDF("source", "node", "score")
+    # Spark applies this limit within each task first, so a hub's edges do not gather in one.
+    place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "source"))
+    closest = turned.withColumn("place", place).where(F.col("place") <= degree)
+    incoming = closest.groupBy("node").agg(F.sort_array(F.collect_list("source")).alias("incoming"))
     return graph.join(incoming, "node", "left").select(
         "node",
         F.array_union("neighbours", F.coalesce("incoming", F.array())).alias("links"),
