@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.batches import flatten, owners_of, ranges
 from starmart.llm.corpus import one_row_per_id
+from starmart.llm.exact_search import exact_search
 from starmart.llm.graph_search import beam_search
 from starmart.llm.neighbour_lists import LISTS, PLACE_BITS, best_of_matrix, matrix, merged
 from starmart.llm.nn_descent import neighbour_graph
@@ -27,6 +28,7 @@ WIDEST_BEAM = 1 << 14
 
 _SMALLEST_BLOCK = 256
 _BEAM_SLOTS_PER_BLOCK = 1 << 15
+_QUERIES_PER_SCAN = 2048
 
 # The search scores in single precision, so this many nodes beyond the wanted ones are scored again exactly.
 _SPARE_NODES = 16
@@ -38,18 +40,21 @@ def nearest_neighbours(
     """The ``k`` rows of ``embeddings`` nearest to each of ``queries``; both have ``vec_id`` and ``embedding``.
 
     Returns ``query_id``, ``rank`` (from 1), ``vec_id`` and the cosine ``score`` in double precision. The beam is
-    doubled, up to ``WIDEST_BEAM``, until the measured ``recall`` is reached. A query never finds the row with its
-    own id, and ties go to the smaller id. Vectors that are null, empty, zero or have a null or non-finite component
-    take no part, and missing components count as 0. Rows without an id are left out, rows that share one count
-    once (``one_row_per_id``), other columns are ignored, and an empty table gives an empty result.
+    doubled until the measured ``recall`` is reached; should even ``WIDEST_BEAM`` fall short, all rows are scanned.
+    A query never finds the row with its own id, and ties go to the smaller id. Vectors that are null, empty, zero or
+    have a null or non-finite component take no part, and missing components count as 0. Rows without an id are left
+    out, rows that share one count once (``one_row_per_id``), other columns are ignored, and an empty table gives an
+    empty result.
     """
     index = GraphIndex.build(embeddings)
     while True:
         found = index.search(queries, k, beam)
         measured = index.recall(queries, found, k)
         log.log(logging.INFO if measured >= recall else logging.WARNING, "Recall %.3f at beam %d", measured, beam)
-        if measured >= recall or beam >= WIDEST_BEAM:
+        if measured >= recall:
             return found
+        if beam >= WIDEST_BEAM:
+            return index.scan(queries, k)
         beam *= 2
 
 
@@ -99,6 +104,16 @@ class GraphIndex:
         lists = beam_search(started, self.nodes.select("node", "vector"), self.blocks, self.graph, beam)
         return self._ranked(usable, asked.join(lists, "node"), k)
 
+    @storing_only_result
+    def scan(self, queries: DataFrame, k: int = 5, queries_per_block: int = _QUERIES_PER_SCAN) -> DataFrame:
+        """What ``search`` approximates, without the graph: every query is scored against every node."""
+        usable = stored(_usable(queries))
+        distinct, count = stored_with_total(_distinct(usable))
+        query_blocks = parts_for(count, queries_per_block)
+        asked = stored(_numbered(distinct, query_blocks, self.width))
+        lists = exact_search(asked, query_blocks, self.nodes, self.blocks, k + _SPARE_NODES)
+        return self._ranked(usable, asked.join(lists, "node"), k)
+
     def recall(self, queries: DataFrame, found: DataFrame, k: int = 5, probes: int = 256) -> float:
         """The share of the true ``k`` nearest that ``found`` has, by brute force for at most ``probes`` queries."""
         probing = stored(_usable(queries).orderBy(F.xxhash64("vec_id")).limit(probes))

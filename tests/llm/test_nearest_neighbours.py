@@ -51,6 +51,19 @@ def test_a_narrow_search_of_many_blocks_with_clusters_and_copies(spark, as_if_la
     assert index.recall(strangers, index.search(strangers, beam=32)) >= 0.9
 
 
+def test_all_rows_are_scanned_where_the_widest_beam_falls_short(spark, as_if_large, monkeypatch):
+    vectors = np.random.default_rng(1).normal(size=(1500, 16))
+    vectors[::3] = vectors[0]
+    rows, nearest = embeddings(spark, list(enumerate(vectors))), by_brute_force(np.arange(1500), vectors)
+    asked, sparse = rows.where("vec_id % 50 = 0"), GraphIndex.build(rows, degree=1, nodes_per_block=200)
+    assert recall_of(sparse.search(asked, beam=12), nearest) < 0.9
+    assert recall_of(sparse.scan(asked, queries_per_block=1), nearest) == 1
+
+    monkeypatch.setattr(GraphIndex, "build", lambda _: sparse)
+    monkeypatch.setattr("starmart.llm.nearest_neighbours.WIDEST_BEAM", 12)
+    assert recall_of(nearest_neighbours(rows, asked, beam=12), nearest) == 1
+
+
 def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (3, [2.0]), (2, [5.0, 0.0]), *[(4, [-1.0, 0.0])] * 2, (None, [1.0, 0.0])]
