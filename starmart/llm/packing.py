@@ -12,8 +12,10 @@ from typing import Literal
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from starmart.llm.batches import flatten, map_texts, offsets_of, owners_of, ranges
 from starmart.llm.corpus import identified_texts
@@ -82,7 +84,10 @@ def pack_documents(
 ) -> DataFrame:
     """``pack_pieces`` of the ``token_pieces`` of ``docs``, by default under the vocabulary ``word_bpe_49k.json``."""
     path = tokenizer_path or vocabulary_path("word_bpe_49k.json")
-    return pack_pieces(token_pieces(docs, path, end_id, packer.longest_piece), packer)
+    # A token takes at least a byte of text, so the pieces need not be made in order to size their groups.
+    text_bytes = F.coalesce(F.octet_length(F.col("text").cast("string")), F.lit(0))
+    most_pieces = docs.agg(F.sum(F.ceil((text_bytes + 1) / packer.longest_piece))).first()[0] or 0
+    return pack_pieces(token_pieces(docs, path, end_id, packer.longest_piece), packer, expected=most_pieces)
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int = 4096) -> DataFrame:
@@ -110,27 +115,33 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int, longest: int
 
 
 def pack_pieces(
-    pieces: DataFrame, packer: VectorBestFit = VectorBestFit(), pieces_per_group: int = PIECES_PER_GROUP
+    pieces: DataFrame,
+    packer: VectorBestFit = VectorBestFit(),
+    pieces_per_group: int = PIECES_PER_GROUP,
+    expected: int | None = None,
 ) -> DataFrame:
     """Add each piece's ``sequence_id`` and its ``offset`` there, in place of any columns of those names.
 
-    ``pieces`` are those of ``token_pieces``. Their lengths are dealt by hash into groups of about
+    ``pieces`` are those of ``token_pieces``. One shuffle deals them by hash into groups of about
     ``pieces_per_group``, so every group has the corpus's mix and leaves about one sequence partly filled.
-    A group is packed longest first, ties by id, which makes the result independent of the partitioning.
+    A group is packed longest first, ties by id, which makes the result independent of the partitioning, and
+    comes out sequence by sequence. Without their ``expected`` number, the pieces are first stored and counted.
     """
     ship_package(pieces.sparkSession)
-    pieces, total = stored_with_total(pieces.drop(*_PLACEMENT))
-    groups = parts_for(total, pieces_per_group)
+    pieces = pieces.drop(*_PLACEMENT)
+    if expected is None:
+        pieces, expected = stored_with_total(pieces)
+    groups = parts_for(expected, pieces_per_group)
 
     def pack(key: tuple, group: pa.Table) -> pa.Table:
-        group = group.sort_by([("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
-        sequences, offsets = packer.place(group["length"].to_numpy())
-        columns = [group["doc_id"], group["piece"], sequences * groups + key[0].as_py(), offsets]
-        return pa.table(columns, ["doc_id", "piece", *_PLACEMENT])
-
-    dealt = pieces.select("doc_id", "piece", "length", F.pmod(F.xxhash64("doc_id", "piece"), groups).alias("group"))
-    places = dealt.groupBy("group").applyInArrow(pack, "doc_id long, piece int, sequence_id long, offset long")
-    return pieces.join(places, ["doc_id", "piece"])
+        order = pc.sort_indices(group, [("length", "descending"), ("doc_id", "ascending"), ("piece", "ascending")])
+        sequences, offsets = packer.place(group["length"].take(order).to_numpy())
+        by_sequence = np.argsort(sequences, kind="stable")
+        places = (sequences[by_sequence] * groups + key[0].as_py(), offsets[by_sequence])
+        return pa.table([*group.take(order.take(by_sequence)).columns, *places], [*group.column_names, *_PLACEMENT])
+
+    schema = StructType([*pieces.schema.toNullable(), *(StructField(name, LongType()) for name in _PLACEMENT)])
+    return pieces.groupBy(F.pmod(F.xxhash64("doc_id", "piece"), groups)).applyInArrow(pack, schema)
 
 
 def packed_sequences(packed: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import zlib
 from collections import defaultdict
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -18,7 +19,7 @@ from starmart.llm.packing import VectorBestFit, pack_documents, pack_pieces, pac
 from starmart.llm.tokens import TextEncoder, vocabulary_path
 from starmart.llm.word_cache import TOKEN_IDS, WordCache
 from tests.llm.support import Rows, documents, odd_rows, sample_rows, texts_by_id
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, plan_of, tuples
 
 fragments = st.sampled_from([" ", "\n", "\u0301", "İ", "'s", "a", ".", ",", "\xa0", "<|endoftext|>"])
 awkward_texts = st.lists(st.text(max_size=5) | fragments)
@@ -102,6 +103,15 @@ def test_groups_are_packed_alike_under_any_partitioning(spark):
     assert max(map(sum, lengths_by_sequence(first.select("sequence_id", "offset", "length").collect()))) == 64
 
 
+def test_token_ids_are_shuffled_once_and_come_out_sequence_by_sequence(spark, sample_dir, as_if_large):
+    packed = pack_documents(spark.read.parquet(f"{sample_dir}/documents.parquet"))
+    plan = plan_of(packed)
+    assert plan.count("Exchange") == 1 and plan.count("FileScan") == 1 and "MapInArrow" in plan
+    places = [(row.sequence_id, row.offset) for row in packed.collect()]
+    stretches = [list(stretch) for _, stretch in groupby(places, key=lambda place: place[0])]
+    assert len(stretches) == len(dict(places)) and all(stretch == sorted(stretch) for stretch in stretches)
+
+
 def test_an_empty_table_has_no_pieces(spark):
     assert pack_documents(documents(spark, [])).collect() == []
 
