@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmart.llm.corpus import identified_texts
 from starmart.llm.scratch import stored, storing_only_result
+from starmart.operators.joins import lookup
 from starmart.runtime import shuffle_partitions
 
 _CHUNK = 32
@@ -119,7 +120,8 @@ def _suspects(texts: DataFrame, firsts: DataFrame) -> DataFrame:
     """The place and the text of the lines that share a segment with another one."""
     segments = firsts.select(*_PLACE, F.explode("segments").alias("segment"))
     shared = stored(segments.groupBy("segment").count().where("count > 1").drop("count"))
-    numbers = segments.join(shared, "segment").groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
+    sharing = lookup(segments, shared, ["segment"], "inner")
+    numbers = sharing.groupBy("doc_id").agg(F.collect_set("number").alias("numbers"))
     rows = texts.join(stored(numbers), "doc_id").select("doc_id", _lines().alias("lines"), "numbers")
     return stored(rows.withColumn("number", F.explode("numbers")).select(*_PLACE, F.expr("lines[number] AS line")))
 

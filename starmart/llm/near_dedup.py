@@ -70,7 +70,7 @@ def _cells(sketches: DataFrame) -> DataFrame:
 def _components(members: DataFrame, count: int, hashing: MinMaxHash, block_size: int) -> DataFrame:
     blocks = members.groupBy("cell").agg(F.ceil(F.sum(_weight()) / block_size).alias("blocks"))
     blocks, large_cells = stored_with_total(blocks, F.expr("int(blocks > 1)"))
-    sized = members.join(blocks, "cell")
+    sized = lookup(members, blocks, ["cell"], "inner")
     # The cell's own document is likely to be near all others, so it joins every block of the first deal.
     deals = F.when(F.col("blocks") > 1, F.array(_block("blocks", 0), -1 - _block("blocks", 1)))
     everywhere = F.when(F.col("doc_id") == F.col("cell"), F.sequence(F.lit(0), F.col("blocks") - 1))
@@ -128,7 +128,7 @@ def _stray_tiles(crowds: DataFrame, layouts: DataFrame) -> DataFrame:
     is_main = F.col("component_id") == F.col("main")
     own = F.when(is_main, -1 - _block("main_blocks", 0)).otherwise(_block("stray_blocks", 0))
     partners = F.sequence(F.when(is_main, 0).otherwise(-F.col("main_blocks")), F.col("stray_blocks") - 1)
-    dealt = crowds.join(layouts, "cell").withColumn("partner", F.explode(partners))
+    dealt = lookup(crowds, layouts, ["cell"], "inner").withColumn("partner", F.explode(partners))
     return dealt.withColumn("tile", F.struct(F.least(own, "partner"), F.greatest(own, "partner")))
 
 

@@ -35,6 +35,7 @@ from starmart.llm.words import (
     word_fingerprints,
     word_starts,
 )
+from starmart.operators.joins import lookup
 from starmart.runtime import shuffle_partitions
 
 WINDOWS_PER_SHARD = 1 << 19
@@ -75,8 +76,8 @@ def _repeated_spans(texts: DataFrame, window: int, windows_per_shard: int) -> Da
     shards = max(parts_for(load, windows_per_shard), 4 * shuffle_partitions(texts.sparkSession))
     pieces = F.ceil(F.col("load") / parts_for(load, shards * _PIECES_PER_SHARD)).alias("pieces")
 
-    stretch = F.struct("anchor", "start", "windows", pieces)
-    suspects = anchors.join(shared, "anchor").groupBy("doc_id").agg(F.collect_list(stretch).alias("stretches"))
+    stretches = F.collect_list(F.struct("anchor", "start", "windows", pieces)).alias("stretches")
+    suspects = lookup(anchors, shared, ["anchor"], "inner").groupBy("doc_id").agg(stretches)
     schema = "shard long, doc_id long, settled boolean, starts array<int>, fingerprints array<long>"
     # A window's way depends on the rows before it. In a fixed order, a task that is run again sends it the same way.
     in_order, recent = texts.join(stored(suspects), "doc_id").sortWithinPartitions("doc_id"), _RecentRepeats()
