@@ -12,12 +12,14 @@ from starmart.analytics.queries import star_bucketed_export
 from starmart.operators.constraints import split_off_crowded_keys
 from starmart.operators.joins import lookup
 from starmart.operators.keys import surrogate_keys_where_unique
+from starmart.operators.pages import RESPONSE_KEY, responses_for
 from starmart.operators.records import page_unnest, schema_bind
 from starmart.operators.star import Star, star_query
 from starmart.plans.bronze import bronze_orders
 from starmart.plans.gold import screen_orders
 from starmart.plans.queries import gold_load, star_with_dates
 from starmart.plans.silver import silver_table
+from starmart.runtime import input_bytes
 from starmart.sources.exports import read_export, read_exports
 from starmart.sources.store import Store
 from starmart.tables import (
@@ -34,7 +36,7 @@ from starmart.tables import (
     SILVER_CUSTOMERS,
     SILVER_ORDERS,
 )
-from tests.support import add_file, assert_rows, plan_of, scan_counts, tuples
+from tests.support import add_file, assert_rows, plan_of, scan_counts, settings, tuples
 
 
 def shuffle_keys(plan: str) -> list[str]:
@@ -60,6 +62,18 @@ def test_records_are_bound_and_typed_without_shuffle_or_python(spark, sample_dir
     assert plan.count("from_json(") == 3
 
 
+def test_of_a_large_feed_only_the_bodies_with_copies_are_shuffled(spark, sample_dir):
+    landed = read_export(spark, sample_dir, API_RESPONSES)
+    responses = landed.union(landed.where("page = 2 OR pull_id % 7 = 0"))
+    pages = landed.where("page != 3").select(*RESPONSE_KEY).distinct()
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": str(input_bytes(landed) // 4)}):
+        chosen = responses_for(pages, responses).select(*landed.columns)
+        alone, copied = plan_of(chosen).split("Aggregate", 1)
+        assert re.search(r"BroadcastHashJoin .* LeftAnti", alone) and "hashpartitioning" not in alone
+        assert re.search(r"BroadcastHashJoin .* LeftSemi", copied.split("hashpartitioning")[1])
+        assert_rows(chosen, landed.where("status = 200 AND page != 3").distinct())
+
+
 def test_a_dimension_is_screened_and_numbered_in_one_shuffle(spark, awkward_dir):
     plan = plan_of(surrogate_keys_where_unique(read_export(spark, awkward_dir, BRONZE_ORDERS), "order_id", "key"))
     assert shuffle_keys(plan) == ["_block"]
