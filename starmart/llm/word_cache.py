@@ -6,6 +6,7 @@ from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from starmart.llm.batches import offsets_of
 
@@ -15,7 +16,10 @@ _WORDS_PER_CALL = 1024
 
 
 class WordCache:
-    """The token ids of at most ``capacity`` words. When it is full, the more often used half stays."""
+    """The token ids of at most ``capacity`` words. When it is full, the more often used half stays.
+
+    A word is looked up by its hash and then compared in full, so a collision only has it encoded again.
+    """
 
     def __init__(self, encode: Callable[[list[str]], pa.ListArray], capacity: int = 400_000):
         self._encode = encode
@@ -23,23 +27,43 @@ class WordCache:
         self._words = pa.array([], pa.string())
         self._ids = pa.array([], TOKEN_IDS)
         self._uses = np.zeros(0, np.int64)
+        # The words' hashes in ascending order, and the place of the word behind each.
+        self._hashes = np.zeros(0, np.int64)
+        self._places = np.zeros(0, np.int64)
 
     def encode(self, words: pa.Array, counts: np.ndarray) -> pa.ListArray:
         """The ids of each text, given the ``words`` of all texts in a row and how many each text has."""
-        known = len(self._words)
-        coded = pa.concat_arrays([self._words, words]).dictionary_encode()
-        distinct, places = coded.dictionary, coded.indices[known:]
-        calls = range(known, len(distinct), _WORDS_PER_CALL)
-        fresh = [self._encode(distinct.slice(start, _WORDS_PER_CALL).to_pylist()) for start in calls]
-        ids = pa.concat_arrays([self._ids, *fresh])
-        uses = np.bincount(places.to_numpy(), minlength=len(distinct))
-        uses[:known] += self._uses
-        self._remember(distinct, ids, uses)
-        by_word = ids.take(places)
+        coded = words.dictionary_encode()
+        places = self._find_or_add(coded.dictionary)
+        self._uses[places] += np.bincount(coded.indices.to_numpy(), minlength=len(places))
+        by_word = self._ids.take(places).take(coded.indices)
+        if len(self._words) > self._capacity:
+            self._forget_rare_words()
         return pa.ListArray.from_arrays(by_word.offsets.take(offsets_of(counts)), by_word.values)
 
-    def _remember(self, words: pa.Array, ids: pa.ListArray, uses: np.ndarray) -> None:
-        if len(words) > self._capacity:
-            kept = np.argsort(-uses, kind="stable")[: self._capacity // 2]
-            words, ids, uses = words.take(kept), ids.take(kept), uses[kept]
-        self._words, self._ids, self._uses = words, ids, uses
+    def _find_or_add(self, distinct: pa.Array) -> np.ndarray:
+        """The place of each of the ``distinct`` words."""
+        spelled = distinct.to_numpy(zero_copy_only=False)
+        hashes = np.fromiter(map(hash, spelled), np.int64, len(spelled))
+        order, slots = np.argsort(hashes), np.empty_like(hashes)
+        slots[order] = np.searchsorted(self._hashes, hashes[order])
+        places = np.append(self._places, -1)[slots]
+        candidates = self._words.take(pa.array(places, mask=places < 0))
+        is_new = pc.not_equal(candidates, distinct).fill_null(True).to_numpy(zero_copy_only=False)
+        fresh, new = spelled[is_new].tolist(), order[is_new[order]]
+        places[is_new] = len(self._words) + np.arange(len(fresh))
+
+        calls = (fresh[start : start + _WORDS_PER_CALL] for start in range(0, len(fresh), _WORDS_PER_CALL))
+        self._ids = pa.concat_arrays([self._ids, *map(self._encode, calls)])
+        self._words = pa.concat_arrays([self._words, distinct.filter(is_new)])
+        self._uses = np.pad(self._uses, (0, len(fresh)))
+        self._hashes = np.insert(self._hashes, slots[new], hashes[new])
+        self._places = np.insert(self._places, slots[new], places[new])
+        return places
+
+    def _forget_rare_words(self) -> None:
+        is_kept = np.zeros(len(self._words), bool)
+        is_kept[np.argsort(-self._uses, kind="stable")[: self._capacity // 2]] = True
+        self._words, self._ids, self._uses = self._words.filter(is_kept), self._ids.filter(is_kept), self._uses[is_kept]
+        slots = np.flatnonzero(is_kept[self._places])
+        self._hashes, self._places = self._hashes[slots], np.cumsum(is_kept)[self._places[slots]] - 1

@@ -6,6 +6,7 @@ import math
 import zlib
 from collections import defaultdict
 from itertools import groupby
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
@@ -65,6 +66,15 @@ def test_a_full_cache_keeps_its_most_used_words():
     assert asked == list("bacdee")
 
 
+@settings(deadline=None)
+@given(st.lists(st.text("abcdefghij")), st.sampled_from([hash, len, lambda word: ord(word) % 3]))
+def test_cached_ids_are_right_even_if_hashes_collide(texts, hashing):
+    cache = WordCache(lambda words: pa.array([[ord(word)] for word in words], TOKEN_IDS), 6)
+    with patch("starmart.llm.word_cache.hash", hashing, create=True):
+        encoded = [cache.encode(pa.array(text, pa.string()), np.array([len(text)])).to_pylist() for text in texts]
+    assert encoded == [[list(map(ord, text))] for text in texts]
+
+
 @settings(deadline=None)
 @given(st.lists(st.integers(1, 60), max_size=80), st.sampled_from(["norm", "dot"]))
 def test_no_capacity_is_exceeded(lengths, rule):
