@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 from starmart.llm.batches import flatten, list_array, owners_of, runs
 from starmart.llm.neighbour_lists import LISTS, PLACE_BITS, best_lists, by_block, edges, floor_of, matrix, with_block
 from starmart.llm.scratch import Steps, parts_for
+from starmart.operators.joins import shuffled_join
 
 _BEAMS = f"{LISTS}, vector binary, visited array<long>, frontier array<long>"
 _SCORES_PER_PRODUCT = 1 << 14
@@ -43,9 +44,10 @@ def beam_search(queries: DataFrame, nodes: DataFrame, blocks: int, graph: DataFr
 
 def _hop(beams: DataFrame, nodes: DataFrame, lanes: int, graph: DataFrame, beam: int) -> DataFrame:
     """A block serves its requests in several ``lanes``, each with its own copy of the vectors."""
-    visits = beams.select(F.col("node").alias("query"), "vector", floor_of(beam), F.explode("frontier").alias("node"))
+    visits = beams.select(F.col("node").alias("query"), F.explode("frontier").alias("node"))
     reached = F.flatten(F.collect_list(F.array_append("links", F.col("node")))).alias("nodes")
-    linked = visits.join(graph, "node").groupBy("query", "vector", "floor").agg(reached)
+    around = shuffled_join(visits, graph, "node").groupBy("query").agg(reached)
+    linked = shuffled_join(beams.select(F.col("node").alias("query"), "vector", floor_of(beam)), around, "query")
     requests = linked.mapInArrow(_requests, "query long, vector binary, floor float, block long, nodes array<long>")
 
     def answer(asked: pa.Table, block: pa.Table) -> pa.Table:

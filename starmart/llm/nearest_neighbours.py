@@ -18,7 +18,7 @@ from starmart.llm.graph_search import beam_search
 from starmart.llm.neighbour_lists import LISTS, PLACE_BITS, best_of_matrix, matrix, merged
 from starmart.llm.nn_descent import neighbour_graph
 from starmart.llm.scratch import parts_for, stored, stored_with_total, storing_only_result
-from starmart.operators.joins import lookup
+from starmart.operators.joins import lookup, shuffled_join
 from starmart.runtime import ship_package
 
 log = logging.getLogger(__name__)
@@ -99,10 +99,10 @@ class GraphIndex:
             return F.shiftleft(F.pmod(F.xxhash64("vec_id", draw), self.blocks), PLACE_BITS) + place
 
         starts = F.array_append(F.transform(F.sequence(F.lit(0), F.lit(beam // 8)), picked), F.col("own"))
-        placed = asked.join(self.nodes.select("embedding", F.col("node").alias("own")), "embedding", "left")
+        placed = shuffled_join(asked, self.nodes.select("embedding", F.col("node").alias("own")), "embedding", "left")
         started = placed.select("node", "vector", F.array_compact(starts).alias("frontier"))
         lists = beam_search(started, self.nodes.select("node", "vector"), self.blocks, self.graph, beam)
-        return self._ranked(usable, asked.join(lists, "node"), k)
+        return self._ranked(usable, shuffled_join(asked, lists, "node"), k)
 
     @storing_only_result
     def scan(self, queries: DataFrame, k: int = 5, queries_per_block: int = _QUERIES_PER_SCAN) -> DataFrame:
@@ -112,7 +112,7 @@ class GraphIndex:
         query_blocks = parts_for(count, queries_per_block)
         asked = stored(_numbered(distinct, query_blocks, self.width))
         lists = exact_search(asked, query_blocks, self.nodes, self.blocks, k + _SPARE_NODES)
-        return self._ranked(usable, asked.join(lists, "node"), k)
+        return self._ranked(usable, shuffled_join(asked, lists, "node"), k)
 
     def recall(self, queries: DataFrame, found: DataFrame, k: int = 5, probes: int = 256) -> float:
         """The share of the true ``k`` nearest that ``found`` has, by brute force for at most ``probes`` queries."""
@@ -129,9 +129,10 @@ class GraphIndex:
                 yield from best_of_matrix(numbers, batch["node"].to_numpy(), scores, k + _SPARE_NODES).to_batches()
 
         exact = merged(self.nodes.select("node", "vector").mapInArrow(scan, LISTS), k + _SPARE_NODES)
-        nearest = self._ranked(probing, asked.join(exact, "node"), k).groupBy("query_id")
-        due = nearest.agg(F.expr("count(*) AS due"), F.expr("min(score) AS bar")).join(found, "query_id", "left")
-        hits = due.groupBy("query_id", "due").agg(F.expr("count_if(score >= bar) AS hits"))
+        nearest = self._ranked(probing, shuffled_join(asked, exact, "node"), k).groupBy("query_id")
+        due = nearest.agg(F.expr("count(*) AS due"), F.expr("min(score) AS bar"))
+        compared = shuffled_join(due, found, "query_id", "left")
+        hits = compared.groupBy("query_id", "due").agg(F.expr("count_if(score >= bar) AS hits"))
         return hits.agg(F.expr("coalesce(sum(hits) / sum(due), 1)")).first()[0]
 
     def _ranked(self, queries: DataFrame, lists: DataFrame, k: int) -> DataFrame:
@@ -140,7 +141,7 @@ class GraphIndex:
         # Of equal vectors only the first ids can be returned. Spark applies this limit within each task first.
         copy = F.row_number().over(Window.partitionBy("embedding").orderBy("vec_id"))
         firsts = self.rows.withColumn("copy", copy).where(F.col("copy") <= k + 1)
-        rows = pairs.join(firsts.join(self.nodes.select("embedding", "node"), "embedding"), "node")
+        rows = shuffled_join(pairs, shuffled_join(firsts, self.nodes.select("embedding", "node"), "embedding"), "node")
         cosine = _dot("query", "embedding") / (F.sqrt(_dot("query", "query")) * F.sqrt(_dot("embedding", "embedding")))
         in_order = F.sort_array(F.collect_list(F.struct((-cosine).alias("negated"), "vec_id")))
         best = stored(rows.groupBy("query").agg(F.slice(in_order, 1, k + 1)).toDF("embedding", "best"))

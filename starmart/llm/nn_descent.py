@@ -25,6 +25,7 @@ from starmart.llm.neighbour_lists import (
     with_block,
 )
 from starmart.llm.scratch import Steps, parts_for, stored, storing_only_result
+from starmart.operators.joins import shuffled_join
 
 _START_GROUP = 512
 _CIRCLES_PER_PRODUCT = 128
@@ -43,7 +44,7 @@ def neighbour_graph(nodes: DataFrame, count: int, degree: int, least_gain: float
         before = total
         graph, total = steps.next(lambda: _descended(graph, nodes, degree), length)
         if total >= (1 - least_gain) * before:
-            linked = nodes.join(_circles(graph, degree), "node", "left")
+            linked = shuffled_join(nodes, _circles(graph, degree), "node", "left")
             return linked.select("node", F.coalesce("links", F.array()).alias("links"))
 
 
@@ -69,7 +70,7 @@ def _circles(graph: DataFrame, degree: int) -> DataFrame:
     place = F.row_number().over(Window.partitionBy("node").orderBy(F.desc("score"), "source"))
     closest = turned.withColumn("place", place).where(F.col("place") <= degree)
     incoming = closest.groupBy("node").agg(F.sort_array(F.collect_list("source")).alias("incoming"))
-    return graph.join(incoming, "node", "left").select(
+    return shuffled_join(graph, incoming, "node", "left").select(
         "node",
         F.array_union("neighbours", F.coalesce("incoming", F.array())).alias("links"),
         floor_of(degree),
@@ -77,9 +78,9 @@ def _circles(graph: DataFrame, degree: int) -> DataFrame:
 
 
 def _descended(graph: DataFrame, nodes: DataFrame, degree: int) -> DataFrame:
-    circles = stored(_circles(graph, degree).join(nodes, "node"))
+    circles = stored(shuffled_join(_circles(graph, degree), nodes, "node"))
     wanted = with_block(circles).select("block", F.explode("links").alias("member")).distinct()
-    members = wanted.join(circles.select(F.col("node").alias("member"), "vector", "floor"), "member")
+    members = shuffled_join(wanted, circles.select(F.col("node").alias("member"), "vector", "floor"), "member")
 
     def propose(block: pa.Table, fetched: pa.Table) -> pa.Table:
         return _proposals(block.sort_by("node"), fetched.sort_by("member"), degree)

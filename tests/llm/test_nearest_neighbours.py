@@ -9,10 +9,11 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from starmart.llm import queries
+from starmart.llm import queries, scratch
 from starmart.llm.nearest_neighbours import GraphIndex, nearest_neighbours
+from starmart.runtime import materialize
 from tests.llm.support import with_clashing_columns
-from tests.support import assert_rows, tuples
+from tests.support import assert_rows, plan_of, tuples
 
 
 def embeddings(spark, rows):
@@ -64,6 +65,23 @@ def test_all_rows_are_scanned_where_the_widest_beam_falls_short(spark, as_if_lar
     assert recall_of(nearest_neighbours(rows, asked, beam=12), nearest) == 1
 
 
+def test_neither_vectors_nor_links_are_broadcast_however_small_their_files(spark, monkeypatch):
+    broadcasting = set()
+
+    def watched(rows):
+        if "BroadcastExchange" in plan_of(rows):
+            broadcasting.add(tuple(rows.columns))
+        return materialize(rows)
+
+    monkeypatch.setattr(scratch, "materialize", watched)
+    vectors = np.random.default_rng(2).normal(size=(200, 8))
+    rows = embeddings(spark, list(enumerate(vectors)))
+    found = nearest_neighbours(rows, rows.where("vec_id % 50 = 0"))
+    assert recall_of(found, by_brute_force(np.arange(200), vectors)) == 1
+    # The finished answers are looked up as they are stored, so their true size decides how they are joined.
+    assert broadcasting == {("query_id", "rank", "vec_id", "score")}
+
+
 def test_odd_vectors_ties_and_fewer_candidates_than_asked_for(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [math.inf, 1.0]]
     rows = [(0, [1.0, 0.0]), (3, [2.0]), (2, [5.0, 0.0]), *[(4, [-1.0, 0.0])] * 2, (None, [1.0, 0.0])]
