@@ -90,12 +90,23 @@ def write_append(
     return checked_change(standing, standing.extended(added), spec, added.read(gold.spark))
 
 
-def with_last_action(gold: Store, spec: TableSpec, *attached: str, otherwise: str = "unchanged") -> DataFrame:
-    """A published table, with any ``attached`` dimension columns, and the latest merge's ``action`` on each row."""
-    star = Star.from_store(gold)
-    rows = star.attach(star.table(spec), *attached)
-    actions = gold.read(changes_of(spec)).selectExpr(spec.natural_key, "action")
-    return rows.join(actions, spec.natural_key, "left").select(*rows.columns, "action").fillna({"action": otherwise})
+def with_last_action(
+    gold: Store, spec: TableSpec, *attached: str, otherwise: str = "unchanged", inserted_from: int | None = None
+) -> DataFrame:
+    """A published table, with any ``attached`` dimension columns, and the latest merge's ``action`` on each row.
+
+    Pass the surrogate key that the merge ``inserted_from`` if it is known: only older rows are then looked up.
+    """
+    star, changes = Star.from_store(gold), gold.read(changes_of(spec))
+    table, key = star.table(spec), spec.surrogate_key
+    if inserted_from is None:
+        marked = table.join(changes.select(spec.natural_key, "action"), spec.natural_key, "left")
+    else:
+        actions = reusable(changes.where("action != 'inserted'").select(key, "action"))
+        older = table.where(f"{key} < {inserted_from}").join(actions, key, "left")
+        marked = older.unionByName(table.where(f"{key} >= {inserted_from}").selectExpr("*", "'inserted' AS action"))
+    rows = star.attach(marked.select(*table.columns, "action"), *attached)
+    return rows.select(*rows.drop("action").columns, "action").fillna({"action": otherwise})
 
 
 def merge_customers(staged: DataFrame, gold: Store) -> None:

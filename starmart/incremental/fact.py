@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime
 from functools import partial
 
@@ -11,13 +12,13 @@ from pyspark.sql import functions as F
 from starmart.incremental.dimensions import changes_of, latest_members, observed_members, write_append
 from starmart.operators.columns import with_purchase_calendar
 from starmart.operators.constraints import check_foreign_key, enforce, in_table
-from starmart.operators.joins import lookup, narrowed
+from starmart.operators.joins import lookup, narrowed, shuffled_join
 from starmart.operators.keys import lookup_keys, surrogate_keys
 from starmart.plans.dates import write_dates
 from starmart.plans.gold import Tables, conform
 from starmart.plans.publishing import checked_change, quarantine_of, quarantined, read_written, standing_table
-from starmart.runtime import concurrently, materialize, reusable, union_all
-from starmart.sources.store import Store
+from starmart.runtime import concurrently, is_small, materialize, reusable
+from starmart.sources.store import Store, schema_of
 from starmart.sources.stored_table import StoredTable
 from starmart.tables import (
     BRONZE_ORDERS,
@@ -33,16 +34,17 @@ from starmart.tables import (
 )
 
 
-def merge_orders(bronze: DataFrame, gold: Store, run_time: datetime) -> None:
+def merge_orders(bronze: DataFrame, gold: Store, run_time: datetime) -> int:
     """Apply each order's latest load to the published star, and publish the four tables together.
 
     An unavailable order is deleted. Orders whose latest rows disagree, or name no customer or product,
     are quarantined and change nothing. Members that the dimensions lack are appended first. Rows keep
-    bronze's stamp, so merging them again stores the same values.
+    bronze's stamp, so merging them again stores the same values. Returns the key from which new orders count.
     """
     spark, standing = gold.spark, standing_table(gold, FACT_ORDERS)
     usable = bronze.where("order_id IS NOT NULL AND order_status IS NOT NULL")
-    latest = materialize(latest_orders(conform(usable, FACT_ORDERS)))
+    orders = latest_orders(conform(usable, FACT_ORDERS))
+    latest = materialize(_with_standing(orders, usable, standing.read(spark), gold.read(DIM_REVIEW.name)))
     accepted = latest.where("reason IS NULL")
 
     appends = [partial(_add_members, gold, spec, accepted, standing, run_time) for spec in DIMENSIONS]
@@ -51,14 +53,17 @@ def merge_orders(bronze: DataFrame, gold: Store, run_time: datetime) -> None:
 
     faults = reusable(latest.where("reason IS NOT NULL").selectExpr("order_id", STAMP, "reason"))
     rejected = lookup(usable.selectExpr(*SILVER_ORDERS.columns), faults, ["order_id", STAMP], "inner")
+    first_key = standing.greatest[FACT_ORDERS.surrogate_key] + 1
     written |= gold.write_all(
         {
             quarantine_of(FACT_ORDERS): quarantined(rejected.selectExpr(*SILVER_ORDERS.columns, "reason"), FACT_ORDERS),
-            changes_of(FACT_ORDERS): _changes(accepted, standing.read(spark), dimensions),
+            changes_of(FACT_ORDERS): _changes(accepted, dimensions, first_key),
         }
     )
-    changes = written[changes_of(FACT_ORDERS)].read(spark)
-    merged = materialize(_keyed(changes, standing.greatest[FACT_ORDERS.surrogate_key] + 1))
+    listed = written[changes_of(FACT_ORDERS)]
+    changes = listed.read(spark)
+    written[changes_of(FACT_ORDERS)] = replace(listed, schema=schema_of(changes.drop("new_order_sk")))
+    merged = _keyed(changes)
     # Only the merged rows' links are checked: older ones are not this job's doing.
     links = (check_foreign_key(merged, rows, spec.surrogate_key) for spec, rows in dimensions.items())
     enforce(in_table(FACT_ORDERS.name, *links))
@@ -67,6 +72,7 @@ def merge_orders(bronze: DataFrame, gold: Store, run_time: datetime) -> None:
     if DIM_DATE.name in gold.release().tables:
         written |= write_dates(gold, with_purchase_calendar(merged), gold.read(DIM_DATE.name))
     gold.publish(written)
+    return first_key
 
 
 def latest_orders(rows: DataFrame) -> DataFrame:
@@ -90,20 +96,41 @@ def latest_orders(rows: DataFrame) -> DataFrame:
     return extremes.selectExpr("order_id", "greatest.own.*", "greatest.members.*", f"greatest.{STAMP}", reason)
 
 
+def _with_standing(latest: DataFrame, arrivals: DataFrame, fact: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Add the key and month of the fact row that each order displaces, and whether it is ``reviewed`` already.
+
+    The ``latest`` orders of the ``arrivals`` are still partitioned by their id, so only the standing keys move.
+    """
+    displaced = fact.select("order_id", "order_sk", F.col(PURCHASE_MONTH).alias("earlier_month"))
+    reviewed = reviews.selectExpr(f"{DIM_REVIEW.natural_key} AS order_id", "true AS reviewed")
+    for known in (displaced, reviewed):
+        latest = latest.join(narrowed(known, arrivals, ["order_id"]), "order_id", "left")
+    return latest
+
+
 def _add_members(gold: Store, spec: TableSpec, orders: DataFrame, fact: StoredTable, run_time: datetime) -> StoredTable:
-    dimension = gold.read(spec.name)
-    observed = observed_members(orders, spec)
-    members = observed if spec is DIM_REVIEW else latest_members(observed, spec)
-    unknown = members.join(narrowed(dimension, members, [spec.natural_key]), spec.natural_key, "left_anti")
+    if spec is DIM_REVIEW:
+        unknown = observed_members(orders.where("reviewed IS NULL"), spec)
+    else:
+        members = latest_members(observed_members(orders, spec), spec)
+        known = narrowed(gold.read(spec.name), members, [spec.natural_key])
+        unknown = reusable(members.join(known, spec.natural_key, "left_anti"))
     # A fact row may hold a key that the dimension lacks, and must not come to point at a stranger.
-    return write_append(gold, spec, reusable(unknown), run_time, greatest_in_use=fact.greatest[spec.surrogate_key])
+    return write_append(gold, spec, unknown, run_time, greatest_in_use=fact.greatest[spec.surrogate_key])
 
 
-def _changes(orders: DataFrame, fact: DataFrame, dimensions: Tables) -> DataFrame:
-    """The new fact rows with their ``action``, and the key and month of the rows that they displace."""
-    displaced = fact.select("order_id", "order_sk", F.col(PURCHASE_MONTH).alias("earlier_month"))
-    paired = lookup_keys(orders, dimensions).join(narrowed(displaced, orders, ["order_id"]), "order_id", "left")
-    return paired.where(f"order_sk IS NOT NULL OR order_status != '{UNAVAILABLE}'").selectExpr(
+def _changes(orders: DataFrame, dimensions: Tables, first_key: int) -> DataFrame:
+    """The new fact rows with their ``action``, and the key and month of the rows that they displace.
+
+    Those that displace none get a ``new_order_sk`` from ``first_key`` on. All keys are found from the ids alone,
+    so an order's other columns are shuffled once, however many of the dimensions are large.
+    """
+    acting = orders.where(f"order_sk IS NOT NULL OR order_status != '{UNAVAILABLE}'")
+    links = lookup_keys(acting.select("order_id", "customer_id", "product_id"), dimensions)
+    linked = shuffled_join(acting, links.select("order_id", *FACT_ORDERS.foreign_keys), "order_id")
+    new_ids = acting.where("order_sk IS NULL").select("order_id")
+    numbers = surrogate_keys(new_ids, ["order_id"], "new_order_sk", first_key)
+    return shuffled_join(linked, numbers, "order_id", "left").selectExpr(
         *FACT_ORDERS.columns,
         "earlier_month",
         f"""CASE
@@ -111,18 +138,25 @@ def _changes(orders: DataFrame, fact: DataFrame, dimensions: Tables) -> DataFram
              WHEN order_sk IS NULL THEN 'inserted'
              ELSE 'replaced'
            END AS action""",
+        "new_order_sk",
     )
 
 
-def _keyed(changes: DataFrame, first_key: int) -> DataFrame:
-    """The rows that enter the fact: replacements under their old keys, and new orders from ``first_key`` on."""
-    inserted = surrogate_keys(changes.where("action = 'inserted'"), ["order_id"], "order_sk", first_key)
-    return union_all(part.selectExpr(*FACT_ORDERS.columns) for part in (changes.where("action = 'replaced'"), inserted))
+def _keyed(changes: DataFrame) -> DataFrame:
+    """The rows that enter the fact: replacements under their old keys, and new orders under their new ones."""
+    entering = changes.where("action != 'deleted'")
+    return entering.withColumn("order_sk", F.coalesce("order_sk", "new_order_sk")).selectExpr(*FACT_ORDERS.columns)
 
 
 def _rewrite_months(gold: Store, standing: StoredTable, displacing: DataFrame, merged: DataFrame) -> StoredTable:
     """Write the fact by purchase month. Months that lose no row keep their files, and only gain new ones."""
-    months = [row.earlier_month for row in displacing.select("earlier_month").distinct().collect()]
+    leaving = reusable(displacing.select("order_sk", "earlier_month"))
+    months = [row.earlier_month for row in leaving.select("earlier_month").distinct().collect()]
     affected, unaffected = standing.separate(months)
-    staying = affected.read(gold.spark).join(displacing, "order_sk", "left_anti").selectExpr(*FACT_ORDERS.columns)
+    earlier = affected.read(gold.spark)
+    staying = earlier.join(leaving, "order_sk", "left_anti").selectExpr(*FACT_ORDERS.columns)
+    if is_small(leaving) and not is_small(earlier):
+        # Rows are dropped as their months are read, so those that stay need no shuffle to be in order.
+        thinned = gold.write_table(FACT_ORDERS, staying, in_time_order=True)
+        return unaffected.extended(thinned).extended(gold.write_table(FACT_ORDERS, merged))
     return unaffected.extended(gold.write_table(FACT_ORDERS, staying.union(merged)))

@@ -80,8 +80,10 @@ def fact_incremental_merge(
 ) -> DataFrame:
     """Merge bronze into the standing star; returns the fact with its members' ids and each row's action."""
     gold = _standing_gold(spark, data_dir, output, *GOLD_TABLES)
-    merge_orders(read_export(spark, data_dir, BRONZE_ORDERS), gold, run_time)
-    orders = dimensions.with_last_action(gold, FACT_ORDERS, "customer_id", "product_id", otherwise="untouched")
+    first_key = merge_orders(read_export(spark, data_dir, BRONZE_ORDERS), gold, run_time)
+    orders = dimensions.with_last_action(
+        gold, FACT_ORDERS, "customer_id", "product_id", otherwise="untouched", inserted_from=first_key
+    )
     return orders.selectExpr(*FACT_ORDERS.keys, "customer_id", "product_id", *FACT_ORDERS.attributes, "action")
 
 

@@ -11,7 +11,9 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators.constraints import check_not_null, check_unique, enforce, enforce_constraints, in_table
+from starmart.operators.joins import narrowed
 from starmart.sources.store import Store, Written
+from starmart.operators.joins import narrowed
 from starmart.sources.stored_table import StoredTable
 from starmart.tables import TableSpec
 
@@ -58,7 +60,7 @@ def standing_table(store: Store, spec: TableSpec) -> StoredTable:
 def checked_change(before: StoredTable, after: StoredTable, spec: TableSpec, rows: DataFrame) -> StoredTable:
     """``checked`` for a ``standing_table`` into which ``rows`` were merged. Only their keys can have come to repeat."""
     table = after.read(rows.sparkSession)
-    checks = (check_unique(table.join(rows.select(key), key, "left_semi"), [key]) for key in spec.keys)
+    checks = (check_unique(narrowed(table, rows, [key]), [key]) for key in spec.keys)
     enforce(in_table(spec.name, check_not_null(rows, [*spec.keys, *spec.foreign_keys]), *checks))
     greatest = rows.selectExpr(*(f"greatest(max({key}), {value}L) AS {key}" for key, value in before.greatest.items()))
     return replace(after, greatest=greatest.first().asDict())

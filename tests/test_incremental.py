@@ -9,10 +9,12 @@ from urllib.parse import urlsplit
 
 import pytest
 
+from starmart import runtime
 from starmart.incremental import queries
 from starmart.incremental.dimensions import (
     PRODUCT_HISTORY,
     append_products,
+    changes_of,
     merge_customers,
     merge_product_versions,
     merge_reviews,
@@ -38,7 +40,7 @@ from starmart.tables import (
     GOLD_TABLES,
     STAMP,
 )
-from tests.support import add_file, assert_rows, at, bronze_row, frame, rows_in_files, tuples
+from tests.support import add_file, assert_rows, at, bronze_row, frame, rows_in_files, settings, tuples
 
 
 @pytest.fixture
@@ -169,6 +171,31 @@ def test_orders_are_inserted_replaced_deleted_or_quarantined_month_by_month(spar
     assert tuples(statuses) == [(1, "shipped"), (2, "delivered"), (4, "delivered")]
 
 
+def test_a_large_merge_keeps_a_single_working_copy_of_its_orders(spark, tmp_path, monkeypatch):
+    standing = {
+        DIM_CUSTOMER: [{"customer_sk": 1, "customer_id": "c1"}],
+        DIM_PRODUCT: [{"product_sk": 1, "product_id": "p1"}],
+        DIM_REVIEW: [{"review_sk": 1, "order_id_nk": "o1"}],
+        FACT_ORDERS: [fact_row(number, f"2018-0{1 + number % 3}-05") for number in range(1, 301)],
+    }
+    new = [bronze_row(f"n{number}") for number in range(500)]
+    arrivals = [bronze_row("o1"), bronze_row("o300", order_status="unavailable"), *new]
+    for spec, rows in {**standing, BRONZE_ORDERS: arrivals}.items():
+        add_file(tmp_path, spec, rows)
+    monkeypatch.setattr(runtime, "shared_folder", lambda _: (tmp_path / "scratch").as_uri())
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "2k"}):
+        merged = queries.fact_incremental_merge(spark, str(tmp_path), f"{tmp_path}/shop").toArrow()
+
+    actions = {1: "replaced"} | dict.fromkeys(range(2, 300), "untouched") | dict.fromkeys(range(301, 801), "inserted")
+    assert_rows(merged.select(["order_sk", "action"]), actions.items())
+    assert set(tuples(merged.select(["customer_id", "product_id"]))) == {("c1", "p1")}
+    gold = Store(spark, f"{tmp_path}/shop/gold")
+    assert gold.read(DIM_REVIEW.name).count() == 1 + len(new)
+    assert gold.read(changes_of(FACT_ORDERS)).columns == [*FACT_ORDERS.columns, "earlier_month", "action"]
+    # Besides the orders, the two displaced keys are stored once for the rewrite and once for the result.
+    assert rows_in_files(tmp_path / "scratch") == len(arrivals) + 2 * 2
+
+
 def test_a_reloaded_star_is_carried_on_by_merges(spark, gold, as_if_large):
     bought = {"o1": "2018-01-05", "o2": "2018-02-05"}
     first = [bronze_row(name, order_purchase_timestamp=at(day)) for name, day in bought.items()]
